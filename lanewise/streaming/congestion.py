@@ -1,0 +1,143 @@
+"""Condensing a location's low-speed alerts into episodes, and into a bearable number of notices."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lanewise.functions.times import DAY, QUARTER_HOUR, floor_time, shift_time, utc_date
+from lanewise.operators.joins import lookup
+from lanewise.operators.spans import merge_spans
+from lanewise.operators.throttle import passing_times
+from lanewise.sources.sensor_format import low_speed_alerts
+from lanewise.storage.editions import write_table
+from lanewise.storage.scratch import output_folder
+from lanewise.storage.sliced_table import SlicedTable
+from lanewise.streaming.ingest import ENVELOPE
+from lanewise.streaming.options import CATCH_UP, StreamOptions
+from lanewise.streaming.stream_table import StreamTable
+from lanewise.streaming.totals import keep_merged
+
+EPISODE_GAP = QUARTER_HOUR
+NOTICE_WAIT = timedelta(minutes=30)
+
+
+def _located_alerts(messages: DataFrame) -> DataFrame:
+    alerts = low_speed_alerts(messages).where("location_id IS NOT NULL")
+    return alerts.select(*ENVELOPE, "reading_ts", "traffic_speed")
+
+
+def _episode_totals() -> tuple[Column, ...]:
+    return (
+        F.sum("alerts").alias("alerts"),
+        F.min("min_speed").alias("min_speed"),
+        F.sum("speed_sum").alias("speed_sum"),
+    )
+
+
+def _fragments(alerts: DataFrame) -> DataFrame:
+    """The alerts of each location and slot as one span: no gap that ends an episode fits in a slot."""
+    slot = floor_time("reading_ts", EPISODE_GAP).alias("slot")
+    return (
+        alerts.groupBy("location_id", utc_date("reading_ts").alias("day"), slot)
+        .agg(
+            F.min("reading_ts").alias("start_ts"),
+            F.max("reading_ts").alias("end_ts"),
+            F.count("*").alias("alerts"),
+            F.min("traffic_speed").alias("min_speed"),
+            F.sum("traffic_speed").alias("speed_sum"),
+        )
+        .drop("slot")
+    )
+
+
+def _extend_episodes(stored: DataFrame, fragments: DataFrame) -> DataFrame:
+    spans = stored.unionByName(fragments)
+    return merge_spans(spans, ["location_id", "day"], EPISODE_GAP, *_episode_totals())
+
+
+def stream_congestion_episodes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
+) -> DataFrame:
+    """Group each location's alerts into episodes, which more than 15 quiet minutes separate.
+
+    The stream keeps episodes cut at midnight, so that a late alert rewrites only its own day. When
+    it has caught up, the days are joined and written as ``episodes``.
+    """
+    folder = output_folder(spark, output_dir)
+    by_day = keep_merged(
+        _located_alerts(options.messages(spark, data_dir)),
+        folder,
+        options,
+        prepare=_fragments,
+        combine=_extend_episodes,
+        slice_by=F.col("day"),
+    )
+    episodes = merge_spans(by_day, ["location_id"], EPISODE_GAP, *_episode_totals())
+    with_mean = episodes.withColumn("mean_speed", F.expr("speed_sum / alerts")).drop("speed_sum")
+    return write_table(folder, "episodes", with_mean)
+
+
+def throttle(alerts: DataFrame, wait: timedelta = NOTICE_WAIT) -> DataFrame:
+    """The alerts that arrive at least ``wait`` after their location's last sent one.
+
+    Each counts the alerts ``held_back`` during its own wait. The lowest id is sent of several that
+    arrive together.
+    """
+    # A wait touches two slots of its own length, so an alert has at most two waits to compare.
+    waits = (
+        passing_times(alerts, ["location_id"], "arrived_ts", wait)
+        .withColumnRenamed("arrived_ts", "sent_ts")
+        .withColumn("wait_end", shift_time("sent_ts", wait))
+        .withColumn("slot", F.explode(F.array(floor_time("sent_ts", wait), floor_time("wait_end", wait))))
+    )
+    sent_first = F.expr("IF(arrived_ts = sent_ts, message_id, NULL)")
+    own_values = [column for column in alerts.columns if column != "location_id"]
+    return (
+        lookup(alerts.withColumn("slot", floor_time("arrived_ts", wait)), waits, ["location_id", "slot"], salts=4)
+        .where("arrived_ts >= sent_ts AND arrived_ts < wait_end")
+        .groupBy("location_id", "sent_ts")
+        .agg(
+            *(F.min_by(column, sent_first).alias(column) for column in own_values),
+            (F.count("*") - 1).alias("held_back"),
+        )
+        .select(*alerts.columns, "held_back")
+    )
+
+
+def stream_alert_throttle(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
+) -> DataFrame:
+    """Limit congestion notices to one per location in any half hour, counting those held back.
+
+    A batch can change the notices from the day before its earliest alert on. These are worked out
+    anew from the stored alerts, starting with the waits that earlier notices left running.
+    """
+    folder = output_folder(spark, output_dir)
+    alerts = _located_alerts(options.messages(spark, data_dir))
+    received = StreamTable(alerts.withColumn("day", utc_date("arrived_ts")), f"{folder}/received")
+    schema = alerts.selectExpr("*", "0L AS held_back").schema
+    notices = SlicedTable(spark, f"{folder}/table", schema, utc_date("arrived_ts"))
+
+    def revise(batch: DataFrame, number: int) -> None:
+        first_day = batch.agg(F.min("day")).collect()[0][0] - DAY
+        running_waits = (
+            notices.read([first_day - DAY])
+            .groupBy("location_id")
+            .agg(shift_time(F.max("arrived_ts"), NOTICE_WAIT).alias("wait_end"))
+        )
+        recent = received.read().where(F.col("day") >= first_day)
+        undecided = lookup(recent, running_waits, ["location_id"], "left").where(
+            "wait_end IS NULL OR arrived_ts >= wait_end"
+        )
+        revised_days = [day for day in notices.slices() if day >= first_day.isoformat()]
+        notices.replace(revised_days, throttle(undecided.select(*alerts.columns)), number)
+
+    received.run(options, revise)
+    return notices.read()

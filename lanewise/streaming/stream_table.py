@@ -1,0 +1,129 @@
+"""Writing a stream to a Parquet table exactly once, and acting on each batch that it commits."""
+
+import json
+import logging
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+
+from lanewise.storage import files
+from lanewise.storage.append_table import read_folders
+from lanewise.streaming.options import StreamOptions
+
+BatchHandler = Callable[[DataFrame, int], object]
+
+_log = logging.getLogger(__name__)
+_POLL_SECONDS = 1
+_LOG_SCHEMA = (
+    "batch_id bigint, rows_read bigint, rows_written bigint, duration_ms bigint,"
+    " rows_by_output map<string, bigint>"
+)
+
+
+class StreamTable:
+    """The rows of a stream, appended by Spark's file sink under ``folder``.
+
+    With ``outputs``, a row goes to the subfolder ``output=<name>`` of each name whose condition it
+    meets. The topic is then read and parsed once for all outputs, and they commit together.
+
+    Work that is no plain append is done by a handler, which is called with each committed batch and
+    a number that identifies it. After a stop the last batch may come again, under the same number.
+    This is the agreement of ``foreachBatch``, but the batch is a stored table, so a handler can use
+    it many times and loses nothing with an executor, and a slow handler does not hold up the stream.
+    """
+
+    def __init__(self, rows: DataFrame, folder: str, outputs: Mapping[str, Column] | None = None):
+        self._spark = rows.sparkSession
+        self._folder = folder
+        self._outputs = list(outputs or ())
+        if outputs:
+            names = F.array(*(F.when(condition, name) for name, condition in outputs.items()))
+            rows = rows.withColumn("output", F.explode(names)).where("output IS NOT NULL")
+        # In a stream this is the time of the batch, which the checkpoint keeps for a replay.
+        self._rows = rows.withColumn("batch", F.unix_millis(F.current_timestamp()))
+
+    def run(self, options: StreamOptions, handler: BatchHandler | None = None) -> "StreamTable":
+        """Go on from where the last run stopped. Raises the error of a failed write or handler."""
+        handled = set(map(int, files.list_names(self._spark, f"{self._folder}/handled")))
+        query = self._start(options)
+        try:
+            last_logged, has_ended = -1, False
+            while not has_ended:
+                has_ended = query.awaitTermination(_POLL_SECONDS)
+                finished = [
+                    progress
+                    for progress in query.recentProgress
+                    if progress.batchId > last_logged and "addBatch" in progress.durationMs
+                ]
+                for progress in finished:
+                    self._log_batch(progress)
+                    last_logged = progress.batchId
+                if handler and (finished or has_ended):
+                    self._handle_new_batches(handler, handled)
+        finally:
+            query.stop()
+        return self
+
+    def read(self, output: str | None = None) -> DataFrame:
+        """The rows committed so far, of one output or of all."""
+        rows = self._committed().drop("batch")
+        return rows if output is None else rows.where(F.col("output") == output).drop("output")
+
+    def batch_log(self) -> DataFrame:
+        """One row for each finished batch: its id, rows read and written, and duration."""
+        files.make_folder(self._spark, f"{self._folder}/log")
+        return self._spark.read.schema(_LOG_SCHEMA).json(f"{self._folder}/log")
+
+    def _start(self, options: StreamOptions) -> StreamingQuery:
+        counts = [F.count_if(F.col("output") == name).alias(name) for name in self._outputs]
+        return (
+            self._rows.observe("written", F.count("*").alias("total"), *counts)
+            .writeStream.format("parquet")
+            .partitionBy(*(["output", "batch"] if self._outputs else ["batch"]))
+            .option("checkpointLocation", f"{self._folder}/checkpoint")
+            .trigger(**options.trigger())
+            .start(f"{self._folder}/rows")
+        )
+
+    def _committed(self) -> DataFrame:
+        path = f"{self._folder}/rows"
+        found = [path] if files.exists(self._spark, path) else []
+        return read_folders(self._spark, self._rows.schema, found)
+
+    def _handle_new_batches(self, handler: BatchHandler, handled: set[int]) -> None:
+        rows = self._committed()
+        if handled:
+            rows = rows.where(f"batch NOT IN ({', '.join(map(str, handled))})")
+        for (batch,) in sorted(rows.select("batch").distinct().collect()):
+            handler(rows.where(F.col("batch") == batch).drop("batch"), batch)
+            files.write_text(self._spark, f"{self._folder}/handled/{batch}", "")
+            handled.add(batch)
+
+    def _log_batch(self, progress: StreamingQueryProgress) -> None:
+        observed = progress.observedMetrics.get("written")
+        written = observed.asDict() if observed else {}
+        entry = {
+            "batch_id": progress.batchId,
+            "rows_read": progress.numInputRows,
+            "rows_written": written.pop("total", 0),
+            "duration_ms": progress.batchDuration,
+            "rows_by_output": written,
+        }
+        _log.info("%s: %s", self._folder, entry)
+        path = f"{self._folder}/log/{progress.batchId:012d}.json"
+        if not files.exists(self._spark, path):
+            files.write_text(self._spark, path, json.dumps(entry))
+
+
+def append_stream(rows: DataFrame, folder: str, options: StreamOptions) -> DataFrame:
+    """Append a stream to the table in ``folder``, and return the table read back."""
+    return StreamTable(rows, folder).run(options).read()
+
+
+def show_stream(rows: DataFrame, checkpoint: str, options: StreamOptions) -> None:
+    """Print the first rows of each batch in full, for a look at a stream."""
+    writer = rows.writeStream.format("console").trigger(**options.trigger())
+    writer.start(truncate=False, checkpointLocation=checkpoint).awaitTermination()
