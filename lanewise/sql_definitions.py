@@ -1,8 +1,8 @@
 """Plain SQL statements of what the jobs return, for DuckDB.
 
 Each lies in the ``sql`` folder beside its job. They read the tables as views of the same names, and
-serve as readable definitions and as an independent check of the Spark code. A first line
-``-- uses: a, b`` makes other statements available under their names.
+serve as readable definitions and as an independent check of the Spark code. A first line such as
+``-- uses: a, b as c`` makes other statements available as tables.
 """
 
 import re
@@ -19,8 +19,11 @@ def has_definition(name: str) -> bool:
 def definition(name: str) -> str:
     """The statement, made self-contained."""
     sql = _FILES[name].read_text(encoding="utf-8")
-    uses = re.match(r"-- uses: (.*)", sql)
+    uses = re.match(r"-- uses: (.*)\n", sql)
     if not uses:
         return sql
-    parts = ",\n".join(f"{used} AS MATERIALIZED (\n{definition(used)})" for used in uses[1].split(", "))
-    return f"WITH {parts}\nSELECT * FROM (\n{sql})\n"
+    tables = []
+    for use in uses[1].split(", "):
+        used, _, alias = use.partition(" as ")
+        tables.append(f"{alias or used} AS MATERIALIZED (\n{definition(used)})")
+    return f"WITH {', '.join(tables)}\nSELECT * FROM (\n{sql[uses.end():]})\n"
