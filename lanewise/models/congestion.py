@@ -13,7 +13,7 @@ from lanewise.sources.tables import read_table
 from lanewise.storage import files
 from lanewise.storage.scratch import output_folder
 from lanewise.streaming.options import CATCH_UP, StreamOptions
-from lanewise.streaming.stream_table import append_stream
+from lanewise.streaming.sinks import append_stream
 
 
 def labelled(rows: DataFrame) -> DataFrame:
@@ -73,4 +73,4 @@ def stream_congestion_scoring(
             model.save(draft)
     readings = valid_readings(options.messages(spark, data_dir))
     scored = predict(model, readings.select("message_id", "reading_ts", "traffic_density", inputs))
-    return append_stream(scored.drop("inputs"), f"{folder}/scored", options)
+    return append_stream(scored.drop("inputs"), folder, "scored_readings", options)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.times import micros, micros_between, shift_time
 from lanewise.operators.joins import lookup
 from lanewise.operators.skew import by_group_size
-from lanewise.operators.time_joins import as_of_join, with_next_time
+from lanewise.operators.time_joins import as_of_join
 from lanewise.storage.scratch import materialize
 
 
@@ -21,12 +21,14 @@ def passing_times(events: DataFrame, keys: Sequence[str], time: str, wait: timed
     return by_group_size(
         events.select(*keys, time),
         keys,
-        lambda few: _walk_in_memory(few, keys, time, wait),
+        lambda few: _walk(few, keys, time, wait),
         lambda many: _double_jumps(many, keys, time, wait),
     )
 
 
-def _walk_in_memory(events: DataFrame, keys: Sequence[str], time: str, wait: timedelta) -> DataFrame:
+def _walk(events: DataFrame, keys: Sequence[str], time: str, wait: timedelta) -> DataFrame:
+    """Gather a key's times in an array, and go through them in order."""
+
     def step(passed: Column, moment: Column) -> Column:
         waited = micros_between(F.element_at(passed, -1), moment) >= micros(wait)
         return F.when(waited, F.array_append(passed, moment)).otherwise(passed)
@@ -47,19 +49,15 @@ def _double_jumps(events: DataFrame, keys: Sequence[str], time: str, wait: timed
     """
     on = [*keys, time]
     moments = materialize(events.distinct())
-    still_waiting = shift_time(time, wait - timedelta(microseconds=1))
-    successors = with_next_time(moments, keys, time, "target").withColumnRenamed(time, "last_held")
-    jumps = (
-        as_of_join(moments.withColumn("wait_end", still_waiting), successors, keys, "wait_end", "last_held")
-        .select(*on, "target")
-        .dropna(subset="target")
-    )
+    waits = moments.withColumn("wait_end", shift_time(time, wait))
+    targets = moments.withColumnRenamed(time, "target")
+    jumps = as_of_join(waits, targets, keys, "wait_end", "target", forward=True)
+    jumps = jumps.select(*on, "target").dropna(subset="target")
     passed = moments.groupBy(*keys).agg(F.min(time).alias(time))
     while True:
         jumps = materialize(jumps)
-        reached = materialize(
-            lookup(jumps, passed, on, "left_semi", salts=1).select(*keys, F.col("target").alias(time))
-        )
+        taken = lookup(jumps, passed, on, "left_semi", salts=1)
+        reached = materialize(taken.select(*keys, F.col("target").alias(time)))
         if reached.isEmpty():
             return passed
         passed = passed.unionByName(reached)

@@ -1,4 +1,8 @@
-"""Joins on time that pick one partner per row, without forming all pairs of a key."""
+"""Joins on time that pick one partner per row, without forming all pairs of a key.
+
+Both sides are reduced to their distinct times and sorted together. The sort runs within short
+blocks of time, so a busy key is spread over as many tasks as it has blocks.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -6,65 +10,60 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.functions.times import floor_time, micros, micros_between, shift_time, utc_date
+from lanewise.functions.times import HOUR, floor_time, micros, micros_between, shift_time
 from lanewise.operators.joins import lookup
-from lanewise.storage.scratch import materialize
-
-# Time cells are 2**bits microseconds wide. The widest reaches beyond the year 9999.
-_BITS_PER_LEVEL = 8
-_WIDEST_BITS = 60
+from lanewise.operators.rows import union_all
 
 _TOLERANCES_PER_BLOCK = 16
 
 
-def with_next_time(rows: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
-    """Add the column ``name``: the key's following ``time``, null in its last row.
-
-    A key's times must be distinct. Each day is sorted alone, and only its last row looks further.
-    """
-    in_day = Window.partitionBy(*keys, utc_date(time)).orderBy(time)
-    across_days = Window.partitionBy(*keys).orderBy(time)
-    marked = rows.withColumns({name: F.lead(time).over(in_day), "_first": F.min(time).over(in_day)})
-    last_of_day = marked.where(F.isnull(name)).withColumn(name, F.lead("_first").over(across_days))
-    return marked.where(F.isnotnull(name)).unionByName(last_of_day).drop("_first")
-
-
 def as_of_join(
-    rows: DataFrame, records: DataFrame, keys: Sequence[str], row_time: str, record_time: str
+    rows: DataFrame,
+    records: DataFrame,
+    keys: Sequence[str],
+    row_time: str,
+    record_time: str,
+    *,
+    forward: bool = False,
+    block: timedelta = 6 * HOUR,
 ) -> DataFrame:
     """Add to each row the latest record of its key at or before ``row_time``, or nulls.
 
-    ``rows`` may be a stream. ``records`` is a table with one row per key and ``record_time``.
-
-    A record holds until the next one. It is filed under the one or two time cells that this period
-    touches, on the finest level whose cells are as long as the period. A row looks up its own cell
-    on each level. As periods do not overlap, a cell holds a few hundred records at the very most,
-    however dense or sparse the history is.
+    With ``forward`` it is the earliest record at or after that time. ``records`` has one row per
+    key and ``record_time``. A row without a partner in its own block takes the record that the
+    block opens with, which is found in a second window over one row per block.
     """
-    level = f"ceil(log2(_until - _from) / {_BITS_PER_LEVEL})"
-    index = materialize(
-        with_next_time(records, keys, record_time, "_until")
-        .withColumn("_from", F.unix_micros(record_time))
-        .withColumn("_until", F.coalesce(F.unix_micros("_until"), F.lit(2**_WIDEST_BITS)))
-        .withColumn("_bits", F.expr(f"int(least({level} * {_BITS_PER_LEVEL}, {_WIDEST_BITS}))"))
-        .withColumn("_cell", F.expr("explode(sequence(_from >> _bits, (_until - 1) >> _bits))"))
+    ahead = F.desc if forward else F.asc
+    carried = F.struct(*(column for column in records.columns if column not in keys))
+    offers = records.select(*keys, F.col(record_time).alias("_time"), carried.alias("_record"))
+    requests = rows.select(*keys, F.col(row_time).alias("_time")).distinct()
+    timeline = union_all([offers, requests]).withColumns(
+        {"_block": floor_time("_time", block), "_asks": F.isnull("_record")}
     )
-    levels = materialize(
-        index.groupBy(*keys, "_bits")
-        .agg(F.min("_from").alias("_from"))
-        .groupBy(*keys)
-        .agg(F.min("_from").alias("_earliest"), F.collect_list("_bits").alias("_levels"))
+
+    in_block = Window.partitionBy(*keys, "_block").orderBy(ahead("_time"), "_asks")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    filled = timeline.select(
+        *keys,
+        "_block",
+        "_time",
+        "_asks",
+        F.last("_record", ignorenulls=True).over(so_far).alias("_record"),
+        F.isnull(F.lead("_asks").over(in_block)).alias("_closes"),
     )
-    probes = (
-        lookup(rows.withColumn("_at", F.unix_micros(row_time)), levels, keys, "left")
-        .withColumn("_bits", F.expr("explode_outer(IF(_at >= _earliest, _levels, NULL))"))
-        .withColumn("_cell", F.expr("_at >> _bits"))
+
+    across_blocks = Window.partitionBy(*keys).orderBy(ahead("_block"))
+    earlier = across_blocks.rowsBetween(Window.unboundedPreceding, -1)
+    openings = filled.where("_closes").select(
+        *keys, "_block", F.last("_record", ignorenulls=True).over(earlier).alias("_opening")
     )
-    return (
-        lookup(probes, index, [*keys, "_bits", "_cell"], "left", salts=1)
-        .where("_bits IS NULL OR (_from <= _at AND _at < _until)")
-        .drop("_at", "_earliest", "_levels", "_bits", "_cell", "_from", "_until")
+    partners = (
+        filled.where("_asks")
+        .join(openings, [*keys, "_block"])
+        .withColumn("_record", F.coalesce("_record", "_opening"))
+        .select(*keys, F.col("_time").alias(row_time), "_record.*")
     )
+    return lookup(rows, partners, [*keys, row_time], "left", salts=4)
 
 
 def nearest_join(
@@ -80,8 +79,7 @@ def nearest_join(
     """Add to each row the record of its key that is nearest in time, or nulls.
 
     A partner lies at most ``tolerance`` away on either side, and ties go to the lowest
-    ``record_id``. Both sides are reduced to their distinct times and sorted together in short
-    blocks; a record near the edge of a block is lent to the neighbouring one.
+    ``record_id``. A record near the edge of a block is lent to the neighbouring one.
     """
     block = max(tolerance, timedelta(seconds=1)) * _TOLERANCES_PER_BLOCK
     carried = [column for column in records.columns if column not in keys]
@@ -93,13 +91,13 @@ def nearest_join(
         *keys,
         F.col(row_time).alias("_time"),
         floor_time(row_time, block).alias("_block"),
-        F.lit(True).alias("_requested"),
+        F.lit(True).alias("_asks"),
     )
     moments = (
-        offers.unionByName(requests, allowMissingColumns=True)
+        union_all([offers, requests])
         .groupBy(*keys, "_block", "_time")
         .agg(
-            F.max("_requested").alias("_requested"),
+            F.max("_asks").alias("_asks"),
             *(F.min_by(column, record_id).alias(column) for column in carried),
         )
     )
@@ -109,16 +107,16 @@ def nearest_join(
         record = F.when(F.isnotnull(record_id), F.struct(*carried))
         return F.last(record, ignorenulls=True).over(passed)
 
-    def ranked(side: str) -> Column:
-        distance = F.abs(micros_between("_time", f"{side}.{record_time}"))
-        ranking = F.struct(distance.alias("distance"), f"{side}.{record_id}", F.col(side).alias("record"))
+    def ranked(side: Column) -> Column:
+        distance = F.abs(micros_between("_time", side[record_time]))
+        ranking = F.struct(distance.alias("distance"), side[record_id], side.alias("record"))
         return F.when(distance <= micros(tolerance), ranking)
 
     partners = (
         moments.withColumn("_before", candidate(F.asc("_time")))
         .withColumn("_after", candidate(F.desc("_time")))
-        .where("_requested")
-        .withColumn("_best", F.least(ranked("_before"), ranked("_after")))
+        .where("_asks")
+        .withColumn("_best", F.least(ranked(F.col("_before")), ranked(F.col("_after"))))
         .select(*keys, F.col("_time").alias(row_time), "_best.record.*")
     )
     return lookup(rows, partners, [*keys, row_time], "left", salts=4)

@@ -9,11 +9,10 @@ from lanewise.functions.json_values import members_of, parse_array, utf8_text
 from lanewise.functions.times import utc_date
 from lanewise.operators.rows import compute_once, union_all
 from lanewise.schemas import METRIC_FIELDS, TIME_FIELD
-from lanewise.sources.sensor_format import READING_COLUMNS, valid_readings
+from lanewise.sources.sensor_format import READING_COLUMNS, refused_messages, valid_readings
 from lanewise.sources.tables import read_table
 from lanewise.storage.editions import write_tables
 from lanewise.storage.scratch import materialize, output_folder
-from lanewise.streaming.ingest import refused_messages
 
 # A decimal number in quotes. JSON allows no leading zeros, so they are left out of the groups.
 _QUOTED_NUMBER = r'\A"(-?)0*(\d++(?:\.\d++)?)"\z'

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -27,11 +28,20 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings whose names start with ``prefix``, without that prefix."""
+    settings = spark.conf.getAll.items()
+    return {key.removeprefix(prefix): value for key, value in settings if key.startswith(prefix)}
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's stragglers do not idle the cluster.
 
     Waits for all of them, then returns their results in order or raises the first failure.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in running]

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from lanewise.operators.joins import lookup
+from lanewise.session import settings_under
 from lanewise.storage import files
 from lanewise.storage.scratch import is_local
 
@@ -25,15 +26,11 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> "Database | None":
-        """The database named by the session's ``spark.lanewise.jdbc.*`` settings, if any."""
-        options = {
-            key.removeprefix(SETTINGS_PREFIX): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(SETTINGS_PREFIX)
-        }
+    def at(cls, spark: SparkSession, url: str) -> "Database":
+        """The database at a JDBC ``url``, with the session's ``spark.lanewise.jdbc.*`` options."""
+        options = {**settings_under(spark, SETTINGS_PREFIX), "url": url}
         connections = int(options.pop("connections", cls.connections))
-        return cls(spark, options, connections) if options else None
+        return cls(spark, options, connections)
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":
@@ -106,3 +103,14 @@ class Database:
             f" FROM {table} WHERE {' AND '.join(tests) or '1 = 1'}"
         )
         return tuple(self.query(sql).collect()[0])
+
+
+def choose_database(spark: SparkSession, given: Database | None, folder: str) -> Database:
+    """The ``given`` database, else the one at ``spark.lanewise.jdbc.url``.
+
+    With neither, a local session gets an embedded one in ``folder``.
+    """
+    if given:
+        return given
+    url = spark.conf.get(f"{SETTINGS_PREFIX}url", None)
+    return Database.at(spark, url) if url else Database.embedded(spark, folder)

@@ -1,8 +1,13 @@
-"""Named Parquet tables in a data folder."""
+"""Named tables, as Parquet in a data folder or in a relational database."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.schemas import TABLES
+from lanewise.sources.database import Database
+from lanewise.storage.scratch import materialize
+
+# Names that the columns of the time dimension have in databases filled by other loaders.
+_OTHER_NAMES = {"timestamp": "reading_ts", "hour": "hour_of_day"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -10,7 +15,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def id_column(name: str) -> str:
+    """The surrogate id of one of the star's tables."""
+    return TABLES[name].names[0]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared columns, so that no file is opened to infer them."""
+    """Read a table with its declared columns, so that no file is opened to infer them.
+
+    For the star's tables, ``data_dir`` may also be the JDBC URL of a database.
+    """
+    if data_dir.startswith("jdbc:"):
+        return read_database_table(Database.at(spark, data_dir), name)
     schema = TABLES[name]
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)
+
+
+def read_database_table(database: Database, name: str) -> DataFrame:
+    """One of the star's tables. A dimension is copied out once, which also tells its size."""
+    rows = database.read(name, id_column(name)).withColumnsRenamed(_OTHER_NAMES).to(TABLES[name])
+    return materialize(rows) if name.startswith("dim_") else rows

@@ -1,9 +1,9 @@
 """A plain Parquet table that grows by named loads, each stored at most once."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,10 +24,6 @@ class AppendTable:
     folder: str
     schema: StructType
 
-    def path_of(self, load: str | int) -> str:
-        """The folder of one load."""
-        return f"{self.folder}/{_PREFIX}{load}"
-
     def loads(self) -> list[str]:
         """The names of the stored loads."""
         names = files.list_names(self.spark, self.folder)
@@ -38,12 +34,13 @@ class AppendTable:
 
     def has(self, load: str | int) -> bool:
         """Whether the load is stored."""
-        return files.exists(self.spark, self.path_of(load))
+        return files.exists(self.spark, self._path_of(load))
 
     def read(self, load: str | int | None = None) -> DataFrame:
         """The rows stored at this moment, of one load or of all."""
-        paths = [self.path_of(name) for name in (self.loads() if load is None else [load])]
-        return read_folders(self.spark, self.schema, paths)
+        path = self.folder if load is None else self._path_of(load)
+        found = [path] if files.exists(self.spark, path) else []
+        return read_folders(self.spark, self.schema, found)
 
     def append(self, rows: DataFrame, load: str | int | None = None) -> DataFrame:
         """Store ``rows`` unless the load is there already, and return the load read back.
@@ -51,40 +48,50 @@ class AppendTable:
         Without a name the load is numbered; the caller then sees to it that the rows are new.
         """
         if load is None:
-            load = f"{len(self.loads()):06d}"
+            load = f"addition-{len(self.loads()):06d}"
         if not self.has(load):
-            with files.drafting(self.spark, self.path_of(load)) as draft:
+            with files.drafting(self.spark, self._path_of(load)) as draft:
                 rows.select(*self.schema.names).write.parquet(draft)
         return self.read(load)
 
+    def start_with(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the first load, unless the table has loads already."""
+        if not self.loads():
+            self.append(rows, "initial")
+
+    def adopt(self, written: str, load: str | int) -> None:
+        """Take a freshly written folder as the load, unless that is there already.
+
+        One partitioned write can so feed several tables. A folder that got no rows is an empty load.
+        """
+        if not self.has(load):
+            files.make_folder(self.spark, written)
+            files.promote(self.spark, written, self._path_of(load))
+
+    def _path_of(self, load: str | int) -> str:
+        return f"{self.folder}/{_PREFIX}{load}"
 
-def read_folders(spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
-    """The Parquet files of ``folders`` as one table, which is empty if there are no folders."""
-    if folders:
-        return spark.read.schema(schema).parquet(*folders)
-    no_values = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*no_values)
-
-
-def append_routed(
-    rows: DataFrame, route: str, tables: Mapping[str, AppendTable], load: str
-) -> None:
-    """Append each row to the table named by its ``route`` column, computing ``rows`` only once."""
-    waiting = {name: table for name, table in tables.items() if not table.has(load)}
-    if not waiting:
-        return
-    spark = rows.sparkSession
-    draft = files.draft_path(next(iter(waiting.values())).folder)
-    rows.write.partitionBy(route).parquet(draft)
-    for name, table in waiting.items():
-        routed = f"{draft}/{route}={name}"
-        files.make_folder(spark, routed)
-        files.promote(spark, routed, table.path_of(load))
-
-
-def fingerprint(rows: DataFrame) -> str:
-    """A load name that depends on the content of ``rows``, but not on their order."""
+
+def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    """The Parquet files under ``folders`` as one table, which is empty if there are no folders."""
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer removes from joins and unions."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def fingerprint(columns: Sequence[str]) -> Column:
+    """Aggregate: a load name that depends on the content of the rows, but not on their order."""
     # Hashing skips nulls, so their places are hashed too.
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
-    return f"{count}-{int(total or 0) % 2**64:016x}"
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    total = F.sum(row_hash.cast("decimal(38,0)"))
+    return F.concat_ws("-", F.count("*"), F.lower(F.hex(F.xxhash64(total)))).alias("fingerprint")
+
+
+def fingerprint_of(rows: DataFrame) -> str:
+    """The :func:`fingerprint` of a whole table."""
+    return rows.agg(fingerprint(rows.columns)).collect()[0][0]

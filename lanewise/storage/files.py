@@ -40,11 +40,6 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(hadoop_path)
 
 
-def draft_path(folder: str) -> str:
-    """An unused hidden name in ``folder``."""
-    return f"{folder}/_draft-{uuid.uuid4().hex}"
-
-
 def promote(spark: SparkSession, draft: str, target: str) -> None:
     """Give a finished draft its final name, which must be free."""
     system, target_path = locate(spark, target)
@@ -55,12 +50,23 @@ def promote(spark: SparkSession, draft: str, target: str) -> None:
         raise OSError(f"could not rename {draft} to {target}")
 
 
+@contextmanager
+def staging(spark: SparkSession, folder: str, prefix: str = "_draft") -> Iterator[str]:
+    """Yield a new path in ``folder``, hidden by default, and remove what is left there after."""
+    path = f"{folder}/{prefix}-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        system, own_path = locate(spark, path)
+        system.delete(own_path, True)
+
+
 @contextmanager
 def drafting(spark: SparkSession, target: str) -> Iterator[str]:
     """Yield a hidden path to write to, which becomes ``target`` if the block succeeds."""
-    draft = draft_path(posixpath.dirname(target))
-    yield draft
-    promote(spark, draft, target)
+    with staging(spark, posixpath.dirname(target)) as draft:
+        yield draft
+        promote(spark, draft, target)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -4,17 +4,20 @@ import functools
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.storage import files
 
-_SCRATCH_NAME = f"lanewise-scratch-{uuid.uuid4().hex}"
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 @functools.cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="lanewise-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="lanewise-", ignore_cleanup_errors=True)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -23,12 +26,17 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder that all executors can reach.
+
+    Only a local session may leave it unset, and then gets one that lasts as long as the process.
+    """
+    configured = (
+        spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    )
     if configured:
         return configured.rstrip("/")
     if is_local(spark):
-        return _local_folder()
+        return _local_folder().name
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 
@@ -44,12 +52,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     size, which lets later joins decide whether it can be broadcast.
     """
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/{_SCRATCH_NAME}/{uuid.uuid4().hex}"
+    folder = _scope.get() or f"{shared_folder(spark)}/lanewise-scratch"
+    path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch tables that this process wrote, once their results have been used."""
-    system, own_folder = files.locate(spark, f"{shared_folder(spark)}/{_SCRATCH_NAME}")
-    system.delete(own_folder, True)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables written inside the block when it ends. Use their rows before."""
+    with files.staging(spark, shared_folder(spark), "lanewise-scratch") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` during the block. What is lost with an executor is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

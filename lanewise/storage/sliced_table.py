@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -12,6 +13,10 @@ from pyspark.sql.types import StructType
 
 from lanewise.storage import files
 from lanewise.storage.append_table import read_folders
+from lanewise.storage.scratch import cached
+
+# What identifies a change: the number of a stream's batch, or the name of a load.
+Commit = int | str
 
 _SLICE = "slice"
 _NULL_SLICE = "none"
@@ -19,101 +24,132 @@ _NULL_SLICE = "none"
 
 @dataclass
 class _Version:
-    """The names of the commits made so far, and the folders that hold each slice after them."""
+    """The folders that hold each slice, and the changes that have led there."""
+
+    number: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    last_written: list[str] = field(default_factory=list)
+    last_batch: int = -1
+    loads: list[str] = field(default_factory=list)
+
+    @classmethod
+    def latest(cls, spark: SparkSession, folder: str) -> "_Version":
+        records = files.list_names(spark, f"{folder}/versions")
+        if not records:
+            return cls()
+        return cls(**json.loads(files.read_text(spark, f"{folder}/versions/{records[-1]}")))
 
-    commits: list[str] = field(default_factory=list)
-    slices: dict[str, list[str]] = field(default_factory=dict)
+    def paths(self, folder: str, slices: Iterable[object] | None = None) -> list[str]:
+        names = self.folders if slices is None else sorted(set(map(str, slices)))
+        return [f"{folder}/{path}" for name in names for path in self.folders.get(name, [])]
 
 
-@dataclass(frozen=True, eq=False)
 class SlicedTable:
-    """A table cut by ``slice_by``, a date, a small whole number or a plain word.
+    """A table cut by ``slice_by``, which is a date, a small whole number or a plain word.
 
     Overwriting partitions in place loses rows if a job stops half way, and cannot tell whether a
-    batch was merged already. Here a commit writes the slices it changes to a new folder, then
-    records in one small file which folders are current. A commit whose name is recorded does
-    nothing. One job writes to a table at a time.
+    batch was merged already. Here a change writes its slices to a new folder, then records in one
+    small file which folders are current. Repeating a recorded change does nothing. One job writes
+    to a table at a time; a second writer fails when it tries to record its change.
     """
 
-    spark: SparkSession
-    folder: str
-    schema: StructType
-    slice_by: Column
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, slice_by: Column):
+        self._spark = spark
+        self._folder = folder
+        self._schema = schema
+        self._slice = F.coalesce(slice_by.cast("string"), F.lit(_NULL_SLICE)).alias(_SLICE)
+        self._version = _Version.latest(spark, folder)
 
     def slices(self) -> list[str]:
         """The names of the stored slices."""
-        return sorted(self._version().slices)
+        return sorted(self._version.folders)
 
-    def slices_of(self, rows: DataFrame) -> list[str]:
-        """The names of the slices that ``rows`` fall into."""
-        return [name for (name,) in rows.select(self._slice_name()).distinct().collect()]
+    def last_written_slices(self) -> list[str]:
+        """The names of the slices that the latest change wrote rows to."""
+        return self._version.last_written
 
-    def has(self, commit: str | int) -> bool:
-        """Whether a commit of this name was made."""
-        return str(commit) in self._version().commits
+    def has(self, commit: Commit | None) -> bool:
+        """Whether this change was made. Batches come in the order of their numbers."""
+        if isinstance(commit, int):
+            return commit <= self._version.last_batch
+        return commit in self._version.loads
 
     def read(self, slices: Iterable[object] | None = None) -> DataFrame:
         """The current rows of the given slices, or of all."""
-        stored = self._version().slices
-        names = stored if slices is None else sorted(set(map(str, slices)))
-        paths = [f"{self.folder}/{path}" for name in names for path in stored.get(name, [])]
-        return read_folders(self.spark, self.schema, paths)
-
-    def append(self, rows: DataFrame, commit: str | int) -> None:
-        """Add ``rows`` to the stored ones."""
-        self.replace([], rows, commit)
+        return read_folders(self._spark, self._schema, self._version.paths(self._folder, slices))
 
     def replace(
-        self, slices: Iterable[object], rows: DataFrame, commit: str | int | None = None
+        self, slices: Iterable[object], rows: DataFrame, commit: Commit | None = None
     ) -> None:
         """Empty the given slices and add ``rows``, in one step."""
-        attempt = uuid.uuid4().hex
-        commit = attempt if commit is None else str(commit)
-        version = self._version()
-        if commit in version.commits:
+        if self.has(commit):
             return
+        target = f"data/{uuid.uuid4().hex}"
         # Rebalancing merges small slices into one task and splits large ones over many.
-        sliced = rows.select(*self.schema.names, self._slice_name()).hint("rebalance", _SLICE)
-        sliced.write.partitionBy(_SLICE).parquet(f"{self.folder}/data/{attempt}")
-        for name in slices:
-            version.slices.pop(str(name), None)
-        for written in files.list_names(self.spark, f"{self.folder}/data/{attempt}"):
-            name = written.removeprefix(f"{_SLICE}=")
-            version.slices.setdefault(name, []).append(f"data/{attempt}/{written}")
-        version.commits.append(commit)
-        record = f"{self.folder}/versions/{len(version.commits):012d}.json"
-        files.write_text(self.spark, record, json.dumps(asdict(version)))
+        sliced = rows.select(*self._schema.names, self._slice).hint("rebalance", _SLICE)
+        sliced.write.partitionBy(_SLICE).parquet(f"{self._folder}/{target}")
+        self._record(set(map(str, slices)), target, commit)
+
+    def append(self, rows: DataFrame, commit: Commit) -> None:
+        """Add ``rows`` to the stored ones."""
+        self.replace([], rows, commit)
+
+    def append_unseen(self, rows: DataFrame, commit: Commit, keys: Sequence[str]) -> None:
+        """Add the ``rows`` whose ``keys``, which must determine the slice, are not stored yet."""
+        if not self.has(commit):
+            with self._touched_by(rows) as touched:
+                self.append(rows.join(self.read(touched), list(keys), "left_anti"), commit)
 
     def merge(
         self,
         changes: DataFrame,
-        commit: str | int,
+        commit: Commit,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
         """Replace the slices that ``changes`` touch by ``combine(their rows, changes)``."""
         if not self.has(commit):
-            touched = self.slices_of(changes)
-            self.replace(touched, combine(self.read(touched), changes), commit)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that hold no current rows, which a retention job may remove between runs."""
-        current = {path for paths in self._version().slices.values() for path in paths}
-        written = (
-            f"data/{attempt}/{name}"
-            for attempt in files.list_names(self.spark, f"{self.folder}/data")
-            for name in files.list_names(self.spark, f"{self.folder}/data/{attempt}")
-        )
-        return [f"{self.folder}/{path}" for path in written if path not in current]
-
-    def _slice_name(self) -> Column:
-        return F.coalesce(self.slice_by.cast("string"), F.lit(_NULL_SLICE)).alias(_SLICE)
-
-    def _version(self) -> _Version:
-        records = files.list_names(self.spark, f"{self.folder}/versions")
-        if not records:
-            return _Version()
-        latest = files.read_text(self.spark, f"{self.folder}/versions/{records[-1]}")
-        return _Version(**json.loads(latest))
+            with self._touched_by(changes) as touched:
+                self.replace(touched, combine(self.read(touched), changes), commit)
+
+    @contextmanager
+    def _touched_by(self, changes: DataFrame) -> Iterator[list[str]]:
+        """The stored slices that ``changes`` fall into. Finding them caches the changes."""
+        if not self._version.folders:
+            yield []
+            return
+        with cached(changes):
+            yield [name for (name,) in changes.select(self._slice).distinct().collect()]
+
+    def _record(self, emptied: set[str], target: str, commit: Commit | None) -> None:
+        old = self._version
+        folders = {name: paths for name, paths in old.folders.items() if name not in emptied}
+        found = files.list_names(self._spark, f"{self._folder}/{target}")
+        written = [name.removeprefix(f"{_SLICE}=") for name in found]
+        for name in written:
+            folders[name] = [*folders.get(name, []), f"{target}/{_SLICE}={name}"]
+        last_batch = commit if isinstance(commit, int) else old.last_batch
+        loads = [*old.loads, commit] if isinstance(commit, str) else old.loads
+        new = _Version(old.number + 1, folders, written, last_batch, loads)
+        record = f"{self._folder}/versions/{new.number:012d}.json"
+        files.write_text(self._spark, record, json.dumps(asdict(new)))
+        self._version = new
+
+
+def current_folders(
+    spark: SparkSession, folder: str, slices: Iterable[object] | None = None
+) -> list[str]:
+    """The Parquet folders that hold a sliced table's current rows, for readers of any kind."""
+    return _Version.latest(spark, folder).paths(folder, slices)
+
+
+def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders that hold no current rows, which a retention job may remove between runs."""
+    written = {
+        f"{folder}/data/{change}/{name}"
+        for change in files.list_names(spark, f"{folder}/data")
+        for name in files.list_names(spark, f"{folder}/data/{change}")
+    }
+    return sorted(written - set(current_folders(spark, folder)))
 
 
 def rewrite_dates(folder: str, rows: DataFrame, dates: list[str] | None = None) -> DataFrame:
@@ -121,10 +157,11 @@ def rewrite_dates(folder: str, rows: DataFrame, dates: list[str] | None = None)
 
     The given ISO ``dates`` are replaced and all others stay. Without dates, everything is replaced.
     """
-    table = SlicedTable(rows.sparkSession, folder, rows.schema, F.col("reading_date"))
+    reading_date = F.col("reading_date")
+    table = SlicedTable(rows.sparkSession, folder, rows.schema, reading_date)
     if dates is None:
         table.replace(table.slices(), rows)
     else:
         days = [date.fromisoformat(day) for day in dates]
-        table.replace(days, rows.where(table.slice_by.isin(days)))
+        table.replace(days, rows.where(reading_date.isin(days)))
     return table.read()

@@ -1,20 +1,23 @@
 """Alerts from the stream, explained with what the warehouse knows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.measures import peak_category
-from lanewise.functions.times import utc_hour
+from lanewise.functions.times import utc_date, utc_hour
 from lanewise.operators.joins import lookup
 from lanewise.operators.quantiles import order_statistics, quantile
 from lanewise.operators.time_joins import as_of_join
-from lanewise.reports.rows import read_report_rows
+from lanewise.reports.rows import report_rows
 from lanewise.sources.sensor_format import READING_COLUMNS, low_speed_alerts, valid_readings
 from lanewise.sources.tables import read_table
+from lanewise.storage.append_table import AppendTable, empty_table
 from lanewise.storage.scratch import materialize, output_folder
 from lanewise.streaming.options import CATCH_UP, StreamOptions
-from lanewise.streaming.stream_table import append_stream
-from lanewise.warehouse.star import CONGESTION, INCIDENT, LOCATION, WEATHER, read_timed_facts
+from lanewise.streaming.sinks import append_stream, run_batches
+from lanewise.warehouse.star import LABEL_DIMENSIONS, LOCATION, Star, read_timed_facts
 
 MIN_HISTORY_ROWS = 10
 ANOMALY_SHARE_OF_USUAL = 0.5
@@ -23,13 +26,9 @@ ANOMALY_SHARE_OF_USUAL = 0.5
 def usual_speeds(timed_facts: DataFrame) -> DataFrame:
     """The median speed of each location and peak band that has enough history."""
     keys = ["location_id", "peak_category"]
-    history = (
-        timed_facts.where("location_id IS NOT NULL AND traffic_speed >= 0")
-        .withColumn("peak_category", peak_category(utc_hour("reading_ts")))
-        .select(*keys, "traffic_speed")
-    )
+    history = timed_facts.where("location_id IS NOT NULL AND traffic_speed >= 0")
     medians = order_statistics(
-        materialize(history),
+        history.withColumn("peak_category", peak_category(utc_hour("reading_ts"))),
         keys,
         {"usual_speed": quantile("traffic_speed", 0.5)},
         F.count("*").alias("history_rows"),
@@ -37,6 +36,60 @@ def usual_speeds(timed_facts: DataFrame) -> DataFrame:
     return medians.where(F.col("history_rows") >= MIN_HISTORY_ROWS)
 
 
+def speed_anomalies(readings: DataFrame, usual: DataFrame) -> DataFrame:
+    """The readings, a table or a stream, that are below half of their :func:`usual_speeds`."""
+    banded = readings.select(
+        "message_id",
+        "location_id",
+        "reading_ts",
+        peak_category(utc_hour("reading_ts")).alias("peak_category"),
+        "traffic_speed",
+    )
+    return (
+        lookup(banded, usual, ["location_id", "peak_category"])
+        .where(F.col("traffic_speed") < F.col("usual_speed") * ANOMALY_SHARE_OF_USUAL)
+        .select(*banded.columns, "usual_speed", "history_rows")
+    )
+
+
+class ConditionHistory:
+    """The weather, incident and congestion that a star records for each location and time.
+
+    Of several facts at one time, the last loaded one counts. The last record of each day is kept
+    apart, so that alerts from recent days need only those days in full.
+    """
+
+    def __init__(self, star: Star):
+        self._star = star
+        facts = report_rows(star).select(
+            "location_id",
+            utc_date("reading_ts").alias("day"),
+            F.col("reading_ts").alias("recorded_ts"),
+            "traffic_id",
+            *(dimension.id for dimension in LABEL_DIMENSIONS),
+        )
+        moments = _last_of(facts, ["location_id", "day", "recorded_ts"], "traffic_id")
+        self._moments = materialize(moments.sortWithinPartitions("day"))
+        self._day_ends = materialize(_last_of(self._moments, ["location_id", "day"], "recorded_ts"))
+
+    def explain(self, alerts: DataFrame, first_day: Column) -> DataFrame:
+        """Add the latest record at or before each alert, none of which precedes ``first_day``."""
+        earlier = self._day_ends.where(F.col("day") < first_day)
+        records = self._moments.where(F.col("day") >= first_day).unionByName(
+            _last_of(earlier, ["location_id"], "recorded_ts")
+        )
+        matched = as_of_join(alerts, records, ["location_id"], "reading_ts", "recorded_ts")
+        labels = [column for dimension in LABEL_DIMENSIONS for column in dimension.values]
+        labelled = self._star.with_facts(matched).joined(LABEL_DIMENSIONS, "left")
+        return labelled.select(*alerts.columns, "traffic_id", "recorded_ts", *labels)
+
+
+def _last_of(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The row of each group that is highest in ``order``, which has no ties within a group."""
+    others = (column for column in rows.columns if column not in keys)
+    return rows.groupBy(*keys).agg(*(F.max_by(column, order).alias(column) for column in others))
+
+
 def stream_low_speed_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -46,8 +99,9 @@ def stream_low_speed_alerts(
     """Raise an alert for every slow reading, with the road's attributes where they are known."""
     alerts = low_speed_alerts(options.messages(spark, data_dir))
     located = lookup(alerts, read_table(spark, data_dir, LOCATION.table), [LOCATION.id], "left")
-    rows = located.select("message_id", LOCATION.id, *LOCATION.values, *READING_COLUMNS, "alert_type")
-    return append_stream(rows, output_folder(spark, output_dir), options)
+    columns = ("message_id", LOCATION.id, *LOCATION.values, *READING_COLUMNS, "alert_type")
+    folder = output_folder(spark, output_dir)
+    return append_stream(located.select(*columns), folder, "alerts", options)
 
 
 def stream_speed_anomalies(
@@ -61,19 +115,8 @@ def stream_speed_anomalies(
     The usual speeds are taken from the warehouse each time the job starts.
     """
     usual = materialize(usual_speeds(read_timed_facts(spark, data_dir)))
-    readings = valid_readings(options.messages(spark, data_dir)).select(
-        "message_id",
-        "location_id",
-        "reading_ts",
-        peak_category(utc_hour("reading_ts")).alias("peak_category"),
-        "traffic_speed",
-    )
-    anomalies = (
-        lookup(readings, usual, ["location_id", "peak_category"])
-        .where(F.col("traffic_speed") < F.col("usual_speed") * ANOMALY_SHARE_OF_USUAL)
-        .select(*readings.columns, "usual_speed", "history_rows")
-    )
-    return append_stream(anomalies, output_folder(spark, output_dir), options)
+    anomalies = speed_anomalies(valid_readings(options.messages(spark, data_dir)), usual)
+    return append_stream(anomalies, output_folder(spark, output_dir), "anomalies", options)
 
 
 def stream_alert_conditions(
@@ -84,20 +127,19 @@ def stream_alert_conditions(
 ) -> DataFrame:
     """Explain each low-speed alert with the conditions last recorded at its location, however old.
 
-    Of several facts recorded at the same time, the last loaded one counts.
+    The conditions are taken from the warehouse each time the job starts.
     """
-    labels = (WEATHER, INCIDENT, CONGESTION)
-    ids = ("traffic_id", *(label.id for label in labels))
-    recorded = (
-        read_report_rows(spark, data_dir)
-        .groupBy("location_id", F.col("reading_ts").alias("recorded_ts"))
-        .agg(*(F.max_by(column, "traffic_id").alias(column) for column in ids))
-    )
+    folder = output_folder(spark, output_dir)
+    history = ConditionHistory(Star.read(spark, data_dir))
     alerts = low_speed_alerts(options.messages(spark, data_dir))
     alerts = alerts.select("message_id", "location_id", "reading_ts", "traffic_speed")
-    explained = as_of_join(alerts, recorded, ["location_id"], "reading_ts", "recorded_ts")
-    explained = explained.select(*alerts.columns, *ids, "recorded_ts")
-    for label in labels:
-        members = read_table(spark, data_dir, label.table)
-        explained = lookup(explained, members, [label.id], "left").drop(label.id)
-    return append_stream(explained, output_folder(spark, output_dir), options)
+    schema = history.explain(empty_table(spark, alerts.schema), F.lit(None)).schema
+    table = AppendTable(spark, f"{folder}/explained_alerts", schema)
+
+    def explain(batch: DataFrame, batch_id: int) -> None:
+        stored = materialize(batch)
+        first_day = stored.agg(F.min(utc_date("reading_ts"))).collect()[0][0]
+        table.append(history.explain(stored, F.lit(first_day)), batch_id)
+
+    run_batches(alerts, folder, options, explain)
+    return table.read()

@@ -12,31 +12,52 @@ from lanewise.sources.legacy_format import timed_legacy_readings
 from lanewise.sources.sensor_format import valid_readings
 from lanewise.storage.scratch import output_folder
 from lanewise.storage.sliced_table import SlicedTable
-from lanewise.streaming.options import CATCH_UP, LEGACY_TOPIC, StreamOptions
-from lanewise.streaming.stream_table import StreamTable
+from lanewise.streaming.options import CATCH_UP, StreamOptions
+from lanewise.streaming.sinks import run_batches
 
 MATCH_TOLERANCE = timedelta(seconds=60)
 
+_LEGACY_NAMES = {
+    "message_id": "legacy_message_id",
+    "reading_ts": "legacy_ts",
+    "speed_kmh": "legacy_speed_kmh",
+}
+_SENSOR_NAMES = {
+    "message_id": "sensor_message_id",
+    "reading_ts": "sensor_ts",
+    "traffic_speed": "sensor_speed",
+}
+_KEYS = ("location_id", "day")
 
-def _legacy_side(messages: DataFrame) -> DataFrame:
-    return timed_legacy_readings(messages).select(
-        F.col("message_id").alias("legacy_message_id"),
-        "location_id",
-        F.col("reading_ts").alias("legacy_ts"),
-        F.col("speed_kmh").alias("legacy_speed_kmh"),
-        utc_date("reading_ts").alias("day"),
-    )
 
+def both_feeds(legacy_messages: DataFrame, sensor_messages: DataFrame) -> DataFrame:
+    """The located readings of both feeds, each in its own columns, with their ``day``.
 
-def _sensor_side(messages: DataFrame) -> DataFrame:
-    """A reading near midnight belongs to both days, so that each day can be matched alone."""
+    A current reading near midnight belongs to both days, so that each day can be matched alone.
+    """
+    legacy = timed_legacy_readings(legacy_messages).select(
+        "message_id", "location_id", "reading_ts", "speed_kmh", utc_date("reading_ts").alias("day")
+    )
     days = (utc_date(shift_time("reading_ts", way)) for way in (-MATCH_TOLERANCE, MATCH_TOLERANCE))
-    return valid_readings(messages).select(
-        "location_id",
-        F.col("message_id").alias("sensor_message_id"),
-        F.col("reading_ts").alias("sensor_ts"),
-        F.col("traffic_speed").alias("sensor_speed"),
-        F.explode(F.array_distinct(F.array(*days))).alias("day"),
+    sensor = valid_readings(sensor_messages).select(
+        "location_id", *_SENSOR_NAMES, F.explode(F.array_distinct(F.array(*days))).alias("day")
+    )
+    sides = [legacy.withColumnsRenamed(_LEGACY_NAMES), sensor.withColumnsRenamed(_SENSOR_NAMES)]
+    return union_all(sides).where("location_id IS NOT NULL")
+
+
+def match_feeds(readings: DataFrame) -> DataFrame:
+    """Each older-format reading among :func:`both_feeds`, with its nearest current one."""
+    legacy = readings.where("legacy_message_id IS NOT NULL").select(*_KEYS, *_LEGACY_NAMES.values())
+    sensor = readings.where("sensor_message_id IS NOT NULL").select(*_KEYS, *_SENSOR_NAMES.values())
+    return nearest_join(
+        legacy,
+        sensor,
+        _KEYS,
+        "legacy_ts",
+        "sensor_ts",
+        tolerance=MATCH_TOLERANCE,
+        record_id="sensor_message_id",
     )
 
 
@@ -51,31 +72,14 @@ def stream_feed_matching(
     A nearer partner may come at any time, so a batch from either topic matches its days anew.
     """
     folder = output_folder(spark, output_dir)
-    sides = {
-        "legacy": _legacy_side(options.messages(spark, data_dir, LEGACY_TOPIC)),
-        "sensor": _sensor_side(options.messages(spark, data_dir)),
-    }
-    both = union_all(sides.values()).where("location_id IS NOT NULL")
-    outputs = {name: F.isnotnull(f"{name}_message_id") for name in sides}
-    received = StreamTable(both, f"{folder}/received", outputs)
-    pairs = SlicedTable(spark, f"{folder}/table", both.schema, F.col("day"))
+    stream = both_feeds(options.legacy_messages(spark, data_dir), options.messages(spark, data_dir))
+    readings = SlicedTable(spark, f"{folder}/readings", stream.schema, F.col("day"))
+    pairs = SlicedTable(spark, f"{folder}/pairs", stream.schema, F.col("day"))
 
-    def match_days(batch: DataFrame, number: int) -> None:
-        days = pairs.slices_of(batch)
-        is_touched = F.col("day").isin([F.lit(day).cast("date") for day in days])
-        legacy, sensor = (
-            received.read(name).where(is_touched).select(*side.columns) for name, side in sides.items()
-        )
-        matched = nearest_join(
-            legacy,
-            sensor,
-            ["location_id", "day"],
-            "legacy_ts",
-            "sensor_ts",
-            tolerance=MATCH_TOLERANCE,
-            record_id="sensor_message_id",
-        )
-        pairs.replace(days, matched, number)
+    def match_days(batch: DataFrame, batch_id: int) -> None:
+        readings.append(batch, batch_id)
+        days = readings.last_written_slices()
+        pairs.replace(days, match_feeds(readings.read(days)), batch_id)
 
-    received.run(options, match_days)
+    run_batches(stream, folder, options, match_days)
     return pairs.read().drop("day")

@@ -4,47 +4,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.measures import low_speed_alert
+from lanewise.operators.rows import union_all
 from lanewise.sources.legacy_format import LEGACY_COLUMNS, normalize_messages
-from lanewise.sources.sensor_format import READING_COLUMNS, check_messages
+from lanewise.sources.sensor_format import (
+    ENVELOPE,
+    QUARANTINE_COLUMNS,
+    READING_COLUMNS,
+    check_messages,
+    refused_messages,
+)
 from lanewise.storage.scratch import output_folder
-from lanewise.streaming.options import CATCH_UP, LEGACY_TOPIC, StreamOptions
-from lanewise.streaming.stream_table import StreamTable, append_stream
+from lanewise.streaming.options import CATCH_UP, StreamOptions
+from lanewise.streaming.outputs import Output, StreamOutputs
+from lanewise.streaming.sinks import append_stream
 
-ENVELOPE = ("message_id", "location_id", "arrived_ts")
-QUARANTINE_COLUMNS = (*ENVELOPE, "route", "reason", "payload")
 
-
-def sensor_outputs(messages: DataFrame, folder: str) -> StreamTable:
+def sensor_outputs(messages: DataFrame, folder: str) -> StreamOutputs:
     """The outputs 'readings', 'alerts' and 'quarantine' of a stream of sensor messages."""
     is_valid = F.col("route") == "valid"
-    rows = check_messages(messages).select(
-        *ENVELOPE,
-        "route",
-        "reason",
-        *READING_COLUMNS,
-        F.when(is_valid, low_speed_alert("traffic_speed")).alias("alert_type"),
-        F.when(~is_valid, F.col("payload")).alias("payload"),
+    rows = check_messages(messages).withColumns(
+        {
+            "alert_type": F.when(is_valid, low_speed_alert("traffic_speed")),
+            "payload": F.when(~is_valid, F.col("payload")),
+        }
     )
-    outputs = {"readings": is_valid, "alerts": F.isnotnull("alert_type"), "quarantine": ~is_valid}
-    return StreamTable(rows, folder, outputs)
+    reading = (*ENVELOPE, "route", *READING_COLUMNS, "alert_type")
+    outputs = {
+        "readings": Output(is_valid, reading),
+        "alerts": Output(F.isnotnull("alert_type"), reading),
+        "quarantine": Output(~is_valid, (*QUARANTINE_COLUMNS, *READING_COLUMNS)),
+    }
+    return StreamOutputs(rows, folder, outputs)
 
 
-def legacy_outputs(messages: DataFrame, folder: str) -> StreamTable:
+def legacy_outputs(messages: DataFrame, folder: str) -> StreamOutputs:
     """The outputs 'readings', 'alerts' and 'quarantine' of a stream in the older format."""
-    rows = normalize_messages(messages).selectExpr(
-        *ENVELOPE,
-        "is_well_formed",
-        *(f"IF(is_well_formed, {column}, NULL) AS {column}" for column in LEGACY_COLUMNS),
-        "IF(is_well_formed, NULL, payload) AS payload",
-    )
     is_read = F.col("is_well_formed")
-    outputs = {"readings": is_read, "alerts": F.isnotnull("alert_type"), "quarantine": ~is_read}
-    return StreamTable(rows, folder, outputs)
-
-
-def refused_messages(messages: DataFrame) -> DataFrame:
-    """The messages that yield no valid reading, unchanged, with their route and reason."""
-    return check_messages(messages).where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
+    rows = normalize_messages(messages).withColumn("payload", F.when(~is_read, F.col("payload")))
+    reading = (*ENVELOPE, *LEGACY_COLUMNS)
+    outputs = {
+        "readings": Output(is_read, reading),
+        "alerts": Output(is_read & F.isnotnull("alert_type"), reading),
+        "quarantine": Output(~is_read, (*ENVELOPE, "payload")),
+    }
+    return StreamOutputs(rows, folder, outputs)
 
 
 def stream_sensor_ingest(
@@ -57,15 +60,12 @@ def stream_sensor_ingest(
 
     Returns one row per message, read back from the three outputs.
     """
-    outputs = sensor_outputs(options.messages(spark, data_dir), output_folder(spark, output_dir))
-    once_per_message = outputs.run(options).read().where("alert_type IS NULL OR output = 'alerts'")
-    return once_per_message.selectExpr(
-        "message_id",
-        "route",
-        *READING_COLUMNS,
-        "alert_type",
-        "IF(route = 'malformed', payload, NULL) AS raw_payload",
-    )
+    messages = options.messages(spark, data_dir)
+    outputs = sensor_outputs(messages, output_folder(spark, output_dir)).run(options)
+    without_alert = outputs.read("readings").where("alert_type IS NULL")
+    written = union_all([without_alert, outputs.read("alerts"), outputs.read("quarantine")])
+    raw_payload = F.when(F.col("route") == "malformed", F.col("payload")).alias("raw_payload")
+    return written.select("message_id", "route", *READING_COLUMNS, "alert_type", raw_payload)
 
 
 def legacy_stream_normalize(
@@ -78,7 +78,7 @@ def legacy_stream_normalize(
 
     Returns the normalized readings, read back.
     """
-    messages = options.messages(spark, data_dir, LEGACY_TOPIC)
+    messages = options.legacy_messages(spark, data_dir)
     outputs = legacy_outputs(messages, output_folder(spark, output_dir)).run(options)
     return outputs.read("readings").select("message_id", *LEGACY_COLUMNS)
 
@@ -91,4 +91,4 @@ def stream_quarantine(
 ) -> DataFrame:
     """Quarantine every message that yields no valid reading, with its payload and the reason."""
     refused = refused_messages(options.messages(spark, data_dir))
-    return append_stream(refused, output_folder(spark, output_dir), options)
+    return append_stream(refused, output_folder(spark, output_dir), "quarantine", options)

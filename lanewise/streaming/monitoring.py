@@ -10,15 +10,68 @@ from lanewise.functions.json_values import json_type, members_of, utf8_text
 from lanewise.functions.times import HOUR, floor_time, seconds_between, utc_date
 from lanewise.operators.rows import compute_once
 from lanewise.schemas import METRIC_FIELDS, TIME_FIELD
-from lanewise.sources.sensor_format import READING_COLUMNS, check_messages, valid_readings
+from lanewise.sources.sensor_format import check_messages
 from lanewise.storage.scratch import output_folder
 from lanewise.streaming.options import CATCH_UP, StreamOptions
-from lanewise.streaming.stream_table import StreamTable
+from lanewise.streaming.store import STORE, store_output
 from lanewise.streaming.totals import keep_totals
 
 LATE_AFTER = timedelta(minutes=10)
 SILENT_AFTER = timedelta(minutes=30)
-_REPLAY_BATCHES = 4
+
+
+def with_backlog(batch_log: DataFrame, topic_size: int) -> DataFrame:
+    """Add to each batch of a log how many of the topic's messages were still unread after it."""
+    read_so_far = F.sum("rows_read").over(Window.orderBy("batch_id"))
+    return batch_log.withColumn("backlog", topic_size - read_so_far)
+
+
+def quality_terms(messages: DataFrame) -> DataFrame:
+    """What each message adds to the counts and the largest delay of its partition and hour."""
+    route = F.col("route")
+    delay = F.when(route == "valid", seconds_between("reading_ts", "arrived_ts"))
+    counted = {
+        "messages": F.lit(True),
+        "valid_count": route == "valid",
+        "rejected_count": route == "rejected",
+        "malformed_count": route == "malformed",
+        "late_count": F.zeroifnull(delay) > LATE_AFTER.total_seconds(),
+    }
+    return check_messages(messages).select(
+        "topic_partition",
+        floor_time("arrived_ts", HOUR).alias("hour_start"),
+        *(condition.cast("long").alias(name) for name, condition in counted.items()),
+        delay.alias("max_delay_seconds"),
+    )
+
+
+def sent_fields(messages: DataFrame) -> DataFrame:
+    """One row for each top-level field of each message that is a JSON object, with its type."""
+    objects = compute_once(messages, members=members_of(F.try_parse_json(utf8_text("payload"))))
+    fields = objects.select(
+        utc_date("arrived_ts").alias("arrival_date"),
+        "arrived_ts",
+        F.explode("members").alias("field_name", "value"),
+    )
+    return fields.withColumn("json_type", json_type("value")).drop("value")
+
+
+def outages(signs_of_life: DataFrame) -> DataFrame:
+    """The long silences between each location's slots, given their ``first_ts`` and ``last_ts``.
+
+    The calendar bounds a location's number of slots, however many messages it sends.
+    """
+    latest = signs_of_life.agg(F.max("last_ts")).scalar()
+    in_order = Window.partitionBy("location_id").orderBy("slot_start")
+    silences = signs_of_life.where("location_id IS NOT NULL").select(
+        "location_id",
+        F.col("last_ts").alias("silent_from"),
+        F.lead("first_ts").over(in_order).alias("resumed_at"),
+    )
+    seconds = seconds_between("silent_from", F.coalesce("resumed_at", latest))
+    return silences.withColumn("silent_seconds", seconds).where(
+        F.col("silent_seconds") > SILENT_AFTER.total_seconds()
+    )
 
 
 def stream_batch_log(
@@ -26,24 +79,23 @@ def stream_batch_log(
     data_dir: str,
     output_dir: str | None = None,
     options: StreamOptions = CATCH_UP,
+    replay_batches: int = 4,
 ) -> DataFrame:
     """Store valid readings at a limited rate, and list each batch with the backlog that it left.
 
     A folder is limited by files, and an archive may be a single one. So unless a limit or a broker
-    is given, the archive is replayed through a topic of its own, cut into four batches.
+    is given, the archive is replayed through a topic of its own, cut into ``replay_batches``.
     """
     folder = output_folder(spark, output_dir)
     topic = options.topic(spark, data_dir)
     if not (options.brokers or options.batch_limit):
         options = replace(options, batch_limit=spark.sparkContext.defaultParallelism)
-        segments = topic.read().repartition(options.batch_limit * _REPLAY_BATCHES, "message_id")
+        segments = topic.read().repartition(options.batch_limit * replay_batches, "message_id")
         topic = options.topic(spark, folder)
         topic.restore(segments, "archive")
-    readings = valid_readings(topic.stream(options.batch_limit))
-    table = StreamTable(readings.select("message_id", *READING_COLUMNS), f"{folder}/readings")
-    log = table.run(options).batch_log().drop("rows_by_output")
-    read_so_far = F.sum("rows_read").over(Window.orderBy("batch_id"))
-    return log.withColumn("backlog", topic.read().count() - read_so_far)
+    log = store_output(topic.stream(options.batch_limit), folder).run(options).batch_log()
+    log = log.withColumn("rows_written", F.col("rows_written")[STORE])
+    return with_backlog(log, topic.read().count())
 
 
 def stream_quality_by_hour(
@@ -56,25 +108,13 @@ def stream_quality_by_hour(
 
     A valid reading is late if it arrives more than ten minutes after its own time.
     """
-    route = F.col("route")
-    delay = F.when(route == "valid", seconds_between("reading_ts", "arrived_ts"))
-    counted = {
-        "messages": F.lit(True),
-        **{f"{name}_count": route == name for name in ("valid", "rejected", "malformed")},
-        "late_count": F.zeroifnull(delay) > LATE_AFTER.total_seconds(),
-    }
-    rows = check_messages(options.messages(spark, data_dir)).select(
-        "topic_partition",
-        floor_time("arrived_ts", HOUR).alias("hour_start"),
-        *(condition.cast("long").alias(name) for name, condition in counted.items()),
-        delay.alias("max_delay_seconds"),
-    )
+    counts = ("messages", "valid_count", "rejected_count", "malformed_count", "late_count")
     return keep_totals(
-        rows,
+        quality_terms(options.messages(spark, data_dir)),
         output_folder(spark, output_dir),
         options,
         slice_by=utc_date("hour_start"),
-        totals={**dict.fromkeys(counted, F.sum), "max_delay_seconds": F.max},
+        totals={**dict.fromkeys(counts, F.sum), "max_delay_seconds": F.max},
     )
 
 
@@ -85,35 +125,17 @@ def stream_field_census(
     options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Detect schema drift: count each day which field names and JSON types the sensors send."""
-    members = members_of(F.try_parse_json(utf8_text("payload")))
-    shapes = (
-        compute_once(options.messages(spark, data_dir), members=members)
-        .where("members IS NOT NULL")
-        .select(
-            "arrived_ts",
-            F.map_keys("members").alias("field_name"),
-            F.transform(F.map_values("members"), lambda value: json_type(value)).alias("json_type"),
-        )
+    terms = sent_fields(options.messages(spark, data_dir)).selectExpr(
+        "arrival_date",
+        "field_name",
+        "json_type",
+        "1L AS messages",
+        "arrived_ts AS first_arrived_ts",
     )
-
-    def count_fields(batch: DataFrame) -> DataFrame:
-        # Nearly all messages share a few shapes, so shapes are counted before they are taken apart.
-        return (
-            batch.groupBy(utc_date("arrived_ts").alias("arrival_date"), "field_name", "json_type")
-            .agg(F.count("*").alias("messages"), F.min("arrived_ts").alias("first_arrived_ts"))
-            .select(
-                "arrival_date",
-                F.inline(F.arrays_zip("field_name", "json_type")),
-                "messages",
-                "first_arrived_ts",
-            )
-        )
-
     census = keep_totals(
-        shapes,
+        terms,
         output_folder(spark, output_dir),
         options,
-        prepare=count_fields,
         slice_by=F.col("arrival_date"),
         totals={"messages": F.sum, "first_arrived_ts": F.min},
     )
@@ -134,23 +156,17 @@ def stream_silent_locations(
     No such span fits inside a half hour, so the stream keeps only a location's first and last
     arrival in each. An outage that lasts until the feed's latest message has no ``resumed_at``.
     """
+    arrivals = options.messages(spark, data_dir).select(
+        "location_id",
+        floor_time("arrived_ts", SILENT_AFTER).alias("slot_start"),
+        F.col("arrived_ts").alias("first_ts"),
+        F.col("arrived_ts").alias("last_ts"),
+    )
     signs_of_life = keep_totals(
-        options.messages(spark, data_dir).select(
-            "location_id",
-            floor_time("arrived_ts", SILENT_AFTER).alias("slot_start"),
-            F.col("arrived_ts").alias("first_ts"),
-            F.col("arrived_ts").alias("last_ts"),
-        ),
+        arrivals,
         output_folder(spark, output_dir),
         options,
         slice_by=utc_date("slot_start"),
         totals={"first_ts": F.min, "last_ts": F.max},
     )
-    latest = signs_of_life.agg(F.max("last_ts")).scalar()
-    resumed_at = F.lead("first_ts").over(Window.partitionBy("location_id").orderBy("slot_start"))
-    return (
-        signs_of_life.where("location_id IS NOT NULL")
-        .select("location_id", F.col("last_ts").alias("silent_from"), resumed_at.alias("resumed_at"))
-        .withColumn("silent_seconds", seconds_between("silent_from", F.coalesce("resumed_at", latest)))
-        .where(F.col("silent_seconds") > SILENT_AFTER.total_seconds())
-    )
+    return outages(signs_of_life)

@@ -4,36 +4,46 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.session import settings_under
 from lanewise.sources.tables import table_path
 from lanewise.sources.topics import FolderTopic, KafkaTopic, Topic
 
 SENSOR_TOPIC = "sensor_messages"
 LEGACY_TOPIC = "legacy_messages"
+BROKER_SETTINGS_PREFIX = "spark.lanewise.broker."
 
 
 @dataclass(frozen=True)
 class StreamOptions:
     """Settings that all streaming jobs take.
 
-    ``brokers`` names a Kafka cluster; without it, a topic is the table of that name in the data
-    folder. ``batch_limit`` is the most messages (from a broker) or files (from a folder) in a batch.
-    With an ``interval`` such as '30 seconds' a job runs until it is stopped; without one it ends
-    when it has caught up.
+    ``brokers`` names a Kafka cluster, whose further connector options are taken from the session's
+    ``spark.lanewise.broker.*`` settings. Without it, a topic is the table of that name in the data
+    folder. ``batch_limit`` is the most messages (from a broker) or files (from a folder) in a
+    batch. With an ``interval`` such as '30 seconds' a job runs until it is stopped; without one it
+    ends when it has caught up.
     """
 
     brokers: str | None = None
     batch_limit: int | None = None
     interval: str | None = None
-
-    def topic(self, spark: SparkSession, data_dir: str, name: str = SENSOR_TOPIC) -> Topic:
-        """The topic of that name."""
-        if self.brokers:
-            return KafkaTopic(spark, self.brokers, name)
-        return FolderTopic(spark, table_path(data_dir, name))
-
-    def messages(self, spark: SparkSession, data_dir: str, name: str = SENSOR_TOPIC) -> DataFrame:
-        """The topic as a stream, from its earliest message on."""
-        return self.topic(spark, data_dir, name).stream(self.batch_limit)
+    sensor_topic: str = SENSOR_TOPIC
+    legacy_topic: str = LEGACY_TOPIC
+
+    def topic(self, spark: SparkSession, data_dir: str, name: str | None = None) -> Topic:
+        """The topic of that name, by default the sensor topic."""
+        name = name or self.sensor_topic
+        if not self.brokers:
+            return FolderTopic(spark, table_path(data_dir, name))
+        return KafkaTopic(spark, self.brokers, name, settings_under(spark, BROKER_SETTINGS_PREFIX))
+
+    def messages(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The sensor topic as a stream, from its earliest message on."""
+        return self.topic(spark, data_dir).stream(self.batch_limit)
+
+    def legacy_messages(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The topic of the older format as a stream, from its earliest message on."""
+        return self.topic(spark, data_dir, self.legacy_topic).stream(self.batch_limit)
 
     def trigger(self) -> dict[str, str | bool]:
         """The arguments for ``DataStreamWriter.trigger``."""

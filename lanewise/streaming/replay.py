@@ -11,7 +11,7 @@ from lanewise.sources.sensor_format import READING_COLUMNS, check_messages
 from lanewise.sources.tables import read_table, table_path
 from lanewise.sources.topics import Topic
 from lanewise.storage import files
-from lanewise.storage.append_table import fingerprint
+from lanewise.storage.append_table import fingerprint_of
 from lanewise.storage.editions import write_table
 from lanewise.storage.scratch import output_folder
 from lanewise.streaming.options import CATCH_UP, StreamOptions
@@ -45,7 +45,7 @@ def publish_files(texts: DataFrame, topic: Topic, folder: str) -> None:
     skipped = texts.hint("rebalance", "file_name").where(F.isnull(parse_array("file_text")))
     run_together(
         texts.sparkSession,
-        partial(topic.publish, messages_of(texts), fingerprint(texts)),
+        partial(topic.publish, messages_of(texts), fingerprint_of(texts)),
         partial(write_table, folder, "skipped_files", skipped.select("file_name")),
     )
 

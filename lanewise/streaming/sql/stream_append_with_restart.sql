@@ -1,4 +1,3 @@
--- uses: valid_readings
-SELECT * FROM stream_store
-UNION ALL BY NAME
-SELECT * EXCLUDE (message_id, location_id, arrived_ts) FROM valid_readings
+-- uses: stream_store_append
+-- A stop and a restart leave no trace in the table.
+SELECT * FROM stream_store_append

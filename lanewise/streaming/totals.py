@@ -1,8 +1,8 @@
 """Aggregates of a stream that stay exact however late a row comes.
 
 Spark's own streaming aggregation must either drop rows behind a watermark or keep every group in
-its state store for ever. Here the state is the result table itself, and a batch rewrites only the
-slices that it touches.
+its state store for ever. Here the state is the result table itself: a batch is aggregated on its
+own, and then merged into the slices that it touches.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,36 +11,35 @@ from pyspark.sql import Column, DataFrame
 
 from lanewise.storage.sliced_table import SlicedTable
 from lanewise.streaming.options import StreamOptions
-from lanewise.streaming.stream_table import StreamTable
+from lanewise.streaming.sinks import run_batches
 
-Step = Callable[[DataFrame], DataFrame]
+# A column, and an aggregate that can be applied to its own results, such as ``F.sum`` or ``F.max``.
+# A count is the sum of a column of ones.
+Totals = Mapping[str, Callable[[str], Column]]
 
 
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
+class TotalsTable:
+    """The table ``folder/totals``: the ``totals`` for each combination of the other columns."""
 
+    def __init__(self, like: DataFrame, folder: str, slice_by: Column, totals: Totals):
+        self._table = SlicedTable(like.sparkSession, f"{folder}/totals", like.schema, slice_by)
+        self._keys = [column for column in like.columns if column not in totals]
+        self._totals = totals
 
-def keep_merged(
-    rows: DataFrame,
-    folder: str,
-    options: StreamOptions,
-    *,
-    slice_by: Column,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-    prepare: Step = _unchanged,
-    outputs: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Merge each batch of a stream into ``folder/table``, once, and return the table read back.
+    def add(self, terms: DataFrame, batch_id: int) -> None:
+        """Add the terms of a batch to the totals, unless that batch was added before."""
+        self._table.merge(self._add_up(terms), batch_id, self._combine)
 
-    ``prepare`` gives a batch the table's columns. ``combine`` takes the stored rows of the touched
-    slices and the prepared batch, and returns the new rows of those slices. The batches are kept
-    in ``folder/received``, a :class:`StreamTable` with the given ``outputs``.
-    """
-    received = StreamTable(rows, f"{folder}/received", outputs)
-    schema = prepare(received.read()).schema
-    table = SlicedTable(rows.sparkSession, f"{folder}/table", schema, slice_by)
-    received.run(options, lambda batch, number: table.merge(prepare(batch), number, combine))
-    return table.read()
+    def read(self) -> DataFrame:
+        """The current totals."""
+        return self._table.read()
+
+    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return self._add_up(changes.unionByName(stored))
+
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        sums = (aggregate(column).alias(column) for column, aggregate in self._totals.items())
+        return rows.groupBy(*self._keys).agg(*sums)
 
 
 def keep_totals(
@@ -49,21 +48,13 @@ def keep_totals(
     options: StreamOptions,
     *,
     slice_by: Column,
-    totals: Mapping[str, Callable[[str], Column]],
-    prepare: Step = _unchanged,
-    outputs: Mapping[str, Column] | None = None,
+    totals: Totals,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataFrame:
-    """Keep ``totals`` for each combination of the other columns, like :func:`keep_merged`.
+    """Add each batch of a stream to a :class:`TotalsTable`, and return the table read back.
 
-    ``totals`` maps a column to an aggregate that can be applied to its own results, such as
-    ``F.sum`` or ``F.max``. A count is the sum of a column of ones.
+    ``prepare`` gives a batch the table's columns, where that takes an aggregation of its own.
     """
-
-    def add_up(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        keys = [column for column in stored.columns if column not in totals]
-        sums = (aggregate(column).alias(column) for column, aggregate in totals.items())
-        return stored.unionByName(batch).groupBy(*keys).agg(*sums)
-
-    return keep_merged(
-        rows, folder, options, slice_by=slice_by, combine=add_up, prepare=prepare, outputs=outputs
-    )
+    table = TotalsTable(prepare(rows), folder, slice_by, totals)
+    run_batches(rows, folder, options, lambda batch, batch_id: table.add(prepare(batch), batch_id))
+    return table.read()

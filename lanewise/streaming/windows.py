@@ -1,17 +1,21 @@
 """Statistics of the stream over windows of reading time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.measures import LOW_SPEED_LIMIT
-from lanewise.functions.times import HOUR, QUARTER_HOUR, floor_time, micros, micros_between, utc_date
+from lanewise.functions.times import HOUR, QUARTER_HOUR, floor_time, seconds_between, utc_date
 from lanewise.operators.joins import lookup
-from lanewise.sources.sensor_format import READING_COLUMNS, valid_readings
+from lanewise.session import run_together
+from lanewise.sources.sensor_format import ENVELOPE, READING_COLUMNS, valid_readings
 from lanewise.sources.tables import read_table
-from lanewise.storage.scratch import output_folder
-from lanewise.streaming.ingest import ENVELOPE
+from lanewise.storage.append_table import AppendTable
+from lanewise.storage.scratch import materialize, output_folder
 from lanewise.streaming.options import CATCH_UP, StreamOptions
-from lanewise.streaming.totals import keep_totals
+from lanewise.streaming.sinks import run_batches
+from lanewise.streaming.totals import TotalsTable, keep_totals
 from lanewise.warehouse.star import LOCATION
 
 TIMELY_WITHIN = HOUR
@@ -19,6 +23,54 @@ SPEED_QUANTILES = {"p15_speed": 0.15, "p50_speed": 0.5, "p85_speed": 0.85}
 # A KLL sketch of this size errs in rank by about 0.15 percent.
 _SKETCH_SIZE = 2000
 
+_HOURLY_TOTALS = {
+    "readings": F.sum,
+    "total_volume": F.sum,
+    "speed_sum": F.sum,
+    "min_speed": F.min,
+    "alerts": F.sum,
+}
+
+
+def is_timely() -> Column:
+    """Whether a reading arrived at most an hour before or after its own time."""
+    return F.abs(seconds_between("reading_ts", "arrived_ts")) <= TIMELY_WITHIN.total_seconds()
+
+
+def hourly_terms(readings: DataFrame) -> DataFrame:
+    """What each reading adds to the totals of its location and clock hour."""
+    speed = F.col("traffic_speed")
+    return readings.select(
+        "location_id",
+        floor_time("reading_ts", HOUR).alias("window_start"),
+        F.expr("1L AS readings"),
+        F.col("traffic_volume").alias("total_volume"),
+        speed.alias("speed_sum"),
+        speed.alias("min_speed"),
+        (speed < LOW_SPEED_LIMIT).cast("long").alias("alerts"),
+    )
+
+
+def moving_speeds(quarters: DataFrame) -> DataFrame:
+    """Spread sums per quarter hour over their four one-hour windows, and weigh the speeds."""
+    return (
+        quarters.select("*", F.window("quarter_start", "1 hour", "15 minutes"))
+        .groupBy("number_of_lanes", F.col("window.start").alias("window_start"))
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.sum("traffic_volume").alias("total_volume"),
+            F.try_divide(F.sum("speed_sum"), F.sum("traffic_volume")).alias("weighted_speed"),
+        )
+    )
+
+
+def daily_speed_sketches(readings: DataFrame) -> DataFrame:
+    """Each date's number of readings, and a mergeable sketch of their speeds."""
+    return readings.groupBy(utc_date("reading_ts").alias("reading_date")).agg(
+        F.count("*").alias("readings"),
+        F.kll_sketch_agg_double("traffic_speed", _SKETCH_SIZE).alias("sketch"),
+    )
+
 
 def stream_hourly_location_stats(
     spark: SparkSession,
@@ -29,34 +81,24 @@ def stream_hourly_location_stats(
     """Keep hourly volume, speed and alert counts per location.
 
     A reading that arrives more than an hour before or after its own time is not counted, and goes
-    to the output 'untimely'. Unlike a watermark, this rule does not depend on batch boundaries.
+    to ``untimely_readings``. Unlike a watermark, this rule does not depend on batch boundaries.
     """
-    readings = valid_readings(options.messages(spark, data_dir)).select(*ENVELOPE, *READING_COLUMNS)
-    is_timely = F.abs(micros_between("reading_ts", "arrived_ts")) <= micros(TIMELY_WITHIN)
-
-    def hourly_terms(batch: DataFrame) -> DataFrame:
-        return batch.where("output = 'timely'").select(
-            "location_id",
-            floor_time("reading_ts", HOUR).alias("window_start"),
-            F.expr("1L AS readings"),
-            F.col("traffic_volume").alias("total_volume"),
-            F.col("traffic_speed").alias("speed_sum"),
-            F.col("traffic_speed").alias("min_speed"),
-            (F.col("traffic_speed") < LOW_SPEED_LIMIT).cast("long").alias("alerts"),
+    folder = output_folder(spark, output_dir)
+    stream = valid_readings(options.messages(spark, data_dir)).select(*ENVELOPE, *READING_COLUMNS)
+    hours = TotalsTable(hourly_terms(stream), folder, utc_date("window_start"), _HOURLY_TOTALS)
+    untimely = AppendTable(spark, f"{folder}/untimely_readings", stream.schema)
+
+    def count_or_set_aside(batch: DataFrame, batch_id: int) -> None:
+        readings = materialize(batch)
+        run_together(
+            spark,
+            partial(hours.add, hourly_terms(readings.where(is_timely())), batch_id),
+            partial(untimely.append, readings.where(~is_timely()), batch_id),
         )
 
-    sums = ("readings", "total_volume", "speed_sum", "alerts")
-    hours = keep_totals(
-        readings,
-        output_folder(spark, output_dir),
-        options,
-        outputs={"timely": is_timely, "untimely": ~is_timely},
-        prepare=hourly_terms,
-        slice_by=utc_date("window_start"),
-        totals={**dict.fromkeys(sums, F.sum), "min_speed": F.min},
-    )
-    mean_speed = hours.withColumn("speed_sum", F.expr("speed_sum / readings"))
-    return mean_speed.withColumnRenamed("speed_sum", "mean_speed")
+    run_batches(stream, folder, options, count_or_set_aside)
+    with_mean = hours.read().withColumn("speed_sum", F.expr("speed_sum / readings"))
+    return with_mean.withColumnRenamed("speed_sum", "mean_speed")
 
 
 def stream_sliding_road_speed(
@@ -71,28 +113,21 @@ def stream_sliding_road_speed(
     """
     readings = valid_readings(options.messages(spark, data_dir))
     located = lookup(readings, read_table(spark, data_dir, LOCATION.table), [LOCATION.id], "left")
+    terms = located.select(
+        "number_of_lanes",
+        floor_time("reading_ts", QUARTER_HOUR).alias("quarter_start"),
+        F.expr("1L AS readings"),
+        "traffic_volume",
+        F.expr("traffic_speed * traffic_volume AS speed_sum"),
+    )
     quarters = keep_totals(
-        located.select(
-            "number_of_lanes",
-            floor_time("reading_ts", QUARTER_HOUR).alias("quarter_start"),
-            F.expr("1L AS readings"),
-            "traffic_volume",
-            F.expr("traffic_speed * traffic_volume AS speed_sum"),
-        ),
+        terms,
         output_folder(spark, output_dir),
         options,
         slice_by=utc_date("quarter_start"),
         totals=dict.fromkeys(("readings", "traffic_volume", "speed_sum"), F.sum),
     )
-    return (
-        quarters.select("*", F.window("quarter_start", "1 hour", "15 minutes"))
-        .groupBy("number_of_lanes", F.col("window.start").alias("window_start"))
-        .agg(
-            F.sum("readings").alias("readings"),
-            F.sum("traffic_volume").alias("total_volume"),
-            F.try_divide(F.sum("speed_sum"), F.sum("traffic_volume")).alias("weighted_speed"),
-        )
-    )
+    return moving_speeds(quarters)
 
 
 def stream_speed_quantiles(
@@ -105,19 +140,11 @@ def stream_speed_quantiles(
 
     A day is kept as one small sketch, into which each batch's sketch is merged.
     """
-    readings = valid_readings(options.messages(spark, data_dir))
-
-    def sketch_days(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("reading_date").agg(
-            F.count("*").alias("readings"),
-            F.kll_sketch_agg_double("traffic_speed", _SKETCH_SIZE).alias("sketch"),
-        )
-
     days = keep_totals(
-        readings.select(utc_date("reading_ts").alias("reading_date"), "traffic_speed"),
+        valid_readings(options.messages(spark, data_dir)).select("reading_ts", "traffic_speed"),
         output_folder(spark, output_dir),
         options,
-        prepare=sketch_days,
+        prepare=daily_speed_sketches,
         slice_by=F.col("reading_date"),
         totals={"readings": F.sum, "sketch": F.kll_merge_agg_double},
     )

@@ -9,10 +9,10 @@ from lanewise.functions.times import utc_date
 from lanewise.operators.ids import highest_id, new_ids
 from lanewise.operators.joins import lookup
 from lanewise.session import run_together
-from lanewise.storage.append_table import fingerprint
+from lanewise.storage.append_table import fingerprint_of
 from lanewise.storage.scratch import materialize, output_folder
 from lanewise.storage.sliced_table import SlicedTable
-from lanewise.warehouse.ingest import read_wide_records
+from lanewise.warehouse.deliveries import read_wide_records
 from lanewise.warehouse.keys import first_ids, loadable, resolve_ids
 from lanewise.warehouse.star import FACT_CONTENT, FACTS, LOCATION, TIME, Star
 
@@ -49,7 +49,7 @@ def restate(facts: SlicedTable, star: Star, records: DataFrame) -> None:
         kept = lookup(located, days, ["first_id", "reading_date"], "left_anti", salts=4)
         return kept.drop("first_id").unionByName(restated)
 
-    facts.merge(inserted, fingerprint(inserted.drop("traffic_id")), swap)
+    facts.merge(inserted, fingerprint_of(inserted.drop("traffic_id")), swap)
 
 
 def replace_restated_days(

@@ -43,6 +43,7 @@ LOCATION = Dimension("location", ("number_of_lanes", "population_density"))
 CONGESTION = Dimension("congestion", ("congestion_level",))
 
 DIMENSIONS = (TIME, WEATHER, INCIDENT, LOCATION, CONGESTION)
+LABEL_DIMENSIONS = (WEATHER, INCIDENT, CONGESTION)
 DIMENSION_IDS = tuple(dimension.id for dimension in DIMENSIONS)
 DIMENSION_VALUES = tuple(column for dimension in DIMENSIONS for column in dimension.values)
 FACTS = "fact_traffic"
@@ -114,8 +115,8 @@ class Warehouse:
         return Star.of(lambda name: self.table(name).read())
 
     def start_from(self, tables: Mapping[str, DataFrame]) -> None:
-        """Copy tables in, unless an earlier run did."""
-        copies = [partial(self.table(name).append, rows, "initial") for name, rows in tables.items()]
+        """Copy in the tables that the warehouse does not have yet."""
+        copies = [partial(self.table(name).start_with, rows) for name, rows in tables.items()]
         run_together(self.spark, *copies)
 
     def quarantine(self, name: str, rows: DataFrame, load: str) -> None:
