@@ -12,26 +12,21 @@ from lanewise.schemas import FLOW_METRICS
 from lanewise.warehouse.star import CONGESTION, WEATHER, Star
 
 
-def weekly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typical week of each road width: volume, speed and heavy congestion by weekday and hour."""
-    return (
-        read_report_rows(spark, data_dir)
-        .groupBy("number_of_lanes", "day_of_week", "hour_of_day")
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg("traffic_volume").alias("mean_volume"),
-            F.avg("traffic_speed").alias("mean_speed"),
-            (F.count_if(is_heavily_congested()) / F.count("*")).alias("high_share"),
-        )
+def typical_week(rows: DataFrame) -> DataFrame:
+    """Means and the share of heavy congestion of report rows, by lanes, weekday and hour."""
+    return rows.groupBy("number_of_lanes", "day_of_week", "hour_of_day").agg(
+        F.count("*").alias("readings"),
+        F.avg("traffic_volume").alias("mean_volume"),
+        F.avg("traffic_speed").alias("mean_speed"),
+        (F.count_if(is_heavily_congested()) / F.count("*")).alias("high_share"),
     )
 
 
-def speed_density_curve(spark: SparkSession, data_dir: str, band_width: float = 10.0) -> DataFrame:
-    """Show how speed and volume per lane change with traffic density in each kind of weather."""
+def density_bands(rows: DataFrame, band_width: float) -> DataFrame:
+    """Mean speed and volume per lane of the usable report rows, by weather and band of density."""
     density = F.col("traffic_density")
     return (
-        read_report_rows(spark, data_dir)
-        .where("weather_condition IS NOT NULL AND number_of_lanes > 0")
+        rows.where("weather_condition IS NOT NULL AND number_of_lanes > 0")
         .where(all_non_negative(FLOW_METRICS))
         .groupBy("weather_condition", (density - density % band_width).alias("density_from"))
         .agg(
@@ -42,16 +37,15 @@ def speed_density_curve(spark: SparkSession, data_dir: str, band_width: float =
     )
 
 
-def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how weather and incidents change speed and travel time against undisturbed traffic.
+def against_baselines(rows: DataFrame) -> DataFrame:
+    """Mean speed and travel time by weather and incident, beside the means of their baselines.
 
-    Each reading is compared with clear weather and no incident at its own location and peak band.
-    Readings without such a baseline are left out.
+    A report row's baseline is clear weather and no incident at its own location and peak band.
+    Rows without such a baseline are left out.
     """
     labels = ("weather_condition", "incident_type")
     cells = (
-        read_report_rows(spark, data_dir)
-        .where(all_non_negative(["traffic_speed", "travel_time"]))
+        rows.where(all_non_negative(["traffic_speed", "travel_time"]))
         .dropna(subset=labels)
         .groupBy("location_id", "peak_category", *labels)
         .agg(
@@ -62,13 +56,14 @@ def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     is_undisturbed = F.expr("weather_condition = 'Clear' AND incident_type = 'No Incident'")
     same_place_and_band = Window.partitionBy("location_id", "peak_category")
-    baselines = {
-        f"baseline_{name}": F.max(F.when(is_undisturbed, F.col(f"mean_{name}"))).over(same_place_and_band)
-        for name in ("speed", "travel_time")
-    }
+
+    def baseline(mean: str) -> Column:
+        return F.max(F.when(is_undisturbed, F.col(mean))).over(same_place_and_band)
+
     means = ("mean_speed", "baseline_speed", "mean_travel_time", "baseline_travel_time")
     return (
-        cells.withColumns(baselines)
+        cells.withColumn("baseline_speed", baseline("mean_speed"))
+        .withColumn("baseline_travel_time", baseline("mean_travel_time"))
         .where("baseline_speed IS NOT NULL")
         .groupBy(*labels)
         .agg(
@@ -78,17 +73,17 @@ def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def congestion_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often congestion builds up, holds or clears within a quarter hour, by weather.
+def level_changes(star: Star) -> DataFrame:
+    """One row for each two readings of a location that lie exactly a quarter hour apart.
 
-    Of a location's readings at one time, the last loaded one counts.
+    It has the earlier one's weather and ``from_level``, and the later one's ``to_level``. Of a
+    location's readings at one time, the last loaded one counts.
     """
-    star = Star.read(spark, data_dir)
     # Each reading starts one step and ends the one before it, so one grouping pairs them up.
     step_starts = F.array("reading_ts", shift_time("reading_ts", -QUARTER_HOUR))
 
     def last_loaded(column: str, side: int) -> Column:
-        return F.expr(f"max_by({column}, IF(side = {side}, traffic_id, NULL))")
+        return F.max_by(column, F.when(F.col("side") == side, F.col("traffic_id")))
 
     steps = (
         report_rows(star)
@@ -105,9 +100,30 @@ def congestion_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     for end in ("from", "to"):
         levels = star.members(CONGESTION).toDF(f"{end}_id", f"{end}_level")
         steps = lookup(steps, levels, [f"{end}_id"])
+    return steps.select("location_id", "step_start", "weather_condition", "from_level", "to_level")
+
+
+def weekly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical week of each road width: volume, speed and congestion by weekday and hour."""
+    return typical_week(read_report_rows(spark, data_dir))
+
+
+def speed_density_curve(spark: SparkSession, data_dir: str, band_width: float = 10.0) -> DataFrame:
+    """Show how speed and volume per lane change with traffic density in each kind of weather."""
+    return density_bands(read_report_rows(spark, data_dir), band_width)
+
+
+def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how weather and incidents change speed and travel time against calm traffic."""
+    return against_baselines(read_report_rows(spark, data_dir))
+
+
+def congestion_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often congestion builds up, holds or clears within a quarter hour, by weather."""
     same_start = Window.partitionBy("weather_condition", "from_level")
     return (
-        steps.groupBy("weather_condition", "from_level", "to_level")
+        level_changes(Star.read(spark, data_dir))
+        .groupBy("weather_condition", "from_level", "to_level")
         .agg(F.count("*").alias("transitions"))
         .withColumn("probability", F.col("transitions") / F.sum("transitions").over(same_start))
     )

@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.operators.rows import union_all
 from lanewise.reports.rows import read_report_rows
 from lanewise.schemas import METRICS
 
@@ -14,48 +13,53 @@ from lanewise.schemas import METRICS
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's correlation of each pair of ``columns`` over the rows where both are present.
 
-    Rows are grouped by which columns they lack. Within such a group all pairs share the same means
-    and variances, which halves the work per row. The groups' moments are then pooled for each pair.
-    A correlation is null where a column is constant.
+    One scan sums up values, squares and products for each pattern of missing columns, and a pair
+    then adds up the patterns in which it is complete. A ``corr`` per pair would need more buffers
+    than Spark generates code for. A correlation is null where a column is constant.
     """
     pairs = list(combinations(sorted(columns), 2))
-    moments = {"mean": "avg", "variance": "var_pop", "low": "min", "high": "max"}
+    patterns = (
+        _centred(rows, columns)
+        .groupBy(*(F.isnull(column).alias(f"no_{column}") for column in columns))
+        .agg(
+            F.count("*").alias("size"),
+            *(_sums_of(column).alias(column) for column in columns),
+            *(F.sum(F.col(a) * F.col(b)).alias(f"{a}_{b}") for a, b in pairs),
+        )
+    )
+    entries = ", ".join(f"'{a}', '{b}', {a}, {b}, {a}_{b}" for a, b in pairs)
+    parts = patterns.selectExpr(
+        f"stack({len(pairs)}, {entries}) AS (metric_a, metric_b, a, b, products)", "size"
+    ).where("products IS NOT NULL")
 
-    def moments_of(column: str) -> str:
-        return ", ".join(f"{function}({column}) AS {name}" for name, function in moments.items())
+    def spread(side: str) -> Column:
+        varies = F.min(f"{side}.low") < F.max(f"{side}.high")
+        squares = F.sum(f"{side}.squares") - F.sum(f"{side}.total") ** 2 / F.sum("size")
+        return F.when(varies & (squares > 0), F.sqrt(squares))
 
-    groups = rows.groupBy(*(F.isnull(column).alias(f"no_{column}") for column in columns)).agg(
-        F.count("*").alias("size"),
-        *(F.expr(f"struct({moments_of(column)}) AS of_{column}") for column in columns),
-        *(F.covar_pop(a, b).alias(f"{a}_with_{b}") for a, b in pairs),
+    covariation = F.sum("products") - F.sum("a.total") * F.sum("b.total") / F.sum("size")
+    found = parts.groupBy("metric_a", "metric_b").agg(
+        F.sum("size").alias("pair_count"),
+        F.try_divide(covariation, spread("a") * spread("b")).alias("correlation"),
     )
-    entries = ", ".join(f"'{a}', '{b}', of_{a}, of_{b}, {a}_with_{b}" for a, b in pairs)
-    parts = groups.selectExpr(
-        f"stack({len(pairs)}, {entries}) AS (metric_a, metric_b, a, b, covariance)", "size"
-    ).where("covariance IS NOT NULL")
-
-    same_pair = Window.partitionBy("metric_a", "metric_b")
-    offsets = {
-        f"{side}_offset": F.col(f"{side}.mean")
-        - F.expr(f"sum({side}.mean * size)").over(same_pair) / F.sum("size").over(same_pair)
-        for side in "ab"
-    }
-    correlation = """
-        IF(min(a.low) < max(a.high) AND min(b.low) < max(b.high),
-           try_divide(sum(size * (covariance + a_offset * b_offset)),
-                      sqrt(sum(size * (a.variance + a_offset * a_offset)))
-                      * sqrt(sum(size * (b.variance + b_offset * b_offset)))),
-           NULL)
-    """
     listed = ", ".join(map(str, pairs))
     every_pair = rows.sparkSession.sql(f"VALUES {listed} AS pairs(metric_a, metric_b)")
-    return (
-        union_all([parts.withColumns(offsets), every_pair])
-        .groupBy("metric_a", "metric_b")
-        .agg(
-            F.zeroifnull(F.sum("size")).alias("pair_count"),
-            F.expr(correlation).alias("correlation"),
-        )
+    return every_pair.join(found, every_pair.columns, "left").fillna({"pair_count": 0})
+
+
+def _centred(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns measured from a complete row, so that sums of squares keep their precision."""
+    origin = rows.select(*columns).dropna().first() or dict.fromkeys(columns, 0.0)
+    return rows.select([(F.col(column) - origin[column]).alias(column) for column in columns])
+
+
+def _sums_of(column: str) -> Column:
+    value = F.col(column)
+    return F.struct(
+        F.sum(value).alias("total"),
+        F.sum(value * value).alias("squares"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
     )
 
 

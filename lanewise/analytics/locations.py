@@ -12,51 +12,36 @@ from lanewise.functions.measures import (
 )
 from lanewise.functions.times import utc_date, utc_weekday
 from lanewise.operators.ordering import running_sums
-from lanewise.operators.quantiles import Nth, order_statistics
+from lanewise.operators.quantiles import neighbours, order_statistics
 from lanewise.reports.rows import read_report_rows
 from lanewise.storage.scratch import materialize, output_folder
 from lanewise.storage.sliced_table import rewrite_dates
 
+TRAVEL_TIME_PERCENTILES = {"p50_travel_time": 0.5, "p95_travel_time": 0.95}
 
-def daily_location_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: list[str] | None = None
-) -> DataFrame:
-    """Build the daily table per location that dashboards read, sliced by date.
 
-    With ``dates``, only those dates are written anew. Returns the whole written table.
-    """
+def location_days(rows: DataFrame) -> DataFrame:
+    """Volume, emissions, speed and counts of trouble of report rows, by location and date."""
     is_slow = F.expr(f"traffic_speed >= 0 AND traffic_speed < {LOW_SPEED_LIMIT}")
-    summary = (
-        read_report_rows(spark, data_dir)
-        .groupBy("location_id", utc_date("reading_ts").alias("reading_date"))
-        .agg(
-            F.count("*").alias("readings"),
-            sum_or_zero("traffic_volume").alias("total_volume"),
-            sum_or_zero(total_emissions()).alias("total_emissions"),
-            F.avg("traffic_speed").alias("mean_speed"),
-            F.count_if(is_slow).alias("slow_readings"),
-            F.count_if(has_incident()).alias("incident_readings"),
-            F.count_if(is_heavily_congested()).alias("high_readings"),
-        )
+    return rows.groupBy("location_id", utc_date("reading_ts").alias("reading_date")).agg(
+        F.count("*").alias("readings"),
+        sum_or_zero("traffic_volume").alias("total_volume"),
+        sum_or_zero(total_emissions()).alias("total_emissions"),
+        F.avg("traffic_speed").alias("mean_speed"),
+        F.count_if(is_slow).alias("slow_readings"),
+        F.count_if(has_incident()).alias("incident_readings"),
+        F.count_if(is_heavily_congested()).alias("high_readings"),
     )
-    return rewrite_dates(f"{output_folder(spark, output_dir)}/daily_summary", summary, dates)
 
 
-def top_congested_locations(
-    spark: SparkSession, data_dir: str, places: int = 10, min_readings: int = 10
-) -> DataFrame:
-    """Rank each week's most congested locations by their share of heavily congested readings.
+def weekly_congestion_ranking(rows: DataFrame, places: int, min_readings: int) -> DataFrame:
+    """Each week's first ``places`` by share of heavily congested report rows.
 
     A location needs ``min_readings`` in the week to be ranked. Weeks start on Monday.
     """
-    week_start = F.date_sub(utc_date("reading_ts"), utc_weekday("reading_ts"))
-    ranking = Window.partitionBy("week_start").orderBy(
-        F.desc("high_share"), F.desc("readings"), "location_id"
-    )
+    week_start = F.date_sub(utc_date("reading_ts"), utc_weekday("reading_ts")).alias("week_start")
     weeks = (
-        read_report_rows(spark, data_dir)
-        .withColumn("week_start", week_start)
-        .groupBy("week_start", "location_id", "number_of_lanes", "population_density")
+        rows.groupBy(week_start, "location_id", "number_of_lanes", "population_density")
         .agg(
             F.count("*").alias("readings"),
             F.count_if(is_heavily_congested()).alias("high_readings"),
@@ -64,19 +49,21 @@ def top_congested_locations(
         .where(F.col("readings") >= min_readings)
         .withColumn("high_share", F.expr("high_readings / readings"))
     )
+    ranking = Window.partitionBy("week_start").orderBy(
+        F.desc("high_share"), F.desc("readings"), "location_id"
+    )
     # Spark applies a limit on the rank before the shuffle, so no task gets a whole week.
     rank_no = F.row_number().over(ranking).alias("rank_no")
     return weeks.select("week_start", rank_no, *weeks.columns[1:]).where(F.col("rank_no") <= places)
 
 
-def emission_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all locations by estimated emissions, with the running share of the network's total.
+def emission_ranking(rows: DataFrame) -> DataFrame:
+    """All locations by the emissions of their report rows, with own and running shares.
 
     Sums are decimal, so that the ranking does not depend on the order of addition.
     """
     totals = (
-        read_report_rows(spark, data_dir)
-        .where("emission_levels > 0 AND traffic_volume > 0")
+        rows.where("emission_levels > 0 AND traffic_volume > 0")
         .groupBy("location_id", "population_density")
         .agg(F.sum(total_emissions().cast("decimal(38,6)")).alias("emissions"))
     )
@@ -95,38 +82,62 @@ def emission_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def travel_time_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and worst-case travel time for each location and peak band.
+def travel_time_percentiles(rows: DataFrame) -> DataFrame:
+    """Mean, median and 95th percentile of positive travel times, by location and peak band.
 
-    The median and the 95th percentile are exact, and interpolated between neighbouring values.
-    ``planning_ratio`` says how much longer than usual a traveller must plan for.
+    The percentiles are exact, and interpolated between neighbouring values.
     """
-    shares = {"p50": 0.5, "p95": 0.95}
     keys = ["location_id", "peak_category"]
-    neighbours = {}
-    for name, share in shares.items():
-        neighbours[f"{name}_below"], neighbours[f"{name}_above"] = _neighbours("travel_time", share)
-    trips = read_report_rows(spark, data_dir).where("travel_time > 0")
+    wanted = {}
+    for name, share in TRAVEL_TIME_PERCENTILES.items():
+        wanted[f"{name}_below"], wanted[f"{name}_above"] = neighbours("travel_time", share)
     statistics = order_statistics(
-        materialize(trips.select(*keys, "travel_time")),
+        materialize(rows.where("travel_time > 0").select(*keys, "travel_time")),
         keys,
-        neighbours,
+        wanted,
         F.count("*").alias("readings"),
         F.avg("travel_time").alias("mean_travel_time"),
     )
 
     def interpolated(name: str) -> Column:
         below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
-        fraction = (F.col("readings") - 1) * shares[name] % 1
-        return (below + (above - below) * fraction).alias(f"{name}_travel_time")
+        fraction = (F.col("readings") - 1) * TRAVEL_TIME_PERCENTILES[name] % 1
+        return (below + (above - below) * fraction).alias(name)
 
-    percentiles = statistics.select(*keys, "readings", "mean_travel_time", *map(interpolated, shares))
-    return percentiles.withColumn("planning_ratio", F.expr("p95_travel_time / p50_travel_time"))
+    percentiles = map(interpolated, TRAVEL_TIME_PERCENTILES)
+    return statistics.select(*keys, "readings", "mean_travel_time", *percentiles)
 
 
-def _neighbours(column: str, share: float) -> tuple[Nth, Nth]:
-    """The two values between which a percentile lies."""
-    return (
-        Nth(column, lambda count: F.floor((count - 1) * share) + 1),
-        Nth(column, lambda count: F.ceil((count - 1) * share) + 1),
-    )
+def daily_location_summary(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dates: list[str] | None = None,
+) -> DataFrame:
+    """Build the daily table per location that dashboards read, sliced by date.
+
+    With ``dates``, only those dates are written anew. Returns the whole written table.
+    """
+    summary = location_days(read_report_rows(spark, data_dir))
+    return rewrite_dates(f"{output_folder(spark, output_dir)}/daily_summary", summary, dates)
+
+
+def top_congested_locations(
+    spark: SparkSession, data_dir: str, places: int = 10, min_readings: int = 10
+) -> DataFrame:
+    """Rank each week's most congested locations by their share of heavily congested readings."""
+    return weekly_congestion_ranking(read_report_rows(spark, data_dir), places, min_readings)
+
+
+def emission_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all locations by estimated emissions, with the running share of the network's total."""
+    return emission_ranking(read_report_rows(spark, data_dir))
+
+
+def travel_time_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and worst-case travel time for each location and peak band.
+
+    ``planning_ratio`` says how much longer than usual a traveller must plan for.
+    """
+    percentiles = travel_time_percentiles(read_report_rows(spark, data_dir))
+    return percentiles.withColumn("planning_ratio", F.expr("p95_travel_time / p50_travel_time"))

@@ -47,29 +47,39 @@ def _refit_factors(levelled: DataFrame) -> dict[int, float]:
     return {period: factor / mean for period, factor in fitted.items()}
 
 
-def seasonally_adjusted_volume(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, iterations: int = 10
-) -> DataFrame:
-    """Estimate each location's typical volume, corrected for the hours in which it reported.
+def _factor_table(spark: SparkSession, factors: dict[int, float]) -> DataFrame:
+    columns = {
+        "day_of_week": pa.array([period // 24 for period in factors], pa.int32()),
+        "hour_of_day": pa.array([period % 24 for period in factors], pa.int32()),
+        "factor": pa.array(factors.values(), pa.float64()),
+    }
+    return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
-    Levels and factors are fitted in turn. The facts are read once; an iteration scans the location
-    profiles and shuffles only its 168 sums. The final factors are written as ``seasonal_factors``.
+
+def levels_and_factors(readings: DataFrame, iterations: int) -> tuple[DataFrame, DataFrame]:
+    """Each location's ``adjusted_volume``, and the ``factor`` of each weekday and hour.
+
+    Levels and factors are fitted in turn. The readings are read once; an iteration scans the
+    location profiles and shuffles only its 168 sums.
     """
-    facts = read_timed_facts(spark, data_dir).where("location_id IS NOT NULL AND traffic_volume > 0")
-    profiles = materialize(_weekly_profiles(facts))
+    usable = readings.where("location_id IS NOT NULL AND traffic_volume > 0")
+    profiles = materialize(_weekly_profiles(usable))
     factors: dict[int, float] = {}
     for _ in range(iterations):
         factors = _refit_factors(_with_level(profiles, factors))
-
-    factor_table = pa.table(
-        {
-            "day_of_week": pa.array([period // 24 for period in factors], pa.int32()),
-            "hour_of_day": pa.array([period % 24 for period in factors], pa.int32()),
-            "factor": pa.array(factors.values(), pa.float64()),
-        }
-    )
-    folder = output_folder(spark, output_dir)
-    write_table(folder, "seasonal_factors", spark.createDataFrame(factor_table))
-    return _with_level(profiles, factors).selectExpr(
+    levels = _with_level(profiles, factors).selectExpr(
         "location_id", "readings", "volume / readings AS mean_volume", "level AS adjusted_volume"
     )
+    return levels, _factor_table(readings.sparkSession, factors)
+
+
+def seasonally_adjusted_volume(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, iterations: int = 10
+) -> DataFrame:
+    """Estimate each location's typical volume, corrected for the hours in which it reported.
+
+    The factor of each weekday and hour is written as ``seasonal_factors``.
+    """
+    levels, factors = levels_and_factors(read_timed_facts(spark, data_dir), iterations)
+    write_table(output_folder(spark, output_dir), "seasonal_factors", factors)
+    return levels

@@ -27,14 +27,13 @@ LONGEST_BRIDGED_STEP = HOUR
 RECOVERY_HORIZON = timedelta(hours=3)
 
 
-def busiest_hour_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each location's real peak: the sixty minutes of each day with the most traffic.
+def busiest_hours(readings: DataFrame) -> DataFrame:
+    """The sixty minutes with the most volume, for each location and date.
 
     An hour starts at a reading and ends with its day at the latest. The earliest wins a tie.
     """
     moments = (
-        read_timed_facts(spark, data_dir)
-        .where("location_id IS NOT NULL AND traffic_volume >= 0")
+        readings.where("location_id IS NOT NULL AND traffic_volume >= 0")
         .groupBy("location_id", "reading_ts")
         .agg(F.count("*").alias("readings"), F.sum("traffic_volume").alias("volume"))
         .withColumns({"reading_date": utc_date("reading_ts"), "at": F.unix_micros("reading_ts")})
@@ -47,10 +46,9 @@ def busiest_hour_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
         f"hour_{name}": F.sum(name).over(before_end) - F.zeroifnull(F.sum(name).over(before_start))
         for name in ("readings", "volume")
     }
-    merit = F.expr("struct(round(hour_volume, 6), -at)")
     return (
         moments.withColumns({**sums, "volume_so_far": F.sum("volume").over(before_end)})
-        .withColumn("merit", merit)
+        .withColumn("merit", F.struct(F.round("hour_volume", 6), -F.col("at")))
         .groupBy("location_id", "reading_date")
         .agg(
             F.max_by("reading_ts", "merit").alias("peak_start"),
@@ -61,23 +59,22 @@ def busiest_hour_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resample_speed_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each location's speeds into a regular quarter-hour series, bridging short holes.
+def regular_speeds(readings: DataFrame) -> DataFrame:
+    """Each location's mean speed per quarter hour.
 
     Between slots at most an hour apart, empty slots get an interpolated speed and 0 ``readings``.
     """
-    slot = micros(QUARTER_HOUR)
+    slots = (
+        readings.where("location_id IS NOT NULL AND traffic_speed >= 0")
+        .groupBy("location_id", floor_time("reading_ts", QUARTER_HOUR).alias("slot_start"))
+        .agg(F.count("*").alias("readings"), F.avg("traffic_speed").alias("speed"))
+    )
+    slot, longest = micros(QUARTER_HOUR), micros(LONGEST_BRIDGED_STEP)
     in_order = Window.partitionBy("location_id").orderBy("slot_start")
     distance = micros_between("slot_start", F.lead("slot_start").over(in_order))
     return (
-        read_timed_facts(spark, data_dir)
-        .where("location_id IS NOT NULL AND traffic_speed >= 0")
-        .groupBy("location_id", floor_time("reading_ts", QUARTER_HOUR).alias("slot_start"))
-        .agg(F.count("*").alias("readings"), F.avg("traffic_speed").alias("speed"))
-        .withColumns({"distance": distance, "next_speed": F.lead("speed").over(in_order)})
-        .withColumn(
-            "steps", F.expr(f"IF(distance <= {micros(LONGEST_BRIDGED_STEP)}, distance DIV {slot}, 1)")
-        )
+        slots.withColumns({"distance": distance, "next_speed": F.lead("speed").over(in_order)})
+        .withColumn("steps", F.expr(f"IF(distance <= {longest}, distance DIV {slot}, 1)"))
         .withColumn("step", F.expr("explode(sequence(0, steps - 1))"))
         .selectExpr(
             "location_id",
@@ -88,16 +85,32 @@ def resample_speed_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def incident_recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each incident, find how long it lasted and how long heavy congestion outlived it.
+def incidents(rows: DataFrame) -> DataFrame:
+    """The incidents among report rows, with their start, end, severity and recovery.
 
     A location's moments with an incident form one incident while they are at most a quarter hour
     apart. ``recovered_ts`` is the first moment after it with neither an incident nor heavy
     congestion, if there is one within three hours.
     """
+    carried = (
+        F.max("is_major").alias("is_major"),
+        F.max_by("next_free", "end_ts").alias("next_free"),
+    )
+    by_day = merge_spans(_disturbed_moments(rows), ["location_id", "day"], QUARTER_HOUR, *carried)
+    is_in_time = micros_between("end_ts", "next_free") <= micros(RECOVERY_HORIZON)
+    return merge_spans(by_day, ["location_id"], QUARTER_HOUR, *carried).select(
+        "location_id",
+        "start_ts",
+        "end_ts",
+        F.expr("IF(is_major, 'Major', 'Minor') AS severity"),
+        F.when(is_in_time, F.col("next_free")).alias("recovered_ts"),
+    )
+
+
+def _disturbed_moments(rows: DataFrame) -> DataFrame:
+    """Each moment with an incident as a span, with the ``next_free`` moment if one is near."""
     moments = (
-        read_report_rows(spark, data_dir)
-        .groupBy("location_id", "reading_ts")
+        rows.groupBy("location_id", "reading_ts")
         .agg(
             F.max(has_incident()).alias("is_disturbed"),
             F.expr("max(incident_type <=> 'Major') AS is_major"),
@@ -112,19 +125,25 @@ def incident_recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_distinct(F.array(earliest_served, own_day))
     )
     later_that_day = Window.partitionBy("location_id", "day").orderBy(F.desc("reading_ts"))
-    disturbed = (
+    free_at = F.when(~F.col("is_disturbed"), F.col("reading_ts"))
+    return (
         moments.withColumn("day", F.explode(days))
-        .withColumn("next_free", F.expr("min(IF(is_disturbed, NULL, reading_ts))").over(later_that_day))
+        .withColumn("next_free", F.min(free_at).over(later_that_day))
         .where("is_disturbed")
         .selectExpr("*", "reading_ts AS start_ts", "reading_ts AS end_ts")
     )
-    carried = (F.max("is_major").alias("is_major"), F.max_by("next_free", "end_ts").alias("next_free"))
-    within_days = merge_spans(disturbed, ["location_id", "day"], QUARTER_HOUR, *carried)
-    is_in_time = micros_between("end_ts", "next_free") <= micros(RECOVERY_HORIZON)
-    return merge_spans(within_days, ["location_id"], QUARTER_HOUR, *carried).select(
-        "location_id",
-        "start_ts",
-        "end_ts",
-        F.expr("IF(is_major, 'Major', 'Minor') AS severity"),
-        F.when(is_in_time, F.col("next_free")).alias("recovered_ts"),
-    )
+
+
+def busiest_hour_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each location's real peak: the sixty minutes of each day with the most traffic."""
+    return busiest_hours(read_timed_facts(spark, data_dir))
+
+
+def resample_speed_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each location's speeds into a regular quarter-hour series, bridging short holes."""
+    return regular_speeds(read_timed_facts(spark, data_dir))
+
+
+def incident_recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each incident, find how long it lasted and how long heavy congestion outlived it."""
+    return incidents(read_report_rows(spark, data_dir))

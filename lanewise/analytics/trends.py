@@ -1,4 +1,4 @@
-"""The whole network, day by day."""
+"""The whole network, day by day. The windows here run over one row per date."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,19 +13,14 @@ _WEEK = 7
 _SKETCH_BITS = 14
 
 
-def daily_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily network volume, its mean over seven days and its ratio to a week earlier.
-
-    Dates without readings count as 0. The windows run over one row per date.
-    """
-    by_date = Window.orderBy("reading_date")
-    recorded = (
-        read_report_rows(spark, data_dir)
-        .groupBy(utc_date("reading_ts").alias("reading_date"))
-        .agg(F.count("*").alias("readings"), sum_or_zero("traffic_volume").alias("total_volume"))
+def daily_volumes(rows: DataFrame) -> DataFrame:
+    """Readings and total volume on every date from the first to the last; 0 where none are."""
+    recorded = rows.groupBy(utc_date("reading_ts").alias("reading_date")).agg(
+        F.count("*").alias("readings"), sum_or_zero("traffic_volume").alias("total_volume")
     )
-    before_next = F.coalesce(F.date_sub(F.lead("reading_date").over(by_date), 1), "reading_date")
-    every_date = (
+    next_date = F.lead("reading_date").over(Window.orderBy("reading_date"))
+    before_next = F.coalesce(F.date_sub(next_date, 1), "reading_date")
+    return (
         recorded.withColumn("dates", F.sequence("reading_date", before_next))
         .selectExpr("posexplode(dates) AS (days_on, reading_date)", "readings", "total_volume")
         .selectExpr(
@@ -34,7 +29,12 @@ def daily_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
             "IF(days_on = 0, total_volume, 0) AS total_volume",
         )
     )
-    return every_date.withColumns(
+
+
+def with_trend(days: DataFrame) -> DataFrame:
+    """Add to :func:`daily_volumes` the mean over seven days, and the ratio to a week earlier."""
+    by_date = Window.orderBy("reading_date")
+    return days.withColumns(
         {
             "moving_mean": F.avg("total_volume").over(by_date.rowsBetween(1 - _WEEK, 0)),
             "week_ratio": F.try_divide("total_volume", F.lag("total_volume", _WEEK).over(by_date)),
@@ -42,24 +42,33 @@ def daily_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def active_locations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate sensor coverage: distinct locations on each day, and in the seven days up to it.
+def coverage(readings: DataFrame) -> DataFrame:
+    """Estimates of the distinct locations on each date, and in the seven days up to it.
 
     Each day is reduced to a HyperLogLog sketch, and a week is the union of its days' sketches.
     """
     past_week = Window.orderBy(F.unix_date("reading_date")).rangeBetween(1 - _WEEK, 0)
-    return (
-        read_timed_facts(spark, data_dir)
-        .where("location_id IS NOT NULL")
+    days = (
+        readings.where("location_id IS NOT NULL")
         .groupBy(utc_date("reading_ts").alias("reading_date"))
         .agg(
             F.count("*").alias("readings"),
             F.hll_sketch_agg("location_id", _SKETCH_BITS).alias("sketch"),
         )
-        .select(
-            "reading_date",
-            "readings",
-            F.hll_sketch_estimate("sketch").alias("day_locations"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch").over(past_week)).alias("week_locations"),
-        )
     )
+    return days.select(
+        "reading_date",
+        "readings",
+        F.hll_sketch_estimate("sketch").alias("day_locations"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(past_week)).alias("week_locations"),
+    )
+
+
+def daily_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily network volume, its mean over seven days and its ratio to a week earlier."""
+    return with_trend(daily_volumes(read_report_rows(spark, data_dir)))
+
+
+def active_locations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate sensor coverage: distinct locations on each day, and in the seven days up to it."""
+    return coverage(read_timed_facts(spark, data_dir))

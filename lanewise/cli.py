@@ -16,6 +16,7 @@ from lanewise.session import build_session
 from lanewise.storage.scratch import scratch_scope
 from lanewise.streaming.options import LEGACY_TOPIC, SENSOR_TOPIC, StreamOptions
 
+_SHOW_DEFAULT = "default: %(default)s"
 # Arguments whose default does not tell their type.
 _DECLARED_OPTIONS = {
     "output_dir": {"required": True, "help": "where the job writes; reuse it to resume"},
@@ -26,8 +27,8 @@ _STREAM_OPTIONS = {
     "brokers": {"help": "Kafka bootstrap servers; without them, topics are tables in data_dir"},
     "batch_limit": {"type": int, "help": "most messages (broker) or files (folder) in a batch"},
     "interval": {"help": "keep running, with a batch every '30 seconds', say"},
-    "sensor_topic": {"default": SENSOR_TOPIC, "help": "default: %(default)s"},
-    "legacy_topic": {"default": LEGACY_TOPIC, "help": "default: %(default)s"},
+    "sensor_topic": {"default": SENSOR_TOPIC, "help": _SHOW_DEFAULT},
+    "legacy_topic": {"default": LEGACY_TOPIC, "help": _SHOW_DEFAULT},
 }
 
 
@@ -92,7 +93,7 @@ def _options_of(job: Job) -> dict[str, dict]:
         elif name in _DECLARED_OPTIONS:
             options[name] = _DECLARED_OPTIONS[name]
         elif isinstance(default, int | float | str):
-            options[name] = {"type": type(default), "default": default, "help": f"default: {default}"}
+            options[name] = {"type": type(default), "default": default, "help": _SHOW_DEFAULT}
     return options
 
 

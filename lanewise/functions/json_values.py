@@ -6,6 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# What a JSON value is shows in its first character. Any other character starts a number.
+_TYPE_BY_START = {
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+    "[": "array",
+    "{": "object",
+}
 
 
 def utf8_text(payload: Column | str) -> Column:
@@ -38,9 +47,6 @@ def members_of(value: Column | str) -> Column:
 
 def json_type(value: Column | str) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
-    # What a JSON value is shows in its first character.
-    types = F.expr(
-        """map('"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null', '[', 'array', '{', 'object')"""
-    )
+    types = F.map_from_arrays(F.lit(list(_TYPE_BY_START)), F.lit(list(_TYPE_BY_START.values())))
     first = F.coalesce(F.substring(F.to_json(value), 1, 1), F.lit("n"))
     return F.coalesce(F.try_element_at(types, first), F.lit("number"))

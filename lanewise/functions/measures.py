@@ -37,9 +37,18 @@ def speed_in_kmh(speed: str, unit: str) -> Column:
     return F.col(speed) * F.when(F.col(unit) == "mps", KMH_PER_MPS).otherwise(1.0)
 
 
+def two_places(value: Column) -> Column:
+    """Equal to ``F.round(value, 2)``, whose slow way over text is taken only near a half."""
+    scaled = value * 100
+    nearest = F.rint(scaled)
+    is_clear = (F.abs(scaled - nearest) < 0.499) & (F.abs(scaled) < 1e12)
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(is_clear, nearest / 100 + 0.0).otherwise(F.round(value, 2))
+
+
 def vehicles_per_unit_density() -> Column:
     """Volume divided by density, to two places; null for an empty road."""
-    return F.round(F.try_divide("traffic_volume", "traffic_density"), 2)
+    return two_places(F.try_divide("traffic_volume", "traffic_density"))
 
 
 def total_emissions() -> Column:

@@ -1,13 +1,13 @@
-"""Learning the congestion level from a reading."""
+"""Learning the congestion level from a reading's measurements."""
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.measures import CONGESTION_LEVELS
-from lanewise.models.holdout import SEED, split_by_time, tree_inputs, with_features
+from lanewise.models.features import SEED, counted, feature_vector, log_step
+from lanewise.models.holdout import split_by_time
 from lanewise.reports.rows import read_report_rows
-from lanewise.schemas import METRICS
 from lanewise.sources.sensor_format import valid_readings
 from lanewise.sources.tables import read_table
 from lanewise.storage import files
@@ -15,39 +15,74 @@ from lanewise.storage.scratch import output_folder
 from lanewise.streaming.options import CATCH_UP, StreamOptions
 from lanewise.streaming.sinks import append_stream
 
+# How finely the tree sees each metric. Density and speed tell the most about congestion.
+_STEPS_PER_DOUBLING = {
+    "traffic_volume": 0.5,
+    "traffic_speed": 2,
+    "traffic_density": 16,
+    "travel_time": 1,
+    "delay_reduction": 0.25,
+    "emission_levels": 1,
+    "queue_length_reduction": 0.25,
+}
+# Below every real step, so that the tree can give missing values a branch of their own.
+_MISSING = -1e6
+
 
 def labelled(rows: DataFrame) -> DataFrame:
     """The rows with one of the three standard congestion levels."""
     return rows.where(F.col("congestion_level").isin(*CONGESTION_LEVELS))
 
 
-def train(rows: DataFrame) -> DecisionTreeClassificationModel:
-    """Fit a tree to labelled rows with ``inputs``. Trees need no scaling and shrug off spikes."""
+def train(rows: DataFrame) -> DecisionTreeClassificationModel | None:
+    """Fit a decision tree to the labelled ones of ``rows``; None if there are none."""
     level_no = F.array_position(F.lit(list(CONGESTION_LEVELS)), F.col("congestion_level")) - 1
+    examples = counted(labelled(rows).select(*_inputs(), level_no.cast("double").alias("label")))
+    if examples.isEmpty():
+        return None
     classes = {"ml_attr": {"type": "nominal", "vals": list(CONGESTION_LEVELS)}}
-    examples = rows.select("inputs", level_no.cast("double").alias("label", metadata=classes))
-    tree = DecisionTreeClassifier(maxDepth=6, maxBins=64, minInstancesPerNode=5, seed=SEED)
-    return tree.fit(with_features(examples))
+    label = F.col("label").alias("label", metadata=classes)
+    tree = DecisionTreeClassifier(maxDepth=5, maxBins=256, weightCol="weight", seed=SEED)
+    model = tree.fit(examples.select(feature_vector(list(_STEPS_PER_DOUBLING)), label, "weight"))
+    return model.setRawPredictionCol("").setProbabilityCol("")
 
 
-def predict(model: DecisionTreeClassificationModel, rows: DataFrame) -> DataFrame:
-    """Add ``predicted_level`` to a table or stream with ``inputs``."""
+def predict(model: DecisionTreeClassificationModel | None, rows: DataFrame) -> DataFrame:
+    """Add ``predicted_level`` to a table or a stream. Without a model it is the lowest level."""
+    if model is None:
+        return rows.withColumn("predicted_level", F.lit(CONGESTION_LEVELS[0]))
+    scored = model.transform(rows.select("*", feature_vector(_inputs())))
     level = F.get(F.lit(list(CONGESTION_LEVELS)), F.col("prediction").cast("int"))
-    return model.transform(with_features(rows)).select(*rows.columns, level.alias("predicted_level"))
+    return scored.select(*rows.columns, level.alias("predicted_level"))
+
+
+def kept_model(examples: DataFrame, path: str) -> DecisionTreeClassificationModel:
+    """The model saved at ``path``, which is trained on ``examples`` if it is not there yet."""
+    spark = examples.sparkSession
+    if files.exists(spark, path):
+        return DecisionTreeClassificationModel.load(path)
+    model = train(examples)
+    if model is None:
+        raise ValueError("there is no labelled reading to learn the congestion level from")
+    with files.drafting(spark, path) as draft:
+        model.save(draft)
+    return model
+
+
+def _inputs() -> list[Column]:
+    return [
+        F.coalesce(log_step(metric, steps), F.lit(_MISSING)).alias(metric)
+        for metric, steps in _STEPS_PER_DOUBLING.items()
+    ]
 
 
 def congestion_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the congestion level from measurements and conditions; test it on the last two weeks.
+    """Learn the congestion level from the measurements, and test it on the last two weeks.
 
-    Returns the actual and the predicted level of each test row. With nothing to learn from, the
-    lowest level is predicted.
+    Returns the actual and the predicted level of each labelled test row.
     """
-    columns = ("traffic_id", "congestion_level", tree_inputs(METRICS, with_conditions=True))
-    training, test = map(labelled, split_by_time(read_report_rows(spark, data_dir), *columns))
-    if training.isEmpty():
-        scored = test.withColumn("predicted_level", F.lit(CONGESTION_LEVELS[0]))
-    else:
-        scored = predict(train(training), test)
+    training, test = split_by_time(read_report_rows(spark, data_dir))
+    scored = predict(train(training), labelled(test))
     return scored.selectExpr("traffic_id", "congestion_level AS actual_level", "predicted_level")
 
 
@@ -62,15 +97,7 @@ def stream_congestion_scoring(
     The model is trained at the first start and saved, so that a restart scores in the same way.
     """
     folder = output_folder(spark, output_dir)
-    inputs = tree_inputs(METRICS, with_conditions=False)
-    model_path = f"{folder}/model"
-    if files.exists(spark, model_path):
-        model = DecisionTreeClassificationModel.load(model_path)
-    else:
-        examples = labelled(read_table(spark, data_dir, "wide_readings"))
-        model = train(examples.select("congestion_level", inputs))
-        with files.drafting(spark, model_path) as draft:
-            model.save(draft)
-    readings = valid_readings(options.messages(spark, data_dir))
-    scored = predict(model, readings.select("message_id", "reading_ts", "traffic_density", inputs))
-    return append_stream(scored.drop("inputs"), folder, "scored_readings", options)
+    model = kept_model(read_table(spark, data_dir, "wide_readings"), f"{folder}/model")
+    scored = predict(model, valid_readings(options.messages(spark, data_dir)))
+    rows = scored.select("message_id", "reading_ts", "traffic_density", "predicted_level")
+    return append_stream(rows, folder, "scored_readings", options)

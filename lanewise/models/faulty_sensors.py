@@ -5,7 +5,6 @@ So normal behaviour is learned as one joint distribution per congestion level. A
 any of them is traffic, however slow it is. A reading that fits none points to the sensor.
 """
 
-from functools import partial
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -16,11 +15,10 @@ from pyspark.sql import functions as F
 from lanewise.functions.measures import is_heavily_congested
 from lanewise.models.congestion import labelled
 from lanewise.operators.ordering import number_rows
-from lanewise.operators.rows import all_non_negative, any_null
+from lanewise.operators.rows import all_non_negative, any_null, compute_once
 from lanewise.quality.stuck_sensors import frozen_runs
 from lanewise.reports.rows import read_report_rows
 from lanewise.schemas import METRICS, NON_NEGATIVE_METRICS
-from lanewise.session import run_together
 from lanewise.storage.scratch import materialize
 
 # A normal vector of seven values exceeds this squared Mahalanobis distance once in a million.
@@ -41,54 +39,88 @@ class TrafficState(NamedTuple):
 
     def squared_distance(self) -> str:
         """SQL for a reading's squared Mahalanobis distance from the centre."""
-        axes = (
-            " + ".join([f"{offset!r}D", *(f"{w!r}D * {root}" for w, root in zip(row, _ROOTS) if w)])
-            for row, offset in zip(self.weights.tolist(), self.offsets.tolist())
-        )
-        return " + ".join(f"pow({axis}, 2)" for axis in axes)
+        squares = []
+        for row, offset in zip(self.weights.tolist(), self.offsets.tolist(), strict=True):
+            weighted = zip(row, _ROOTS, strict=True)
+            terms = " + ".join(f"{weight!r}D * {root}" for weight, root in weighted if weight)
+            squares.append(f"pow({terms} + {offset!r}D, 2)")
+        return " + ".join(squares)
 
 
 def _fit_states(rows: DataFrame) -> list[TrafficState]:
     """One state for each congestion level that has enough rows."""
-    covariances = (f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(_ROOTS, 2))
+    products = (F.col(a) * F.col(b) for a, b in combinations_with_replacement(_ROOTS, 2))
     levels = rows.groupBy("congestion_level").agg(
         F.count("*").alias("size"),
-        F.array(*map(F.avg, _ROOTS)).alias("means"),
-        F.expr(f"array({', '.join(covariances)}) AS covariances"),
+        F.array(*map(F.sum, _ROOTS)).alias("sums"),
+        F.array(*map(F.sum, products)).alias("products"),
     )
     states = []
     for level in levels.where(F.col("size") >= _MIN_LEVEL_ROWS).collect():
-        upper = np.eye(len(_ROOTS)) * _VARIANCE_FLOOR
-        upper[np.triu_indices(len(_ROOTS))] += level.covariances
-        weights = np.tril(np.linalg.inv(np.linalg.cholesky(upper + np.triu(upper, 1).T)))
-        states.append(TrafficState(weights, -weights @ level.means))
+        means = np.array(level.sums) / level.size
+        upper = np.zeros((len(_ROOTS), len(_ROOTS)))
+        upper[np.triu_indices(len(_ROOTS))] = np.array(level.products) / level.size
+        floor = np.diag(_VARIANCE_FLOOR * (1 + upper.diagonal()))
+        covariance = upper + np.triu(upper, 1).T - np.outer(means, means) + floor
+        weights = np.tril(np.linalg.inv(np.linalg.cholesky(covariance)))
+        states.append(TrafficState(weights, -weights @ means))
     return states
 
 
-def _fits_no_state(states: list[TrafficState]) -> Column:
+def _with_misfits(rooted: DataFrame, states: list[TrafficState]) -> DataFrame:
+    """Add ``fits_no_state``. Without any state, everything is taken to fit."""
     tests = [f"{state.squared_distance()} > {IMPLAUSIBLE_DISTANCE}" for state in states]
-    return F.expr(" AND ".join(tests) or "FALSE")
+    for number, test in enumerate(tests):
+        rooted = compute_once(rooted, **{f"outside_{number}": F.expr(test)})
+    outside_all = " AND ".join(f"outside_{number}" for number in range(len(tests)))
+    return rooted.withColumn("fits_no_state", F.expr(outside_all or "FALSE"))
 
 
 def count_symptoms(readings: DataFrame) -> DataFrame:
     """Per location, how many readings are incomplete, negative, implausible and congested."""
     # Square roots bring the skewed metrics near enough to a normal shape.
-    roots = (f"signum({name}) * sqrt(abs({name})) AS {root}" for name, root in zip(METRICS, _ROOTS))
-    rooted = readings.selectExpr("*", *roots)
+    roots = (F.signum(metric) * F.sqrt(F.abs(metric)) for metric in METRICS)
+    rooted = compute_once(readings, **dict(zip(_ROOTS, roots, strict=True)))
     is_possible = all_non_negative(NON_NEGATIVE_METRICS)
-    examples = labelled(rooted).where(is_possible).dropna(subset=METRICS)
-    # Spikes widen the first fit. The second leaves out what even that wide fit rejects.
-    states = _fit_states(examples.where(~_fits_no_state(_fit_states(examples))))
     is_missing = any_null(NON_NEGATIVE_METRICS)
-    return rooted.groupBy("location_id").agg(
-        F.count("*").alias("readings"),
-        F.count_if(is_missing).alias("missing_readings"),
-        F.count_if(~is_missing & ~is_possible).alias("negative_readings"),
-        F.count_if(is_possible & _fits_no_state(states)).alias("implausible_readings"),
-        F.count_if(is_heavily_congested()).alias("congested_readings"),
+    examples = labelled(rooted).where(is_possible & ~any_null(METRICS))
+    # Spikes widen the first fit. The second leaves out what even that wide fit rejects.
+    states = _fit_states(_with_misfits(examples, _fit_states(examples)).where("NOT fits_no_state"))
+    return (
+        _with_misfits(rooted, states)
+        .groupBy("location_id")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(is_missing).alias("missing_readings"),
+            F.count_if(~is_missing & ~is_possible).alias("negative_readings"),
+            F.count_if(is_possible & F.col("fits_no_state")).alias("implausible_readings"),
+            F.count_if(is_heavily_congested()).alias("congested_readings"),
+        )
     )
 
 
+def count_frozen(readings: DataFrame) -> DataFrame:
+    """Per location that has any, how many moments belong to frozen runs."""
+    runs = frozen_runs(readings)
+    return runs.groupBy("location_id").agg(F.sum("time_count").alias("frozen_readings"))
+
+
+def rank_by_faults(symptoms: DataFrame) -> DataFrame:
+    """Rank locations, given their counts from :func:`count_symptoms` and :func:`count_frozen`.
+
+    ``fault_share`` is the share of readings that are incomplete, negative, implausible or frozen.
+    ``fault_score`` is a lower confidence bound on it, so that a few bad readings from a quiet road
+    do not top the list. A location ``is_suspect`` if even that bound is above the network's share.
+    """
+    faults = F.expr("missing_readings + negative_readings + implausible_readings + frozen_readings")
+    share = F.least(faults / F.col("readings"), F.lit(1.0))
+    scores = {"fault_share": share, "fault_score": _wilson_lower_bound(share, F.col("readings"))}
+    locations = materialize(symptoms.withColumns(scores))
+    network_share = locations.selectExpr("try_divide(sum(fault_share * readings), sum(readings))")
+    ranked = number_rows(locations, [F.desc("fault_score"), "location_id"], "rank_no")
+    return ranked.withColumn("is_suspect", F.col("fault_score") > network_share.scalar())
+
+
 def _wilson_lower_bound(share: Column, count: Column) -> Column:
     z2 = CONFIDENCE_Z**2
     margin = CONFIDENCE_Z * F.sqrt(share * (1 - share) * count + z2 / 4)
@@ -98,21 +130,9 @@ def _wilson_lower_bound(share: Column, count: Column) -> Column:
 def faulty_sensor_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all locations by how surely their sensors are faulty rather than congested.
 
-    ``fault_share`` is the share of readings that are incomplete, negative, implausible or frozen.
-    ``fault_score`` is a lower confidence bound on it, so that a few bad readings from a quiet road
-    do not top the list. A location ``is_suspect`` if even that bound is above the network's share.
+    Returns each location's counts of symptoms, its ``fault_score`` and rank, and ``is_suspect``.
     """
     columns = ("location_id", "reading_ts", "congestion_level", *METRICS)
     readings = materialize(read_report_rows(spark, data_dir).select(*columns))
-    frozen = frozen_runs(readings).groupBy("location_id").agg(F.sum("time_count").alias("frozen_readings"))
-    symptoms, frozen = run_together(spark, partial(count_symptoms, readings), partial(materialize, frozen))
-    faults = "missing_readings + negative_readings + implausible_readings + frozen_readings"
-    locations = materialize(
-        symptoms.join(frozen, "location_id", "left")
-        .fillna({"frozen_readings": 0})
-        .withColumn("fault_share", F.expr(f"least(({faults}) / readings, 1D)"))
-        .withColumn("fault_score", _wilson_lower_bound(F.col("fault_share"), F.col("readings")))
-    )
-    network_share = locations.selectExpr("try_divide(sum(fault_share * readings), sum(readings))")
-    ranked = number_rows(locations, [F.desc("fault_score"), "location_id"], "rank_no")
-    return ranked.withColumn("is_suspect", F.col("fault_score") > network_share.scalar())
+    symptoms = count_symptoms(readings).join(count_frozen(readings), "location_id", "left")
+    return rank_by_faults(symptoms.fillna({"frozen_readings": 0}))

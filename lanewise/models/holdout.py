@@ -1,45 +1,16 @@
-"""What the models share: the split by time, and features that tolerate missing values."""
+"""Splitting rows by time into those to learn from and those to test on."""
 
-from collections.abc import Iterable, Sequence
-
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.measures import INCIDENT_TYPES, WEATHER_CONDITIONS
 from lanewise.functions.times import utc_date
-from lanewise.storage.scratch import materialize
 
 TEST_DAYS = 14
-SEED = 7
-
-_NUMERIC_CONDITIONS = ("hour_of_day", "day_of_week", "number_of_lanes", "population_density")
-_LABELLED_CONDITIONS = {"weather_condition": WEATHER_CONDITIONS, "incident_type": INCIDENT_TYPES}
-# Below every real value, so that a tree can give missing values a branch of their own.
-_MISSING = -1000.0
-
-
-def split_by_time(rows: DataFrame, *columns: Column | str) -> tuple[DataFrame, DataFrame]:
-    """The ``columns`` of the training rows, and of the test rows: those of the last 14 days."""
-    dated = materialize(rows.select(*columns, utc_date("reading_ts").alias("_date")))
-    last_day = dated.agg(F.max(F.unix_date("_date"))).collect()[0][0] or 0
-    is_test = F.col("_date") > F.date_from_unix_date(F.lit(last_day - TEST_DAYS))
-    return dated.where(~is_test).drop("_date"), dated.where(is_test).drop("_date")
-
-
-def tree_inputs(metrics: Sequence[str], *, with_conditions: bool) -> Column:
-    """An array of numbers for a decision tree: the metrics and, if asked, the dimension values."""
-    numbers = [*metrics, *(_NUMERIC_CONDITIONS if with_conditions else ())]
-    inputs = [f"coalesce(double({column}), {_MISSING}D)" for column in numbers]
-    if with_conditions:
-        inputs += _indicators(_LABELLED_CONDITIONS.items())
-    return F.expr(f"array({', '.join(inputs)})").alias("inputs")
-
-
-def with_features(rows: DataFrame) -> DataFrame:
-    """Turn the array ``inputs`` into the vector ``features``."""
-    return rows.withColumn("features", array_to_vector("inputs"))
 
 
-def _indicators(labelled: Iterable[tuple[str, Sequence[str]]]) -> list[str]:
-    return [f"double({column} <=> '{label}')" for column, labels in labelled for label in labels]
+def split_by_time(rows: DataFrame, test_days: int = TEST_DAYS) -> tuple[DataFrame, DataFrame]:
+    """The training rows, and the test rows: those of the last ``test_days`` calendar days."""
+    day = F.unix_date(utc_date("reading_ts"))
+    last_day = rows.agg(F.max(day)).collect()[0][0] or 0
+    is_test = day > last_day - test_days
+    return rows.where(~is_test), rows.where(is_test)

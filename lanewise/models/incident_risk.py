@@ -1,44 +1,48 @@
 """Learning the chance of an incident from what is known in advance."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.measures import INCIDENT_TYPES, has_incident
+from lanewise.functions.measures import INCIDENT_TYPES, WEATHER_CONDITIONS, has_incident
+from lanewise.models.features import counted, feature_vector, indicators, log_step
 from lanewise.models.holdout import split_by_time
 from lanewise.reports.rows import read_report_rows
-from lanewise.storage.scratch import materialize
 
-_CATEGORIES = ["weather_condition", "hour_of_day", "day_of_week", "number_of_lanes", "area_type"]
+# The values of each condition that get a weight of their own. Others, and null, add nothing.
+_CATEGORIES = {
+    "weather_condition": WEATHER_CONDITIONS,
+    "hour_of_day": range(24),
+    "day_of_week": range(7),
+    "number_of_lanes": range(1, 9),
+}
+
+
+def learn_risk(rows: DataFrame) -> Column:
+    """Fit a logistic regression to report rows, and return the risk as an expression.
+
+    It reads weather, hour, weekday, lanes and population density. Without rows the risk is 0.
+    """
+    area = F.zeroifnull(log_step("population_density", 1))
+    label = has_incident().cast("double")
+    examples = counted(rows.select(*_CATEGORIES, area.alias("area"), label.alias("label")))
+    if examples.isEmpty():
+        return F.lit(0.0)
+
+    flags = [flag for column, values in _CATEGORIES.items() for flag in indicators(column, values)]
+    regression = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=25, tol=1e-4)
+    model = regression.fit(examples.select(feature_vector([*flags, "area"]), "label", "weight"))
+    terms = zip([*flags, area], model.coefficients.toArray().tolist(), strict=True)
+    log_odds = sum((term * weight for term, weight in terms), start=F.lit(model.intercept))
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def incident_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the chance of an incident from weather, time and road; test it on the last two weeks.
 
-    All inputs are categories, population density by doublings. So the training rows collapse into
-    a table of counts that does not grow with them, and the logistic regression iterates over that.
-    With nothing to learn from, the risk is 0.
+    Only rows with one of the three standard incident types are used.
     """
-    columns = (
-        "traffic_id",
-        F.when(F.col("incident_type").isin(*INCIDENT_TYPES), has_incident()).alias("had_incident"),
-        *_CATEGORIES[:-1],
-        F.floor(F.log2("population_density")).alias("area_type"),
-    )
-    training, test = (
-        rows.where("had_incident IS NOT NULL")
-        for rows in split_by_time(read_report_rows(spark, data_dir), *columns)
-    )
-    counts = materialize(training.groupBy(*_CATEGORIES, F.expr("double(had_incident) AS label")).count())
-    if counts.isEmpty():
-        return test.selectExpr("traffic_id", "had_incident", "0D AS risk")
-
-    # Hashing needs no list of values, and a null or unseen one simply adds nothing.
-    hasher = FeatureHasher(
-        inputCols=_CATEGORIES, categoricalCols=_CATEGORIES, outputCol="features", numFeatures=2**14
-    )
-    regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=25, tol=1e-4)
-    scored = regression.fit(hasher.transform(counts)).transform(hasher.transform(test))
-    return scored.select("traffic_id", "had_incident", vector_to_array("probability")[1].alias("risk"))
+    parts = split_by_time(read_report_rows(spark, data_dir))
+    training, test = (rows.where(F.col("incident_type").isin(*INCIDENT_TYPES)) for rows in parts)
+    risk = learn_risk(training)
+    return test.select("traffic_id", has_incident().alias("had_incident"), risk.alias("risk"))

@@ -3,31 +3,44 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.models.holdout import SEED
+from lanewise.models.features import SEED, counted, feature_vector
 from lanewise.operators.rows import all_non_negative
 from lanewise.reports.rows import read_report_rows
 from lanewise.schemas import FLOW_METRICS
 from lanewise.storage.editions import write_table
 from lanewise.storage.scratch import materialize, output_folder
 
+# For finding the centres, points are moved onto a grid with this many lines per standard deviation.
+_GRID_LINES = 20
+
 
 def with_regimes(rows: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
     """Add ``regime``: each row's k-means cluster, with ``columns`` scaled to the same spread."""
-    moments = (F.struct(F.avg(column), F.stddev_pop(column)) for column in columns)
-    size, *scales = rows.agg(F.count("*"), *moments).collect()[0]
-    if not size:
+    if rows.isEmpty():
         return rows.withColumn("regime", F.lit(0))
-    scaled = (
+    axes = _standardized(rows, columns)
+    on_grid = rows.select([F.rint(axis * _GRID_LINES) / _GRID_LINES for axis in axes])
+    points = counted(on_grid.toDF(*columns)).select(feature_vector(columns), "weight")
+    model = KMeans(k=count, maxIter=50, tol=0.01, seed=SEED, weightCol="weight").fit(points)
+
+    def squared_distance(centre: Sequence[float]) -> Column:
+        return sum((axis - float(value)) ** 2 for axis, value in zip(axes, centre, strict=True))
+
+    distances = F.array(*map(squared_distance, model.clusterCenters()))
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return rows.withColumn("regime", nearest.cast("int"))
+
+
+def _standardized(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """The columns scaled to mean 0 and standard deviation 1. A constant one becomes 0."""
+    moments = (F.struct(F.avg(column), F.stddev_pop(column)) for column in columns)
+    return [
         (F.col(column) - mean) / spread if spread else F.lit(0.0)
-        for column, (mean, spread) in zip(columns, scales, strict=True)
-    )
-    points = rows.withColumn("features", array_to_vector(F.array(*scaled)))
-    k_means = KMeans(k=count, maxIter=50, tol=0.01, seed=SEED, predictionCol="regime")
-    return k_means.fit(points).transform(points).drop("features")
+        for column, (mean, spread) in zip(columns, rows.agg(*moments).collect()[0], strict=True)
+    ]
 
 
 def traffic_regime_clusters(
@@ -38,7 +51,8 @@ def traffic_regime_clusters(
     Each regime's size and means are written as ``regime_profiles``. Returns the assigned readings.
     """
     usable = read_report_rows(spark, data_dir).where(all_non_negative(FLOW_METRICS))
-    assigned = with_regimes(materialize(usable.select("traffic_id", *FLOW_METRICS)), FLOW_METRICS, regimes)
+    readings = materialize(usable.select("traffic_id", *FLOW_METRICS))
+    assigned = with_regimes(readings, FLOW_METRICS, regimes)
     profiles = assigned.groupBy("regime").agg(
         F.count("*").alias("readings"),
         *(F.avg(metric).alias(metric.replace("traffic", "mean")) for metric in FLOW_METRICS),

@@ -10,25 +10,29 @@ from lanewise.warehouse.star import FACTS
 _FLAT_SLOPE = -1e-6
 
 
-def speed_density_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each location's speed to density: its free-flow speed, and the density at which it jams.
+def fit_lines(readings: DataFrame) -> DataFrame:
+    """Each location's least-squares line of speed on density, and where it reaches speed 0.
 
     A location with fewer than two distinct densities has no line.
     """
-    slope = """
-        CASE WHEN min(density) = max(density) THEN NULL
-             WHEN min(speed) = max(speed) THEN 0
-             ELSE regr_slope(speed, density) END
-    """
-    return (
-        read_table(spark, data_dir, FACTS)
-        .selectExpr("location_id", "traffic_speed AS speed", "traffic_density AS density")
-        .where("location_id IS NOT NULL AND speed >= 0 AND density >= 0")
+    speed, density = F.col("traffic_speed"), F.col("traffic_density")
+    slope = F.when(
+        F.min(density) < F.max(density),
+        F.when(F.min(speed) == F.max(speed), 0.0).otherwise(F.regr_slope(speed, density)),
+    )
+    lines = (
+        readings.where(F.isnotnull("location_id") & (speed >= 0) & (density >= 0))
         .groupBy("location_id")
         .agg(
             F.count("*").alias("readings"),
-            F.expr(f"avg(speed) - ({slope}) * avg(density) AS free_flow_speed"),
-            F.expr(slope).alias("slope"),
+            (F.avg(speed) - slope * F.avg(density)).alias("free_flow_speed"),
+            slope.alias("slope"),
         )
-        .withColumn("jam_density", F.expr(f"IF(slope < {_FLAT_SLOPE}, -free_flow_speed / slope, NULL)"))
     )
+    falls = F.col("slope") < _FLAT_SLOPE
+    return lines.withColumn("jam_density", F.when(falls, F.expr("-free_flow_speed / slope")))
+
+
+def speed_density_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit each location's speed to density: its free-flow speed, and the density that jams it."""
+    return fit_lines(read_table(spark, data_dir, FACTS))

@@ -1,31 +1,40 @@
 """Estimating travel time from a reading's other values."""
 
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.models.holdout import SEED, split_by_time, tree_inputs, with_features
+from lanewise.models.additive import AdditiveModel, Grouping
+from lanewise.models.features import log_step
+from lanewise.models.holdout import split_by_time
 from lanewise.reports.rows import read_report_rows
-from lanewise.schemas import METRICS
 
-_OTHER_METRICS = tuple(metric for metric in METRICS if metric != "travel_time")
+_GROUPINGS = (
+    Grouping(("speed_step",), prior_rows=1),
+    Grouping(("speed_step", "density_step"), prior_rows=10),
+    Grouping(("weather_condition", "incident_type"), prior_rows=10),
+    Grouping(("number_of_lanes",), prior_rows=10),
+)
 
 
-def travel_time_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate travel time from the other measurements, and test it on the last two weeks.
+def estimate_travel_times(training: DataFrame, rows: DataFrame) -> DataFrame:
+    """Learn from report rows with a positive travel time; add ``predicted_travel_time`` to others.
 
-    A tree is fitted to the logarithm of the time, which keeps estimates positive and the pull of
-    spikes small. With nothing to learn from, 0 is predicted.
+    The time is modelled as a product of factors for speed, density, conditions and road width.
+    Fitting its logarithm keeps estimates positive, and the pull of spikes small.
     """
-    columns = ("traffic_id", "travel_time", tree_inputs(_OTHER_METRICS, with_conditions=True))
-    training, test = (
-        with_features(rows.where("travel_time > 0"))
-        for rows in split_by_time(read_report_rows(spark, data_dir), *columns)
+    steps = {
+        "speed_step": log_step("traffic_speed", 8),
+        "density_step": log_step("traffic_density", 2),
+    }
+    model = AdditiveModel.fit(training.withColumns(steps), F.log("travel_time"), _GROUPINGS)
+    estimated = model.estimate(rows.withColumns(steps))
+    return estimated.select(*rows.columns, F.exp("estimate").alias("predicted_travel_time"))
+
+
+def travel_time_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate travel time from the other measurements, and test it on the last two weeks."""
+    parts = split_by_time(read_report_rows(spark, data_dir))
+    training, test = (rows.where("travel_time > 0") for rows in parts)
+    return estimate_travel_times(training, test).selectExpr(
+        "traffic_id", "travel_time AS actual_travel_time", "predicted_travel_time"
     )
-    if training.isEmpty():
-        scored = test.withColumn("predicted_travel_time", F.lit(0.0))
-    else:
-        tree = DecisionTreeRegressor(maxDepth=7, maxBins=64, minInstancesPerNode=20, seed=SEED)
-        model = tree.fit(training.withColumn("label", F.log("travel_time")))
-        scored = model.transform(test).withColumn("predicted_travel_time", F.exp("prediction"))
-    return scored.selectExpr("traffic_id", "travel_time AS actual_travel_time", "predicted_travel_time")

@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.times import HOUR, floor_time, utc_hour, utc_weekday
+from lanewise.models.additive import AdditiveModel, Grouping
 from lanewise.models.holdout import split_by_time
 from lanewise.operators.joins import lookup
 from lanewise.reports.rows import read_report_rows
-from lanewise.storage.scratch import materialize
-
-# Each effect is fitted to what the earlier ones leave unexplained: its keys, and the number of
-# imagined hours without any effect that keep it small where real hours are few.
-_EFFECTS = (
-    (("is_weekend", "hour"), 0),
-    (("location_id",), 0),
-    (("location_id", "is_weekend", "hour"), 3),
+
+_LOCATION = Grouping(("location_id",))
+_GROUPINGS = (
+    Grouping(("is_weekend", "hour")),
+    _LOCATION,
+    Grouping(("location_id", "is_weekend", "hour"), prior_rows=3),
 )
 
 
@@ -34,23 +33,15 @@ def forecast(history: DataFrame, hours: DataFrame) -> DataFrame:
     Volume is modelled as the network's daily curve, times a location's level, times its own
     departure from the curve. The factors are means of logarithms, on which spikes weigh little.
     """
-    history = materialize(history.withColumn("target", F.log1p("actual_volume")))
-    overall = F.lit(history.agg(F.avg("target")).collect()[0][0] or 0.0)
-    fitted, hours = history.withColumn("estimate", overall), hours.withColumn("estimate", overall)
-
-    def adjusted(rows: DataFrame, effects: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-        known = lookup(rows, effects, keys, "inner" if keys == ("location_id",) else "left", salts=1)
-        return known.withColumn("estimate", F.expr("estimate + zeroifnull(effect)")).drop("effect")
-
-    for keys, prior_hours in _EFFECTS:
-        effect = F.expr(f"sum(target - estimate) / (count(*) + {prior_hours}) AS effect")
-        effects = materialize(fitted.groupBy(*keys).agg(effect))
-        fitted, hours = adjusted(fitted, effects, keys), adjusted(hours, effects, keys)
-    return hours.withColumn("forecast_volume", F.expr("greatest(expm1(estimate), 0D)")).drop("estimate")
+    model = AdditiveModel.fit(history, F.log1p("actual_volume"), _GROUPINGS)
+    known_locations = dict(model.effects)[_LOCATION.keys]
+    estimated = model.estimate(lookup(hours, known_locations, _LOCATION.keys, "left_semi", salts=1))
+    volume = F.greatest(F.expm1("estimate"), F.lit(0.0))
+    return estimated.withColumn("forecast_volume", volume).drop("estimate")
 
 
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each location's hourly mean volume for the last two weeks from the time before."""
-    rows = read_report_rows(spark, data_dir)
-    history, test = map(hourly_volumes, split_by_time(rows, "location_id", "reading_ts", "traffic_volume"))
-    return forecast(history, test).select("location_id", "hour_start", "actual_volume", "forecast_volume")
+    history, test = map(hourly_volumes, split_by_time(read_report_rows(spark, data_dir)))
+    forecasts = forecast(history, test)
+    return forecasts.select("location_id", "hour_start", "actual_volume", "forecast_volume")

@@ -17,7 +17,8 @@ def running_sums(
     the total of the ranges before it. ``order`` should have no ties, and the terms no nulls.
     """
     # Range bounds come from a sample, so the ranges are stored before they are used twice.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*order)
+    ranged = materialize(ranges.withColumn("_range", F.spark_partition_id()))
     earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     all_ranges = earlier_ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = {name: f"_start_{name}" for name in sums}

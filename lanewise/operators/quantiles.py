@@ -31,6 +31,14 @@ def quantile(column: str, share: float) -> Nth:
     return Nth(column, lambda count: F.ceil(count * share))
 
 
+def neighbours(column: str, share: float) -> tuple[Nth, Nth]:
+    """The two values between which an interpolated percentile lies."""
+    return (
+        Nth(column, lambda count: F.floor((count - 1) * share) + 1),
+        Nth(column, lambda count: F.ceil((count - 1) * share) + 1),
+    )
+
+
 def order_statistics(
     rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Nth], *aggregates: Column
 ) -> DataFrame:

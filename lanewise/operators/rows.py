@@ -11,7 +11,8 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 
     A filter on an ordinary derived column is pushed down with a copy of the column's expression
-    for every mention. Filters cannot pass a generator, so the columns come from one.
+    for every mention. Filters cannot pass a generator, so the columns come from one. That also
+    keeps generated methods short enough for the JVM to compile them.
     """
     named = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(named)))

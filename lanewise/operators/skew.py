@@ -8,7 +8,7 @@ from lanewise.operators.joins import lookup
 from lanewise.storage.scratch import materialize
 
 GROUP_LIMIT_SETTING = "spark.lanewise.groupRowLimit"
-DEFAULT_GROUP_LIMIT = 50_000
+DEFAULT_GROUP_LIMIT = 250_000
 
 
 def by_group_size(
@@ -21,7 +21,7 @@ def by_group_size(
 
     ``small`` gets the groups of at most ``spark.lanewise.groupRowLimit`` rows, so it may gather
     each in an array. ``large`` gets the others, if there are any, and must reach the same result
-    without gathering. ``rows`` is read more than once, so it should be a stored table.
+    without gathering. ``rows`` is read more than once, so it should be cheap to read.
     """
     limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
     large_keys = materialize(rows.groupBy(*keys).count().where(f"count > {limit}").select(*keys))

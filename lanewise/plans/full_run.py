@@ -23,7 +23,7 @@ def run_all_jobs(
     output_dir: str | None = None,
     options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
-    """Publish the replay files, consume them as a stream, export the report, and account for it all.
+    """Publish the replay files, consume them as a stream, export the report, and count it all.
 
     The first stage that fails ends the run with its error, and running again finishes the work.
     Returns the rows and the volume of each output, counted from what was written.

@@ -20,9 +20,8 @@ _QUOTED_NUMBER = r'\A"(-?)0*(\d++(?:\.\d++)?)"\z'
 
 def _listed_fields(members: Column) -> Column:
     """The members whose name is a listed field in any ASCII case, as (proper name, JSON text)."""
-    proper_names = F.create_map(
-        *(F.lit(text) for name in (TIME_FIELD, *METRIC_FIELDS.values()) for text in (name.lower(), name))
-    )
+    names = [TIME_FIELD, *METRIC_FIELDS.values()]
+    proper_names = F.map_from_arrays(F.lit([name.lower() for name in names]), F.lit(names))
 
     def repaired(member: Column) -> Column:
         folded = F.translate(member["key"], string.ascii_uppercase, string.ascii_lowercase)
@@ -36,6 +35,10 @@ def _listed_fields(members: Column) -> Column:
     return F.filter(fields, lambda field: F.isnotnull(field["name"]))
 
 
+def _as_json_member(field: Column) -> Column:
+    return F.concat(F.lit('"'), field["name"], F.lit('":'), field["text"])
+
+
 def recover_readings(refused: DataFrame) -> DataFrame:
     """The valid readings that refused messages yield once three common slips are put right.
 
@@ -51,7 +54,7 @@ def recover_readings(refused: DataFrame) -> DataFrame:
     rewritten = (
         compute_once(candidates, fields=_listed_fields(members_of("col")))
         .where("fields.name = array_distinct(fields.name)")
-        .withColumn("pairs", F.expr("""transform(fields, f -> concat('"', f.name, '":', f.text))"""))
+        .withColumn("pairs", F.transform("fields", _as_json_member))
         .selectExpr(
             "message_id",
             "pos + 1 AS element_no",
@@ -74,9 +77,8 @@ def reconcile(topic_readings: DataFrame, store: DataFrame) -> DataFrame:
             *(F.sum(name).alias(f"{name}_rows") for name in sides),
             F.sum(F.least(*sides)).alias("matched_rows"),
         )
-        .selectExpr(
-            "*", "topic_rows - matched_rows AS missing_rows", "store_rows - matched_rows AS surplus_rows"
-        )
+        .withColumn("missing_rows", F.expr("topic_rows - matched_rows"))
+        .withColumn("surplus_rows", F.expr("store_rows - matched_rows"))
     )
 
 
@@ -89,10 +91,8 @@ def quarantine_repair(
     """
     refused = materialize(refused_messages(read_table(spark, data_dir, "sensor_messages")))
     recovered = materialize(recover_readings(refused))
-    tables = {
-        "recovered_readings": recovered,
-        "quarantine": refused.join(recovered.select("message_id").distinct(), "message_id", "left_anti"),
-    }
+    hopeless = refused.join(recovered.select("message_id").distinct(), "message_id", "left_anti")
+    tables = {"recovered_readings": recovered, "quarantine": hopeless}
     return write_tables(output_folder(spark, output_dir), tables)["recovered_readings"]
 
 

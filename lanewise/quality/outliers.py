@@ -59,7 +59,8 @@ def trim_approximately(
     """
     steps = []
     for column in columns:
-        count, found = rows.agg(F.count("*"), approximate_quartiles(column, rank_error)).collect()[0]
+        quartiles = approximate_quartiles(column, rank_error)
+        count, found = rows.agg(F.count("*"), quartiles).collect()[0]
         step = Step(column, count, *found, *fences(*found)) if found else Step(column, count)
         rows = rows.where(F.col(column).between(step.lower_fence, step.upper_fence))
         steps.append(step)
@@ -76,6 +77,43 @@ def trim_exactly(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows
 
 
+def quartile_summary(
+    rows: DataFrame, columns: Sequence[str], rank_error: float = DEFAULT_RANK_ERROR
+) -> DataFrame:
+    """One row per column, with its number of values and approximate quartiles, from one scan."""
+    summaries = (
+        F.struct(
+            F.count(column).alias("value_count"),
+            approximate_quartiles(column, rank_error).alias("quartiles"),
+        ).alias(column)
+        for column in columns
+    )
+    found = rows.agg(*summaries).unpivot([], list(columns), "metric", "found")
+    return found.selectExpr(
+        "metric", "found.value_count", "found.quartiles[0] AS q1", "found.quartiles[1] AS q3"
+    )
+
+
+def outliers_within(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """One row for each value outside the exact fences of its ``key`` and column.
+
+    The rows keep their columns, and gain ``metric``, ``metric_value`` and the two fences.
+    """
+    wanted = {}
+    for column in columns:
+        wanted |= exact_quartiles(column, prefix=f"{column}_")
+    quartiles = materialize(order_statistics(rows, [key], wanted))
+    entries = ", ".join(f"'{name}', {name}, {name}_q1, {name}_q3" for name in columns)
+    lower, upper = fences(F.col("q1"), F.col("q3"))
+    return (
+        lookup(rows, quartiles, [key])
+        .selectExpr("*", f"stack({len(columns)}, {entries}) AS (metric, metric_value, q1, q3)")
+        .withColumns({"lower_fence": lower, "upper_fence": upper})
+        .where("metric_value NOT BETWEEN lower_fence AND upper_fence")
+        .drop("q1", "q3", *wanted)
+    )
+
+
 def _clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = clean_rows(read_report_rows(spark, data_dir))
     return rows.select("traffic_id", "reading_ts", "location_id", *REPORT_METRICS)
@@ -85,19 +123,7 @@ def metric_quartiles_approx(
     spark: SparkSession, data_dir: str, rank_error: float = DEFAULT_RANK_ERROR
 ) -> DataFrame:
     """Approximate the first and third quartile of each metric over the clean report rows."""
-    summaries = (
-        F.struct(
-            F.count(metric).alias("value_count"),
-            approximate_quartiles(metric, rank_error).alias("quartiles"),
-        ).alias(metric)
-        for metric in REPORT_METRICS
-    )
-    return (
-        _clean_readings(spark, data_dir)
-        .agg(*summaries)
-        .unpivot([], list(REPORT_METRICS), "metric", "found")
-        .selectExpr("metric", "found.value_count", "found.quartiles[0] AS q1", "found.quartiles[1] AS q3")
-    )
+    return quartile_summary(_clean_readings(spark, data_dir), REPORT_METRICS, rank_error)
 
 
 def remove_outliers_approx(
@@ -122,7 +148,7 @@ def remove_outliers_approx(
 
 
 def remove_outliers_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove outliers metric after metric using exact quartiles, for the same table on every run."""
+    """Remove outliers metric after metric using exact quartiles, so that every run agrees."""
     return trim_exactly(materialize(_clean_readings(spark, data_dir)), REPORT_METRICS)
 
 
@@ -132,22 +158,6 @@ def location_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     Each location has its own fences, so that a busy road is not judged by quiet ones.
     """
     facts = read_table(spark, data_dir, FACTS).where("location_id IS NOT NULL")
-    wanted = {}
-    for metric in METRICS:
-        wanted |= exact_quartiles(metric, prefix=f"{metric}_")
-    quartiles = materialize(order_statistics(facts, ["location_id"], wanted))
-    entries = ", ".join(f"'{name}', {name}, {name}_q1, {name}_q3" for name in METRICS)
-    lower, upper = fences(F.col("q1"), F.col("q3"))
-    return (
-        lookup(facts, quartiles, ["location_id"])
-        .selectExpr("*", f"stack({len(METRICS)}, {entries}) AS (metric, metric_value, q1, q3)")
-        .select(
-            "traffic_id",
-            "metric",
-            "location_id",
-            "metric_value",
-            lower.alias("lower_fence"),
-            upper.alias("upper_fence"),
-        )
-        .where("metric_value NOT BETWEEN lower_fence AND upper_fence")
+    return outliers_within(facts, "location_id", METRICS).select(
+        "traffic_id", "metric", "location_id", "metric_value", "lower_fence", "upper_fence"
     )

@@ -5,22 +5,32 @@ rows ``upto`` and including it. What remains after any pass is a contiguous stre
 so its quartiles follow from the same running counts, without sorting again.
 """
 
-from collections.abc import Callable
+import itertools
+import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.operators.joins import lookup
 from lanewise.operators.ordering import running_sums
 from lanewise.operators.rows import union_all
 from lanewise.operators.skew import by_group_size
-from lanewise.quality.fences import QUARTILES, fences
+from lanewise.quality.fences import FENCE_FACTOR, QUARTILES, fences
 from lanewise.sources.tables import read_table
 from lanewise.storage.scratch import materialize
 from lanewise.warehouse.star import FACTS
 
-_RESULT = ("rows_in", "rows_kept", "passes", "low", "high", "mean")
+_RESULT = {
+    "rows_in": "bigint",
+    "rows_kept": "bigint",
+    "passes": "int",
+    "low": "double",
+    "high": "double",
+    "mean": "double",
+}
 
 
 def stable_ranges(rows: DataFrame, key: str, column: str) -> DataFrame:
@@ -37,60 +47,33 @@ def stable_ranges(rows: DataFrame, key: str, column: str) -> DataFrame:
     return by_group_size(tally, [key], partial(_trim_in_memory, key), partial(_trim_by_joins, key))
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, evaluating ``value`` once however often it is mentioned."""
-    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
-
-
 def _trim_in_memory(key: str, tally: DataFrame) -> DataFrame:
-    """Gather a key's values in an array, and make all its passes in one expression."""
-
-    def before(kept: Column) -> Column:
-        return kept[0]["upto"] - kept[0]["copies"]
-
-    def count(kept: Column) -> Column:
-        return F.element_at(kept, -1)["upto"] - before(kept)
-
-    def inside_fences(kept: Column) -> Column:
-        shares = F.lit(list(QUARTILES.values()))
-        places = F.transform(shares, lambda share: before(kept) + F.ceil(count(kept) * share))
-        quartiles = F.transform(
-            places, lambda place: F.filter(kept, lambda entry: entry["upto"] >= place)[0]["value"]
-        )
-        return _let(
-            quartiles, lambda q: F.filter(kept, lambda entry: entry["value"].between(*fences(q[0], q[1])))
-        )
-
-    def state(kept: Column, passes: Column, is_stable: Column) -> Column:
-        return F.struct(kept.alias("kept"), passes.alias("passes"), is_stable.alias("is_stable"))
-
-    def trim(old: Column, _: Column) -> Column:
-        def advanced(kept: Column) -> Column:
-            shrank = F.size(kept) < F.size(old["kept"])
-            return state(kept, old["passes"] + shrank.cast("int"), ~shrank)
-
-        return F.when(old["is_stable"], old).otherwise(_let(inside_fences(old["kept"]), advanced))
-
-    # Every pass but the last removes a value, so one step per value is always enough.
-    final = F.aggregate("entries", state(F.col("entries"), F.lit(0), F.lit(False)), trim)
-    return (
-        tally.withColumn("upto", F.sum("copies").over(Window.partitionBy(key).orderBy("value")))
+    """Gather a key's values in an array, and make all its passes there."""
+
+    def trim(values: np.ndarray, copies: np.ndarray) -> tuple:
+        order = np.argsort(values)
+        values, copies, rows_in = values[order], copies[order], copies.sum()
+        for passes in itertools.count():
+            upto = np.cumsum(copies)
+            places = [math.ceil(upto[-1] * share) for share in QUARTILES.values()]
+            q1, q3 = values[np.searchsorted(upto, places)]
+            reach = FENCE_FACTOR * (q3 - q1)
+            inside = (values >= q1 - reach) & (values <= q3 + reach)
+            if inside.all():
+                return rows_in, upto[-1], passes, values[0], values[-1], values @ copies / upto[-1]
+            values, copies = values[inside], copies[inside]
+
+    @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _RESULT.items()))
+    def trim_each(values: pd.Series, copies: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(trim, values, copies), columns=list(_RESULT))
+
+    gathered = (
+        tally.repartition(key)
         .groupBy(key)
-        .agg(
-            F.sum("copies").alias("rows_in"),
-            F.sort_array(F.collect_list(F.struct("value", "copies", "upto"))).alias("entries"),
-        )
-        .select(key, "rows_in", F.inline(F.array(final)))
-        .withColumn("rows_kept", count(F.col("kept")))
-        .withColumns(
-            {
-                "low": F.array_min("kept.value"),
-                "high": F.array_max("kept.value"),
-                "mean": F.expr("aggregate(kept, 0D, (sum, e) -> sum + e.value * e.copies) / rows_kept"),
-            }
-        )
-        .select(key, *_RESULT)
+        .agg(F.collect_list(F.struct("value", "copies")).alias("entries"))
     )
+    trimmed = gathered.select(key, trim_each("entries.value", "entries.copies").alias("result"))
+    return trimmed.select(key, "result.*")
 
 
 def _trim_by_joins(key: str, tally: DataFrame) -> DataFrame:
@@ -117,7 +100,8 @@ def _trim_by_joins(key: str, tally: DataFrame) -> DataFrame:
             .groupBy(key, "rows_in", F.col("rows_kept").alias("rows_before"))
             .agg(*stretch)
         )
-        stable.append(trimmed.where("rows_kept = rows_before").withColumn("passes", F.lit(len(stable))))
+        unchanged = trimmed.where("rows_kept = rows_before")
+        stable.append(unchanged.withColumn("passes", F.lit(len(stable))))
         shrinking = trimmed.where("rows_kept < rows_before").drop("rows_before")
     return union_all(stable).select(key, *_RESULT)
 

@@ -12,8 +12,10 @@ DEFAULT_MIN_TIMES = 4
 
 
 def frozen_runs(readings: DataFrame, min_times: int = DEFAULT_MIN_TIMES) -> DataFrame:
-    """Runs of at least ``min_times`` moments, each within a quarter hour of the one before, at
-    which a location reports the same volume, speed and density."""
+    """The runs of moments at which a location reports the same volume, speed and density.
+
+    A run has at least ``min_times`` moments, each within a quarter hour of the one before.
+    """
     keys = ["location_id", *FLOW_METRICS]
     moments = (
         readings.dropna(subset=keys)
@@ -22,7 +24,8 @@ def frozen_runs(readings: DataFrame, min_times: int = DEFAULT_MIN_TIMES) -> Data
         .selectExpr(*keys, "reading_ts AS start_ts", "reading_ts AS end_ts")
         .withColumn("day", utc_date("start_ts"))
     )
-    within_days = merge_spans(moments, [*keys, "day"], QUARTER_HOUR, F.count("*").alias("time_count"))
+    time_count = F.count("*").alias("time_count")
+    within_days = merge_spans(moments, [*keys, "day"], QUARTER_HOUR, time_count)
     # Nearly all runs are single moments. Only those next to midnight can still grow.
     may_grow = utc_date(shift_time("start_ts", -QUARTER_HOUR)) < utc_date(
         shift_time("end_ts", QUARTER_HOUR)

@@ -14,13 +14,11 @@ def null_counts(rows: DataFrame) -> DataFrame:
 
 
 def row_frequency(rows: DataFrame) -> DataFrame:
-    """How often each report row without a null occurs, ids aside, the most frequent first."""
+    """How often each report row without a null occurs, ids aside."""
     values = [*DIMENSION_VALUES, *REPORT_METRICS]
     # A density of 0 makes the derived ratio null.
     complete = rows.dropna(subset=values).where("traffic_density != 0")
-    counted = complete.groupBy(*values).agg(F.count("*").alias("row_count"))
-    # Nearly all counts are 1. The hash breaks that tie, or one task would sort all those rows.
-    return counted.orderBy(F.desc("row_count"), F.xxhash64(*values))
+    return complete.groupBy(*values).agg(F.count("*").alias("row_count"))
 
 
 def report_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +32,13 @@ def report_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_row_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often each complete report row occurs, to expose readings loaded more than once."""
-    return row_frequency(read_report_rows(spark, data_dir))
+    """Count how often each complete report row occurs, to expose readings loaded more than once.
+
+    The most frequent rows come first.
+    """
+    counted = row_frequency(read_report_rows(spark, data_dir))
+    # Nearly all counts are 1. The hash breaks that tie, or one task would sort all those rows.
+    return counted.orderBy(F.desc("row_count"), F.xxhash64(*counted.columns))
 
 
 def preview_complete_facts(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.measures import peak_category, total_emissions, vehicles_per_unit_density
+from lanewise.functions.measures import (
+    peak_category,
+    total_emissions,
+    two_places,
+    vehicles_per_unit_density,
+)
 from lanewise.schemas import FLOW_METRICS
 from lanewise.warehouse.star import Star
 
@@ -42,7 +47,7 @@ def report_rows(star: Star, max_traffic_id: int | None = None) -> DataFrame:
     derived = {
         "peak_category": peak_category(F.col("hour_of_day")),
         "vehicles_per_unit_density": vehicles_per_unit_density(),
-        "total_emissions_estimate": F.round(total_emissions(), 2),
+        "total_emissions_estimate": two_places(total_emissions()),
     }
     return star.joined().where("reading_ts IS NOT NULL").withColumns(derived)
 

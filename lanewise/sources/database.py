@@ -13,6 +13,9 @@ from lanewise.storage.scratch import is_local
 
 SETTINGS_PREFIX = "spark.lanewise.jdbc."
 
+# Derby's writers all append to one page, so they finish far sooner when they take turns.
+_DERBY_PROPERTIES = {"derby.storage.rowLocking": "false", "derby.locks.waitTimeout": "-1"}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -39,7 +42,9 @@ class Database:
             raise RuntimeError(f"on a cluster, name a database in {SETTINGS_PREFIX}url")
         files.make_folder(spark, folder)
         path = urlparse(folder).path
-        spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
+        properties = {**_DERBY_PROPERTIES, "derby.stream.error.file": f"{path}/derby.log"}
+        for name, value in properties.items():
+            spark._jvm.System.setProperty(name, value)
         return cls(spark, {"url": f"jdbc:derby:{path}/database;create=true"})
 
     def query(self, sql: str) -> DataFrame:

@@ -25,7 +25,14 @@ _NUMBER_FIELDS = {
 # What stands in for a missing value.
 DEFAULTS = {"traffic_speed": 0.0, "speed_unit": "kmh", "direction": "unknown"}
 
-LEGACY_COLUMNS = ("reading_ts", *_NUMBER_FIELDS, "speed_unit", "direction", "speed_kmh", "alert_type")
+LEGACY_COLUMNS = (
+    "reading_ts",
+    *_NUMBER_FIELDS,
+    "speed_unit",
+    "direction",
+    "speed_kmh",
+    "alert_type",
+)
 
 
 def normalize_messages(messages: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ class AppendTable:
     def adopt(self, written: str, load: str | int) -> None:
         """Take a freshly written folder as the load, unless that is there already.
 
-        One partitioned write can so feed several tables. A folder that got no rows is an empty load.
+        So one partitioned write can feed several tables. A missing folder is an empty load.
         """
         if not self.has(load):
             files.make_folder(self.spark, written)

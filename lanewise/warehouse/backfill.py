@@ -27,45 +27,53 @@ def facts_by_date(star: Star, folder: str) -> SlicedTable:
     return table
 
 
-def restate(facts: SlicedTable, star: Star, records: DataFrame) -> None:
-    """Replace the facts of each location and date for which ``records`` hold a loadable record.
+def restated_facts(star: Star, records: DataFrame) -> DataFrame:
+    """The loadable records that have a time, as facts with a ``reading_date``.
 
-    A location counts under all ids that stand for its lanes and population density. Only the
-    restated dates are read and rewritten, in one commit.
+    In place of an id each has a distinct positive ``number``. The rows are stored, so that they
+    keep their numbers when a later task is run again.
     """
     timed = loadable(resolve_ids(records, star)).dropna(subset="reading_ts")
-    inserted = materialize(
-        timed.select(
-            new_ids(highest_id(facts.read(), "traffic_id")).alias("traffic_id"),
-            *FACT_CONTENT,
-            utc_date("reading_ts").alias("reading_date"),
-        )
-    )
-    locations = first_ids(star, LOCATION, LOCATION.key)
+    dated = timed.select(*FACT_CONTENT, utc_date("reading_ts").alias("reading_date"))
+    return materialize(dated.withColumn("number", new_ids(after=0)))
+
 
-    def swap(stored: DataFrame, restated: DataFrame) -> DataFrame:
-        days = restated.select(F.col(LOCATION.id).alias("first_id"), "reading_date").distinct()
-        located = lookup(stored, locations, [LOCATION.id], "left")
-        kept = lookup(located, days, ["first_id", "reading_date"], "left_anti", salts=4)
-        return kept.drop("first_id").unionByName(restated)
+def restate(facts: SlicedTable, star: Star, restated: DataFrame) -> None:
+    """Replace the facts of each location and date for which there are :func:`restated_facts`.
 
-    facts.merge(inserted, fingerprint_of(inserted.drop("traffic_id")), swap)
+    A location counts under all ids that stand for its lanes and population density. Only the
+    restated dates are read and rewritten, in one step.
+    """
+    name, last_id, days = run_together(
+        restated.sparkSession,
+        partial(fingerprint_of, restated.drop("number")),
+        partial(highest_id, facts.read(), "traffic_id"),
+        partial(materialize, restated.select(LOCATION.id, "reading_date").distinct()),
+    )
+    dates = [day for (day,) in days.select("reading_date").distinct().collect()]
+    locations = first_ids(star, LOCATION, LOCATION.key)
+    stored = lookup(facts.read(dates), locations, [LOCATION.id], "left")
+    replaced = days.withColumnRenamed(LOCATION.id, "first_id")
+    kept = lookup(stored, replaced, replaced.columns, "left_anti", salts=4).drop("first_id")
+    inserted = restated.withColumn("traffic_id", F.col("number") + last_id).drop("number")
+    facts.replace(dates, kept.unionByName(inserted), name)
 
 
 def replace_restated_days(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Backfill a copy of the fact table with the locations and days that ``wide_readings`` restates.
+    """Backfill a copy of the fact table with the locations and days that a delivery restates.
 
-    Returns the whole resulting table. ``kept_id`` repeats the id of a fact that stayed, and is null
-    for an inserted one.
+    The delivery is ``wide_readings``. Returns the whole resulting table. ``kept_id`` repeats the id
+    of a fact that stayed, and is null for an inserted one.
     """
     star = Star.read(spark, data_dir)
-    facts, last_stored_id = run_together(
+    facts, restated, last_stored_id = run_together(
         spark,
         partial(facts_by_date, star, f"{output_folder(spark, output_dir)}/{FACTS}"),
+        partial(restated_facts, star, read_wide_records(spark, data_dir)),
         partial(highest_id, star.facts, "traffic_id"),
     )
-    restate(facts, star, read_wide_records(spark, data_dir))
+    restate(facts, star, restated)
     kept_id = F.when(F.col("traffic_id") <= last_stored_id, F.col("traffic_id"))
     return facts.read().select("traffic_id", kept_id.alias("kept_id"), *FACT_CONTENT)

@@ -16,7 +16,7 @@ from lanewise.warehouse.star import read_timed_facts
 def combine_readings(
     timed_facts: DataFrame, store: DataFrame, sensor_messages: DataFrame, legacy_messages: DataFrame
 ) -> DataFrame:
-    """The readings of the four sources in common columns and units, tagged with their ``origin``."""
+    """The readings of the four sources in common columns and units, with their ``origin``."""
     sources = {
         "warehouse": (timed_facts, "traffic_speed"),
         "store": (store.selectExpr("*", "bigint(NULL) AS location_id"), "traffic_speed"),
@@ -38,7 +38,10 @@ def combine_readings(
 
 
 def unified_reading_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: list[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dates: list[str] | None = None,
 ) -> DataFrame:
     """Combine the warehouse, the stream's store and both topics into one table, sliced by date.
 

@@ -36,32 +36,37 @@ def repair(star: Star) -> Star:
 
 def audit(star: Star) -> DataFrame:
     """For each dimension, count its doubled and unused members and how the facts match them."""
+    members = (_member_counts(star, dimension) for dimension in DIMENSIONS)
+    counts = union_all([*members, _id_counts(star)])
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[1:])
+    return counts.groupBy("dimension").agg(*totals)
+
+
+def _member_counts(star: Star, dimension: Dimension) -> DataFrame:
+    copies = star.members(dimension).groupBy(*dimension.values).count()
+    return copies.agg(
+        F.lit(dimension.name).alias("dimension"),
+        F.sum("count").alias("members"),
+        F.sum(F.col("count") - 1).alias("surplus_members"),
+    )
 
-    def member_counts(dimension: Dimension) -> DataFrame:
-        return (
-            star.members(dimension)
-            .groupBy(*dimension.values)
-            .count()
-            .selectExpr(
-                f"'{dimension.name}' AS dimension",
-                "sum(count) AS members",
-                "sum(count - 1) AS surplus_members",
-            )
-        )
 
-    # The facts are read once, for all five of their ids.
-    named_ids = ", ".join(f"'{dimension.name}', {dimension.id}" for dimension in DIMENSIONS)
-    held = star.facts.selectExpr(f"stack({len(DIMENSIONS)}, {named_ids}) AS (dimension, id)", "1 AS fact")
+def _id_counts(star: Star) -> DataFrame:
+    """One row for each id that a fact or a member holds. The facts are read once for all five."""
+    ids = star.facts.select([F.col(dimension.id).alias(dimension.name) for dimension in DIMENSIONS])
+    held = ids.unpivot([], ids.columns, "dimension", "id").withColumn("is_member", F.lit(False))
     listed = (
-        star.members(dimension).selectExpr(
-            f"'{dimension.name}' AS dimension", f"{dimension.id} AS id", "1 AS member"
+        star.members(dimension).select(
+            F.lit(dimension.name).alias("dimension"),
+            F.col(dimension.id).alias("id"),
+            F.lit(True).alias("is_member"),
         )
         for dimension in DIMENSIONS
     )
-    id_counts = (
+    return (
         union_all([held, *listed])
         .groupBy("dimension", "id")
-        .agg(F.count("fact").alias("facts"), F.expr("count(member) > 0 AS is_member"))
+        .agg(F.count_if(~F.col("is_member")).alias("facts"), F.max("is_member").alias("is_member"))
         .selectExpr(
             "dimension",
             "IF(facts = 0, 1, 0) AS unused_members",
@@ -70,9 +75,6 @@ def audit(star: Star) -> DataFrame:
             "IF(is_member, facts, 0) AS matched_facts",
         )
     )
-    counts = union_all([*map(member_counts, DIMENSIONS), id_counts])
-    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[1:])
-    return counts.groupBy("dimension").agg(*totals)
 
 
 def repair_repeated_loads(
@@ -87,5 +89,5 @@ def repair_repeated_loads(
 
 
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each dimension how many facts a join loses, and how many members are doubled or idle."""
+    """Show for each dimension the facts that a join loses, and its doubled and idle members."""
     return audit(Star.read(spark, data_dir))
