@@ -19,11 +19,11 @@ _GRID_LINES = 20
 
 def with_regimes(rows: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
     """Add ``regime``: each row's k-means cluster, with ``columns`` scaled to the same spread."""
-    if rows.isEmpty():
-        return rows.withColumn("regime", F.lit(0))
     axes = _standardized(rows, columns)
     on_grid = rows.select([F.rint(axis * _GRID_LINES) / _GRID_LINES for axis in axes])
     points = counted(on_grid.toDF(*columns)).select(feature_vector(columns), "weight")
+    if points.count() < 2:
+        return rows.withColumn("regime", F.lit(0))
     model = KMeans(k=count, maxIter=50, tol=0.01, seed=SEED, weightCol="weight").fit(points)
 
     def squared_distance(centre: Sequence[float]) -> Column:

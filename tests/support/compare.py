@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -11,8 +12,8 @@ from lanewise.schemas import TABLES
 from lanewise.sql_definitions import definition
 
 
-def run_sql(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
-    """Run ``sql`` in DuckDB over the tables of ``data_dir`` and any further ones."""
+def run_sql(data_dir: str, sql: str) -> pa.Table:
+    """Run ``sql`` in DuckDB over the tables of ``data_dir``."""
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
         for name in TABLES:
@@ -20,11 +21,14 @@ def run_sql(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
             if path.exists():
                 pattern = path / "**" / "*.parquet" if path.is_dir() else path
                 database.read_parquet(str(pattern), hive_partitioning=False).create_view(name)
-        for name, table in tables.items():
-            database.register(name, table)
         return database.sql(sql).to_arrow_table()
 
 
+def defined_rows(data_dir: str, name: str) -> pd.DataFrame:
+    """The result of the SQL definition ``name``."""
+    return run_sql(data_dir, definition(name)).to_pandas()
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows with times as microseconds, ordered so that tiny differences in floats move nothing."""
     columns = [
@@ -48,7 +52,7 @@ def _same(left: object, right: object) -> bool:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns and the same rows, repeats included, in any order."""
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert found == wanted or all(map(_same, found, wanted)), f"{found} is not {wanted}"
@@ -57,3 +61,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches(result: DataFrame, data_dir: str, name: str) -> None:
     """The result equals that of the SQL definition ``name``."""
     assert_same_rows(result.toArrow(), run_sql(data_dir, definition(name)))
+
+
+def assert_near_quantile(found: float, values: pd.Series, share: float, error: float) -> None:
+    """``found`` is one of the values, and its rank is within ``error`` of ``share``."""
+    assert (values == found).any()
+    assert (values < found).sum() <= (share + error) * len(values)
+    assert (values <= found).sum() >= (share - error) * len(values) - 1
