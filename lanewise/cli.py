@@ -27,6 +27,7 @@ _STREAM_OPTIONS = {
     "brokers": {"help": "Kafka bootstrap servers; without them, topics are tables in data_dir"},
     "batch_limit": {"type": int, "help": "most messages (broker) or files (folder) in a batch"},
     "interval": {"help": "keep running, with a batch every '30 seconds', say"},
+    "echo": {"action": "store_true", "help": "print rows as they are stored, alerted or refused"},
     "sensor_topic": {"default": SENSOR_TOPIC, "help": _SHOW_DEFAULT},
     "legacy_topic": {"default": LEGACY_TOPIC, "help": _SHOW_DEFAULT},
 }

@@ -1,5 +1,7 @@
 """Learning the congestion level from a reading's measurements."""
 
+import logging
+
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from lanewise.storage.scratch import output_folder
 from lanewise.streaming.options import CATCH_UP, StreamOptions
 from lanewise.streaming.sinks import append_stream
 
+_log = logging.getLogger(__name__)
+
 # How finely the tree sees each metric. Density and speed tell the most about congestion.
 _STEPS_PER_DOUBLING = {
     "traffic_volume": 0.5,
@@ -39,6 +43,7 @@ def train(rows: DataFrame) -> DecisionTreeClassificationModel | None:
     level_no = F.array_position(F.lit(list(CONGESTION_LEVELS)), F.col("congestion_level")) - 1
     examples = counted(labelled(rows).select(*_inputs(), level_no.cast("double").alias("label")))
     if examples.isEmpty():
+        _log.warning("no labelled reading to learn from: the lowest level will be predicted")
         return None
     classes = {"ml_attr": {"type": "nominal", "vals": list(CONGESTION_LEVELS)}}
     label = F.col("label").alias("label", metadata=classes)
@@ -56,16 +61,15 @@ def predict(model: DecisionTreeClassificationModel | None, rows: DataFrame) -> D
     return scored.select(*rows.columns, level.alias("predicted_level"))
 
 
-def kept_model(examples: DataFrame, path: str) -> DecisionTreeClassificationModel:
+def kept_model(examples: DataFrame, path: str) -> DecisionTreeClassificationModel | None:
     """The model saved at ``path``, which is trained on ``examples`` if it is not there yet."""
     spark = examples.sparkSession
     if files.exists(spark, path):
         return DecisionTreeClassificationModel.load(path)
     model = train(examples)
-    if model is None:
-        raise ValueError("there is no labelled reading to learn the congestion level from")
-    with files.drafting(spark, path) as draft:
-        model.save(draft)
+    if model is not None:
+        with files.drafting(spark, path) as draft:
+            model.save(draft)
     return model
 
 

@@ -33,12 +33,13 @@ def lookup(
     A table that :func:`fits_broadcast` is broadcast. A larger one is repeated ``salts`` times and
     shuffled, which spreads a hot key of ``rows`` over as many tasks. Since no later step can rely
     on that partitioning, adaptive execution is free to split those tasks further. Use fewer salts
-    when ``table`` is nearly as large as ``rows``.
+    when ``table`` is nearly as large as ``rows``; with one, hot keys are left to adaptive
+    execution.
     """
     keys = list(on)
     if fits_broadcast(table):
         table = F.broadcast(table)
-    else:
+    elif salts > 1:
         # Unlike a random salt, the partition number is the same when a lost task is run again.
         rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

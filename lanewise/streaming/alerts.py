@@ -63,7 +63,7 @@ class ConditionHistory:
         self._star = star
         facts = report_rows(star).select(
             "location_id",
-            utc_date("reading_ts").alias("day"),
+            _day_number().alias("day"),
             F.col("reading_ts").alias("recorded_ts"),
             "traffic_id",
             *(dimension.id for dimension in LABEL_DIMENSIONS),
@@ -72,8 +72,9 @@ class ConditionHistory:
         self._moments = materialize(moments.sortWithinPartitions("day"))
         self._day_ends = materialize(_last_of(self._moments, ["location_id", "day"], "recorded_ts"))
 
-    def explain(self, alerts: DataFrame, first_day: Column) -> DataFrame:
-        """Add the latest record at or before each alert, none of which precedes ``first_day``."""
+    def explain(self, alerts: DataFrame) -> DataFrame:
+        """Add to each alert the latest record of its location at or before its time, or nulls."""
+        first_day = alerts.agg(F.min(_day_number())).collect()[0][0]
         earlier = self._day_ends.where(F.col("day") < first_day)
         records = self._moments.where(F.col("day") >= first_day).unionByName(
             _last_of(earlier, ["location_id"], "recorded_ts")
@@ -84,6 +85,10 @@ class ConditionHistory:
         return labelled.select(*alerts.columns, "traffic_id", "recorded_ts", *labels)
 
 
+def _day_number() -> Column:
+    return F.unix_date(utc_date("reading_ts"))
+
+
 def _last_of(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The row of each group that is highest in ``order``, which has no ties within a group."""
     others = (column for column in rows.columns if column not in keys)
@@ -133,13 +138,11 @@ def stream_alert_conditions(
     history = ConditionHistory(Star.read(spark, data_dir))
     alerts = low_speed_alerts(options.messages(spark, data_dir))
     alerts = alerts.select("message_id", "location_id", "reading_ts", "traffic_speed")
-    schema = history.explain(empty_table(spark, alerts.schema), F.lit(None)).schema
+    schema = history.explain(empty_table(spark, alerts.schema)).schema
     table = AppendTable(spark, f"{folder}/explained_alerts", schema)
 
     def explain(batch: DataFrame, batch_id: int) -> None:
-        stored = materialize(batch)
-        first_day = stored.agg(F.min(utc_date("reading_ts"))).collect()[0][0]
-        table.append(history.explain(stored, F.lit(first_day)), batch_id)
+        table.append(history.explain(materialize(batch)), batch_id)
 
     run_batches(alerts, folder, options, explain)
     return table.read()

@@ -21,12 +21,14 @@ class StreamOptions:
     ``spark.lanewise.broker.*`` settings. Without it, a topic is the table of that name in the data
     folder. ``batch_limit`` is the most messages (from a broker) or files (from a folder) in a
     batch. With an ``interval`` such as '30 seconds' a job runs until it is stopped; without one it
-    ends when it has caught up.
+    ends when it has caught up. With ``echo``, the jobs that take in a topic also print the first
+    rows that each batch adds to each output.
     """
 
     brokers: str | None = None
     batch_limit: int | None = None
     interval: str | None = None
+    echo: bool = False
     sensor_topic: str = SENSOR_TOPIC
     legacy_topic: str = LEGACY_TOPIC
 

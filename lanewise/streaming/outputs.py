@@ -52,7 +52,13 @@ class StreamOutputs:
 
     def run(self, options: StreamOptions) -> "StreamOutputs":
         """Go on from where the last run stopped. A failure in any output ends the run."""
-        run_batches(self._rows, self._folder, options, self._append)
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            self._append(batch, batch_id)
+            if options.echo:
+                self._echo(batch_id)
+
+        run_batches(self._rows, self._folder, options, append)
         return self
 
     def read(self, output: str) -> DataFrame:
@@ -79,6 +85,11 @@ class StreamOutputs:
         files.write_text(self._spark, entry_path, json.dumps(entry))
         _log.info("batch %d: read %d rows, wrote %s", batch_id, rows_read, rows_written)
 
+    def _echo(self, batch_id: int) -> None:
+        for name, table in self._tables.items():
+            print(f"Batch {batch_id}, {name}:")
+            table.read(batch_id).show(truncate=False)
+
     def _write(self, batch: DataFrame, batch_id: int) -> tuple[int, dict[str, int]]:
         """Store a batch in the tables that lack it; return the rows read, and those of each."""
         counts = Observation()

@@ -41,13 +41,21 @@ def messages_of(texts: DataFrame) -> DataFrame:
 
 
 def publish_files(texts: DataFrame, topic: Topic, folder: str) -> None:
-    """Publish the files' elements, and list the files that are no arrays as ``skipped_files``."""
+    """Publish the files' elements, and list the files that are no arrays as ``skipped_files``.
+
+    A receipt in ``folder`` keeps a rerun from publishing the same set of files again.
+    """
+    spark, delivery = texts.sparkSession, fingerprint_of(texts)
+    receipt = f"{folder}/receipts/{delivery}"
+    if files.exists(spark, receipt):
+        return
     skipped = texts.hint("rebalance", "file_name").where(F.isnull(parse_array("file_text")))
     run_together(
-        texts.sparkSession,
-        partial(topic.publish, messages_of(texts), fingerprint_of(texts)),
+        spark,
+        partial(topic.publish, messages_of(texts), delivery),
         partial(write_table, folder, "skipped_files", skipped.select("file_name")),
     )
+    files.write_text(spark, receipt, "")
 
 
 def publish_replay_files(

@@ -6,9 +6,10 @@ import time
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from lanewise.catalog import JOBS
+from lanewise.plans.full_run import run_all_jobs
 from lanewise.sources.sensor_format import low_speed_alerts
 from lanewise.streaming.ingest import legacy_stream_normalize, stream_sensor_ingest
 from lanewise.streaming.monitoring import stream_batch_log
@@ -176,6 +177,21 @@ def test_daily_speed_quantiles_are_within_one_percent_in_rank(spark, odd_tables)
             assert_near_quantile(day[name], by_date[day["reading_date"]], share, 0.01)
 
 
+def test_echo_prints_what_each_output_gets(spark, tmp_path, out, capsys):
+    send(tmp_path, {1: "2024-03-01"}, Traffic_Speed=1)
+    stream_sensor_ingest(spark, str(tmp_path), out, StreamOptions(echo=True))
+    assert "Congestion: Low Speed" in capsys.readouterr().out.partition("Batch 0, alerts:")[2]
+
+
+def test_a_full_run_fails_with_its_stage_and_a_rerun_doubles_nothing(
+    spark, odd_tables, tmp_path, out
+):
+    no_facts = shutil.copytree(odd_tables, tmp_path / "in", ignore=shutil.ignore_patterns("fact*"))
+    with pytest.raises(AnalysisException, match="fact_traffic"):
+        run_all_jobs(spark, str(no_facts), out)
+    assert_matches(run_all_jobs(spark, odd_tables, out), odd_tables, "run_all_jobs")
+
+
 def test_a_stream_can_be_shown_on_the_console(spark, odd_tables, out):
     show_stream(low_speed_alerts(CATCH_UP.messages(spark, odd_tables)), out, CATCH_UP)
     assert Path(out, "checkpoint", "commits", "0").exists()
