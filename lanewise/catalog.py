@@ -94,6 +94,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         missing.fill_missing_metrics,
         outliers.metric_quartiles_approx,
         outliers.remove_outliers_approx,
+        outliers.remove_outliers_one_pass,
         outliers.remove_outliers_exact,
         outliers.location_outlier_flags,
         stable_ranges.remove_outliers_until_stable,

@@ -59,6 +59,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         if arguments.save:
             result.write.parquet(arguments.save)
         else:
+            result.printSchema()
             result.show(arguments.show, truncate=False)
 
 

@@ -5,18 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_SALTS = 16
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether all that ``table`` is computed from is within the session's broadcast threshold.
+from lanewise.operators.sizes import fits_broadcast
 
-    The inputs are measured rather than the result, whose size Spark can only guess. An input of
-    unknown size, such as a database table, never fits.
-    """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) <= limit
+DEFAULT_SALTS = 16
 
 
 def lookup(

@@ -10,7 +10,7 @@ from lanewise.functions.times import utc_date
 from lanewise.operators.rows import compute_once, union_all
 from lanewise.schemas import METRIC_FIELDS, TIME_FIELD
 from lanewise.sources.sensor_format import READING_COLUMNS, refused_messages, valid_readings
-from lanewise.sources.tables import read_table
+from lanewise.sources.tables import read_messages, read_table
 from lanewise.storage.editions import write_tables
 from lanewise.storage.scratch import materialize, output_folder
 
@@ -89,7 +89,7 @@ def quarantine_repair(
 
     Writes ``recovered_readings`` and ``quarantine``, and returns the former.
     """
-    refused = materialize(refused_messages(read_table(spark, data_dir, "sensor_messages")))
+    refused = materialize(refused_messages(read_messages(spark, data_dir, "sensor_messages")))
     recovered = materialize(recover_readings(refused))
     hopeless = refused.join(recovered.select("message_id").distinct(), "message_id", "left_anti")
     tables = {"recovered_readings": recovered, "quarantine": hopeless}
@@ -98,5 +98,5 @@ def quarantine_repair(
 
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the topic with the readings table, day by day, to find lost and doubled writes."""
-    readings = valid_readings(read_table(spark, data_dir, "sensor_messages"))
+    readings = valid_readings(read_messages(spark, data_dir, "sensor_messages"))
     return reconcile(readings, read_table(spark, data_dir, "stream_store"))

@@ -94,6 +94,17 @@ def quartile_summary(
     )
 
 
+def trim_at_once(
+    rows: DataFrame, columns: Sequence[str], rank_error: float = DEFAULT_RANK_ERROR
+) -> DataFrame:
+    """Keep the rows inside the fences of all ``columns``, which one scan of all rows sets."""
+    for column, _, q1, q3 in quartile_summary(rows, columns, rank_error).collect():
+        if q1 is None:
+            return rows.limit(0)
+        rows = rows.where(F.col(column).between(*fences(q1, q3)))
+    return rows
+
+
 def outliers_within(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row for each value outside the exact fences of its ``key`` and column.
 
@@ -147,6 +158,13 @@ def remove_outliers_approx(
     return spark.createDataFrame(pa.Table.from_pylist(account, _STEP_SCHEMA))
 
 
+def remove_outliers_one_pass(
+    spark: SparkSession, data_dir: str, rank_error: float = DEFAULT_RANK_ERROR
+) -> DataFrame:
+    """Remove outliers by all metrics at once, in two scans and whatever the metrics' order."""
+    return trim_at_once(_clean_readings(spark, data_dir), REPORT_METRICS, rank_error)
+
+
 def remove_outliers_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove outliers metric after metric using exact quartiles, so that every run agrees."""
     return trim_exactly(materialize(_clean_readings(spark, data_dir)), REPORT_METRICS)

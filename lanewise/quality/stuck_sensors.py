@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.times import QUARTER_HOUR, shift_time, utc_date
+from lanewise.functions.times import QUARTER_HOUR, utc_date
+from lanewise.operators.joins import lookup
 from lanewise.operators.spans import merge_spans
 from lanewise.schemas import FLOW_METRICS
+from lanewise.storage.scratch import materialize
 from lanewise.warehouse.star import read_timed_facts
 
 DEFAULT_MIN_TIMES = 4
@@ -17,23 +19,20 @@ def frozen_runs(readings: DataFrame, min_times: int = DEFAULT_MIN_TIMES) -> Data
     A run has at least ``min_times`` moments, each within a quarter hour of the one before.
     """
     keys = ["location_id", *FLOW_METRICS]
+    signed = readings.dropna(subset=keys).withColumn("signature", F.xxhash64(*keys))
+    # Nearly all values occur too rarely for a run. Counting hashes tells so with a narrow shuffle.
+    repeated = materialize(signed.groupBy("signature").count().where(F.col("count") >= min_times))
     moments = (
-        readings.dropna(subset=keys)
+        lookup(signed, repeated, ["signature"], "left_semi")
         .select(*keys, "reading_ts")
         .distinct()
-        .selectExpr(*keys, "reading_ts AS start_ts", "reading_ts AS end_ts")
+        .selectExpr(*keys, "reading_ts AS start_ts", "reading_ts AS end_ts", "1L AS time_count")
         .withColumn("day", utc_date("start_ts"))
     )
-    time_count = F.count("*").alias("time_count")
+    time_count = F.sum("time_count").alias("time_count")
     within_days = merge_spans(moments, [*keys, "day"], QUARTER_HOUR, time_count)
-    # Nearly all runs are single moments. Only those next to midnight can still grow.
-    may_grow = utc_date(shift_time("start_ts", -QUARTER_HOUR)) < utc_date(
-        shift_time("end_ts", QUARTER_HOUR)
-    )
-    is_long = F.col("time_count") >= min_times
-    candidates = within_days.where(is_long | may_grow)
-    runs = merge_spans(candidates, keys, QUARTER_HOUR, F.sum("time_count").alias("time_count"))
-    return runs.where(is_long)
+    runs = merge_spans(within_days, keys, QUARTER_HOUR, time_count)
+    return runs.where(F.col("time_count") >= min_times)
 
 
 def stuck_sensor_runs(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from lanewise.functions.times import format_time
+from lanewise.operators.sizes import spread_if_small
 from lanewise.reports.profiles import row_frequency
 from lanewise.reports.rows import REPORT_COLUMNS, report_rows
 from lanewise.reports.volumes import congestion_volumes, peak_volumes, weather_volumes
@@ -40,7 +41,8 @@ def export_report(star: Star, folder: str, max_traffic_id: int | None = None) ->
     The star is joined once for all outputs. The CSV files, taken by name, are in order of time.
     """
     star.register_views()
-    report = materialize(report_rows(star, max_traffic_id).select(*REPORT_COLUMNS))
+    spread = star.with_facts(spread_if_small(star.facts, "traffic_id"))
+    report = materialize(report_rows(spread, max_traffic_id).select(*REPORT_COLUMNS))
     outputs = {EXPORT_NAME: _csv_in_time_order(report)}
     for name, summarize in SUMMARIES.items():
         outputs[f"{name}.parquet"] = summarize(report).write.format("parquet")

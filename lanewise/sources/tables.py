@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.operators.sizes import spread_if_small
 from lanewise.schemas import TABLES
 from lanewise.sources.database import Database
 from lanewise.storage.scratch import materialize
@@ -31,6 +32,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)
 
 
+def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The archive of a topic, in enough tasks to be parsed in parallel."""
+    return spread_if_small(read_table(spark, data_dir, name), "message_id")
+
+
 def read_database_table(database: Database, name: str) -> DataFrame:
     """One of the star's tables. A dimension is copied out once, which also tells its size."""
     rows = database.read(name, id_column(name)).withColumnsRenamed(_OTHER_NAMES).to(TABLES[name])

@@ -78,12 +78,16 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def source_options(self) -> dict[str, str]:
-        """The connector's settings for reading from the earliest message."""
+        """The connector's settings for reading from the earliest message.
+
+        ``minPartitions`` cuts the partition of a busy location into several tasks.
+        """
         return {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "includeHeaders": "true",
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
 

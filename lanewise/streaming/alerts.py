@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lanewise.functions.measures import peak_category
 from lanewise.functions.times import utc_date, utc_hour
@@ -13,7 +14,7 @@ from lanewise.operators.time_joins import as_of_join
 from lanewise.reports.rows import report_rows
 from lanewise.sources.sensor_format import READING_COLUMNS, low_speed_alerts, valid_readings
 from lanewise.sources.tables import read_table
-from lanewise.storage.append_table import AppendTable, empty_table
+from lanewise.storage.append_table import AppendTable
 from lanewise.storage.scratch import materialize, output_folder
 from lanewise.streaming.options import CATCH_UP, StreamOptions
 from lanewise.streaming.sinks import append_stream, run_batches
@@ -56,15 +57,19 @@ class ConditionHistory:
     """The weather, incident and congestion that a star records for each location and time.
 
     Of several facts at one time, the last loaded one counts. The last record of each day is kept
-    apart, so that alerts from recent days need only those days in full.
+    apart, so that alerts from recent days need only those days in full. ``schema`` holds the
+    columns of a record.
     """
 
     def __init__(self, star: Star):
+        rows = report_rows(star).withColumn("recorded_ts", F.col("reading_ts"))
+        labels = (column for dimension in LABEL_DIMENSIONS for column in dimension.values)
+        self.schema = rows.select("traffic_id", "recorded_ts", *labels).schema
         self._star = star
-        facts = report_rows(star).select(
+        facts = rows.select(
             "location_id",
             _day_number().alias("day"),
-            F.col("reading_ts").alias("recorded_ts"),
+            "recorded_ts",
             "traffic_id",
             *(dimension.id for dimension in LABEL_DIMENSIONS),
         )
@@ -80,9 +85,8 @@ class ConditionHistory:
             _last_of(earlier, ["location_id"], "recorded_ts")
         )
         matched = as_of_join(alerts, records, ["location_id"], "reading_ts", "recorded_ts")
-        labels = [column for dimension in LABEL_DIMENSIONS for column in dimension.values]
         labelled = self._star.with_facts(matched).joined(LABEL_DIMENSIONS, "left")
-        return labelled.select(*alerts.columns, "traffic_id", "recorded_ts", *labels)
+        return labelled.select(*alerts.columns, *self.schema.names)
 
 
 def _day_number() -> Column:
@@ -138,7 +142,7 @@ def stream_alert_conditions(
     history = ConditionHistory(Star.read(spark, data_dir))
     alerts = low_speed_alerts(options.messages(spark, data_dir))
     alerts = alerts.select("message_id", "location_id", "reading_ts", "traffic_speed")
-    schema = history.explain(empty_table(spark, alerts.schema)).schema
+    schema = StructType([*alerts.schema, *history.schema])
     table = AppendTable(spark, f"{folder}/explained_alerts", schema)
 
     def explain(batch: DataFrame, batch_id: int) -> None:

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.operators.sizes import spread_if_small
 from lanewise.session import settings_under
 from lanewise.sources.tables import table_path
 from lanewise.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -39,13 +40,20 @@ class StreamOptions:
             return FolderTopic(spark, table_path(data_dir, name))
         return KafkaTopic(spark, self.brokers, name, settings_under(spark, BROKER_SETTINGS_PREFIX))
 
+    def stream(self, topic: Topic) -> DataFrame:
+        """A topic as a stream, from its earliest message on."""
+        messages = topic.stream(self.batch_limit)
+        if self.brokers or self.interval:
+            return messages
+        return spread_if_small(messages, "message_id", measured=topic.read())
+
     def messages(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The sensor topic as a stream, from its earliest message on."""
-        return self.topic(spark, data_dir).stream(self.batch_limit)
+        """The sensor topic as a stream."""
+        return self.stream(self.topic(spark, data_dir))
 
     def legacy_messages(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The topic of the older format as a stream, from its earliest message on."""
-        return self.topic(spark, data_dir, self.legacy_topic).stream(self.batch_limit)
+        """The topic of the older format as a stream."""
+        return self.stream(self.topic(spark, data_dir, self.legacy_topic))
 
     def trigger(self) -> dict[str, str | bool]:
         """The arguments for ``DataStreamWriter.trigger``."""

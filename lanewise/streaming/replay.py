@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.json_values import parse_array
+from lanewise.operators.rows import compute_once
+from lanewise.operators.sizes import TEXT_SPLIT_BYTES, spread_if_small
 from lanewise.session import run_together
 from lanewise.sources.sensor_format import READING_COLUMNS, check_messages
 from lanewise.sources.tables import read_table, table_path
@@ -30,10 +32,8 @@ def messages_of(texts: DataFrame) -> DataFrame:
 
     The headers say which file, and which element counted from 1, a message came from.
     """
-    elements = texts.hint("rebalance", "file_name").select(
-        "file_name", F.posexplode(parse_array("file_text")).alias("place", "element")
-    )
-    return elements.selectExpr(
+    elements = F.posexplode(parse_array("file_text")).alias("place", "element")
+    return texts.select("file_name", elements).selectExpr(
         "bigint(NULL) AS location_id",
         "binary(coalesce(to_json(element), 'null')) AS payload",
         "map('file_name', file_name, 'element_no', string(place + 1)) AS headers",
@@ -49,7 +49,8 @@ def publish_files(texts: DataFrame, topic: Topic, folder: str) -> None:
     receipt = f"{folder}/receipts/{delivery}"
     if files.exists(spark, receipt):
         return
-    skipped = texts.hint("rebalance", "file_name").where(F.isnull(parse_array("file_text")))
+    texts = spread_if_small(texts, "file_name", split_bytes=TEXT_SPLIT_BYTES)
+    skipped = compute_once(texts, is_skipped=F.isnull(parse_array("file_text"))).where("is_skipped")
     run_together(
         spark,
         partial(topic.publish, messages_of(texts), delivery),

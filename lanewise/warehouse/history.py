@@ -7,7 +7,7 @@ from lanewise.functions.times import utc_date
 from lanewise.operators.rows import union_all
 from lanewise.sources.legacy_format import timed_legacy_readings
 from lanewise.sources.sensor_format import valid_readings
-from lanewise.sources.tables import read_table
+from lanewise.sources.tables import read_messages, read_table
 from lanewise.storage.scratch import output_folder
 from lanewise.storage.sliced_table import rewrite_dates
 from lanewise.warehouse.star import read_timed_facts
@@ -47,8 +47,10 @@ def unified_reading_history(
 
     With ``dates``, only those dates are written anew. Returns the whole written history.
     """
-    feeds = ("stream_store", "sensor_messages", "legacy_messages")
     history = combine_readings(
-        read_timed_facts(spark, data_dir), *(read_table(spark, data_dir, name) for name in feeds)
+        read_timed_facts(spark, data_dir),
+        read_table(spark, data_dir, "stream_store"),
+        read_messages(spark, data_dir, "sensor_messages"),
+        read_messages(spark, data_dir, "legacy_messages"),
     )
     return rewrite_dates(f"{output_folder(spark, output_dir)}/reading_history", history, dates)

@@ -34,15 +34,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         yield session
 
 
-@pytest.fixture
-def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of huge ones: no broadcasts, and groups that are too big."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", GROUP_LIMIT_SETTING: "40"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+@pytest.fixture(scope="session")
+def as_if_huge(spark: SparkSession) -> SparkSession:
+    """A session in which nothing fits a broadcast, and no group of over 40 rows fits a task."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(GROUP_LIMIT_SETTING, 40)
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -53,7 +51,7 @@ def small_tables() -> str:
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    """Sample tables with enough rows to judge a model or an estimate."""
+    """Sample tables with enough rows to measure a model or an estimate."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -51,6 +51,7 @@ def test_a_broker_topic_is_read_from_its_earliest_message(spark):
         "subscribe": "roads",
         "startingOffsets": "earliest",
         "includeHeaders": "true",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
 
 

@@ -11,6 +11,7 @@ from lanewise.quality.outliers import (
     metric_quartiles_approx,
     remove_outliers_approx,
     trim_approximately,
+    trim_at_once,
 )
 from lanewise.reports.rows import REPORT_METRICS
 from lanewise.storage.editions import latest_edition
@@ -45,10 +46,17 @@ def test_each_trimming_step_accounts_for_its_survivors(spark, medium_tables, out
     assert column_of(written, "traffic_id") == sorted(survivors.traffic_id)
 
 
+def test_trimming_at_once_sets_all_fences_before_removing_anything(spark):
+    usual = [(1.0, 5.0)] * 8
+    rows = spark.createDataFrame([*usual, (1.0, 6.0), *[(99.0, 6.0)] * 2], "a double, b double")
+    assert column_of(trim_at_once(rows, ["a", "b"]), "b") == [5.0] * 8 + [6.0]
+    assert column_of(trim_approximately(rows, ["a", "b"])[0], "b") == [5.0] * 8
+
+
 def test_a_column_without_values_lets_nothing_survive(spark):
     rows = spark.createDataFrame([(None, 1.0)], "a double, b double")
     survivors, steps = trim_approximately(rows, ["a", "b"])
-    assert survivors.isEmpty()
+    assert survivors.isEmpty() and trim_at_once(rows, ["a", "b"]).isEmpty()
     assert [(step.rows_in, step.q1) for step in steps] == [(1, None), (0, None)]
 
 

@@ -1,4 +1,4 @@
-"""The models, judged on rows that they have not learned from."""
+"""The models, measured on rows that they have not learned from."""
 
 import random
 from datetime import timedelta

@@ -9,9 +9,10 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from lanewise.operators.joins import fits_broadcast, lookup
+from lanewise.operators.joins import lookup
 from lanewise.operators.ordering import running_sums
 from lanewise.operators.quantiles import order_statistics, overall_order_statistics, quantile
+from lanewise.operators.sizes import fits_broadcast, spread_if_small
 from lanewise.operators.spans import merge_spans
 from lanewise.operators.throttle import passing_times
 from lanewise.operators.time_joins import as_of_join, nearest_join
@@ -36,11 +37,17 @@ def test_only_a_table_of_known_small_size_fits_a_broadcast(spark):
     assert not fits_broadcast(spark.range(10**10).where("id = 1"))
 
 
+def test_only_a_small_input_is_spread(spark):
+    small, large = (spark.range(size, numPartitions=1) for size in (10**5, 10**12))
+    assert spread_if_small(small, "id").rdd.getNumPartitions() > 1
+    assert spread_if_small(large, "id") is large
+
+
 @pytest.mark.parametrize("match_nulls", [False, True])
-@pytest.mark.usefixtures("as_if_huge")
-def test_a_salted_lookup_neither_loses_nor_multiplies_rows(spark, match_nulls):
-    rows = spark.createDataFrame([(1,)] * 50 + [(2,), (None,)], "key int")
-    table = spark.createDataFrame([(1, "hot"), (None, "null"), (3, "idle")], "key int, name string")
+def test_a_salted_lookup_neither_loses_nor_multiplies_rows(as_if_huge, match_nulls):
+    rows = as_if_huge.createDataFrame([(1,)] * 50 + [(2,), (None,)], "key int")
+    names = [(1, "hot"), (None, "null"), (3, "idle")]
+    table = as_if_huge.createDataFrame(names, "key int, name string")
     joined = lookup(rows, table, ["key"], "left", match_nulls=match_nulls)
     null_partner = "null" if match_nulls else None
     assert tuples(joined, "key", "name") == {(1, "hot"): 50, (2, None): 1, (None, null_partner): 1}
@@ -67,8 +74,7 @@ def test_running_sums_carry_over_from_range_to_range(spark):
     assert tuples(summed, "sum_total") == {(sum(descending),): 300}
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_order_statistics_are_exact_in_small_and_large_groups(spark):
+def test_order_statistics_are_exact_in_small_and_large_groups(as_if_huge):
     dice = random.Random(1)
     groups = {
         "dense": [1000 + dice.random() * 1e-7 for _ in range(200)],
@@ -77,7 +83,7 @@ def test_order_statistics_are_exact_in_small_and_large_groups(spark):
         "void": [None] * 50,
     }
     pairs = [(key, value) for key, values in groups.items() for value in values]
-    rows = materialize(spark.createDataFrame(pairs, "key string, x double"))
+    rows = materialize(as_if_huge.createDataFrame(pairs, "key string, x double"))
     shares = {"q1": 0.25, "top": 1.0}
     wanted = {name: quantile("x", share) for name, share in shares.items()}
 
@@ -104,15 +110,14 @@ def test_spans_merge_across_exactly_the_gap_and_around_contained_ones(spark):
     }
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_passing_times_match_a_walk_through_the_events(spark):
+def test_passing_times_match_a_walk_through_the_events(as_if_huge):
     dice = random.Random(2)
     events = [(key, at(dice.randrange(400))) for key in [1] * 150 + [2] * 20]
     expected = []
     for key, time in sorted(events):
         if not expected or expected[-1][0] != key or time - expected[-1][1] >= at(30) - START:
             expected.append((key, time))
-    rows = materialize(spark.createDataFrame(events, "key int, time timestamp"))
+    rows = materialize(as_if_huge.createDataFrame(events, "key int, time timestamp"))
     found = passing_times(rows, ["key"], "time", timedelta(minutes=30))
     assert tuples(found, "key", "time") == Counter(expected)
 

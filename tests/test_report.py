@@ -78,7 +78,6 @@ def test_a_summary_reads_only_its_columns_and_shuffles_no_fact(spark, small_tabl
     assert "IsNotNull(reading_ts)" in plan and "partial_sum" in plan
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_dimensions_beyond_the_threshold_are_not_broadcast(spark, small_tables, capsys):
-    volume_by_weather(spark, small_tables).explain()
+def test_dimensions_beyond_the_threshold_are_not_broadcast(as_if_huge, small_tables, capsys):
+    volume_by_weather(as_if_huge, small_tables).explain()
     assert "Broadcast" not in capsys.readouterr().out
