@@ -7,7 +7,7 @@ from lanewise.functions.measures import is_heavily_congested
 from lanewise.functions.times import QUARTER_HOUR, shift_time
 from lanewise.operators.joins import lookup
 from lanewise.operators.rows import all_non_negative
-from lanewise.reports.rows import read_report_rows, report_rows
+from lanewise.reports.rows import lean_rows, read_lean_rows, read_report_rows
 from lanewise.schemas import FLOW_METRICS
 from lanewise.warehouse.star import CONGESTION, WEATHER, Star
 
@@ -86,7 +86,7 @@ def level_changes(star: Star) -> DataFrame:
         return F.max_by(column, F.when(F.col("side") == side, F.col("traffic_id")))
 
     steps = (
-        report_rows(star)
+        lean_rows(star)
         .where("congestion_level IS NOT NULL")
         .select("*", F.posexplode(step_starts).alias("side", "step_start"))
         .groupBy("location_id", "step_start")
@@ -115,7 +115,7 @@ def speed_density_curve(spark: SparkSession, data_dir: str, band_width: float =
 
 def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how weather and incidents change speed and travel time against calm traffic."""
-    return against_baselines(read_report_rows(spark, data_dir))
+    return against_baselines(read_lean_rows(spark, data_dir))
 
 
 def congestion_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

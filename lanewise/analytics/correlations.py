@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.reports.rows import read_report_rows
+from lanewise.reports.rows import read_lean_rows
 from lanewise.schemas import METRICS
 
 
@@ -65,4 +65,4 @@ def _sums_of(column: str) -> Column:
 
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of the seven metrics over the report rows."""
-    return pairwise_correlations(read_report_rows(spark, data_dir), METRICS)
+    return pairwise_correlations(read_lean_rows(spark, data_dir), METRICS)

@@ -13,9 +13,10 @@ from lanewise.functions.measures import (
 from lanewise.functions.times import utc_date, utc_weekday
 from lanewise.operators.ordering import running_sums
 from lanewise.operators.quantiles import neighbours, order_statistics
-from lanewise.reports.rows import read_report_rows
+from lanewise.reports.rows import lean_rows, read_lean_rows
 from lanewise.storage.scratch import materialize, output_folder
 from lanewise.storage.sliced_table import rewrite_dates
+from lanewise.warehouse.star import LOCATION, Star
 
 TRAVEL_TIME_PERCENTILES = {"p50_travel_time": 0.5, "p95_travel_time": 0.95}
 
@@ -40,32 +41,33 @@ def weekly_congestion_ranking(rows: DataFrame, places: int, min_readings: int) -
     A location needs ``min_readings`` in the week to be ranked. Weeks start on Monday.
     """
     week_start = F.date_sub(utc_date("reading_ts"), utc_weekday("reading_ts")).alias("week_start")
-    weeks = (
-        rows.groupBy(week_start, "location_id", "number_of_lanes", "population_density")
+    ranking = Window.partitionBy("week_start").orderBy(
+        F.desc("high_share"), F.desc("readings"), "location_id"
+    )
+    return (
+        rows.groupBy(week_start, "location_id")
         .agg(
             F.count("*").alias("readings"),
             F.count_if(is_heavily_congested()).alias("high_readings"),
         )
         .where(F.col("readings") >= min_readings)
         .withColumn("high_share", F.expr("high_readings / readings"))
+        # Spark applies a limit on the rank before the shuffle, so no task gets a whole week.
+        .withColumn("rank_no", F.row_number().over(ranking))
+        .where(F.col("rank_no") <= places)
     )
-    ranking = Window.partitionBy("week_start").orderBy(
-        F.desc("high_share"), F.desc("readings"), "location_id"
-    )
-    # Spark applies a limit on the rank before the shuffle, so no task gets a whole week.
-    rank_no = F.row_number().over(ranking).alias("rank_no")
-    return weeks.select("week_start", rank_no, *weeks.columns[1:]).where(F.col("rank_no") <= places)
 
 
-def emission_ranking(rows: DataFrame) -> DataFrame:
-    """All locations by the emissions of their report rows, with own and running shares.
+def emission_ranking(rows: DataFrame, locations: DataFrame) -> DataFrame:
+    """All ``locations`` by the emissions of their report rows, with own and running shares.
 
     Sums are decimal, so that the ranking does not depend on the order of addition.
     """
     totals = (
         rows.where("emission_levels > 0 AND traffic_volume > 0")
-        .groupBy("location_id", "population_density")
+        .groupBy("location_id")
         .agg(F.sum(total_emissions().cast("decimal(38,6)")).alias("emissions"))
+        .join(locations, "location_id")
     )
     ranked = running_sums(
         totals,
@@ -118,7 +120,7 @@ def daily_location_summary(
 
     With ``dates``, only those dates are written anew. Returns the whole written table.
     """
-    summary = location_days(read_report_rows(spark, data_dir))
+    summary = location_days(read_lean_rows(spark, data_dir))
     return rewrite_dates(f"{output_folder(spark, output_dir)}/daily_summary", summary, dates)
 
 
@@ -126,12 +128,18 @@ def top_congested_locations(
     spark: SparkSession, data_dir: str, places: int = 10, min_readings: int = 10
 ) -> DataFrame:
     """Rank each week's most congested locations by their share of heavily congested readings."""
-    return weekly_congestion_ranking(read_report_rows(spark, data_dir), places, min_readings)
+    star = Star.read(spark, data_dir)
+    ranked = weekly_congestion_ranking(lean_rows(star), places, min_readings)
+    counts = ("readings", "high_readings", "high_share")
+    return ranked.join(star.members(LOCATION), LOCATION.id).select(
+        "week_start", "rank_no", LOCATION.id, *LOCATION.values, *counts
+    )
 
 
 def emission_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all locations by estimated emissions, with the running share of the network's total."""
-    return emission_ranking(read_report_rows(spark, data_dir))
+    star = Star.read(spark, data_dir)
+    return emission_ranking(lean_rows(star), star.members(LOCATION))
 
 
 def travel_time_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,5 +147,5 @@ def travel_time_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``planning_ratio`` says how much longer than usual a traveller must plan for.
     """
-    percentiles = travel_time_percentiles(read_report_rows(spark, data_dir))
+    percentiles = travel_time_percentiles(read_lean_rows(spark, data_dir))
     return percentiles.withColumn("planning_ratio", F.expr("p95_travel_time / p50_travel_time"))

@@ -20,7 +20,7 @@ from lanewise.functions.times import (
     utc_date,
 )
 from lanewise.operators.spans import merge_spans
-from lanewise.reports.rows import read_report_rows
+from lanewise.reports.rows import read_lean_rows
 from lanewise.warehouse.star import read_timed_facts
 
 LONGEST_BRIDGED_STEP = HOUR
@@ -146,4 +146,4 @@ def resample_speed_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each incident, find how long it lasted and how long heavy congestion outlived it."""
-    return incidents(read_report_rows(spark, data_dir))
+    return incidents(read_lean_rows(spark, data_dir))

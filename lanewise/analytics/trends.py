@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.measures import sum_or_zero
 from lanewise.functions.times import utc_date
-from lanewise.reports.rows import read_report_rows
+from lanewise.reports.rows import read_lean_rows
 from lanewise.warehouse.star import read_timed_facts
 
 _WEEK = 7
@@ -66,7 +66,7 @@ def coverage(readings: DataFrame) -> DataFrame:
 
 def daily_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily network volume, its mean over seven days and its ratio to a week earlier."""
-    return with_trend(daily_volumes(read_report_rows(spark, data_dir)))
+    return with_trend(daily_volumes(read_lean_rows(spark, data_dir)))
 
 
 def active_locations_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ _SHOW_DEFAULT = "default: %(default)s"
 # Arguments whose default does not tell their type.
 _DECLARED_OPTIONS = {
     "output_dir": {"required": True, "help": "where the job writes; reuse it to resume"},
+    "delivery_dir": {"help": "where the delivery lies, if not in data_dir"},
     "max_traffic_id": {"type": int, "help": "report on the facts up to this id only"},
     "dates": {"nargs": "+", "metavar": "YYYY-MM-DD", "help": "rewrite only these dates"},
 }

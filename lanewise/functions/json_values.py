@@ -35,6 +35,11 @@ def parse_object(text: Column, fields: Mapping[str, tuple[str, str]]) -> Column:
     return parsed.cast(f"struct<{named}, refused: string>")
 
 
+def is_refused(parsed: str) -> Column:
+    """Whether the column ``parsed``, a result of :func:`parse_object`, is no fitting object."""
+    return F.isnull(parsed) | F.isnotnull(f"{parsed}.refused")
+
+
 def parse_array(text: Column | str) -> Column:
     """The elements of one JSON array, as variants; null for any other text."""
     return F.from_json(text, "array<variant>", _STRICT)

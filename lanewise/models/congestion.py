@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.measures import CONGESTION_LEVELS
 from lanewise.models.features import SEED, counted, feature_vector, log_step
 from lanewise.models.holdout import split_by_time
-from lanewise.reports.rows import read_report_rows
+from lanewise.reports.rows import read_lean_rows
 from lanewise.sources.sensor_format import valid_readings
 from lanewise.sources.tables import read_table
 from lanewise.storage import files
@@ -85,7 +85,7 @@ def congestion_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the actual and the predicted level of each labelled test row.
     """
-    training, test = split_by_time(read_report_rows(spark, data_dir))
+    training, test = split_by_time(read_lean_rows(spark, data_dir))
     scored = predict(train(training), labelled(test))
     return scored.selectExpr("traffic_id", "congestion_level AS actual_level", "predicted_level")
 

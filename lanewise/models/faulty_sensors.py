@@ -17,7 +17,7 @@ from lanewise.models.congestion import labelled
 from lanewise.operators.ordering import number_rows
 from lanewise.operators.rows import all_non_negative, any_null, compute_once
 from lanewise.quality.stuck_sensors import frozen_runs
-from lanewise.reports.rows import read_report_rows
+from lanewise.reports.rows import read_lean_rows
 from lanewise.schemas import METRICS, NON_NEGATIVE_METRICS
 from lanewise.storage.scratch import materialize
 
@@ -133,6 +133,6 @@ def faulty_sensor_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each location's counts of symptoms, its ``fault_score`` and rank, and ``is_suspect``.
     """
     columns = ("location_id", "reading_ts", "congestion_level", *METRICS)
-    readings = materialize(read_report_rows(spark, data_dir).select(*columns))
+    readings = materialize(read_lean_rows(spark, data_dir).select(*columns))
     symptoms = count_symptoms(readings).join(count_frozen(readings), "location_id", "left")
     return rank_by_faults(symptoms.fillna({"frozen_readings": 0}))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lanewise.models.features import SEED, counted, feature_vector
 from lanewise.operators.rows import all_non_negative
-from lanewise.reports.rows import read_report_rows
+from lanewise.reports.rows import read_lean_rows
 from lanewise.schemas import FLOW_METRICS
 from lanewise.storage.editions import write_table
 from lanewise.storage.scratch import materialize, output_folder
@@ -50,7 +50,7 @@ def traffic_regime_clusters(
 
     Each regime's size and means are written as ``regime_profiles``. Returns the assigned readings.
     """
-    usable = read_report_rows(spark, data_dir).where(all_non_negative(FLOW_METRICS))
+    usable = read_lean_rows(spark, data_dir).where(all_non_negative(FLOW_METRICS))
     readings = materialize(usable.select("traffic_id", *FLOW_METRICS))
     assigned = with_regimes(readings, FLOW_METRICS, regimes)
     profiles = assigned.groupBy("regime").agg(

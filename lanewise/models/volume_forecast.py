@@ -7,7 +7,7 @@ from lanewise.functions.times import HOUR, floor_time, utc_hour, utc_weekday
 from lanewise.models.additive import AdditiveModel, Grouping
 from lanewise.models.holdout import split_by_time
 from lanewise.operators.joins import lookup
-from lanewise.reports.rows import read_report_rows
+from lanewise.reports.rows import read_lean_rows
 
 _LOCATION = Grouping(("location_id",))
 _GROUPINGS = (
@@ -42,6 +42,6 @@ def forecast(history: DataFrame, hours: DataFrame) -> DataFrame:
 
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each location's hourly mean volume for the last two weeks from the time before."""
-    history, test = map(hourly_volumes, split_by_time(read_report_rows(spark, data_dir)))
+    history, test = map(hourly_volumes, split_by_time(read_lean_rows(spark, data_dir)))
     forecasts = forecast(history, test)
     return forecasts.select("location_id", "hour_start", "actual_volume", "forecast_volume")

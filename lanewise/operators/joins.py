@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.operators.sizes import fits_broadcast
+from lanewise.storage.scratch import materialize
 
-DEFAULT_SALTS = 16
+TABLE_SALTS = 16
+# A stream pays for the repeated table with every batch.
+STREAM_SALTS = 4
 
 
 def lookup(
@@ -17,17 +20,17 @@ def lookup(
     how: str = "inner",
     *,
     match_nulls: bool = False,
-    salts: int = DEFAULT_SALTS,
+    salts: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, a table or a stream, to ``table`` on the columns ``on``.
 
     A table that :func:`fits_broadcast` is broadcast. A larger one is repeated ``salts`` times and
     shuffled, which spreads a hot key of ``rows`` over as many tasks. Since no later step can rely
     on that partitioning, adaptive execution is free to split those tasks further. Use fewer salts
-    when ``table`` is nearly as large as ``rows``; with one, hot keys are left to adaptive
-    execution.
+    when ``table`` is nearly as large as ``rows``, and one when no key of ``rows`` can be hot.
     """
     keys = list(on)
+    salts = salts or (STREAM_SALTS if rows.isStreaming else TABLE_SALTS)
     if fits_broadcast(table):
         table = F.broadcast(table)
     elif salts > 1:
@@ -40,3 +43,16 @@ def lookup(
     condition = " AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items())
     joined = rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how)
     return joined.drop("_salt", *renamed.values())
+
+
+def keep_known(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``table``: a semi join for when nearly all keys are there.
+
+    If the table is too large to broadcast, the keys that it lacks seldom are. These are found among
+    the distinct keys and then filtered out, which spares the rows themselves a shuffle.
+    """
+    if rows.isStreaming or fits_broadcast(table):
+        return lookup(rows, table, [key], "left_semi")
+    keyed = rows.where(F.isnotnull(key))
+    unknown = materialize(keyed.select(key).distinct().join(table, key, "left_anti"))
+    return lookup(keyed, unknown, [key], "left_anti")

@@ -33,6 +33,7 @@ def running_sums(
     )
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {name: F.col(starts[name]) + F.sum(term).over(so_far) for name, term in sums.items()}
+    # There are at most as many ranges as shuffle partitions, which bounds the broadcast.
     return (
         ranged.join(F.broadcast(one_row_per_range), "_range")
         .withColumns(running)

@@ -31,3 +31,8 @@ def all_non_negative(columns: Iterable[str]) -> Column:
 def any_null(columns: Iterable[str]) -> Column:
     """Whether any of ``columns`` is null."""
     return F.expr(" OR ".join(f"`{column}` IS NULL" for column in columns))
+
+
+def any_infinite(columns: Iterable[str]) -> Column:
+    """Whether any of ``columns`` is infinite, as a number that was too large is; never null."""
+    return F.expr(" OR ".join(f"abs(`{column}`) <=> double('inf')" for column in columns))

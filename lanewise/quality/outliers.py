@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lanewise.operators.joins import lookup
 from lanewise.operators.quantiles import order_statistics, overall_order_statistics
 from lanewise.quality.fences import QUARTILES, exact_quartiles, fences
-from lanewise.reports.rows import REPORT_METRICS, clean_rows, read_report_rows
+from lanewise.reports.rows import REPORT_METRICS, clean_rows, read_lean_rows
 from lanewise.schemas import METRICS
 from lanewise.sources.tables import read_table
 from lanewise.storage.editions import write_table
@@ -126,7 +126,7 @@ def outliers_within(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFr
 
 
 def _clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = clean_rows(read_report_rows(spark, data_dir))
+    rows = clean_rows(read_lean_rows(spark, data_dir))
     return rows.select("traffic_id", "reading_ts", "location_id", *REPORT_METRICS)
 
 

@@ -48,7 +48,10 @@ def stable_ranges(rows: DataFrame, key: str, column: str) -> DataFrame:
 
 
 def _trim_in_memory(key: str, tally: DataFrame) -> DataFrame:
-    """Gather a key's values in an array, and make all its passes there."""
+    """Gather a key's values in an array, and make all its passes there.
+
+    The inner functions call nothing of this package, so executors need not have it installed.
+    """
 
     def trim(values: np.ndarray, copies: np.ndarray) -> tuple:
         order = np.argsort(values)

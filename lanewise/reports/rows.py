@@ -9,8 +9,9 @@ from lanewise.functions.measures import (
     two_places,
     vehicles_per_unit_density,
 )
+from lanewise.operators.joins import keep_known
 from lanewise.schemas import FLOW_METRICS
-from lanewise.warehouse.star import Star
+from lanewise.warehouse.star import LABEL_DIMENSIONS, LOCATION, TIME, Star
 
 REPORT_METRICS = (
     *FLOW_METRICS,
@@ -44,19 +45,38 @@ def report_rows(star: Star, max_traffic_id: int | None = None) -> DataFrame:
     """
     if max_traffic_id is not None:
         star = star.with_facts(star.facts.where(F.col("traffic_id") <= max_traffic_id))
-    derived = {
-        "peak_category": peak_category(F.col("hour_of_day")),
-        "vehicles_per_unit_density": vehicles_per_unit_density(),
-        "total_emissions_estimate": two_places(total_emissions()),
-    }
-    return star.joined().where("reading_ts IS NOT NULL").withColumns(derived)
+    return _timed_and_derived(star.joined())
+
+
+def lean_rows(star: Star) -> DataFrame:
+    """The same rows as :func:`report_rows`, without lanes and population density.
+
+    Locations are the only dimension that grows with the facts. Merely checking that a fact's
+    location exists saves the shuffle of all facts that joining a large dimension takes.
+    """
+    located = star.with_facts(keep_known(star.facts, star.members(LOCATION), LOCATION.id))
+    return _timed_and_derived(located.joined([TIME, *LABEL_DIMENSIONS]))
 
 
 def read_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report rows of the star in ``data_dir``."""
+    """The :func:`report_rows` of the star in ``data_dir``."""
     return report_rows(Star.read(spark, data_dir))
 
 
+def read_lean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`lean_rows` of the star in ``data_dir``."""
+    return lean_rows(Star.read(spark, data_dir))
+
+
 def clean_rows(rows: DataFrame) -> DataFrame:
     """The rows that have a time, a volume, a speed and a density."""
     return rows.dropna(subset=KEY_FIELDS)
+
+
+def _timed_and_derived(joined: DataFrame) -> DataFrame:
+    derived = {
+        "peak_category": peak_category(F.col("hour_of_day")),
+        "vehicles_per_unit_density": vehicles_per_unit_density(),
+        "total_emissions_estimate": two_places(total_emissions()),
+    }
+    return joined.where("reading_ts IS NOT NULL").withColumns(derived)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.measures import CONGESTION_LEVELS, PEAK_HOURS, sum_or_zero
-from lanewise.reports.rows import read_report_rows
+from lanewise.reports.rows import read_lean_rows
 
 
 def _total_volume(rows: DataFrame, label: str) -> DataFrame:
@@ -37,22 +37,22 @@ def congestion_volumes(rows: DataFrame) -> DataFrame:
 
 def volume_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total traffic volume for each weather condition, largest first."""
-    return weather_volumes(read_report_rows(spark, data_dir))
+    return weather_volumes(read_lean_rows(spark, data_dir))
 
 
 def volume_by_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total traffic volume in the morning peak against the evening peak."""
-    return peak_volumes(read_report_rows(spark, data_dir))
+    return peak_volumes(read_lean_rows(spark, data_dir))
 
 
 def volume_by_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total traffic volume for each congestion level, in the order of the labels."""
-    return congestion_volumes(read_report_rows(spark, data_dir))
+    return congestion_volumes(read_lean_rows(spark, data_dir))
 
 
 def mean_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean traffic volume for each hour of the day."""
-    rows = read_report_rows(spark, data_dir).where("hour_of_day IS NOT NULL")
+    rows = read_lean_rows(spark, data_dir).where("hour_of_day IS NOT NULL")
     return rows.groupBy("hour_of_day").agg(F.avg("traffic_volume").alias("mean_volume"))
 
 
@@ -62,7 +62,7 @@ def weather_congestion_crosstab(spark: SparkSession, data_dir: str) -> DataFrame
     cells = {name.lower(): level == name for name in sorted(CONGESTION_LEVELS)}
     cells["other"] = ~level.isin(*CONGESTION_LEVELS)
     return (
-        read_report_rows(spark, data_dir)
+        read_lean_rows(spark, data_dir)
         .where("weather_condition IS NOT NULL AND congestion_level IS NOT NULL")
         .groupBy("weather_condition")
         .agg(*(F.count_if(cell).alias(f"{name}_count") for name, cell in cells.items()))
@@ -78,7 +78,7 @@ def volume_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = ("weather_condition", "peak_category", "congestion_level")
     # Grouping first means that the cube multiplies a few cells by eight, not all readings.
     cells = (
-        read_report_rows(spark, data_dir)
+        read_lean_rows(spark, data_dir)
         .groupBy(*labels)
         .agg(
             F.count("*").alias("readings"),

@@ -14,7 +14,7 @@ from lanewise.storage.scratch import is_local
 SETTINGS_PREFIX = "spark.lanewise.jdbc."
 
 # Derby's writers all append to one page, so they finish far sooner when they take turns.
-_DERBY_PROPERTIES = {"derby.storage.rowLocking": "false", "derby.locks.waitTimeout": "-1"}
+_DERBY_PROPERTIES = {"derby.storage.rowLocking": "false", "derby.locks.waitTimeout": "3600"}
 
 
 @dataclass(frozen=True)

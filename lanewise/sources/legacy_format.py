@@ -1,12 +1,12 @@
 """The older JSON message format, which carries a speed unit and a direction."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.json_values import parse_object, utf8_text
+from lanewise.functions.json_values import is_refused, parse_object, utf8_text
 from lanewise.functions.measures import low_speed_alert, speed_in_kmh
 from lanewise.functions.times import parse_iso_time
-from lanewise.operators.rows import compute_once
+from lanewise.operators.rows import any_infinite, compute_once
 
 # Column, and field name in the message. Senders spell the time field in two ways.
 _TEXT_FIELDS = {
@@ -44,20 +44,18 @@ def normalize_messages(messages: DataFrame) -> DataFrame:
     # A string field would take any JSON value as text. A variant keeps its type for checking.
     fields = {column: (name, "variant") for column, name in _TEXT_FIELDS.items()}
     fields |= {column: (name, "double") for column, name in _NUMBER_FIELDS.items()}
-    faults = [
-        "_sent IS NULL",
-        "_sent.refused IS NOT NULL",
-        *(f"schema_of_variant(_sent.{name}) NOT IN ('STRING', 'VOID')" for name in _TEXT_FIELDS),
-        *(f"abs(_sent.{name}) >= double('inf')" for name in _NUMBER_FIELDS),
-    ]
-    flat = compute_once(messages, _sent=parse_object(utf8_text("payload"), fields)).selectExpr(
-        *messages.columns,
-        f"({' OR '.join(faults)}) IS NOT TRUE AS is_well_formed",
-        *(f"CAST(_sent.{name} AS string) AS {name}" for name in _TEXT_FIELDS),
-        *(f"_sent.{name} AS {name}" for name in _NUMBER_FIELDS),
+    parsed = compute_once(messages, _sent=parse_object(utf8_text("payload"), fields))
+    flat = parsed.select(
+        "*",
+        *(F.col(f"_sent.{name}").cast("string").alias(name) for name in _TEXT_FIELDS),
+        *(f"_sent.{name}" for name in _NUMBER_FIELDS),
     )
+    is_well_formed = ~is_refused("_sent") & ~any_infinite(_NUMBER_FIELDS)
+    for name in _TEXT_FIELDS:
+        is_well_formed &= _is_text_or_null(F.col(f"_sent.{name}"))
+    reading_ts = parse_iso_time(F.coalesce("time_text", "other_time_text"))
     return (
-        compute_once(flat, reading_ts=parse_iso_time(F.coalesce("time_text", "other_time_text")))
+        compute_once(flat, is_well_formed=is_well_formed, reading_ts=reading_ts)
         .fillna(DEFAULTS)
         .withColumn("speed_kmh", speed_in_kmh("speed", "speed_unit"))
         .withColumn("alert_type", low_speed_alert("speed"))
@@ -65,6 +63,10 @@ def normalize_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def _is_text_or_null(value: Column) -> Column:
+    return F.isnull(value) | F.schema_of_variant(value).isin("STRING", "VOID")
+
+
 def timed_legacy_readings(messages: DataFrame) -> DataFrame:
     """The well-formed messages that have a readable time."""
     return normalize_messages(messages).where("is_well_formed AND reading_ts IS NOT NULL")

@@ -1,12 +1,12 @@
 """The sensors' JSON messages. Every function works on tables and streams alike."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.json_values import members_of, parse_object, utf8_text
+from lanewise.functions.json_values import is_refused, members_of, parse_object, utf8_text
 from lanewise.functions.measures import LOW_SPEED_LIMIT, low_speed_alert
 from lanewise.functions.times import parse_iso_time
-from lanewise.operators.rows import all_non_negative, any_null, compute_once
+from lanewise.operators.rows import all_non_negative, any_infinite, any_null, compute_once
 from lanewise.schemas import METRIC_FIELDS, METRICS, NON_NEGATIVE_METRICS, TIME_FIELD
 
 ENVELOPE = ("message_id", "location_id", "arrived_ts")
@@ -14,6 +14,7 @@ READING_COLUMNS = ("reading_ts", *METRICS)
 QUARANTINE_COLUMNS = (*ENVELOPE, "route", "reason", "payload")
 MALFORMED_REASONS = ("empty", "not_object", "bad_metric", "bad_timestamp")
 
+_BLANK = r"\A[ \t\r\n]*\z"
 _FIELDS = {
     "time_text": (TIME_FIELD, "string"),
     **{column: (name, "double") for column, name in METRIC_FIELDS.items()},
@@ -27,41 +28,35 @@ def check_messages(messages: DataFrame) -> DataFrame:
     lacks its time, or if a metric that cannot be negative is missing or negative. The rest are
     'valid'. ``reason`` names the first check that fails, and is null for valid messages.
     """
-    text = utf8_text("payload")
-    parsed = compute_once(messages, _sent=parse_object(text, _FIELDS))
+    parsed = compute_once(messages, _sent=parse_object(utf8_text("payload"), _FIELDS))
     timed = compute_once(parsed, reading_ts=parse_iso_time("_sent.time_text"))
-    flat = timed.selectExpr("*", *(f"_sent.{metric} AS {metric}" for metric in METRICS))
+    flat = timed.select("*", *(f"_sent.{metric}" for metric in METRICS))
+    route = (
+        F.when(F.isnull("reason"), "valid")
+        .when(F.col("reason").isin(*MALFORMED_REASONS), "malformed")
+        .otherwise("rejected")
+    )
+    values = (f"IF(route = 'malformed', NULL, {name}) AS {name}" for name in READING_COLUMNS)
+    routed = compute_once(flat, reason=_first_failed_check()).withColumn("route", route)
+    return routed.selectExpr(*messages.columns, *values, "route", "reason")
 
-    is_blank = F.isnull("payload") | text.rlike(r"\A[ \t\r\n]*\z")
+
+def _first_failed_check() -> Column:
+    # The parser does not say why it refuses a message, so the few refused ones are looked at again.
+    text = utf8_text("payload")
     why_refused = (
-        F.when(is_blank, "empty")
+        F.when(F.isnull("payload") | text.rlike(_BLANK), "empty")
         .when(F.isnull(members_of(F.try_parse_json(text))), "not_object")
         .otherwise("bad_metric")
     )
-    overflows = F.expr(" OR ".join(f"abs({metric}) >= double('inf')" for metric in METRICS))
-    reason = (
-        F.when(F.expr("_sent IS NULL OR _sent.refused IS NOT NULL"), why_refused)
-        .when(overflows, "bad_metric")
+    return (
+        F.when(is_refused("_sent"), why_refused)
+        .when(any_infinite(METRICS), "bad_metric")
         .when(F.isnull("_sent.time_text"), "no_timestamp")
         .when(F.isnull("reading_ts"), "bad_timestamp")
         .when(any_null(NON_NEGATIVE_METRICS), "missing_metric")
         .when(~all_non_negative(NON_NEGATIVE_METRICS), "negative_metric")
     )
-    route = f"""
-        CASE WHEN reason IS NULL THEN 'valid'
-             WHEN reason IN {MALFORMED_REASONS} THEN 'malformed'
-             ELSE 'rejected' END
-    """
-    return (
-        compute_once(flat, reason=reason)
-        .withColumn("route", F.expr(route))
-        .selectExpr(
-            *messages.columns,
-            *(f"IF(route = 'malformed', NULL, {name}) AS {name}" for name in READING_COLUMNS),
-            "route",
-            "reason",
-        )
-    )
 
 
 def valid_readings(messages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from lanewise.functions.times import utc_date, utc_hour
 from lanewise.operators.joins import lookup
 from lanewise.operators.quantiles import order_statistics, quantile
 from lanewise.operators.time_joins import as_of_join
-from lanewise.reports.rows import report_rows
+from lanewise.reports.rows import lean_rows
 from lanewise.sources.sensor_format import READING_COLUMNS, low_speed_alerts, valid_readings
 from lanewise.sources.tables import read_table
 from lanewise.storage.append_table import AppendTable
@@ -62,7 +62,7 @@ class ConditionHistory:
     """
 
     def __init__(self, star: Star):
-        rows = report_rows(star).withColumn("recorded_ts", F.col("reading_ts"))
+        rows = lean_rows(star).withColumn("recorded_ts", F.col("reading_ts"))
         labels = (column for dimension in LABEL_DIMENSIONS for column in dimension.values)
         self.schema = rows.select("traffic_id", "recorded_ts", *labels).schema
         self._star = star

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.measures import OFF_PEAK, sum_or_zero
-from lanewise.reports.rows import report_rows
+from lanewise.reports.rows import lean_rows
 from lanewise.schemas import TABLES
 from lanewise.sources.tables import table_path
 from lanewise.sources.topics import stream_files
@@ -34,7 +34,7 @@ def stream_report_refresh(
 ) -> DataFrame:
     """Keep volume by weather, congestion and peak band current, reading each fact file once."""
     facts = stream_files(spark, table_path(data_dir, FACTS), TABLES[FACTS], options.batch_limit)
-    labelled = report_rows(Star.read(spark, data_dir).with_facts(facts)).selectExpr(
+    labelled = lean_rows(Star.read(spark, data_dir).with_facts(facts)).selectExpr(
         "weather_condition AS weather",
         "congestion_level AS congestion",
         f"nullif(peak_category, '{OFF_PEAK}') AS peak",

@@ -60,7 +60,10 @@ def restate(facts: SlicedTable, star: Star, restated: DataFrame) -> None:
 
 
 def replace_restated_days(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delivery_dir: str | None = None,
 ) -> DataFrame:
     """Backfill a copy of the fact table with the locations and days that a delivery restates.
 
@@ -71,7 +74,7 @@ def replace_restated_days(
     facts, restated, last_stored_id = run_together(
         spark,
         partial(facts_by_date, star, f"{output_folder(spark, output_dir)}/{FACTS}"),
-        partial(restated_facts, star, read_wide_records(spark, data_dir)),
+        partial(restated_facts, star, read_wide_records(spark, delivery_dir or data_dir)),
         partial(highest_id, star.facts, "traffic_id"),
     )
     restate(facts, star, restated)

@@ -9,7 +9,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from lanewise.operators.joins import lookup
+from lanewise.operators.joins import keep_known, lookup
 from lanewise.operators.ordering import running_sums
 from lanewise.operators.quantiles import order_statistics, overall_order_statistics, quantile
 from lanewise.operators.sizes import fits_broadcast, spread_if_small
@@ -63,6 +63,14 @@ def test_a_salted_lookup_spreads_a_hot_key_over_tasks(spark):
     assert sum(sizes) == 1600 and max(sizes) <= 500
 
 
+def test_checking_keys_against_a_large_table_does_not_shuffle_the_rows(spark, capsys):
+    rows = spark.createDataFrame([(1,), (1,), (-5,), (None,)], "id bigint")
+    known = keep_known(rows, spark.range(2_000_000), "id")
+    known.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert tuples(known, "id") == {(1,): 2}
+
+
 def test_running_sums_carry_over_from_range_to_range(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

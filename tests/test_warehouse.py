@@ -63,7 +63,7 @@ def test_a_stopped_build_is_finished_by_a_rerun_and_accounts_for_every_line(
         assert (row.surplus_members, row.matched_facts) == (0, facts.count())
 
 
-def test_a_later_delivery_loads_into_the_warehouse_in_place(spark, tmp_path):
+def test_a_later_delivery_loads_into_the_warehouse_in_place(spark, tmp_path, out):
     def deliver(name, volume):
         header = "Timestamp,Weather_Conditions,Traffic_Incidents,Congestion_Level,Traffic_Volume"
         header += ",Traffic_Speed,Traffic_Density,Travel_Time,Delay_Reduction,Emission_Levels"
@@ -73,10 +73,9 @@ def test_a_later_delivery_loads_into_the_warehouse_in_place(spark, tmp_path):
         add_file(tmp_path / name, "csv_files", [text])
         return str(tmp_path / name)
 
-    warehouse = deliver("warehouse", 5)
-    build_warehouse(spark, deliver("first", 100), warehouse)
-    load_fact_table(spark, warehouse, warehouse)
-    assert column_of(volume_by_weather(spark, warehouse), "total_volume") == [105]
+    build_warehouse(spark, deliver("first", 100), out)
+    load_fact_table(spark, out, out, delivery_dir=deliver("second", 5))
+    assert column_of(volume_by_weather(spark, out), "total_volume") == [105]
 
 
 def test_a_delivery_is_appended_once_under_new_ids(spark, odd_tables, out):
