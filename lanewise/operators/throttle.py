@@ -63,4 +63,4 @@ def _double_jumps(events: DataFrame, keys: Sequence[str], time: str, wait: timed
         passed = passed.unionByName(reached)
         first_legs = jumps.withColumnRenamed("target", "stopover")
         second_legs = jumps.withColumnRenamed(time, "stopover")
-        jumps = lookup(first_legs, second_legs, [*keys, "stopover"], salts=1).drop("stopover")
+        jumps = lookup(first_legs, second_legs, [*keys, "stopover"], salts=4).drop("stopover")

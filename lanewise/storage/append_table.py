@@ -1,5 +1,6 @@
 """A plain Parquet table that grows by named loads, each stored at most once."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from lanewise.storage import files
 
+_log = logging.getLogger(__name__)
 _PREFIX = "load="
 
 
@@ -49,9 +51,12 @@ class AppendTable:
         """
         if load is None:
             load = f"addition-{len(self.loads()):06d}"
-        if not self.has(load):
+        if self.has(load):
+            _log.info("%s was stored by an earlier run", self._path_of(load))
+        else:
             with files.drafting(self.spark, self._path_of(load)) as draft:
                 rows.select(*self.schema.names).write.parquet(draft)
+            _log.info("stored %s", self._path_of(load))
         return self.read(load)
 
     def start_with(self, rows: DataFrame) -> None:

@@ -4,6 +4,7 @@ A run writes the next numbered edition beside the earlier ones. All outputs of a
 at once, so a reader of the latest edition never sees a mixture of two runs, or half of one.
 """
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from lanewise.session import run_together
 from lanewise.storage import files
 
+_log = logging.getLogger(__name__)
 _PREFIX = "edition-"
 
 
@@ -38,6 +40,7 @@ def write_edition(spark: SparkSession, folder: str, outputs: Mapping[str, DataFr
     with files.drafting(spark, edition) as draft:
         saves = [partial(writer.save, f"{draft}/{name}") for name, writer in outputs.items()]
         run_together(spark, *saves)
+    _log.info("wrote %s to %s", ", ".join(outputs), edition)
     return edition
 
 

@@ -1,6 +1,7 @@
 """A Parquet table whose slices, usually dates, can be read and replaced alone."""
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -18,6 +19,7 @@ from lanewise.storage.scratch import cached
 # What identifies a change: the number of a stream's batch, or the name of a load.
 Commit = int | str
 
+_log = logging.getLogger(__name__)
 _SLICE = "slice"
 _NULL_SLICE = "none"
 
@@ -133,6 +135,7 @@ class SlicedTable:
         record = f"{self._folder}/versions/{new.number:012d}.json"
         files.write_text(self._spark, record, json.dumps(asdict(new)))
         self._version = new
+        _log.info("%s: version %d wrote %d slices", self._folder, new.number, len(written))
 
 
 def current_folders(

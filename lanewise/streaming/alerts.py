@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewise.functions.measures import peak_category
+from lanewise.functions.measures import LOW_SPEED_LIMIT, peak_category
 from lanewise.functions.times import utc_date, utc_hour
 from lanewise.operators.joins import lookup
 from lanewise.operators.quantiles import order_statistics, quantile
@@ -104,9 +104,10 @@ def stream_low_speed_alerts(
     data_dir: str,
     output_dir: str | None = None,
     options: StreamOptions = CATCH_UP,
+    alert_below: float = LOW_SPEED_LIMIT,
 ) -> DataFrame:
     """Raise an alert for every slow reading, with the road's attributes where they are known."""
-    alerts = low_speed_alerts(options.messages(spark, data_dir))
+    alerts = low_speed_alerts(options.messages(spark, data_dir), alert_below)
     located = lookup(alerts, read_table(spark, data_dir, LOCATION.table), [LOCATION.id], "left")
     columns = ("message_id", LOCATION.id, *LOCATION.values, *READING_COLUMNS, "alert_type")
     folder = output_folder(spark, output_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.measures import low_speed_alert
+from lanewise.functions.measures import LOW_SPEED_LIMIT, low_speed_alert
 from lanewise.operators.rows import union_all
 from lanewise.sources.legacy_format import LEGACY_COLUMNS, normalize_messages
 from lanewise.sources.sensor_format import (
@@ -19,12 +19,14 @@ from lanewise.streaming.outputs import Output, StreamOutputs
 from lanewise.streaming.sinks import append_stream
 
 
-def sensor_outputs(messages: DataFrame, folder: str) -> StreamOutputs:
+def sensor_outputs(
+    messages: DataFrame, folder: str, alert_below: float = LOW_SPEED_LIMIT
+) -> StreamOutputs:
     """The outputs 'readings', 'alerts' and 'quarantine' of a stream of sensor messages."""
     is_valid = F.col("route") == "valid"
     rows = check_messages(messages).withColumns(
         {
-            "alert_type": F.when(is_valid, low_speed_alert("traffic_speed")),
+            "alert_type": F.when(is_valid, low_speed_alert("traffic_speed", alert_below)),
             "payload": F.when(~is_valid, F.col("payload")),
         }
     )
@@ -55,13 +57,14 @@ def stream_sensor_ingest(
     data_dir: str,
     output_dir: str | None = None,
     options: StreamOptions = CATCH_UP,
+    alert_below: float = LOW_SPEED_LIMIT,
 ) -> DataFrame:
     """Run the sensor stream: store valid readings, raise low-speed alerts and quarantine the rest.
 
     Returns one row per message, read back from the three outputs.
     """
     messages = options.messages(spark, data_dir)
-    outputs = sensor_outputs(messages, output_folder(spark, output_dir)).run(options)
+    outputs = sensor_outputs(messages, output_folder(spark, output_dir), alert_below).run(options)
     without_alert = outputs.read("readings").where("alert_type IS NULL")
     written = union_all([without_alert, outputs.read("alerts"), outputs.read("quarantine")])
     raw_payload = F.when(F.col("route") == "malformed", F.col("payload")).alias("raw_payload")

@@ -39,7 +39,7 @@ def upsert_readings(stored: DataFrame, batch: DataFrame) -> DataFrame:
     winners = contenders.groupBy(*READING_KEY).agg(newest).select(*READING_KEY, "newest.*")
     replaced = batch.select(*READING_KEY).distinct()
     older = stored.where("message_id IS NULL")
-    return lookup(older, replaced, READING_KEY, "left_anti", salts=1).unionByName(winners)
+    return lookup(older, replaced, READING_KEY, "left_anti", salts=4).unionByName(winners)
 
 
 def stream_dedup_readings(

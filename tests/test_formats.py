@@ -89,6 +89,7 @@ def test_csv_cells_are_found_by_header_name(spark):
 def test_csv_lines_with_a_wrong_width_or_a_bad_number_are_broken(spark):
     sound = ["2,1.", "-2,-.5", "NA,n/a", '"3",""', ","]
     broken = ["2", "2,1,", "2.0,1", "2147483648,1", " 2,1", "2,1e999", "2,inf", "2,1d", "2,0x1"]
+    broken += ["1e1,1", "+,1", "2,.", "2,e", "2,1e", "2,--1", "2,1-1", "2,1.2.3", "2,٣"]
     found = records(spark, "\n".join(["Number_of_Lanes,Travel_Time", *sound, *broken]))
     assert [row["raw_line"] for row in found] == [None] * len(sound) + broken
 
