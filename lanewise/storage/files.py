@@ -50,15 +50,28 @@ def promote(spark: SparkSession, draft: str, target: str) -> None:
         raise OSError(f"could not rename {draft} to {target}")
 
 
+class OwnPath:
+    """A new name in ``folder``. What is written there is this run's own, so it may be removed."""
+
+    def __init__(self, spark: SparkSession, folder: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{folder}/{self.name}"
+        self._spark = spark
+
+    def remove(self) -> None:
+        """Remove whatever has been written under this name."""
+        system, hadoop_path = locate(self._spark, self.path)
+        system.delete(hadoop_path, True)
+
+
 @contextmanager
 def staging(spark: SparkSession, folder: str, prefix: str = "_draft") -> Iterator[str]:
     """Yield a new path in ``folder``, hidden by default, and remove what is left there after."""
-    path = f"{folder}/{prefix}-{uuid.uuid4().hex}"
+    own = OwnPath(spark, folder, prefix)
     try:
-        yield path
+        yield own.path
     finally:
-        system, own_path = locate(spark, path)
-        system.delete(own_path, True)
+        own.remove()
 
 
 @contextmanager

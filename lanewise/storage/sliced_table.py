@@ -2,7 +2,7 @@
 
 import json
 import logging
-import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -19,6 +19,11 @@ from lanewise.storage.scratch import cached
 # What identifies a change: the number of a stream's batch, or the name of a load.
 Commit = int | str
 
+# A slice that appends have spread over this many folders is rewritten into one.
+MAX_FOLDERS_PER_SLICE = 32
+# A reader has this many changes' time before the folders that it was given may disappear.
+KEPT_VERSIONS = 20
+
 _log = logging.getLogger(__name__)
 _SLICE = "slice"
 _NULL_SLICE = "none"
@@ -26,10 +31,10 @@ _NULL_SLICE = "none"
 
 @dataclass
 class _Version:
-    """The folders that hold each slice, and the changes that have led there."""
+    """The changes whose folders hold each slice, and the commits that have led there."""
 
     number: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    changes: dict[str, list[str]] = field(default_factory=dict)
     last_written: list[str] = field(default_factory=list)
     last_batch: int = -1
     loads: list[str] = field(default_factory=list)
@@ -42,8 +47,12 @@ class _Version:
         return cls(**json.loads(files.read_text(spark, f"{folder}/versions/{records[-1]}")))
 
     def paths(self, folder: str, slices: Iterable[object] | None = None) -> list[str]:
-        names = self.folders if slices is None else sorted(set(map(str, slices)))
-        return [f"{folder}/{path}" for name in names for path in self.folders.get(name, [])]
+        names = self.changes if slices is None else sorted(set(map(str, slices)))
+        return [
+            f"{folder}/data/{change}/{_SLICE}={name}"
+            for name in names
+            for change in self.changes.get(name, [])
+        ]
 
 
 class SlicedTable:
@@ -61,10 +70,12 @@ class SlicedTable:
         self._schema = schema
         self._slice = F.coalesce(slice_by.cast("string"), F.lit(_NULL_SLICE)).alias(_SLICE)
         self._version = _Version.latest(spark, folder)
+        self._kept_versions: deque[_Version] = deque(maxlen=KEPT_VERSIONS)
+        self._own_changes: list[files.OwnPath] = []
 
     def slices(self) -> list[str]:
         """The names of the stored slices."""
-        return sorted(self._version.folders)
+        return sorted(self._version.changes)
 
     def last_written_slices(self) -> list[str]:
         """The names of the slices that the latest change wrote rows to."""
@@ -86,15 +97,19 @@ class SlicedTable:
         """Empty the given slices and add ``rows``, in one step."""
         if self.has(commit):
             return
-        target = f"data/{uuid.uuid4().hex}"
+        change = files.OwnPath(self._spark, f"{self._folder}/data", "change")
         # Rebalancing merges small slices into one task and splits large ones over many.
         sliced = rows.select(*self._schema.names, self._slice).hint("rebalance", _SLICE)
-        sliced.write.partitionBy(_SLICE).parquet(f"{self._folder}/{target}")
-        self._record(set(map(str, slices)), target, commit)
+        sliced.write.partitionBy(_SLICE).parquet(change.path)
+        self._record(set(map(str, slices)), change, commit)
+        self._own_changes.append(change)
+        self._remove_own_superseded_changes()
 
     def append(self, rows: DataFrame, commit: Commit) -> None:
         """Add ``rows`` to the stored ones."""
-        self.replace([], rows, commit)
+        stored = self._version.changes.items()
+        crowded = [name for name, changes in stored if len(changes) >= MAX_FOLDERS_PER_SLICE]
+        self.replace(crowded, rows.unionByName(self.read(crowded)), commit)
 
     def append_unseen(self, rows: DataFrame, commit: Commit, keys: Sequence[str]) -> None:
         """Add the ``rows`` whose ``keys``, which must determine the slice, are not stored yet."""
@@ -116,27 +131,36 @@ class SlicedTable:
     @contextmanager
     def _touched_by(self, changes: DataFrame) -> Iterator[list[str]]:
         """The stored slices that ``changes`` fall into. Finding them caches the changes."""
-        if not self._version.folders:
+        if not self._version.changes:
             yield []
             return
         with cached(changes):
             yield [name for (name,) in changes.select(self._slice).distinct().collect()]
 
-    def _record(self, emptied: set[str], target: str, commit: Commit | None) -> None:
+    def _record(self, emptied: set[str], change: files.OwnPath, commit: Commit | None) -> None:
         old = self._version
-        folders = {name: paths for name, paths in old.folders.items() if name not in emptied}
-        found = files.list_names(self._spark, f"{self._folder}/{target}")
+        changes = {name: held_by for name, held_by in old.changes.items() if name not in emptied}
+        found = files.list_names(self._spark, change.path)
         written = [name.removeprefix(f"{_SLICE}=") for name in found]
         for name in written:
-            folders[name] = [*folders.get(name, []), f"{target}/{_SLICE}={name}"]
+            changes[name] = [*changes.get(name, []), change.name]
         last_batch = commit if isinstance(commit, int) else old.last_batch
         loads = [*old.loads, commit] if isinstance(commit, str) else old.loads
-        new = _Version(old.number + 1, folders, written, last_batch, loads)
+        new = _Version(old.number + 1, changes, written, last_batch, loads)
         record = f"{self._folder}/versions/{new.number:012d}.json"
         files.write_text(self._spark, record, json.dumps(asdict(new)))
         self._version = new
+        self._kept_versions.append(new)
         _log.info("%s: version %d wrote %d slices", self._folder, new.number, len(written))
 
+    def _remove_own_superseded_changes(self) -> None:
+        """Keep a stream that runs for months from holding a copy of its slices for every batch."""
+        kept = (held_by for version in self._kept_versions for held_by in version.changes.values())
+        in_use = set().union(*kept)
+        for change in [own for own in self._own_changes if own.name not in in_use]:
+            change.remove()
+            self._own_changes.remove(change)
+
 
 def current_folders(
     spark: SparkSession, folder: str, slices: Iterable[object] | None = None
@@ -146,7 +170,7 @@ def current_folders(
 
 
 def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
-    """The folders that hold no current rows, which a retention job may remove between runs."""
+    """The folders without current rows that runs have left, to be removed while none is active."""
     written = {
         f"{folder}/data/{change}/{name}"
         for change in files.list_names(spark, f"{folder}/data")

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lanewise.session import run_together
+from lanewise.storage import sliced_table
 from lanewise.storage.append_table import AppendTable, fingerprint_of
 from lanewise.storage.editions import latest_edition, write_tables
 from lanewise.storage.scratch import materialize, scratch_scope, shared_folder
@@ -68,6 +69,21 @@ def test_a_merge_rewrites_only_its_slices_and_only_once(spark, out):
     assert superseded_folders(spark, out) == [rewritten]
 
 
+def test_a_long_run_bounds_its_folders_and_leaves_those_of_earlier_runs(spark, out, monkeypatch):
+    monkeypatch.setattr(sliced_table, "MAX_FOLDERS_PER_SLICE", 2)
+    monkeypatch.setattr(sliced_table, "KEPT_VERSIONS", 2)
+    by_tens(spark, out).append(spark.range(1), 0)
+    of_earlier_run = current_folders(spark, out)
+    table = by_tens(spark, out)
+    for batch_id in range(1, 6):
+        reader = spark.read.parquet(*current_folders(spark, out))
+        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+        assert reader.count() == batch_id
+    assert column_of(table.read(), "id") == list(range(6))
+    assert len(current_folders(spark, out)) == 2
+    assert superseded_folders(spark, out) == of_earlier_run
+
+
 def test_a_failed_replacement_changes_nothing(spark, out):
     table = by_tens(spark, out)
     table.append(spark.range(2), "initial")
