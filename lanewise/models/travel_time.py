@@ -6,20 +6,19 @@ from pyspark.sql import functions as F
 from lanewise.models.additive import AdditiveModel, Grouping
 from lanewise.models.features import log_step
 from lanewise.models.holdout import split_by_time
-from lanewise.reports.rows import read_report_rows
+from lanewise.reports.rows import read_lean_rows
 
 _GROUPINGS = (
     Grouping(("speed_step",), prior_rows=1),
     Grouping(("speed_step", "density_step"), prior_rows=10),
     Grouping(("weather_condition", "incident_type"), prior_rows=10),
-    Grouping(("number_of_lanes",), prior_rows=10),
 )
 
 
 def estimate_travel_times(training: DataFrame, rows: DataFrame) -> DataFrame:
     """Learn from report rows with a positive travel time; add ``predicted_travel_time`` to others.
 
-    The time is modelled as a product of factors for speed, density, conditions and road width.
+    The time is modelled as a product of factors for speed, density, and weather with incident.
     Fitting its logarithm keeps estimates positive, and the pull of spikes small.
     """
     steps = {
@@ -33,7 +32,7 @@ def estimate_travel_times(training: DataFrame, rows: DataFrame) -> DataFrame:
 
 def travel_time_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate travel time from the other measurements, and test it on the last two weeks."""
-    parts = split_by_time(read_report_rows(spark, data_dir))
+    parts = split_by_time(read_lean_rows(spark, data_dir))
     training, test = (rows.where("travel_time > 0") for rows in parts)
     return estimate_travel_times(training, test).selectExpr(
         "traffic_id", "travel_time AS actual_travel_time", "predicted_travel_time"

@@ -47,7 +47,9 @@ def order_statistics(
 
     def sort_in_memory(groups: DataFrame) -> DataFrame:
         arrays = {column: f"_sorted_{column}" for column in columns}
-        gathered = groups.repartition(*keys).groupBy(*keys).agg(
+        # Lists do not shrink when they are built before the shuffle, so the rows move first.
+        by_key = groups.repartition(*keys).groupBy(*keys)
+        gathered = by_key.agg(
             *aggregates,
             *(F.sort_array(F.collect_list(column)).alias(name) for column, name in arrays.items()),
         )
@@ -72,6 +74,7 @@ def overall_order_statistics(rows: DataFrame, wanted: Mapping[str, Nth]) -> dict
     """The ``wanted`` values over all of ``rows``; None where a column has no values."""
 
     def pin(cells: DataFrame) -> DataFrame:
+        # A pass leaves one row per wanted value, which is not worth a scratch table.
         return rows.sparkSession.createDataFrame(cells.toArrow())
 
     found = dict(_settled_cells(rows, [], wanted, pin).select("name", "low").collect())

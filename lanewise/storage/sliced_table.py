@@ -106,7 +106,7 @@ class SlicedTable:
         self._remove_own_superseded_changes()
 
     def append(self, rows: DataFrame, commit: Commit) -> None:
-        """Add ``rows`` to the stored ones."""
+        """Add ``rows`` to the stored ones, and gather up the slices that are too scattered."""
         stored = self._version.changes.items()
         crowded = [name for name, changes in stored if len(changes) >= MAX_FOLDERS_PER_SLICE]
         self.replace(crowded, rows.unionByName(self.read(crowded)), commit)

@@ -5,6 +5,7 @@ All payloads and files here, the corrupted ones included, are made up for the te
 
 import json
 
+from lanewise.quality.feed_repair import quarantine_repair
 from lanewise.schemas import TEXT_FILE
 from lanewise.sources.csv_delivery import lines_of_texts, parse_records, read_delivery
 from lanewise.sources.legacy_format import normalize_messages
@@ -13,7 +14,7 @@ from lanewise.sources.tables import read_table
 from lanewise.storage.editions import latest_edition
 from lanewise.streaming.replay import publish_replay_files
 from tests.support.compare import assert_same_rows
-from tests.support.tables import column_of, payload, reading, rows_of, utc
+from tests.support.tables import add_file, column_of, payload, reading, rows_of, utc
 
 
 def messages(spark, payloads):
@@ -64,6 +65,22 @@ def test_only_valid_speeds_strictly_below_the_limit_alert(spark):
     assert column_of(low_speed_alerts(messages(spark, sent)), "traffic_speed") == [0, 4.999]
 
 
+def test_refused_messages_are_either_recovered_or_stay_in_the_quarantine(spark, tmp_path, out):
+    sent = {
+        1: payload(reading()),
+        2: payload([5, reading(Traffic_Speed="007.50")]),
+        3: payload(reading()).upper(),
+        4: payload(reading(Traffic_Speed="1", traffic_speed=1)),
+        5: payload(reading(Traffic_Speed="1e1")),
+    }
+    add_file(tmp_path, "sensor_messages", [{"message_id": n, "payload": sent[n]} for n in sent])
+    recovered = quarantine_repair(spark, str(tmp_path), out)
+    found = recovered["message_id", "element_no", "traffic_speed"].collect()
+    assert sorted(found) == [(2, 2, 7.5), (3, 1, 10)]
+    hopeless = spark.read.parquet(f"{latest_edition(spark, out)}/quarantine.parquet")
+    assert column_of(hopeless, "message_id") == [4, 5]
+
+
 def test_older_messages_are_filled_and_converted_but_alert_on_the_speed_as_sent(spark):
     sent = [
         {"speed": 4, "speed_unit": "mps", "timestamp": None, "Timestamp": "2024-03-01 08:00:00"},
