@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.frames import column, identified, stored
+from lanewise.operators.rows import compute_once
 
 TERM = "term"
 _TERM_PATTERN = r"[\p{L}\p{N}]+"
@@ -23,10 +24,14 @@ _STEM_CHARS = 3
 
 
 class Detector(NamedTuple):
-    """A Java pattern that matches no empty string, and a test that its matches must pass."""
+    """A Java pattern that matches no empty string, and a test that its matches must pass.
+
+    Every match holds ``literal``, so a text without it need not be searched.
+    """
 
     pattern: str
     accepts: Callable[[Column], Column] = F.isnotnull
+    literal: str = ""
 
 
 def _digits(value: Column) -> Column:
@@ -55,11 +60,12 @@ def _is_phone(value: Column) -> Column:
 # or overflowing the matcher's stack.
 DETECTORS = {
     "email": Detector(
-        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        literal="@",
     ),
     "ip": Detector(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address),
     "card": Detector(r"[0-9](?:[ -]?[0-9])++", _is_card),
-    "phone": Detector(r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
+    "phone": Detector(r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, literal="+"),
 }
 
 
@@ -111,7 +117,7 @@ def sanitise(
 
 def find_entities(texts: DataFrame, detectors: Mapping[str, Detector] = DETECTORS) -> DataFrame:
     """Each accepted match: ``doc_id``, ``text_hash``, ``kind``, ``value``, ``start``, ``end``."""
-    found = _located(texts, {kind: detector.pattern for kind, detector in detectors.items()})
+    found = _located(texts, detectors)
     tests = (
         F.when(F.col("kind") == kind, detector.accepts(F.col("value")))
         for kind, detector in detectors.items()
@@ -122,7 +128,7 @@ def find_entities(texts: DataFrame, detectors: Mapping[str, Detector] = DETECTOR
 def revealing_terms(
     texts: DataFrame, entities: DataFrame, max_disclosure: float, min_texts: int
 ) -> DataFrame:
-    """Each ``doc_id`` and ``term`` that discloses one of the document's entities, with a ``mask``."""
+    """Each ``doc_id`` and ``term`` that discloses an entity of that document, with a ``mask``."""
     total = F.lit(texts.count())
 
     def information(documents: str) -> Column:
@@ -164,20 +170,24 @@ def revealing_terms(
     )
 
 
-def _located(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+def _located(texts: DataFrame, detectors: Mapping[str, Detector]) -> DataFrame:
     """The matches of each pattern, placed by adding up their lengths and the gaps between them."""
 
-    def matches(kind: str, pattern: str) -> Column:
-        values = F.col(f"values.{kind}")
-        gaps = F.when(F.size(values) > 0, F.transform(F.split("text", pattern), F.length))
-        return F.struct(F.lit(kind).alias("kind"), values.alias("value"), gaps.alias("gap"))
+    def values(kind: str) -> Column:
+        pattern, _, literal = detectors[kind]
+        found = F.regexp_extract_all("text", F.lit(pattern), 0)
+        return F.when(F.col("text").contains(literal), found).alias(kind)
+
+    def matches(kind: str) -> Column:
+        found, between = F.col("values")[kind], F.split("text", detectors[kind].pattern)
+        gaps = F.when(F.size(found) > 0, F.transform(between, F.length))
+        return F.struct(F.lit(kind).alias("kind"), found.alias("value"), gaps.alias("gap"))
 
-    values = (F.regexp_extract_all("text", F.lit(one), 0).alias(k) for k, one in patterns.items())
     so_far = Window.partitionBy("doc_id", "kind").orderBy("pos")
     return (
-        texts.withColumn("values", F.explode(F.array(F.struct(*values))))
+        compute_once(texts, values=F.struct(*map(values, detectors)))
         .withColumn("text_hash", F.xxhash64("text"))
-        .select("doc_id", "text_hash", F.inline(F.array(*map(matches, *zip(*patterns.items())))))
+        .select("doc_id", "text_hash", F.inline(F.array(*map(matches, detectors))))
         .select("doc_id", "text_hash", "kind", F.posexplode(F.arrays_zip("value", "gap")))
         .select("doc_id", "text_hash", "kind", "pos", "col.*")
         .where(F.isnotnull("value"))
@@ -213,8 +223,8 @@ def _recurring(entities: DataFrame, min_texts: int) -> DataFrame:
 
 def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
     concerned = texts.join(revealing.hint("shuffle_hash"), "doc_id", "left_semi")
-    located = _located(concerned, {TERM: _TERM_PATTERN}).withColumn("term", F.lower("value"))
-    spans = located.join(revealing, ["doc_id", "term"])
+    located = _located(concerned, {TERM: Detector(_TERM_PATTERN)})
+    spans = located.withColumn("term", F.lower("value")).join(revealing, ["doc_id", "term"])
     return spans.select("doc_id", "kind", "start", "end", "mask")
 
 
