@@ -19,7 +19,7 @@ from lanewise.llm.frames import bounded_sample
 from lanewise.llm.html_blocks import block_vectors, leaf_blocks
 from lanewise.llm.html_layouts import Example, Layouts, self_labelled
 from lanewise.llm.lstm import fit_lstm, logits
-from lanewise.llm.text import slices
+from lanewise.llm.text import in_small_batches, slices
 
 _SLICE_BYTES = 2 * 2**20
 _TRAINING_BLOCKS = 128
@@ -71,7 +71,7 @@ def extract_main_text(pages: DataFrame, labeller: Weights) -> DataFrame:
         texts = (main_texts(part["html"].to_pylist(), labeller) for part in parts)
         return pa.concat_arrays([pa.array(some, pa.string()) for some in texts])
 
-    return pages.withColumn("text", F.arrow_udf(extract, "string")("html"))
+    return in_small_batches(pages).withColumn("text", F.arrow_udf(extract, "string")("html"))
 
 
 def main_texts(pages: Sequence[str | None], labeller: Weights) -> list[str]:

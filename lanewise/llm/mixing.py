@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.arrays import bounds_of, mix, pack, ranges, run_sums
 from lanewise.llm.frames import column, identified, stored
-from lanewise.llm.text import Texts, map_texts, slices
+from lanewise.llm.text import Texts, in_small_batches, map_texts, slices
 from lanewise.operators.ordering import running_sums
 
 MAX_SOURCES = 100_000
@@ -112,7 +112,7 @@ def mixed_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
 
     Its ``text`` is cut down to the words taken, each with the white space that follows it.
     """
-    docs = identified(docs)
+    docs = in_small_batches(identified(docs))
     spans = F.array_sort(F.collect_list(F.struct("start", "length"))).alias("spans")
     taken = stored(pieces.groupBy("doc_id", "epoch").agg(spans))
     rows = docs.select("doc_id", F.struct(*map(column, docs.columns)).alias("row"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.arrays import bounds_of, gathered, pack, unpack
-from lanewise.llm.text import Texts, slices
+from lanewise.llm.text import Texts, in_small_batches, slices
 from lanewise.llm.tokens import Encoder
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
@@ -30,7 +30,7 @@ _SEQUENCES = (
     "sequence_id long, tier long, step long, rank long, ids binary, "
     f"pieces array<struct<{', '.join(f'{name}: long' for name in _PIECE_FIELDS)}>>"
 )
-_ENCODE_BYTES = 4 * 2**20
+_ENCODE_BYTES = 2 * 2**20
 
 
 class Piece(NamedTuple):
@@ -52,7 +52,7 @@ def pack_documents(
     end_id: int,
     tiers: Sequence[int] = (256, 1024, 4096),
     ranks: int = 8,
-    pool_tokens: int = 2**22,
+    pool_tokens: int = 2**21,
 ) -> DataFrame:
     """Tokenize documents (``doc_id``, ``text``), end each with ``end_id``, and pack all the ids.
 
@@ -71,7 +71,8 @@ def pack_documents(
     definition = {"definition": Path(tokenizer_path).read_text(encoding="utf-8")}
     tokenizer = docs.sparkSession.sparkContext.broadcast(definition)
     work = partial(_pack_task, tokenizer, end_id, sorted(set(tiers)), ranks, pool_tokens)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(work, _SEQUENCES)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return in_small_batches(texts).mapInArrow(work, _SEQUENCES)
 
 
 def plan_sequences(lengths: Sequence[int], tiers: Sequence[int]) -> list[list[Piece]]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.arrays import GOLDEN, bounds_of, owners_of, run_sums
 from lanewise.llm.frames import bounded_sample, column, stored
-from lanewise.llm.text import Spans, Texts, map_texts, ngram_hashes, slices
+from lanewise.llm.text import Spans, Texts, in_small_batches, map_texts, ngram_hashes, slices
 from lanewise.operators.sizes import spread_if_small
 
 MIN_WORDS = 50
@@ -51,7 +51,7 @@ def fit_quality_model(
     agreed = known.groupBy("doc_id").agg(F.bool_and("trusted").alias("trusted"))
     counted = F.col("trusted") & (F.pmod(F.hash("doc_id"), F.lit(3)) > 0)
     sample = stored(bounded_sample(agreed, "doc_id", max_labelled).withColumn("counted", counted))
-    texts = spread_if_small(docs.select("doc_id", "text"), "doc_id")
+    texts = spread_if_small(in_small_batches(docs).select("doc_id", "text"), "doc_id")
     marked = texts.join(F.broadcast(sample), "doc_id", "left")
 
     counts = (
@@ -89,7 +89,7 @@ def judge_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     rows and null ids stay as they are. The new columns replace any of the same names.
     """
     ratios = docs.sparkSession.sparkContext.broadcast(model.log_ratios)
-    docs = docs.drop(*COUNTS, "score", "base_failed", "kept")
+    docs = in_small_batches(docs).drop(*COUNTS, "score", "base_failed", "kept")
     measures = map_texts(lambda texts: _measure(texts, ratios.value), "text", _MEASURES)
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     return (

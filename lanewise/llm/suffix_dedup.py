@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lanewise.llm.arrays import GOLDEN, bounds_of, mix, owners_of, pack, ranges, run_sums
 from lanewise.llm.frames import identified, parts_for, stored
 from lanewise.llm.suffix_index import SuffixIndex
-from lanewise.llm.text import Texts, slices
+from lanewise.llm.text import Texts, in_small_batches, slices
 
 _RANGES = "doc_id long, start long, end long"
 _RESULT = (
@@ -41,7 +41,7 @@ def remove_repeats(
     of any length count whole. Rows without an id are left out, rows that share one are one document
     (see ``identified``), other columns are ignored, and no rows give no rows.
     """
-    docs = identified(docs.select("doc_id", "text"))
+    docs = in_small_batches(identified(docs.select("doc_id", "text")))
     capacity = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
     with closing(SuffixIndex(docs.sparkSession, capacity, min_length)) as index:

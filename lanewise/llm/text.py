@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.arrays import GOLDEN, bounds_of, cuts, mix, ranges, unpack
@@ -18,6 +18,7 @@ from lanewise.llm.arrays import GOLDEN, bounds_of, cuts, mix, ranges, unpack
 # So much text, and the arrays made from it, stay in a core's cache.
 SLICE_BYTES = 2**19
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -104,6 +105,16 @@ def ngram_hashes(
     return mix(rolled[firsts]), firsts
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the rows' session hand Python 4 MB at a time, unless it has a limit of its own.
+
+    Spark's default is 64 MB, of which the executor and its worker each hold several copies.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, "4000k"))
+    return rows
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
