@@ -15,8 +15,8 @@ from lanewise.llm.text import Texts
 # HTML elements that begin and end a block of text.
 BLOCK_TAGS = """
     address article aside blockquote body button caption dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 head header html iframe li main menu nav noscript
-    ol option p pre section select summary table td template th tr ul
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 head header html iframe li main menu nav
+    noscript ol option p pre section select summary table td template th tr ul
 """.split()
 # Elements without content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())

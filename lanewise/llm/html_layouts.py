@@ -18,7 +18,7 @@ _FURNITURE = sum(
     BIT[name] for name in (*_FURNITURE_TAGS, "svg", "hidden", "furniture word", "page header")
 )
 # A character for private use, which flags the article's blocks until they are parsed.
-_FLAG = ""
+_FLAG = "\ue000"
 
 
 def self_labelled(blocks: list[Block]) -> Example | None:

@@ -49,7 +49,8 @@ def gradients(
         d_out = d_states[_DIRECTIONS, rows] + d_hidden[:, :active]
         d_now = d_cell[:, :active] + d_out * emit * (1 - squashed**2)
         d_open = np.concatenate([d_now * fresh, d_now * cell, d_out * squashed], axis=2)
-        step = np.concatenate([d_open * gates * (1 - gates), d_now * admit * (1 - fresh**2)], axis=2)
+        d_fresh = d_now * admit * (1 - fresh**2)
+        step = np.concatenate([d_open * gates * (1 - gates), d_fresh], axis=2)
         d_gates[_DIRECTIONS, rows], earlier[_DIRECTIONS, rows] = step, hidden
         d_hidden[:, :active] = step @ weights["recurrent"].transpose(0, 2, 1)
         d_cell[:, :active] = d_now * keep

@@ -26,7 +26,7 @@ _SAMPLE_PER_PART = 16
 
 
 class VectorIndex(NamedTuple):
-    """All usable ``vectors`` with their ``part``, the ``router``, and the ``sizes`` of the parts."""
+    """All usable ``vectors`` with their ``part``, the ``router``, and the parts' ``sizes``."""
 
     vectors: DataFrame
     router: Weights

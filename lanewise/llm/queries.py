@@ -35,7 +35,7 @@ def cycling_weight(rank: int, source: str | None) -> int:
 
 
 def trusted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which labelled documents are ``trusted``. Well-written toxic ones are neither good nor bad."""
+    """Which labelled documents are ``trusted``. Well-written toxic ones count as unlabelled."""
     labels = read_corpus_table(spark, data_dir, "labels")
     clear = labels.where("quality = 0 OR toxic IS DISTINCT FROM 1")
     return clear.selectExpr("doc_id", "quality = 1 AS trusted")
@@ -100,7 +100,7 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_filters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each page's URL by the curated list, or else by rules mined from the list's verdicts."""
+    """Judge each page's URL by the curated list, or else by rules mined from its verdicts."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     listed = apply_rule_list(pages, rule_list(spark, URL_RULES))
     verdict = F.coalesce("verdict", "mined_verdict").alias("verdict")

@@ -54,7 +54,8 @@ class Encoder:
             examples = np.empty(len(distinct), np.int64)
             examples[codes] = np.arange(len(codes))
             entries[new] = len(self._known) + np.arange(len(new))
-            self._learn(distinct[new], texts, words.starts[examples[new]], words.ends[examples[new]])
+            seen_at = examples[new]
+            self._learn(distinct[new], texts, words.starts[seen_at], words.ends[seen_at])
         starts = self._bounds[entries]
         counts = (self._bounds[entries + 1] - starts)[codes]
         return self._ids[ranges(starts[codes], counts)], bounds_of(counts)[words.bounds]

@@ -60,7 +60,7 @@ def apply_rule_list(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def url_tokens(url: Column) -> Column:
-    """The distinct runs of letters and of digits in a URL's host, path and query, marked by part."""
+    """The distinct runs of letters or digits in a URL's host, path and query, marked by part."""
 
     def marked(part: int, name: str) -> Column:
         runs = F.regexp_extract_all(F.lower(_url_part(url, part)), F.lit(r"\p{L}+|\p{N}+"), 0)

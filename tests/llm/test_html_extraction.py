@@ -18,7 +18,8 @@ TEMPLATES = [
     <div class="cookie-notice">{4}<button>OK</button></div>
     <main><article><h1>{0}</h1><p>{1}<div class="adSlot">{5}</div><p>{2}</p><ul><li>{3}</ul>
     </article><section id="comments"><article><b>ann</b><p>{6}</p></article></section></main>
-    <aside><p>{7}</p></aside><form><label>Mail</label><input></form><footer>&copy; Daily</footer>""",
+    <aside><p>{7}</p></aside><form><label>Mail</label><input></form>
+    <footer>&copy; Daily</footer>""",
     """<body class="has-sidebar"><div id="menu"><a>Home</a> | <a>News</a></div>
     <table><tr><td class="side">{4}<td><div class="post"><h2>{0}</h2><div>{1}</div><div>{2}</div>
     <blockquote>{3}</blockquote></div><div class="replies"><p>{5}</p></div></table>
@@ -64,7 +65,8 @@ def test_a_missing_end_tag_does_not_leak_into_the_next_block():
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(1)
     weights = {name: value.astype(float) for name, value in new_weights(rng, 4, 3, 2).items()}
-    features, labels, bounds = rng.normal(size=(9, 4)), rng.integers(2, size=9), np.r_[0, 2, 2, 8, 9]
+    features, labels = rng.normal(size=(9, 4)), rng.integers(2, size=9)
+    bounds = np.r_[0, 2, 2, 8, 9]
 
     def loss(name, step):
         scores = logits({**weights, name: weights[name] + step}, features, bounds)
@@ -96,7 +98,8 @@ def test_accuracy_on_held_out_layouts(labeller):
     layouts = Layouts(prose(random.Random(4), 3000).split(), seed=99)
     right = []
     for blocks, labels in (layouts.example() for _ in range(200)):
-        right += list((logits(labeller, block_vectors(blocks), np.r_[0, len(blocks)]) > 0) == labels)
+        kept = logits(labeller, block_vectors(blocks), np.r_[0, len(blocks)]) > 0
+        right += list(kept == labels)
     assert np.mean(right) > 0.97
 
 

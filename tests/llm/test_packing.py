@@ -17,7 +17,7 @@ from lanewise.llm.text import Texts
 from lanewise.llm.tokens import Encoder
 from tests.llm.corpus import documents, odd_documents, prose
 
-FRAGMENTS = [*"AaIJs.,' \n\t1Σ😀\xa0̇̌\x1c", "'ll", "<|endoftext|>", "The", "İ"]
+FRAGMENTS = [*"AaIJs.,' \n\t1Σ😀\xa0\u0307\u030c\x1c", "'ll", "<|endoftext|>", "The", "İ"]
 
 
 def tokenizer_path(name="word_bpe_49k.json"):

@@ -26,7 +26,7 @@ def test_words_and_lines_never_cross_texts(strings):
 
 
 def test_hashes_depend_on_every_byte_and_on_nothing_else():
-    strings = ["a" * n + end + "a" * m for n in range(20) for m in (0, 9) for end in ("", "\0", "b")]
+    strings = ["a" * n + c + "a" * m for n in range(20) for m in (0, 9) for c in ("", "\0", "b")]
     texts = Texts.of(pa.array(strings * 2))
     hashes = texts.hashes(texts.bounds[:-1], texts.bounds[1:]).tolist()
     assert len(set(hashes)) == len(set(strings)) == len(set(zip(hashes, strings * 2)))

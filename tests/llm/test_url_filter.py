@@ -68,7 +68,8 @@ def test_mined_rules_are_the_shortest_confident_ones_and_hold_on_new_urls(spark)
     assert {(frozenset(r.antecedent), r.verdict): r.support for r in rules.collect()} == shortest
 
     fresh = spark.createDataFrame(labelled_urls(rng, 200), labelled.schema)
-    assert all(row.verdict == row.mined_verdict for row in apply_mined_rules(fresh, rules).collect())
+    judged = apply_mined_rules(fresh, rules).collect()
+    assert [row.mined_verdict for row in judged] == [row.verdict for row in judged]
 
 
 def test_odd_rows_and_a_long_frequent_url(spark):
