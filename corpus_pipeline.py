@@ -38,7 +38,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates.
 
-    Null and empty texts are in no group and stay. Null ids go, and rows that share an id become one.
+    Null and empty texts link with none and stay. Null ids go, and rows that share an id become one.
     """
     return drop_near_duplicates(docs.select(*COLUMNS)).select(*COLUMNS)
 
