@@ -1,8 +1,8 @@
 """Judging documents by plain rules and by a hashed n-gram log-likelihood ratio (Xie et al., 2023).
 
-Words and word pairs are hashed into a fixed number of buckets. One multinomial over the buckets is
-counted from trusted documents, and one from the whole corpus. A document's score is the mean log
-ratio of the two over its n-grams, and it passes if that reaches a threshold. Nothing is random.
+Words, word pairs and word endings are hashed into a fixed number of buckets. One multinomial over
+the buckets is counted from trusted documents, and one from the whole corpus. A document's score is
+the mean log ratio of the two over its n-grams, and it passes if that reaches a threshold.
 """
 
 from collections.abc import Iterator
@@ -27,7 +27,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _MEASURES = ", ".join(f"{name} long" for name in COUNTS) + ", score double"
 # Occurrences added to a bucket's trusted count and to its expectation; rare buckets then score 0.
-_SMOOTHING = 2.0
+_SMOOTHING = 10.0
 
 
 class QualityModel(NamedTuple):
@@ -116,11 +116,15 @@ def choose_threshold(good: np.ndarray, bad: np.ndarray) -> float:
 
 
 def _ngram_buckets(
-    word_hashes: np.ndarray, words: Spans, buckets: int
+    texts: Texts, words: Spans, word_hashes: np.ndarray, buckets: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For words and then for word pairs: their buckets, and how many each text has."""
-    for width in (1, 2):
-        hashes, _ = ngram_hashes(word_hashes, words.bounds, width)
+    """For each kind of n-gram: their buckets, and how many each text has.
+
+    A word's last two bytes show its punctuation and case, in any language and however rare it is.
+    """
+    endings = texts.hashes(np.maximum(words.ends - 2, words.starts), words.ends) + GOLDEN
+    for units, width in ((word_hashes, 1), (word_hashes, 2), (endings, 1)):
+        hashes, _ = ngram_hashes(units, words.bounds, width)
         chosen = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
         yield chosen.view(np.int64), np.maximum(words.counts - width + 1, 0)
 
@@ -130,7 +134,8 @@ def _count_ngrams(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     for batch in slices(batches):
         texts, counted = Texts.of(batch["text"]), batch["counted"].to_numpy(zero_copy_only=False)
         words = texts.words()
-        for found, counts in _ngram_buckets(texts.hashes(words.starts, words.ends), words, buckets):
+        hashes = texts.hashes(words.starts, words.ends)
+        for found, counts in _ngram_buckets(texts, words, hashes, buckets):
             np.add.at(raw, found, 1)
             np.add.at(trusted, found[np.repeat(counted, counts)], 1)
     used = np.flatnonzero(raw)
@@ -141,7 +146,7 @@ def _measure(texts: Texts, log_ratios: np.ndarray) -> pa.Array:
     words = texts.words()
     hashes = texts.hashes(words.starts, words.ends)
     total, ngrams = 0.0, 0
-    for found, counts in _ngram_buckets(hashes, words, len(log_ratios)):
+    for found, counts in _ngram_buckets(texts, words, hashes, len(log_ratios)):
         total = total + run_sums(log_ratios[found], bounds_of(counts), np.float64)
         ngrams = ngrams + counts
     continuations = _count(texts.data.view(np.int8) < -64, texts.bounds)
