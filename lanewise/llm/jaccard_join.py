@@ -1,8 +1,10 @@
 """An exact n-gram Jaccard self-join with adaptive multi-match prefixes (Wang, Li and Feng, 2012).
 
 Order every set rarest shingle first. If two sets must overlap in ``o`` shingles, their prefixes of
-``size - o + m`` shingles share at least ``m``. A longer prefix costs more index entries to scan but
-leaves fewer candidates to verify, so each document picks the ``m`` with the lowest estimated cost.
+``size - o + m`` shingles share at least ``m``. An inverted index of the shortest prefixes gives the
+candidates, and only those with ``m`` matches in the lengthened prefixes are verified. A longer
+prefix costs more for every candidate but leaves fewer to verify, so each document picks the ``m``
+with the lowest estimated cost.
 
 Groups of copies are never expanded into pairs. Equal sets are joined through one representative.
 Near copies are first compared with the most typical holder of each prefix shingle, which connects
@@ -58,7 +60,7 @@ def jaccard_components(
     alone = distinct.withColumn("group", F.col("doc_id"))
     first_links = _verified(_leader_pairs(alone, percent), sets)
     grouped = stored(_regrouped(alone, first_links))
-    other_links = _verified(_crossing_pairs(grouped, percent, max_matches), sets)
+    other_links = _verified(_crossing_pairs(grouped, percent), sets)
     groups = stored(_regrouped(grouped.select("content", "group"), other_links))
 
     members = stored(sets.select("doc_id", "content").join(groups, "content").drop("content"))
@@ -80,16 +82,17 @@ def choose_matches(
     """The number of prefix matches that each document should require.
 
     ``holders`` has the document counts of each one's shared shingles, rarest first, of which the
-    first ``base`` are in its shortest prefix. Scanning costs one unit per other holder. A candidate
-    needs ``m`` of the scanned entries, one of them in the shortest prefix, which bounds the number
-    of candidates; verifying one costs about a unit for every eight shingles.
+    first ``base`` are in its shortest prefix. Their other holders are its candidates, and each
+    further prefix shingle is compared for all of them. A candidate that survives accounts for ``m``
+    holdings in the lengthened prefix, which bounds the survivors; each of those costs a whole set.
     """
     others = np.concatenate([[0], np.cumsum(holders - 1, dtype=np.float64)])
     starts, ends, matches = bounds[:-1, None], bounds[1:, None], np.arange(1, max_matches + 1)
     stops = starts + base[:, None] + matches - 1
-    scanned = others[np.minimum(stops, ends)] - others[starts]
-    candidates = np.minimum(scanned[:, :1], scanned // matches)
-    cost = scanned + candidates * (1 + (ends - starts) / 8)
+    holdings = others[np.minimum(stops, ends)] - others[starts]
+    candidates = holdings[:, :1]
+    survivors = np.minimum(candidates, holdings // matches)
+    cost = candidates * (matches - 1) + survivors * (ends - starts)
     return np.argmin(np.where(stops <= ends, cost, np.inf), axis=1) + 1
 
 
@@ -138,30 +141,30 @@ def _content_key() -> Column:
     return F.struct(*halves)
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    """The inverted index: each prefix ``shingle`` with its ``place`` in the set, from 1."""
-    listed = sets.select("*", F.posexplode("prefix").alias("index", "shingle"))
-    return listed.selectExpr(
-        "shingle", "typicality", "doc_id", "group", "size", "matches", "n_own + index + 1 AS place"
-    )
-
-
 def _least_overlap(size: str, other_size: str, percent: int) -> Column:
     return F.expr(f"({percent} * ({size} + {other_size}) + {99 + percent}) div {100 + percent}")
 
 
+def _postings(sets: DataFrame, percent: int) -> DataFrame:
+    """The inverted index of the shortest prefixes. ``ahead`` counts a shingle and all after it."""
+    listed = sets.select("*", F.posexplode("prefix").alias("index", "shingle"))
+    return listed.selectExpr(
+        "shingle", "typicality", "doc_id", "group", "size", "size - n_own - index AS ahead"
+    ).where(100 * F.col("ahead") >= percent * F.col("size"))
+
+
 def _leader_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """Candidates between the most typical holder of each prefix shingle and its other holders."""
-    postings = _postings(sets)
+    postings = _postings(sets, percent)
     entry = F.struct(*postings.drop("shingle").columns)
     lists = postings.groupBy("shingle").agg(F.max(entry).alias("leader"), F.count("*").alias("n"))
     leaders = stored(lists.where("n > 1").select("shingle", "leader.*"))
-    return _candidates(postings, leaders, F.expr("a.doc_id != b.doc_id"), percent)
+    return _with_matches(_candidates(postings, leaders, "a.doc_id != b.doc_id", percent), sets)
 
 
-def _crossing_pairs(sets: DataFrame, percent: int, max_matches: int) -> DataFrame:
+def _crossing_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """All candidates between different groups. A list's largest group is only ever probed."""
-    postings = _postings(sets)
+    postings = _postings(sets, percent)
     parts = postings.groupBy("shingle", "group").agg(
         F.count("*").alias("n"), F.min("size").alias("size")
     )
@@ -170,23 +173,17 @@ def _crossing_pairs(sets: DataFrame, percent: int, max_matches: int) -> DataFram
         F.min("size").alias("smallest"),
         F.count("*").alias("groups"),
     )
-    reach = F.col("size") - _least_overlap("size", "smallest", percent) + max_matches
-    mixed = stored(
-        postings.join(stored(lists.where("groups > 1")), "shingle").where(F.col("place") <= reach)
-    )
-    once = F.expr("b.group = b.main OR a.group < b.group")
-    return _candidates(mixed.where("group != main"), mixed, once, percent)
+    in_reach = F.col("ahead") >= _least_overlap("size", "smallest", percent)
+    mixed = stored(postings.join(stored(lists.where("groups > 1")), "shingle").where(in_reach))
+    once = "b.group = b.main OR a.group < b.group"
+    return _with_matches(_candidates(mixed.where("group != main"), mixed, once, percent), sets)
 
 
-def _candidates(left: DataFrame, right: DataFrame, wanted: Column, percent: int) -> DataFrame:
-    """The ``wanted`` pairs that share as many prefix shingles as the larger document requires."""
+def _candidates(left: DataFrame, right: DataFrame, wanted: str, percent: int) -> DataFrame:
+    """The ``wanted`` pairs that meet in a shingle early enough to reach their least ``overlap``."""
     overlap = _least_overlap("a.size", "b.size", percent)
-    chosen = F.expr("if((a.size, a.doc_id) > (b.size, b.doc_id), a.matches, b.matches)")
-    required = F.least(chosen, overlap)
-    match = F.expr("a.shingle = b.shingle") & wanted
-    for side in "ab":
-        spare = F.col(f"{side}.size") - overlap
-        match &= (spare >= 0) & (F.col(f"{side}.place") <= spare + required)
+    early = F.least("a.ahead", "b.ahead") >= overlap
+    meet = F.expr(f"a.shingle = b.shingle AND ({wanted})") & early
     # The more typical document, which is in more pairs, comes second whichever side it was on.
     in_order = "(a.typicality, a.doc_id) < (b.typicality, b.doc_id)"
     ends = [
@@ -194,22 +191,35 @@ def _candidates(left: DataFrame, right: DataFrame, wanted: Column, percent: int)
         for side, other in ("ab", "ba")
         for name in ("doc_id", "group")
     ]
-    return (
-        left.alias("a")
-        .join(right.alias("b"), match)
-        .groupBy(*ends, overlap.alias("overlap"), required.alias("required"))
-        .count()
-        .where("count >= required")
+    joined = left.alias("a").join(right.alias("b"), meet)
+    return joined.select(*ends, overlap.alias("overlap")).distinct()
+
+
+def _with_sides(pairs: DataFrame, sets: DataFrame, *names: str) -> DataFrame:
+    for side in "ab":
+        own = sets.select(*(F.col(name).alias(f"{side}_{name}") for name in ("doc_id", *names)))
+        pairs = pairs.join(own, f"{side}_doc_id")
+    return pairs
+
+
+def _with_matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose lengthened prefixes share as many shingles as the larger set requires."""
+    prefixes = (
+        F.expr(f"slice({side}_prefix, 1, int({side}_size - {side}_n_own - overlap + required))")
+        for side in "ab"
+    )
+    return stored(
+        _with_sides(pairs, sets, "size", "n_own", "matches", "prefix")
+        .withColumn("required", F.expr("least(if(a_size > b_size, a_matches, b_matches), overlap)"))
+        .where(F.size(F.array_intersect(*prefixes)) >= F.col("required"))
+        .select(*pairs.columns)
     )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The groups ``a`` and ``b`` of the candidates whose whole sets overlap enough."""
-    pairs = stored(pairs)
-    for side in "ab":
-        whole = sets.selectExpr(f"doc_id AS {side}_doc_id", f"shared AS {side}_shared")
-        pairs = pairs.join(whole, f"{side}_doc_id")
-    similar = pairs.where("size(array_intersect(a_shared, b_shared)) >= overlap")
+    whole = _with_sides(pairs, sets, "shared")
+    similar = whole.where("size(array_intersect(a_shared, b_shared)) >= overlap")
     return similar.selectExpr("a_group AS a", "b_group AS b")
 
 
