@@ -10,14 +10,16 @@ from lanewise.operators.sizes import spread_if_small
 from lanewise.sources.tables import table_path
 from lanewise.storage.scratch import materialize
 
-# While a step is stored, adaptive execution splits every join partition that a hot key inflates.
-# Afterwards its shuffle files go at once, as nothing can need them again.
-_STEP_SWITCHES = (
-    "spark.sql.adaptive.enabled",
-    "spark.sql.adaptive.skewJoin.enabled",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
-)
+# While a step is stored, adaptive execution splits every join partition that a hot key inflates,
+# and texts reach Python in small batches. Afterwards its shuffle files go at once, as nothing can
+# need them again.
+_STEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000k",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,11 +29,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 @contextmanager
 def step_settings(spark: SparkSession) -> Iterator[None]:
-    """Split skewed joins and free shuffle files promptly during the block."""
-    before = {name: spark.conf.get(name) for name in _STEP_SWITCHES}
+    """Split skewed joins, bound Arrow batches and free shuffle files during the block."""
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
-        for name in before:
-            spark.conf.set(name, "true")
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
@@ -63,7 +65,7 @@ def identified(rows: DataFrame, id_name: str = "doc_id") -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """At most ``limit`` rows to fit a model on, chosen by a hash of ``key`` so that reruns agree."""
+    """At most ``limit`` rows to fit a model on, chosen by a hash of ``key`` so reruns agree."""
     total = max(rows.count(), 1)
     ticket = F.pmod(F.xxhash64(key), F.lit(total))
     # Thinning first keeps every task from offering `limit` rows of its own.

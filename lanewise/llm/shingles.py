@@ -25,7 +25,7 @@ from lanewise.llm.arrays import (
 from lanewise.llm.frames import parts_for, stored
 from lanewise.llm.text import Texts, ngram_hashes, slices
 
-BUCKET_SHINGLES = 1_500_000
+BUCKET_SHINGLES = 1_000_000
 # The most shingles that are spread over all buckets instead of being counted in one.
 MAX_HOT_SHINGLES = 2**18
 
