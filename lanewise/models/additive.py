@@ -51,7 +51,7 @@ class AdditiveModel:
         rows = rows.withColumn("estimate", F.lit(self.overall))
         for keys, table in self.effects:
             rows = (
-                lookup(rows, table, keys, "left", match_nulls=True, salts=4)
+                lookup(rows, table, keys, "left", match_nulls=True)
                 .withColumn("estimate", F.col("estimate") + F.zeroifnull("effect"))
                 .drop("effect")
             )

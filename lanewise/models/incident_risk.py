@@ -8,6 +8,7 @@ from lanewise.functions.measures import INCIDENT_TYPES, WEATHER_CONDITIONS, has_
 from lanewise.models.features import counted, feature_vector, indicators, log_step
 from lanewise.models.holdout import split_by_time
 from lanewise.reports.rows import read_report_rows
+from lanewise.storage.scratch import materialize
 
 # The values of each condition that get a weight of their own. Others, and null, add nothing.
 _CATEGORIES = {
@@ -42,7 +43,9 @@ def incident_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only rows with one of the three standard incident types are used.
     """
-    parts = split_by_time(read_report_rows(spark, data_dir))
+    used = ("traffic_id", "reading_ts", "incident_type", "population_density", *_CATEGORIES)
+    # The star is joined once, not for each of the three passes over its rows.
+    parts = split_by_time(materialize(read_report_rows(spark, data_dir).select(*used)))
     training, test = (rows.where(F.col("incident_type").isin(*INCIDENT_TYPES)) for rows in parts)
     risk = learn_risk(training)
     return test.select("traffic_id", has_incident().alias("had_incident"), risk.alias("risk"))

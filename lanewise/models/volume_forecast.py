@@ -35,7 +35,8 @@ def forecast(history: DataFrame, hours: DataFrame) -> DataFrame:
     """
     model = AdditiveModel.fit(history, F.log1p("actual_volume"), _GROUPINGS)
     known_locations = dict(model.effects)[_LOCATION.keys]
-    estimated = model.estimate(lookup(hours, known_locations, _LOCATION.keys, "left_semi", salts=1))
+    known_hours = lookup(hours, known_locations, _LOCATION.keys, "left_semi", skewed=False)
+    estimated = model.estimate(known_hours)
     volume = F.greatest(F.expm1("estimate"), F.lit(0.0))
     return estimated.withColumn("forecast_volume", volume).drop("estimate")
 

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.operators.sizes import fits_broadcast
+from lanewise.schemas import ROW_IDS
 from lanewise.storage.scratch import materialize
 
-TABLE_SALTS = 16
-# A stream pays for the repeated table with every batch.
-STREAM_SALTS = 4
+MAX_HOT_KEYS = 1024
+# A hot key is cut into parts of this fraction of a task's even share, since parts may collide.
+_PARTS_PER_SHARE = 4
 
 
 def lookup(
@@ -20,29 +21,33 @@ def lookup(
     how: str = "inner",
     *,
     match_nulls: bool = False,
-    salts: int | None = None,
+    skewed: bool = True,
 ) -> DataFrame:
-    """Join ``rows``, a table or a stream, to ``table`` on the columns ``on``.
+    """Join ``rows`` to ``table`` on the columns ``on``, as an inner or any kind of left join.
 
-    A table that :func:`fits_broadcast` is broadcast. A larger one is repeated ``salts`` times and
-    shuffled, which spreads a hot key of ``rows`` over as many tasks. Since no later step can rely
-    on that partitioning, adaptive execution is free to split those tasks further. Use fewer salts
-    when ``table`` is nearly as large as ``rows``, and one when no key of ``rows`` can be hot.
+    A table that :func:`fits_broadcast` is broadcast. If only the rows fit, their keys are broadcast
+    to narrow the table down, so that it is scanned but not shuffled. Otherwise a pass over the keys
+    of ``rows`` finds the hot ones. Their rows are salted, and only their partners are repeated. Say
+    ``skewed=False`` to save that pass where no key can be hot.
+
+    A stream has neither a size nor hot keys. Join it batch by batch, through :func:`measured_for`.
     """
     keys = list(on)
-    salts = salts or (STREAM_SALTS if rows.isStreaming else TABLE_SALTS)
-    if fits_broadcast(table):
-        table = F.broadcast(table)
-    elif salts > 1:
-        # Unlike a random salt, the partition number is the same when a lost task is run again.
-        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        keys.append("_salt")
-    renamed = {key: f"_table_{key}" for key in keys}
-    equals = "<=>" if match_nulls else "="
-    condition = " AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items())
-    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop("_salt", *renamed.values())
+    if not (rows.isStreaming or fits_broadcast(table)):
+        if fits_broadcast(rows):
+            wanted = F.broadcast(rows.select(*keys))
+            table = materialize(_join(table, wanted, keys, "left_semi", match_nulls))
+        elif skewed and (salts := _salts_of_hot_keys(rows, keys)) is not None:
+            rows = rows.withColumn("_salt", F.pmod(_row_hash(rows), salts))
+            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            keys.append("_salt")
+    table = F.broadcast(table) if fits_broadcast(table) else table
+    return _join(rows, table, keys, how, match_nulls).drop("_salt")
+
+
+def measured_for(batch: DataFrame, table: DataFrame) -> DataFrame:
+    """A stream's batch, stored if a :func:`lookup` in ``table`` will need to know its size."""
+    return batch if batch.isStreaming or fits_broadcast(table) else materialize(batch)
 
 
 def keep_known(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -51,8 +56,39 @@ def keep_known(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     If the table is too large to broadcast, the keys that it lacks seldom are. These are found among
     the distinct keys and then filtered out, which spares the rows themselves a shuffle.
     """
-    if rows.isStreaming or fits_broadcast(table):
-        return lookup(rows, table, [key], "left_semi")
+    if rows.isStreaming or fits_broadcast(table) or fits_broadcast(rows):
+        return lookup(rows, table.select(key), [key], "left_semi")
     keyed = rows.where(F.isnotnull(key))
     unknown = materialize(keyed.select(key).distinct().join(table, key, "left_anti"))
     return lookup(keyed, unknown, [key], "left_anti")
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool
+) -> DataFrame:
+    renamed = {key: f"_table_{key}" for key in keys}
+    equals = "<=>" if match_nulls else "="
+    condition = " AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items())
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how)
+    return joined.drop(*renamed.values())
+
+
+def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts each key is cut, or None if no key has more than a task's even share."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    typed = (f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+    key_hash = f"xxhash64({', '.join(typed)})"
+    commonest = f"approx_top_k({key_hash}, {min(tasks, MAX_HOT_KEYS)}, {8 * MAX_HOT_KEYS})"
+    total, counts = rows.selectExpr("count(*)", commonest).first()
+    hot = [
+        f"bigint('{hashed}'), {-(-_PARTS_PER_SHARE * count * tasks // total)}"
+        for hashed, count in counts
+        if count > max(total / tasks, _PARTS_PER_SHARE)
+    ]
+    return F.expr(f"coalesce(map({', '.join(hot)})[{key_hash}], 1)") if hot else None
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A salt that is the same when a lost task is run again, and that filters can pass."""
+    ids = [name for name in ROW_IDS if name in rows.columns]
+    return F.hash(*(ids or (name for name, kind in rows.dtypes if "map<" not in kind)))

@@ -65,7 +65,7 @@ def order_statistics(
             *(F.expr(f"max(low) FILTER (WHERE name = '{name}')").alias(name) for name in wanted)
         )
         totals = groups.groupBy(*keys).agg(F.count("*").alias("_rows"), *aggregates).drop("_rows")
-        return lookup(totals, picks, keys, "left", match_nulls=True, salts=1)
+        return lookup(totals, picks, keys, "left", match_nulls=True, skewed=False)
 
     return by_group_size(rows, keys, sort_in_memory, narrow_down)
 

@@ -56,11 +56,11 @@ def _double_jumps(events: DataFrame, keys: Sequence[str], time: str, wait: timed
     passed = moments.groupBy(*keys).agg(F.min(time).alias(time))
     while True:
         jumps = materialize(jumps)
-        taken = lookup(jumps, passed, on, "left_semi", salts=1)
+        taken = lookup(jumps, passed, on, "left_semi", skewed=False)
         reached = materialize(taken.select(*keys, F.col("target").alias(time)))
         if reached.isEmpty():
             return passed
         passed = passed.unionByName(reached)
         first_legs = jumps.withColumnRenamed("target", "stopover")
         second_legs = jumps.withColumnRenamed(time, "stopover")
-        jumps = lookup(first_legs, second_legs, [*keys, "stopover"], salts=4).drop("stopover")
+        jumps = lookup(first_legs, second_legs, [*keys, "stopover"]).drop("stopover")

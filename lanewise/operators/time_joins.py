@@ -63,7 +63,7 @@ def as_of_join(
         .withColumn("_record", F.coalesce("_record", "_opening"))
         .select(*keys, F.col("_time").alias(row_time), "_record.*")
     )
-    return lookup(rows, partners, [*keys, row_time], "left", salts=4)
+    return lookup(rows, partners, [*keys, row_time], "left")
 
 
 def nearest_join(
@@ -119,4 +119,4 @@ def nearest_join(
         .withColumn("_best", F.least(ranked(F.col("_before")), ranked(F.col("_after"))))
         .select(*keys, F.col("_time").alias(row_time), "_best.record.*")
     )
-    return lookup(rows, partners, [*keys, row_time], "left", salts=4)
+    return lookup(rows, partners, [*keys, row_time], "left")

@@ -29,6 +29,8 @@ METRICS = tuple(METRIC_FIELDS)
 FLOW_METRICS = ("traffic_volume", "traffic_speed", "traffic_density")
 # Only the two reductions can truly be negative.
 NON_NEGATIVE_METRICS = (*FLOW_METRICS, "travel_time", "emission_levels")
+# The columns that tell one fact, or one message, from all others.
+ROW_IDS = ("traffic_id", "message_id")
 
 
 def _schema(**columns: DataType) -> StructType:

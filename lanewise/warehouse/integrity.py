@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from lanewise.operators.joins import lookup
 from lanewise.operators.rows import union_all
+from lanewise.operators.sizes import fits_broadcast
 from lanewise.storage.editions import write_tables
-from lanewise.storage.scratch import output_folder
+from lanewise.storage.scratch import materialize, output_folder
 from lanewise.warehouse.keys import first_ids, first_members
 from lanewise.warehouse.star import DIMENSIONS, FACT_CONTENT, FACTS, Dimension, Star
 
@@ -21,6 +22,8 @@ def repair(star: Star) -> Star:
         survivors = first_members(star, dimension, dimension.values)
         tables[dimension.table] = survivors.select(dimension.id, *dimension.values)
         moves = first_ids(star, dimension, dimension.values).where(f"{dimension.id} != first_id")
+        # Few members move, so once measured they fit a broadcast even if their dimension does not.
+        moves = moves if fits_broadcast(moves) else materialize(moves)
         facts = (
             lookup(facts, moves, [dimension.id], "left")
             .withColumn(dimension.id, F.coalesce("first_id", dimension.id))

@@ -81,9 +81,12 @@ class Star:
         return Star({**self.tables, FACTS: facts})
 
     def joined(self, dimensions: Iterable[Dimension] = DIMENSIONS, how: str = "inner") -> DataFrame:
-        """The facts with the values of their members."""
+        """The facts with the values of their members.
+
+        Only the locations may need a shuffle, so they come first, while the rows are still narrow.
+        """
         rows = self.facts
-        for dimension in dimensions:
+        for dimension in sorted(dimensions, key=lambda dimension: dimension != LOCATION):
             rows = lookup(rows, self.members(dimension), [dimension.id], how)
         return rows
 

@@ -34,7 +34,9 @@ def add_file(data_dir: Path | str, table: str, rows: Sequence[dict]) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
     content = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[table]))
-    pq.write_table(content, folder / f"part-{number:03d}.parquet")
+    # A running stream must not see half a file.
+    pq.write_table(content, folder / "_draft")
+    (folder / "_draft").rename(folder / f"part-{number:03d}.parquet")
 
 
 def rows_of(result: DataFrame) -> list[dict]:

@@ -18,6 +18,7 @@ from lanewise.operators.throttle import passing_times
 from lanewise.operators.time_joins import as_of_join, nearest_join
 from lanewise.storage.scratch import materialize
 from tests.support.tables import rows_of, utc
+from tests.support.work import rows_moved
 
 START = utc("2024-03-01")
 
@@ -63,6 +64,14 @@ def test_a_salted_lookup_spreads_a_hot_key_over_tasks(spark):
     assert sum(sizes) == 1600 and max(sizes) <= 500
 
 
+def test_a_salted_lookup_repeats_only_the_partner_of_the_hot_key(as_if_huge, tmp_path):
+    rows = as_if_huge.range(3000).selectExpr("id", "int(IF(id % 3 = 0, 0, id)) AS key")
+    joined = lookup(rows, as_if_huge.range(3000).toDF("key"), ["key"])
+    with rows_moved(as_if_huge, tmp_path / "log") as cost:
+        assert len(joined.collect()) == 3000
+    assert 6000 < cost["shuffled"] < 6050
+
+
 def test_checking_keys_against_a_large_table_does_not_shuffle_the_rows(spark, capsys):
     rows = spark.createDataFrame([(1,), (1,), (-5,), (None,)], "id bigint")
     known = keep_known(rows, spark.range(2_000_000), "id")
