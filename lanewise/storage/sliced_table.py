@@ -3,8 +3,7 @@
 import json
 import logging
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -14,30 +13,32 @@ from pyspark.sql.types import StructType
 
 from lanewise.storage import files
 from lanewise.storage.append_table import read_folders
-from lanewise.storage.scratch import cached
 
 # What identifies a change: the number of a stream's batch, or the name of a load.
 Commit = int | str
 
-# A slice that appends have spread over this many folders is rewritten into one.
-MAX_FOLDERS_PER_SLICE = 32
+# So many folders of a slice that were compacted equally often are compacted into one. A row is thus
+# rewritten only each time that its slice has grown by this factor.
+FOLDERS_PER_TIER = 16
 # A reader has this many changes' time before the folders that it was given may disappear.
 KEPT_VERSIONS = 20
 
 _log = logging.getLogger(__name__)
 _SLICE = "slice"
 _NULL_SLICE = "none"
+_SCHEMA_FILE = "schema.json"
 
 
 @dataclass
 class _Version:
-    """The changes whose folders hold each slice, and the commits that have led there."""
+    """The changes whose folders hold each slice, their tiers, and the commits that led there."""
 
     number: int = 0
     changes: dict[str, list[str]] = field(default_factory=dict)
     last_written: list[str] = field(default_factory=list)
     last_batch: int = -1
     loads: list[str] = field(default_factory=list)
+    tiers: dict[str, list[int]] = field(default_factory=dict)
 
     @classmethod
     def latest(cls, spark: SparkSession, folder: str) -> "_Version":
@@ -72,6 +73,8 @@ class SlicedTable:
         self._version = _Version.latest(spark, folder)
         self._kept_versions: deque[_Version] = deque(maxlen=KEPT_VERSIONS)
         self._own_changes: list[files.OwnPath] = []
+        if not is_sliced(spark, folder):
+            files.write_text(spark, f"{folder}/{_SCHEMA_FILE}", schema.json())
 
     def slices(self) -> list[str]:
         """The names of the stored slices."""
@@ -81,7 +84,17 @@ class SlicedTable:
         """The names of the slices that the latest change wrote rows to."""
         return self._version.last_written
 
-    def has(self, commit: Commit | None) -> bool:
+    def last_load(self) -> str | None:
+        """The name of the latest load."""
+        return self._version.loads[-1] if self._version.loads else None
+
+    def slices_of(self, rows: DataFrame) -> list[str]:
+        """The names of the stored slices that ``rows`` fall into."""
+        if not self._version.changes:
+            return []
+        return [name for (name,) in rows.select(self._slice).distinct().collect()]
+
+    def has(self, commit: Commit) -> bool:
         """Whether this change was made. Batches come in the order of their numbers."""
         if isinstance(commit, int):
             return commit <= self._version.last_batch
@@ -91,67 +104,70 @@ class SlicedTable:
         """The current rows of the given slices, or of all."""
         return read_folders(self._spark, self._schema, self._version.paths(self._folder, slices))
 
-    def replace(
-        self, slices: Iterable[object], rows: DataFrame, commit: Commit | None = None
+    def replace(self, slices: Iterable[object], rows: DataFrame, load: str | None = None) -> None:
+        """Empty the given slices and add ``rows``, in one step, unless that was the latest load.
+
+        An older load may come again, since later ones may have replaced its rows.
+        """
+        if load is None or load != self.last_load():
+            self._change(rows, dict.fromkeys(map(str, slices), 0), {}, load)
+
+    def append(
+        self,
+        rows: DataFrame,
+        commit: Commit,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
-        """Empty the given slices and add ``rows``, in one step."""
+        """Add ``rows`` to the stored ones, and compact the newest folders of scattered slices.
+
+        ``fold`` may condense the rows that are compacted. Readers must then fold all rows again.
+        """
         if self.has(commit):
             return
+        raised = {
+            name: tiers[-1] + 1
+            for name, tiers in self._version.tiers.items()
+            if tiers[-FOLDERS_PER_TIER:] == tiers[-1:] * FOLDERS_PER_TIER
+        }
+        if raised:
+            newest = (self._version.paths(self._folder, [name]) for name in raised)
+            folders = [path for paths in newest for path in paths[-FOLDERS_PER_TIER:]]
+            rows = fold(rows.unionByName(read_folders(self._spark, self._schema, folders)))
+        self._change(rows, dict.fromkeys(raised, -FOLDERS_PER_TIER), raised, commit)
+
+    def _change(
+        self,
+        rows: DataFrame,
+        cut_at: Mapping[str, int],
+        raised: Mapping[str, int],
+        commit: Commit | None,
+    ) -> None:
+        """Write ``rows``, and let them stand for the folders of each slice from ``cut_at`` on."""
         change = files.OwnPath(self._spark, f"{self._folder}/data", "change")
         # Rebalancing merges small slices into one task and splits large ones over many.
         sliced = rows.select(*self._schema.names, self._slice).hint("rebalance", _SLICE)
         sliced.write.partitionBy(_SLICE).parquet(change.path)
-        self._record(set(map(str, slices)), change, commit)
-        self._own_changes.append(change)
-        self._remove_own_superseded_changes()
-
-    def append(self, rows: DataFrame, commit: Commit) -> None:
-        """Add ``rows`` to the stored ones, and gather up the slices that are too scattered."""
-        stored = self._version.changes.items()
-        crowded = [name for name, changes in stored if len(changes) >= MAX_FOLDERS_PER_SLICE]
-        self.replace(crowded, rows.unionByName(self.read(crowded)), commit)
 
-    def append_unseen(self, rows: DataFrame, commit: Commit, keys: Sequence[str]) -> None:
-        """Add the ``rows`` whose ``keys``, which must determine the slice, are not stored yet."""
-        if not self.has(commit):
-            with self._touched_by(rows) as touched:
-                self.append(rows.join(self.read(touched), list(keys), "left_anti"), commit)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        commit: Commit,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> None:
-        """Replace the slices that ``changes`` touch by ``combine(their rows, changes)``."""
-        if not self.has(commit):
-            with self._touched_by(changes) as touched:
-                self.replace(touched, combine(self.read(touched), changes), commit)
-
-    @contextmanager
-    def _touched_by(self, changes: DataFrame) -> Iterator[list[str]]:
-        """The stored slices that ``changes`` fall into. Finding them caches the changes."""
-        if not self._version.changes:
-            yield []
-            return
-        with cached(changes):
-            yield [name for (name,) in changes.select(self._slice).distinct().collect()]
-
-    def _record(self, emptied: set[str], change: files.OwnPath, commit: Commit | None) -> None:
         old = self._version
-        changes = {name: held_by for name, held_by in old.changes.items() if name not in emptied}
+        changes, tiers = (
+            {name: kept for name, held in lists.items() if (kept := held[: cut_at.get(name)])}
+            for lists in (old.changes, old.tiers)
+        )
         found = files.list_names(self._spark, change.path)
         written = [name.removeprefix(f"{_SLICE}=") for name in found]
         for name in written:
-            changes[name] = [*changes.get(name, []), change.name]
+            changes.setdefault(name, []).append(change.name)
+            tiers.setdefault(name, []).append(raised.get(name, 0))
         last_batch = commit if isinstance(commit, int) else old.last_batch
         loads = [*old.loads, commit] if isinstance(commit, str) else old.loads
-        new = _Version(old.number + 1, changes, written, last_batch, loads)
+        new = _Version(old.number + 1, changes, written, last_batch, loads, tiers)
         record = f"{self._folder}/versions/{new.number:012d}.json"
         files.write_text(self._spark, record, json.dumps(asdict(new)))
         self._version = new
         self._kept_versions.append(new)
         _log.info("%s: version %d wrote %d slices", self._folder, new.number, len(written))
+        self._own_changes.append(change)
+        self._remove_own_superseded_changes()
 
     def _remove_own_superseded_changes(self) -> None:
         """Keep a stream that runs for months from holding a copy of its slices for every batch."""
@@ -162,6 +178,17 @@ class SlicedTable:
             self._own_changes.remove(change)
 
 
+def is_sliced(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds a sliced table."""
+    return files.exists(spark, f"{folder}/{_SCHEMA_FILE}")
+
+
+def read_sliced(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of a sliced table, which a job may be writing to."""
+    schema = StructType.fromJson(json.loads(files.read_text(spark, f"{folder}/{_SCHEMA_FILE}")))
+    return read_folders(spark, schema, current_folders(spark, folder))
+
+
 def current_folders(
     spark: SparkSession, folder: str, slices: Iterable[object] | None = None
 ) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from lanewise.functions.measures import LOW_SPEED_LIMIT, peak_category
 from lanewise.functions.times import utc_date, utc_hour
-from lanewise.operators.joins import lookup
+from lanewise.operators.joins import lookup, measured_for
 from lanewise.operators.quantiles import order_statistics, quantile
 from lanewise.operators.time_joins import as_of_join
 from lanewise.reports.rows import lean_rows
@@ -17,7 +17,7 @@ from lanewise.sources.tables import read_table
 from lanewise.storage.append_table import AppendTable
 from lanewise.storage.scratch import materialize, output_folder
 from lanewise.streaming.options import CATCH_UP, StreamOptions
-from lanewise.streaming.sinks import append_stream, run_batches
+from lanewise.streaming.sinks import append_batches, run_batches
 from lanewise.warehouse.star import LABEL_DIMENSIONS, LOCATION, Star, read_timed_facts
 
 MIN_HISTORY_ROWS = 10
@@ -57,7 +57,7 @@ class ConditionHistory:
     """The weather, incident and congestion that a star records for each location and time.
 
     Of several facts at one time, the last loaded one counts. The last record of each day is kept
-    apart, so that alerts from recent days need only those days in full. ``schema`` holds the
+    apart, so that an alert needs only its own location and day in full. ``schema`` holds the
     columns of a record.
     """
 
@@ -79,12 +79,22 @@ class ConditionHistory:
 
     def explain(self, alerts: DataFrame) -> DataFrame:
         """Add to each alert the latest record of its location at or before its time, or nulls."""
-        first_day = alerts.agg(F.min(_day_number())).collect()[0][0]
-        earlier = self._day_ends.where(F.col("day") < first_day)
-        records = self._moments.where(F.col("day") >= first_day).unionByName(
-            _last_of(earlier, ["location_id"], "recorded_ts")
+        keys = ["location_id", "day"]
+        days = materialize(alerts.select("location_id", _day_number().alias("day")).distinct())
+        first_day, last_day = days.agg(F.min("day"), F.max("day")).first()
+        moments = self._moments.where(F.col("day").between(first_day, last_day))
+        # The calendar bounds a location's list of days.
+        asked = days.groupBy("location_id").agg(F.collect_list("day").alias("days"))
+        earlier = (
+            lookup(self._day_ends.where(F.col("day") < last_day), asked, ["location_id"])
+            .withColumn("days", F.expr("array_min(filter(days, asked -> asked > day))"))
+            .dropna(subset="days")
+        )
+        openings = _last_of(earlier, ["location_id", "days"], "recorded_ts").drop("days")
+        records = materialize(lookup(moments, days, keys, "left_semi").unionByName(openings))
+        matched = as_of_join(
+            alerts, records.distinct(), ["location_id"], "reading_ts", "recorded_ts"
         )
-        matched = as_of_join(alerts, records, ["location_id"], "reading_ts", "recorded_ts")
         labelled = self._star.with_facts(matched).joined(LABEL_DIMENSIONS, "left")
         return labelled.select(*alerts.columns, *self.schema.names)
 
@@ -108,10 +118,13 @@ def stream_low_speed_alerts(
 ) -> DataFrame:
     """Raise an alert for every slow reading, with the road's attributes where they are known."""
     alerts = low_speed_alerts(options.messages(spark, data_dir), alert_below)
-    located = lookup(alerts, read_table(spark, data_dir, LOCATION.table), [LOCATION.id], "left")
+    roads = read_table(spark, data_dir, LOCATION.table)
     columns = ("message_id", LOCATION.id, *LOCATION.values, *READING_COLUMNS, "alert_type")
-    folder = output_folder(spark, output_dir)
-    return append_stream(located.select(*columns), folder, "alerts", options)
+
+    def located(batch: DataFrame) -> DataFrame:
+        return lookup(measured_for(batch, roads), roads, [LOCATION.id], "left").select(*columns)
+
+    return append_batches(alerts, output_folder(spark, output_dir), "alerts", options, located)
 
 
 def stream_speed_anomalies(
@@ -125,8 +138,14 @@ def stream_speed_anomalies(
     The usual speeds are taken from the warehouse each time the job starts.
     """
     usual = materialize(usual_speeds(read_timed_facts(spark, data_dir)))
-    anomalies = speed_anomalies(valid_readings(options.messages(spark, data_dir)), usual)
-    return append_stream(anomalies, output_folder(spark, output_dir), "anomalies", options)
+    readings = valid_readings(options.messages(spark, data_dir))
+    return append_batches(
+        readings.select("message_id", "location_id", "reading_ts", "traffic_speed"),
+        output_folder(spark, output_dir),
+        "anomalies",
+        options,
+        lambda batch: speed_anomalies(measured_for(batch, usual), usual),
+    )
 
 
 def stream_alert_conditions(

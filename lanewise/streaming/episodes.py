@@ -8,11 +8,12 @@ from lanewise.operators.spans import merge_spans
 from lanewise.sources.sensor_format import low_speed_alerts
 from lanewise.storage.editions import write_table
 from lanewise.storage.scratch import output_folder
-from lanewise.storage.sliced_table import SlicedTable
+from lanewise.storage.sliced_table import SlicedTable, read_sliced
 from lanewise.streaming.options import CATCH_UP, StreamOptions
 from lanewise.streaming.sinks import run_batches
 
 EPISODE_GAP = QUARTER_HOUR
+_FRAGMENTS = "episodes_by_day"
 
 
 def episode_fragments(alerts: DataFrame) -> DataFrame:
@@ -31,14 +32,14 @@ def episode_fragments(alerts: DataFrame) -> DataFrame:
     )
 
 
-def extend_episodes(stored: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Episodes cut at midnight, after new fragments have lengthened, joined or added to them."""
-    return _merge(fragments.unionByName(stored), ["location_id", "day"])
+def daily_episodes(fragments: DataFrame) -> DataFrame:
+    """The fragments joined into episodes that are cut at midnight."""
+    return _merge(fragments, ["location_id", "day"])
 
 
-def whole_episodes(by_day: DataFrame) -> DataFrame:
-    """Join the episodes that midnight had cut, and give each its mean speed."""
-    episodes = _merge(by_day, ["location_id"])
+def read_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The episodes of :func:`stream_congestion_episodes` in ``folder``, also while it runs."""
+    episodes = _merge(daily_episodes(read_sliced(spark, f"{folder}/{_FRAGMENTS}")), ["location_id"])
     return episodes.withColumn("mean_speed", F.expr("speed_sum / alerts")).drop("speed_sum")
 
 
@@ -61,17 +62,17 @@ def stream_congestion_episodes(
 ) -> DataFrame:
     """Group each location's alerts into episodes, which more than 15 quiet minutes separate.
 
-    The stream keeps ``episodes_by_day``, cut at midnight so that a late alert rewrites only its own
-    day. When it has caught up, the days are joined and written as ``episodes``.
+    Each batch appends its own fragments, which :func:`read_episodes` joins at any time. When the
+    stream has caught up, the episodes are also written as the table ``episodes``.
     """
     folder = output_folder(spark, output_dir)
     alerts = low_speed_alerts(options.messages(spark, data_dir)).where("location_id IS NOT NULL")
     alerts = alerts.select("location_id", "reading_ts", "traffic_speed")
     schema = episode_fragments(alerts).schema
-    by_day = SlicedTable(spark, f"{folder}/episodes_by_day", schema, F.col("day"))
+    by_day = SlicedTable(spark, f"{folder}/{_FRAGMENTS}", schema, F.col("day"))
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        by_day.merge(episode_fragments(batch), batch_id, extend_episodes)
+        by_day.append(episode_fragments(batch), batch_id, fold=daily_episodes)
 
     run_batches(alerts, folder, options, extend)
-    return write_table(folder, "episodes", whole_episodes(by_day.read()))
+    return write_table(folder, "episodes", read_episodes(spark, folder))

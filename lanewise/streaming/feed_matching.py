@@ -5,13 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.times import shift_time, utc_date
+from lanewise.functions.times import floor_time, micros_between, shift_time, utc_date
+from lanewise.operators.joins import lookup
 from lanewise.operators.rows import union_all
 from lanewise.operators.time_joins import nearest_join
 from lanewise.sources.legacy_format import timed_legacy_readings
 from lanewise.sources.sensor_format import valid_readings
-from lanewise.storage.scratch import output_folder
-from lanewise.storage.sliced_table import SlicedTable
+from lanewise.storage.scratch import materialize, output_folder
+from lanewise.storage.sliced_table import SlicedTable, read_sliced
 from lanewise.streaming.options import CATCH_UP, StreamOptions
 from lanewise.streaming.sinks import run_batches
 
@@ -27,21 +28,15 @@ _SENSOR_NAMES = {
     "reading_ts": "sensor_ts",
     "traffic_speed": "sensor_speed",
 }
-_KEYS = ("location_id", "day")
+_KEYS = ("location_id",)
 
 
 def both_feeds(legacy_messages: DataFrame, sensor_messages: DataFrame) -> DataFrame:
-    """The located readings of both feeds, each in its own columns, with their ``day``.
-
-    A current reading near midnight belongs to both days, so that each day can be matched alone.
-    """
+    """The located readings of both feeds, each in its own columns."""
     legacy = timed_legacy_readings(legacy_messages).select(
-        "message_id", "location_id", "reading_ts", "speed_kmh", utc_date("reading_ts").alias("day")
-    )
-    days = (utc_date(shift_time("reading_ts", way)) for way in (-MATCH_TOLERANCE, MATCH_TOLERANCE))
-    sensor = valid_readings(sensor_messages).select(
-        "location_id", *_SENSOR_NAMES, F.explode(F.array_distinct(F.array(*days))).alias("day")
+        "message_id", "location_id", "reading_ts", "speed_kmh"
     )
+    sensor = valid_readings(sensor_messages).select("location_id", *_SENSOR_NAMES)
     sides = [legacy.withColumnsRenamed(_LEGACY_NAMES), sensor.withColumnsRenamed(_SENSOR_NAMES)]
     return union_all(sides).where("location_id IS NOT NULL")
 
@@ -61,6 +56,31 @@ def match_feeds(readings: DataFrame) -> DataFrame:
     )
 
 
+def nearest_pairs(pairs: DataFrame) -> DataFrame:
+    """Of all partners that were found for an older-format reading, the nearest."""
+    distance = F.abs(micros_between("legacy_ts", "sensor_ts")).alias("distance")
+    partner = F.when(F.isnotnull("sensor_message_id"), F.struct(distance, *_SENSOR_NAMES.values()))
+    nearest = pairs.groupBy(*_KEYS, *_LEGACY_NAMES.values()).agg(F.min(partner).alias("partner"))
+    return nearest.select("*", "partner.*").select(*pairs.columns)
+
+
+def read_feed_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs that :func:`stream_feed_matching` keeps in ``folder``, also while it runs."""
+    return nearest_pairs(read_sliced(spark, f"{folder}/pairs"))
+
+
+def _within_reach(stored: SlicedTable, batch: DataFrame) -> DataFrame:
+    """The stored readings of the other feed, in the minutes around each one of the batch."""
+    is_legacy = F.isnotnull("legacy_message_id")
+    slot = floor_time(F.coalesce("legacy_ts", "sensor_ts"), MATCH_TOLERANCE)
+    around = F.array(*(shift_time(slot, step * MATCH_TOLERANCE) for step in (-1, 0, 1)))
+    wanted = batch.select(*_KEYS, (~is_legacy).alias("is_legacy"), F.explode(around).alias("slot"))
+    days = [day for (day,) in wanted.select(utc_date("slot")).distinct().collect()]
+    slotted = stored.read(days).withColumns({"is_legacy": is_legacy, "slot": slot})
+    near = lookup(slotted, wanted.distinct(), wanted.columns, "left_semi")
+    return materialize(near.select(*batch.columns))
+
+
 def stream_feed_matching(
     spark: SparkSession,
     data_dir: str,
@@ -69,17 +89,20 @@ def stream_feed_matching(
 ) -> DataFrame:
     """Pair each older-format reading with its location's nearest current one within a minute.
 
-    A nearer partner may come at any time, so a batch from either topic matches its days anew.
+    A nearer partner may come at any time, so a batch is matched with the stored readings around
+    it and appends what it finds. :func:`read_feed_matches` keeps the nearest of all finds.
     """
     folder = output_folder(spark, output_dir)
     stream = both_feeds(options.legacy_messages(spark, data_dir), options.messages(spark, data_dir))
-    readings = SlicedTable(spark, f"{folder}/readings", stream.schema, F.col("day"))
-    pairs = SlicedTable(spark, f"{folder}/pairs", stream.schema, F.col("day"))
+    day = utc_date(F.coalesce("legacy_ts", "sensor_ts"))
+    readings = SlicedTable(spark, f"{folder}/readings", stream.schema, day)
+    pairs = SlicedTable(spark, f"{folder}/pairs", stream.schema, day)
 
-    def match_days(batch: DataFrame, batch_id: int) -> None:
+    def match(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        found = match_feeds(batch.unionByName(_within_reach(readings, batch)))
+        pairs.append(found, batch_id, fold=nearest_pairs)
         readings.append(batch, batch_id)
-        days = readings.last_written_slices()
-        pairs.replace(days, match_feeds(readings.read(days)), batch_id)
 
-    run_batches(stream, folder, options, match_days)
-    return pairs.read().drop("day")
+    run_batches(stream, folder, options, match)
+    return read_feed_matches(spark, folder)

@@ -8,22 +8,29 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.json_values import json_type, members_of, utf8_text
 from lanewise.functions.times import HOUR, floor_time, seconds_between, utc_date
+from lanewise.operators.ordering import running_sums
 from lanewise.operators.rows import compute_once
 from lanewise.schemas import METRIC_FIELDS, TIME_FIELD
 from lanewise.sources.sensor_format import check_messages
 from lanewise.storage.scratch import output_folder
 from lanewise.streaming.options import CATCH_UP, StreamOptions
 from lanewise.streaming.store import STORE, store_output
-from lanewise.streaming.totals import keep_totals
+from lanewise.streaming.totals import keep_totals, read_totals
 
 LATE_AFTER = timedelta(minutes=10)
 SILENT_AFTER = timedelta(minutes=30)
+LOGGED_FILES_PER_BATCH = 8
+
+_QUALITY_COUNTS = ("messages", "valid_count", "rejected_count", "malformed_count", "late_count")
+_QUALITY_TOTALS = {**dict.fromkeys(_QUALITY_COUNTS, F.sum), "max_delay_seconds": F.max}
+_CENSUS_TOTALS = {"messages": F.sum, "first_arrived_ts": F.min}
+_LIFE_TOTALS = {"first_ts": F.min, "last_ts": F.max}
 
 
 def with_backlog(batch_log: DataFrame, topic_size: int) -> DataFrame:
     """Add to each batch of a log how many of the topic's messages were still unread after it."""
-    read_so_far = F.sum("rows_read").over(Window.orderBy("batch_id"))
-    return batch_log.withColumn("backlog", topic_size - read_so_far)
+    summed = running_sums(batch_log, ["batch_id"], {"read_so_far": F.col("rows_read")})
+    return summed.select(*batch_log.columns, (topic_size - F.col("read_so_far")).alias("backlog"))
 
 
 def quality_terms(messages: DataFrame) -> DataFrame:
@@ -74,26 +81,40 @@ def outages(signs_of_life: DataFrame) -> DataFrame:
     )
 
 
+def read_quality_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts that :func:`stream_quality_by_hour` keeps in ``folder``, also while it runs."""
+    return read_totals(spark, folder, _QUALITY_TOTALS)
+
+
+def read_field_census(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts that :func:`stream_field_census` keeps in ``folder``, also while it runs."""
+    is_declared = F.col("field_name").isin(TIME_FIELD, *METRIC_FIELDS.values()).alias("is_declared")
+    return read_totals(spark, folder, _CENSUS_TOTALS).select(
+        "arrival_date", "field_name", "json_type", is_declared, "messages", "first_arrived_ts"
+    )
+
+
+def read_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """The outages that :func:`stream_silent_locations` knows in ``folder``, also while it runs."""
+    return outages(read_totals(spark, folder, _LIFE_TOTALS))
+
+
 def stream_batch_log(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     options: StreamOptions = CATCH_UP,
-    replay_batches: int = 4,
 ) -> DataFrame:
     """Store valid readings at a limited rate, and list each batch with the backlog that it left.
 
-    A folder is limited by files, and an archive may be a single one. So unless a limit or a broker
-    is given, the archive is replayed through a topic of its own, cut into ``replay_batches``.
+    Unless a limit is given, a batch has 100 messages from a broker, or eight files from a folder.
+    The backlog is counted against the topic as it stands when the job ends.
     """
     folder = output_folder(spark, output_dir)
     topic = options.topic(spark, data_dir)
     if not (options.brokers or options.batch_limit):
-        options = replace(options, batch_limit=spark.sparkContext.defaultParallelism)
-        segments = topic.read().repartition(options.batch_limit * replay_batches, "message_id")
-        topic = options.topic(spark, folder)
-        topic.restore(segments, "archive")
-    log = store_output(topic.stream(options.batch_limit), folder).run(options).batch_log()
+        options = replace(options, batch_limit=LOGGED_FILES_PER_BATCH)
+    log = store_output(options.stream(topic), folder).run(options).batch_log()
     log = log.withColumn("rows_written", F.col("rows_written")[STORE])
     return with_backlog(log, topic.read().count())
 
@@ -108,14 +129,10 @@ def stream_quality_by_hour(
 
     A valid reading is late if it arrives more than ten minutes after its own time.
     """
-    counts = ("messages", "valid_count", "rejected_count", "malformed_count", "late_count")
-    return keep_totals(
-        quality_terms(options.messages(spark, data_dir)),
-        output_folder(spark, output_dir),
-        options,
-        slice_by=utc_date("hour_start"),
-        totals={**dict.fromkeys(counts, F.sum), "max_delay_seconds": F.max},
-    )
+    folder = output_folder(spark, output_dir)
+    terms = quality_terms(options.messages(spark, data_dir))
+    keep_totals(terms, folder, options, slice_by=utc_date("hour_start"), totals=_QUALITY_TOTALS)
+    return read_quality_by_hour(spark, folder)
 
 
 def stream_field_census(
@@ -132,17 +149,9 @@ def stream_field_census(
         "1L AS messages",
         "arrived_ts AS first_arrived_ts",
     )
-    census = keep_totals(
-        terms,
-        output_folder(spark, output_dir),
-        options,
-        slice_by=F.col("arrival_date"),
-        totals={"messages": F.sum, "first_arrived_ts": F.min},
-    )
-    is_declared = F.col("field_name").isin(TIME_FIELD, *METRIC_FIELDS.values()).alias("is_declared")
-    return census.select(
-        "arrival_date", "field_name", "json_type", is_declared, "messages", "first_arrived_ts"
-    )
+    folder = output_folder(spark, output_dir)
+    keep_totals(terms, folder, options, slice_by=F.col("arrival_date"), totals=_CENSUS_TOTALS)
+    return read_field_census(spark, folder)
 
 
 def stream_silent_locations(
@@ -162,11 +171,6 @@ def stream_silent_locations(
         F.col("arrived_ts").alias("first_ts"),
         F.col("arrived_ts").alias("last_ts"),
     )
-    signs_of_life = keep_totals(
-        arrivals,
-        output_folder(spark, output_dir),
-        options,
-        slice_by=utc_date("slot_start"),
-        totals={"first_ts": F.min, "last_ts": F.max},
-    )
-    return outages(signs_of_life)
+    folder = output_folder(spark, output_dir)
+    keep_totals(arrivals, folder, options, slice_by=utc_date("slot_start"), totals=_LIFE_TOTALS)
+    return read_outages(spark, folder)

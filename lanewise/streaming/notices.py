@@ -1,16 +1,16 @@
 """Thinning a location's low-speed alerts out to a bearable number of notices."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.times import DAY, floor_time, shift_time, utc_date
+from lanewise.functions.times import floor_time, shift_time, utc_date
 from lanewise.operators.joins import lookup
 from lanewise.operators.throttle import passing_times
 from lanewise.sources.sensor_format import ENVELOPE, low_speed_alerts
 from lanewise.storage.scratch import materialize, output_folder
-from lanewise.storage.sliced_table import SlicedTable
+from lanewise.storage.sliced_table import SlicedTable, read_sliced
 from lanewise.streaming.options import CATCH_UP, StreamOptions
 from lanewise.streaming.sinks import run_batches
 
@@ -35,7 +35,7 @@ def throttle(alerts: DataFrame, wait: timedelta = NOTICE_WAIT) -> DataFrame:
     sent_first = F.expr("IF(arrived_ts = sent_ts, message_id, NULL)")
     own_values = [column for column in alerts.columns if column != "location_id"]
     return (
-        lookup(slotted, waits, ["location_id", "slot"], salts=4)
+        lookup(slotted, waits, ["location_id", "slot"])
         .where("arrived_ts >= sent_ts AND arrived_ts < wait_end")
         .groupBy("location_id", "sent_ts")
         .agg(
@@ -46,16 +46,33 @@ def throttle(alerts: DataFrame, wait: timedelta = NOTICE_WAIT) -> DataFrame:
     )
 
 
-def after_running_waits(alerts: DataFrame, earlier_notices: DataFrame) -> DataFrame:
-    """The alerts that no earlier notice holds back."""
-    waits = earlier_notices.groupBy("location_id").agg(
-        shift_time(F.max("arrived_ts"), NOTICE_WAIT).alias("wait_end")
-    )
-    return (
-        lookup(alerts, waits, ["location_id"], "left")
-        .where("wait_end IS NULL OR arrived_ts >= wait_end")
-        .drop("wait_end")
-    )
+def read_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The notices that :func:`stream_alert_throttle` keeps in ``folder``, also while it runs."""
+    return _netted(read_sliced(spark, f"{folder}/notices")).drop("sign")
+
+
+def _netted(changes: DataFrame) -> DataFrame:
+    """Cancel each notice (``sign`` 1) against its withdrawal (``sign`` -1)."""
+    netted = changes.groupBy(*changes.drop("sign").columns).agg(F.sum("sign").alias("sign"))
+    return netted.where("sign != 0")
+
+
+def _revisions(batch: DataFrame, alerts: SlicedTable, notices: SlicedTable) -> DataFrame:
+    """The notices to add and to withdraw, now that ``alerts`` holds the batch too."""
+
+    def first_arrivals(rows: DataFrame) -> DataFrame:
+        return materialize(rows.groupBy("location_id").agg(F.min("arrived_ts").alias("since")))
+
+    news = first_arrivals(batch).withColumn("since", shift_time("since", -NOTICE_WAIT))
+    first_day = news.agg(F.min(utc_date("since"))).first()[0]
+    days = [day for day in alerts.slices() if day >= first_day.isoformat()]
+    recent = lookup(notices.read(days), news, ["location_id"]).where("arrived_ts > since")
+    unsettled = materialize(_netted(recent.drop("since")))
+
+    restarts = first_arrivals(batch.unionByName(unsettled.select(*batch.columns)))
+    undecided = lookup(alerts.read(days), restarts, ["location_id"]).where("arrived_ts >= since")
+    decided = throttle(materialize(undecided.drop("since"))).withColumn("sign", F.expr("1L"))
+    return _netted(decided.unionByName(unsettled.withColumn("sign", -F.col("sign"))))
 
 
 def stream_alert_throttle(
@@ -66,24 +83,22 @@ def stream_alert_throttle(
 ) -> DataFrame:
     """Limit congestion notices to one per location in any half hour, counting those held back.
 
-    A batch can change the ``notices`` from the day before its earliest alert on. These are worked
-    out anew from the stored ``alerts``, starting with the waits that earlier notices left running.
+    A batch can change only the notices of its own locations, from the wait that was running at its
+    first alert there. These are worked out anew from the stored ``alerts``, and the differences are
+    appended to ``notices``; :func:`read_notices` nets them.
     """
     folder = output_folder(spark, output_dir)
     stream = low_speed_alerts(options.messages(spark, data_dir)).where("location_id IS NOT NULL")
     stream = stream.select(*ENVELOPE, "reading_ts", "traffic_speed")
-    notice_schema = stream.selectExpr("*", "0L AS held_back").schema
+    notice_schema = stream.selectExpr("*", "0L AS held_back", "0L AS sign").schema
     alerts = SlicedTable(spark, f"{folder}/alerts", stream.schema, utc_date("arrived_ts"))
     notices = SlicedTable(spark, f"{folder}/notices", notice_schema, utc_date("arrived_ts"))
 
     def revise(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
         alerts.append(batch, batch_id)
-        if notices.has(batch_id) or not alerts.last_written_slices():
-            return
-        first_day = date.fromisoformat(min(alerts.last_written_slices())) - DAY
-        days = [day for day in alerts.slices() if day >= first_day.isoformat()]
-        undecided = after_running_waits(alerts.read(days), notices.read([first_day - DAY]))
-        notices.replace(days, throttle(materialize(undecided)), batch_id)
+        if alerts.last_written_slices() and not notices.has(batch_id):
+            notices.append(_revisions(batch, alerts, notices), batch_id, fold=_netted)
 
     run_batches(stream, folder, options, revise)
-    return notices.read()
+    return read_notices(spark, folder)

@@ -1,24 +1,39 @@
 """Keeping the report's summaries current as facts are loaded."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.measures import OFF_PEAK, sum_or_zero
+from lanewise.operators.joins import measured_for
 from lanewise.reports.rows import lean_rows
 from lanewise.schemas import TABLES
 from lanewise.sources.tables import table_path
 from lanewise.sources.topics import stream_files
 from lanewise.storage.scratch import output_folder
 from lanewise.streaming.options import CATCH_UP, StreamOptions
-from lanewise.streaming.totals import keep_totals
-from lanewise.warehouse.star import FACTS, Star
+from lanewise.streaming.totals import keep_totals, read_totals
+from lanewise.warehouse.star import FACTS, LOCATION, Star
 
 _SUMMARIES = ["weather", "congestion", "peak"]
+_TOTALS = {"row_count": F.sum, "total_volume": F.sum}
+
 
+def read_report_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The summaries that :func:`stream_report_refresh` keeps in ``folder``, also while it runs."""
+    return read_totals(spark, folder, _TOTALS)
 
-def _summarize(batch: DataFrame) -> DataFrame:
+
+def _summarize(star: Star, batch: DataFrame) -> DataFrame:
+    labelled = lean_rows(star.with_facts(measured_for(batch, star.members(LOCATION)))).selectExpr(
+        "weather_condition AS weather",
+        "congestion_level AS congestion",
+        f"nullif(peak_category, '{OFF_PEAK}') AS peak",
+        "traffic_volume",
+    )
     return (
-        batch.groupBy(*_SUMMARIES)
+        labelled.groupBy(*_SUMMARIES)
         .agg(F.count("*").alias("row_count"), sum_or_zero("traffic_volume").alias("total_volume"))
         .unpivot(["row_count", "total_volume"], _SUMMARIES, "summary", "label")
         .where("label IS NOT NULL")
@@ -34,17 +49,7 @@ def stream_report_refresh(
 ) -> DataFrame:
     """Keep volume by weather, congestion and peak band current, reading each fact file once."""
     facts = stream_files(spark, table_path(data_dir, FACTS), TABLES[FACTS], options.batch_limit)
-    labelled = lean_rows(Star.read(spark, data_dir).with_facts(facts)).selectExpr(
-        "weather_condition AS weather",
-        "congestion_level AS congestion",
-        f"nullif(peak_category, '{OFF_PEAK}') AS peak",
-        "traffic_volume",
-    )
-    return keep_totals(
-        labelled,
-        output_folder(spark, output_dir),
-        options,
-        prepare=_summarize,
-        slice_by=F.col("summary"),
-        totals={"row_count": F.sum, "total_volume": F.sum},
-    )
+    folder = output_folder(spark, output_dir)
+    summarize = partial(_summarize, Star.read(spark, data_dir))
+    keep_totals(facts, folder, options, prepare=summarize, slice_by=F.lit("all"), totals=_TOTALS)
+    return read_report_summaries(spark, folder)

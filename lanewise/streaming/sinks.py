@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from lanewise.storage.append_table import AppendTable
 from lanewise.storage.scratch import scratch_scope
 from lanewise.streaming.options import StreamOptions
 
@@ -35,9 +36,17 @@ def append_stream(rows: DataFrame, folder: str, name: str, options: StreamOption
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def show_stream(rows: DataFrame, folder: str, options: StreamOptions) -> None:
-    """Print the first rows of each batch in full, for a look at a stream."""
-    _run(rows.writeStream.format("console").option("truncate", False), folder, options)
+def append_batches(
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    options: StreamOptions,
+    transform: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Append what ``transform`` makes of each batch to ``folder/name``, and read the table back."""
+    table = AppendTable(rows.sparkSession, f"{folder}/{name}", transform(rows).schema)
+    run_batches(rows, folder, options, lambda batch, number: table.append(transform(batch), number))
+    return table.read()
 
 
 def _run(writer: DataStreamWriter, folder: str, options: StreamOptions) -> None:

@@ -1,15 +1,16 @@
 """Aggregates of a stream that stay exact however late a row comes.
 
 Spark's own streaming aggregation must either drop rows behind a watermark or keep every group in
-its state store for ever. Here the state is the result table itself: a batch is aggregated on its
-own, and then merged into the slices that it touches.
+its state store for ever. Here a batch is aggregated on its own and appended, so its cost does not
+depend on what is stored. The parts are added up when they are read, and when they are compacted.
 """
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from lanewise.storage.sliced_table import SlicedTable
+from lanewise.storage.sliced_table import SlicedTable, read_sliced
 from lanewise.streaming.options import StreamOptions
 from lanewise.streaming.sinks import run_batches
 
@@ -23,23 +24,16 @@ class TotalsTable:
 
     def __init__(self, like: DataFrame, folder: str, slice_by: Column, totals: Totals):
         self._table = SlicedTable(like.sparkSession, f"{folder}/totals", like.schema, slice_by)
-        self._keys = [column for column in like.columns if column not in totals]
-        self._totals = totals
+        self._add_up = partial(_add_up, totals=totals)
 
     def add(self, terms: DataFrame, batch_id: int) -> None:
         """Add the terms of a batch to the totals, unless that batch was added before."""
-        self._table.merge(self._add_up(terms), batch_id, self._combine)
+        self._table.append(self._add_up(terms), batch_id, fold=self._add_up)
 
-    def read(self) -> DataFrame:
-        """The current totals."""
-        return self._table.read()
 
-    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._add_up(changes.unionByName(stored))
-
-    def _add_up(self, rows: DataFrame) -> DataFrame:
-        sums = (aggregate(column).alias(column) for column, aggregate in self._totals.items())
-        return rows.groupBy(*self._keys).agg(*sums)
+def read_totals(spark: SparkSession, folder: str, totals: Totals) -> DataFrame:
+    """The current rows of the :class:`TotalsTable` in ``folder``, whose stream may be running."""
+    return _add_up(read_sliced(spark, f"{folder}/totals"), totals)
 
 
 def keep_totals(
@@ -50,11 +44,16 @@ def keep_totals(
     slice_by: Column,
     totals: Totals,
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> DataFrame:
-    """Add each batch of a stream to a :class:`TotalsTable`, and return the table read back.
+) -> None:
+    """Add each batch of a stream to a :class:`TotalsTable`.
 
-    ``prepare`` gives a batch the table's columns, where that takes an aggregation of its own.
+    ``prepare`` gives a batch the table's columns, where that takes a join or an aggregation.
     """
     table = TotalsTable(prepare(rows), folder, slice_by, totals)
     run_batches(rows, folder, options, lambda batch, batch_id: table.add(prepare(batch), batch_id))
-    return table.read()
+
+
+def _add_up(rows: DataFrame, totals: Totals) -> DataFrame:
+    keys = [column for column in rows.columns if column not in totals]
+    sums = (aggregate(column).alias(column) for column, aggregate in totals.items())
+    return rows.groupBy(*keys).agg(*sums)

@@ -1,45 +1,85 @@
 """Tables with one row per reading or location, kept by dropping repeats and by upserting."""
 
+from datetime import timedelta
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.measures import LOW_SPEED_LIMIT
-from lanewise.functions.times import utc_date
+from lanewise.functions.times import micros, micros_between, utc_date
 from lanewise.operators.joins import lookup
+from lanewise.operators.throttle import passing_times
 from lanewise.schemas import METRICS
 from lanewise.sources.sensor_format import ENVELOPE, READING_COLUMNS, valid_readings
 from lanewise.sources.tables import read_table
-from lanewise.storage.scratch import output_folder
-from lanewise.storage.sliced_table import SlicedTable
+from lanewise.storage.scratch import materialize, output_folder
+from lanewise.storage.sliced_table import SlicedTable, read_sliced
 from lanewise.streaming.options import CATCH_UP, StreamOptions
-from lanewise.streaming.sinks import append_stream, run_batches
+from lanewise.streaming.sinks import run_batches
 from lanewise.streaming.store import STORE
-from lanewise.streaming.totals import keep_totals
+from lanewise.streaming.totals import keep_totals, read_totals
 
 # Two messages with the same time and volume count as the same reading.
 READING_KEY = ("reading_ts", "traffic_volume")
 _OTHER_METRICS = tuple(metric for metric in METRICS if metric not in READING_KEY)
-_LOCATION_SLICES = 8
+_LATEST_TOTALS = {"newest": F.max, "readings": F.sum}
 
 
-def first_of_each_reading(readings: DataFrame) -> DataFrame:
-    """Of the rows that share a time and a volume, the one with the lowest ``message_id``."""
-    others = (column for column in readings.columns if column not in READING_KEY)
+def first_of_each_reading(readings: DataFrame, *more_keys: str) -> DataFrame:
+    """Of the rows that share a time, a volume and ``more_keys``, the lowest ``message_id``."""
+    keys = (*READING_KEY, *more_keys)
+    others = (column for column in readings.columns if column not in keys)
     firsts = (F.min_by(column, "message_id").alias(column) for column in others)
-    return readings.groupBy(*READING_KEY).agg(*firsts)
+    return readings.groupBy(*keys).agg(*firsts)
+
+
+def without_resends(batch: DataFrame, kept: DataFrame, horizon: timedelta) -> DataFrame:
+    """The readings that arrive at least ``horizon`` from every kept one with the same key."""
+    earlier = kept.groupBy(*READING_KEY).agg(F.collect_list("arrived_ts").alias("kept_at"))
+    is_resend = F.exists(
+        "kept_at", lambda kept_at: F.abs(micros_between(kept_at, "arrived_ts")) < micros(horizon)
+    )
+    compared = lookup(batch, earlier, READING_KEY, "left")
+    new = materialize(compared.where(~F.nvl(is_resend, F.lit(False))).drop("kept_at"))
+    spaced = passing_times(new, READING_KEY, "arrived_ts", horizon)
+    passing = lookup(new, spaced, spaced.columns, "left_semi")
+    return first_of_each_reading(passing, "arrived_ts")
 
 
-def upsert_readings(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert_readings(rows: DataFrame) -> DataFrame:
     """Let the last arrived message of each time and volume replace all rows with that pair.
 
-    Stored rows without a ``message_id`` predate the stream, and yield to any message.
+    Rows without a ``message_id`` predate the stream, and yield to any message.
     """
+    winners = _last_arrived(rows.where("message_id IS NOT NULL"))
+    older, replaced = rows.where("message_id IS NULL"), winners.select(*READING_KEY)
+    return lookup(older, replaced, READING_KEY, "left_anti").unionByName(winners)
+
+
+def read_upserted_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that :func:`stream_upsert_store` keeps in ``folder``, also while it runs."""
+    rows = read_sliced(spark, f"{folder}/readings")
+    return upsert_readings(rows).select(*rows.drop("arrived_ts").columns)
+
+
+def read_latest_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that :func:`stream_latest_state` keeps in ``folder``, also while it runs."""
+    state = read_totals(spark, folder, _LATEST_TOTALS).select("*", "newest.*")
+    is_congested = (F.col("traffic_speed") < LOW_SPEED_LIMIT).alias("is_congested")
+    return state.select("location_id", "message_id", *READING_COLUMNS, is_congested, "readings")
+
+
+def _last_arrived(messages: DataFrame) -> DataFrame:
     newest = F.max(F.struct("arrived_ts", "message_id", *_OTHER_METRICS)).alias("newest")
-    contenders = stored.where("message_id IS NOT NULL").unionByName(batch)
-    winners = contenders.groupBy(*READING_KEY).agg(newest).select(*READING_KEY, "newest.*")
-    replaced = batch.select(*READING_KEY).distinct()
-    older = stored.where("message_id IS NULL")
-    return lookup(older, replaced, READING_KEY, "left_anti", salts=4).unionByName(winners)
+    return messages.groupBy(*READING_KEY).agg(newest).select(*READING_KEY, "newest.*")
+
+
+def _stored_like(table: SlicedTable, batch: DataFrame, *columns: str) -> DataFrame:
+    """The stored rows that have a time and volume of the batch, found without a shuffle."""
+    stored = table.read(table.slices_of(batch)).select(*READING_KEY, *columns)
+    keys = batch.select(*READING_KEY).distinct()
+    return materialize(lookup(stored, keys, READING_KEY, "left_semi", skewed=False))
 
 
 def stream_dedup_readings(
@@ -50,7 +90,7 @@ def stream_dedup_readings(
 ) -> DataFrame:
     """Keep one valid reading per time and volume, however far apart its repeats arrive.
 
-    The table itself is the memory: a batch is compared with the stored dates that it touches.
+    The table itself is the memory: a batch is looked up in the stored dates that it touches.
     """
     folder = output_folder(spark, output_dir)
     readings = valid_readings(options.messages(spark, data_dir))
@@ -58,7 +98,9 @@ def stream_dedup_readings(
     table = SlicedTable(spark, f"{folder}/readings", readings.schema, utc_date("reading_ts"))
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        table.append_unseen(first_of_each_reading(batch), batch_id, READING_KEY)
+        firsts = materialize(first_of_each_reading(batch))
+        known = _stored_like(table, firsts)
+        table.append(lookup(firsts, known, READING_KEY, "left_anti", skewed=False), batch_id)
 
     run_batches(readings, folder, options, append_unseen)
     return table.read()
@@ -71,19 +113,22 @@ def stream_drop_resends(
     options: StreamOptions = CATCH_UP,
     horizon: str = "3 days",
 ) -> DataFrame:
-    """Drop the repeats of a time and volume that arrive within ``horizon`` of each other.
+    """Drop the repeats of a time and volume that arrive within ``horizon`` of a kept one.
 
-    This is the low-latency sibling of :func:`stream_dedup_readings`: it reads no table, and a
-    watermark on the arrival time bounds its state. The topic must be read in order of arrival,
-    give or take the horizon, as it is from a broker.
+    Unlike in :func:`stream_dedup_readings`, a pair that comes again much later counts as a new
+    reading. The topic may be read in any order: every time and volume is kept at least once.
     """
-    readings = valid_readings(options.messages(spark, data_dir))
-    survivors = (
-        readings.select(*ENVELOPE, *READING_COLUMNS)
-        .withWatermark("arrived_ts", horizon)
-        .dropDuplicatesWithinWatermark(list(READING_KEY))
-    )
-    return append_stream(survivors, output_folder(spark, output_dir), "readings", options)
+    folder, span = output_folder(spark, output_dir), pd.Timedelta(horizon).to_pytimedelta()
+    readings = valid_readings(options.messages(spark, data_dir)).select(*ENVELOPE, *READING_COLUMNS)
+    table = SlicedTable(spark, f"{folder}/readings", readings.schema, utc_date("reading_ts"))
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        kept = _stored_like(table, batch, "arrived_ts")
+        table.append(without_resends(batch, kept, span), batch_id)
+
+    run_batches(readings, folder, options, append_new)
+    return table.read()
 
 
 def stream_upsert_store(
@@ -92,7 +137,10 @@ def stream_upsert_store(
     output_dir: str | None = None,
     options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
-    """Upsert the stream into a copy of the readings table, so that corrections replace readings."""
+    """Upsert the stream into a copy of the readings table, so that corrections replace readings.
+
+    A batch appends only its own winners. :func:`read_upserted_store` leaves out what they replace.
+    """
     folder = output_folder(spark, output_dir)
     initial = read_table(spark, data_dir, STORE).selectExpr(
         "*", "bigint(NULL) AS message_id", "timestamp(NULL) AS arrived_ts"
@@ -101,11 +149,11 @@ def stream_upsert_store(
     table.append(initial, "initial")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id, upsert_readings)
+        table.append(_last_arrived(batch), batch_id, fold=upsert_readings)
 
     readings = valid_readings(options.messages(spark, data_dir)).select(*initial.columns)
     run_batches(readings, folder, options, upsert)
-    return table.read().drop("arrived_ts")
+    return read_upserted_store(spark, folder)
 
 
 def stream_latest_state(
@@ -117,17 +165,7 @@ def stream_latest_state(
     """Maintain a live table with each location's newest reading, and how many it has sent."""
     readings = valid_readings(options.messages(spark, data_dir)).where("location_id IS NOT NULL")
     newest_first = F.struct("reading_ts", "arrived_ts", "message_id", *METRICS)
-    state = keep_totals(
-        readings.select("location_id", newest_first.alias("newest"), F.expr("1L AS readings")),
-        output_folder(spark, output_dir),
-        options,
-        slice_by=F.pmod(F.xxhash64("location_id"), F.lit(_LOCATION_SLICES)),
-        totals={"newest": F.max, "readings": F.sum},
-    )
-    return state.select("*", "newest.*").select(
-        "location_id",
-        "message_id",
-        *READING_COLUMNS,
-        (F.col("traffic_speed") < LOW_SPEED_LIMIT).alias("is_congested"),
-        "readings",
-    )
+    terms = readings.select("location_id", newest_first.alias("newest"), F.expr("1L AS readings"))
+    folder = output_folder(spark, output_dir)
+    keep_totals(terms, folder, options, slice_by=F.lit("all"), totals=_LATEST_TOTALS)
+    return read_latest_state(spark, folder)

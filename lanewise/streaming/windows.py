@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.measures import LOW_SPEED_LIMIT
 from lanewise.functions.times import HOUR, QUARTER_HOUR, floor_time, seconds_between, utc_date
-from lanewise.operators.joins import lookup
+from lanewise.operators.joins import lookup, measured_for
 from lanewise.session import run_together
 from lanewise.sources.sensor_format import ENVELOPE, READING_COLUMNS, valid_readings
 from lanewise.sources.tables import read_table
@@ -15,7 +15,7 @@ from lanewise.storage.append_table import AppendTable
 from lanewise.storage.scratch import materialize, output_folder
 from lanewise.streaming.options import CATCH_UP, StreamOptions
 from lanewise.streaming.sinks import run_batches
-from lanewise.streaming.totals import TotalsTable, keep_totals
+from lanewise.streaming.totals import TotalsTable, keep_totals, read_totals
 from lanewise.warehouse.star import LOCATION
 
 TIMELY_WITHIN = HOUR
@@ -30,6 +30,8 @@ _HOURLY_TOTALS = {
     "min_speed": F.min,
     "alerts": F.sum,
 }
+_QUARTER_TOTALS = dict.fromkeys(("readings", "traffic_volume", "speed_sum"), F.sum)
+_DAILY_TOTALS = {"readings": F.sum, "sketch": F.kll_merge_agg_double}
 
 
 def is_timely() -> Column:
@@ -72,6 +74,27 @@ def daily_speed_sketches(readings: DataFrame) -> DataFrame:
     )
 
 
+def read_hourly_location_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of :func:`stream_hourly_location_stats` in ``folder``, also while it runs."""
+    hours = read_totals(spark, folder, _HOURLY_TOTALS)
+    with_mean = hours.withColumn("speed_sum", F.expr("speed_sum / readings"))
+    return with_mean.withColumnRenamed("speed_sum", "mean_speed")
+
+
+def read_sliding_road_speed(spark: SparkSession, folder: str) -> DataFrame:
+    """The windows of :func:`stream_sliding_road_speed` in ``folder``, also while it runs."""
+    return moving_speeds(read_totals(spark, folder, _QUARTER_TOTALS))
+
+
+def read_speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The days that :func:`stream_speed_quantiles` keeps in ``folder``, also while it runs."""
+    speeds = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
+        for name, share in SPEED_QUANTILES.items()
+    )
+    return read_totals(spark, folder, _DAILY_TOTALS).select("reading_date", "readings", *speeds)
+
+
 def stream_hourly_location_stats(
     spark: SparkSession,
     data_dir: str,
@@ -97,8 +120,7 @@ def stream_hourly_location_stats(
         )
 
     run_batches(stream, folder, options, count_or_set_aside)
-    with_mean = hours.read().withColumn("speed_sum", F.expr("speed_sum / readings"))
-    return with_mean.withColumnRenamed("speed_sum", "mean_speed")
+    return read_hourly_location_stats(spark, folder)
 
 
 def stream_sliding_road_speed(
@@ -112,22 +134,26 @@ def stream_sliding_road_speed(
     The stream keeps sums per quarter hour, and only these are spread over their four windows.
     """
     readings = valid_readings(options.messages(spark, data_dir))
-    located = lookup(readings, read_table(spark, data_dir, LOCATION.table), [LOCATION.id], "left")
-    terms = located.select(
-        "number_of_lanes",
-        floor_time("reading_ts", QUARTER_HOUR).alias("quarter_start"),
-        F.expr("1L AS readings"),
-        "traffic_volume",
-        F.expr("traffic_speed * traffic_volume AS speed_sum"),
-    )
-    quarters = keep_totals(
-        terms,
-        output_folder(spark, output_dir),
+    folder, roads = output_folder(spark, output_dir), read_table(spark, data_dir, LOCATION.table)
+
+    def terms_of(batch: DataFrame) -> DataFrame:
+        return lookup(measured_for(batch, roads), roads, [LOCATION.id], "left").select(
+            "number_of_lanes",
+            floor_time("reading_ts", QUARTER_HOUR).alias("quarter_start"),
+            F.expr("1L AS readings"),
+            "traffic_volume",
+            F.expr("traffic_speed * traffic_volume AS speed_sum"),
+        )
+
+    keep_totals(
+        readings.select(LOCATION.id, "reading_ts", "traffic_volume", "traffic_speed"),
+        folder,
         options,
+        prepare=terms_of,
         slice_by=utc_date("quarter_start"),
-        totals=dict.fromkeys(("readings", "traffic_volume", "speed_sum"), F.sum),
+        totals=_QUARTER_TOTALS,
     )
-    return moving_speeds(quarters)
+    return read_sliding_road_speed(spark, folder)
 
 
 def stream_speed_quantiles(
@@ -138,18 +164,15 @@ def stream_speed_quantiles(
 ) -> DataFrame:
     """Estimate each day's 15th, 50th and 85th percentile speed, well within one percent in rank.
 
-    A day is kept as one small sketch, into which each batch's sketch is merged.
+    Each batch adds one small sketch per day, and a day's sketches are merged.
     """
-    days = keep_totals(
+    folder = output_folder(spark, output_dir)
+    keep_totals(
         valid_readings(options.messages(spark, data_dir)).select("reading_ts", "traffic_speed"),
-        output_folder(spark, output_dir),
+        folder,
         options,
         prepare=daily_speed_sketches,
         slice_by=F.col("reading_date"),
-        totals={"readings": F.sum, "sketch": F.kll_merge_agg_double},
-    )
-    speeds = (
-        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
-        for name, share in SPEED_QUANTILES.items()
+        totals=_DAILY_TOTALS,
     )
-    return days.select("reading_date", "readings", *speeds)
+    return read_speed_quantiles(spark, folder)

@@ -59,31 +59,42 @@ def test_a_failed_edition_leaves_the_last_one_current(spark, out):
     assert write_tables(out, {"a": spark.range(3)})["a"].count() == 3
 
 
-def test_a_merge_rewrites_only_its_slices_and_only_once(spark, out):
+def test_a_replacement_rewrites_only_its_slices_and_only_once(spark, out):
     by_tens(spark, out).append(spark.range(8, 12), 0)
     untouched, rewritten = current_folders(spark, out)
     for _ in range(2):
-        by_tens(spark, out).merge(spark.range(19, 21), 1, lambda old, new: old.union(new))
+        table = by_tens(spark, out)
+        table.replace([1], table.read([1]).union(spark.range(19, 21)), "restated")
     assert column_of(by_tens(spark, out).read(), "id") == [8, 9, 10, 11, 19, 20]
     assert current_folders(spark, out, [0]) == [untouched]
     assert superseded_folders(spark, out) == [rewritten]
 
 
 def test_a_long_run_bounds_its_folders_and_leaves_those_of_earlier_runs(spark, out, monkeypatch):
-    monkeypatch.setattr(sliced_table, "MAX_FOLDERS_PER_SLICE", 2)
+    monkeypatch.setattr(sliced_table, "FOLDERS_PER_TIER", 2)
     monkeypatch.setattr(sliced_table, "KEPT_VERSIONS", 2)
     by_tens(spark, out).append(spark.range(1), 0)
     of_earlier_run = current_folders(spark, out)
     table = by_tens(spark, out)
-    for batch_id in range(1, 6):
+    for batch_id in range(1, 8):
         reader = spark.read.parquet(*current_folders(spark, out))
         table.append(spark.range(batch_id, batch_id + 1), batch_id)
         assert reader.count() == batch_id
-    assert column_of(table.read(), "id") == list(range(6))
+    assert column_of(table.read(), "id") == list(range(8))
     assert len(current_folders(spark, out)) == 2
     assert superseded_folders(spark, out) == of_earlier_run
 
 
+def test_compaction_folds_the_newest_folders_and_leaves_older_ones(spark, out, monkeypatch):
+    monkeypatch.setattr(sliced_table, "FOLDERS_PER_TIER", 2)
+    table, oldest = by_tens(spark, out), []
+    for batch_id in range(6):
+        table.append(spark.range(2), batch_id, fold=lambda rows: rows.distinct())
+        oldest.append(current_folders(spark, out)[0])
+    assert len(set(oldest[2:])) == 1
+    assert column_of(sliced_table.read_sliced(spark, out), "id") == [0, 0, 1, 1]
+
+
 def test_a_failed_replacement_changes_nothing(spark, out):
     table = by_tens(spark, out)
     table.append(spark.range(2), "initial")
