@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.measures import sum_or_zero
 from lanewise.operators.rows import union_all
 from lanewise.reports.export import export_report, read_export
+from lanewise.sources.topics import published_once
 from lanewise.storage.scratch import output_folder
 from lanewise.streaming.ingest import sensor_outputs
 from lanewise.streaming.options import CATCH_UP, StreamOptions
@@ -33,14 +34,17 @@ def run_all_jobs(
     folder = output_folder(spark, output_dir)
     topic = options.topic(spark, folder)
     publish_files(read_replay_files(spark, data_dir), topic, f"{folder}/publishing")
-    outputs = sensor_outputs(topic.stream(options.batch_limit), f"{folder}/stream").run(options)
+    published, messages = topic.read(), topic.stream(options.batch_limit)
+    if topic.may_repeat:
+        published, messages = published_once(published), published_once(messages)
+    outputs = sensor_outputs(messages, f"{folder}/stream").run(options)
     report = export_report(Star.read(spark, data_dir), f"{folder}/report")
 
     volume = sum_or_zero("traffic_volume").alias("total_volume")
     quarantine = outputs.read("quarantine")
     return union_all(
         [
-            _account("published", topic.read()),
+            _account("published", published),
             _account("malformed", quarantine.where("route = 'malformed'")),
             _account("rejected", quarantine.where("route = 'rejected'")),
             _account("valid", outputs.read("readings"), volume),

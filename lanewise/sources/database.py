@@ -1,20 +1,34 @@
 """Tables in a relational database, read and written in parallel over JDBC."""
 
+import logging
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
+from typing import NamedTuple
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from lanewise.operators.joins import lookup
 from lanewise.session import settings_under
 from lanewise.storage import files
-from lanewise.storage.scratch import is_local
+from lanewise.storage.scratch import is_local, materialize
 
 SETTINGS_PREFIX = "spark.lanewise.jdbc."
 
 # Derby's writers all append to one page, so they finish far sooner when they take turns.
 _DERBY_PROPERTIES = {"derby.storage.rowLocking": "false", "derby.locks.waitTimeout": "3600"}
+_APPEND_ATTEMPTS = 3
+
+_log = logging.getLogger(__name__)
+
+
+class _Extent(NamedTuple):
+    rows: int
+    lowest: int | None
+    highest: int | None
 
 
 @dataclass(frozen=True)
@@ -27,6 +41,7 @@ class Database:
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
     connections: int = 8
+    _prepared: set[str] = field(default_factory=set, repr=False, compare=False)
 
     @classmethod
     def at(cls, spark: SparkSession, url: str) -> "Database":
@@ -51,9 +66,12 @@ class Database:
         """The result of a query that the database runs itself, read by one task."""
         return self._reader().load(query=sql)
 
-    def read(self, table: str, id_column: str, **equal: int) -> DataFrame:
-        """Read a table in parallel ranges of a numeric column; ``equal`` narrows it by values."""
-        _, lowest, highest = self._extent(table, id_column, equal)
+    def read(self, table: str, id_column: str, **within: tuple[int, int]) -> DataFrame:
+        """Read a table in parallel ranges of a numeric column.
+
+        ``within`` narrows it to the rows whose named columns lie between two values.
+        """
+        _, lowest, highest = self._extent(table, id_column, within)
         rows = self._reader().load(
             dbtable=table,
             partitionColumn=id_column,
@@ -61,53 +79,107 @@ class Database:
             upperBound=max(highest or 0, (lowest or 0) + self.connections),
             numPartitions=self.connections,
         )
-        for column, value in equal.items():
-            rows = rows.where(rows[column] == value)
+        for column, bounds in within.items():
+            rows = rows.where(rows[column].between(*bounds))
         return rows
 
+    def columns(self, table: str) -> list[str]:
+        """The names of a table's columns."""
+        return self._reader().load(dbtable=table).columns
+
+    def highest(self, table: str, column: str) -> int:
+        """The largest value of an id column, found by the database; 0 if there is none."""
+        sql = f"SELECT MAX({self._dialect().quoteIdentifier(column)}) AS highest FROM {table}"
+        return self.query(sql).collect()[0][0] or 0
+
     def append(self, rows: DataFrame, table: str) -> None:
         """Append all ``rows``, creating the table if it is missing."""
         settings = {"batchsize": 10_000, "numPartitions": self.connections, **self.options}
         rows.write.save(format="jdbc", mode="append", dbtable=table, **settings)
 
-    def create(self, like: DataFrame, table: str) -> None:
-        """Create an empty table with the columns of ``like``, unless the table exists."""
+    def create(self, like: DataFrame, table: str, key: str, *searched: str) -> None:
+        """See to it that the table exists, that ``key`` is unique, and ``searched`` are indexed."""
+        if table in self._prepared:
+            return
         self.append(like.limit(0), table)
+        with closing(self._connect(table)) as connection:
+            for column in (key, *searched):
+                if column.lower() not in _indexed_columns(connection, table, unique=column == key):
+                    kind = "UNIQUE INDEX" if column == key else "INDEX"
+                    name = f"{table.rpartition('.')[2]}_{column}"
+                    quoted = self._dialect().quoteIdentifier(column)
+                    with closing(connection.createStatement()) as statement:
+                        statement.executeUpdate(f"CREATE {kind} {name} ON {table} ({quoted})")
+        self._prepared.add(table)
 
     def append_missing(self, rows: DataFrame, table: str, id_column: str, **equal: int) -> None:
         """Append the rows whose id the table lacks, so that a stopped write can be repeated.
 
-        ``equal`` names values that all ``rows`` share; only stored rows that have them are read.
-        Each task is one transaction. A task that is lost just after its commit would be stored
-        twice by a table without a primary key, so the rows are counted afterwards.
+        Only those stored rows are read that have the values ``equal``, which all ``rows`` share, or
+        else that lie within their ids. Each task is one transaction. If one is lost just after its
+        commit, the table's key refuses its second try, and the append starts over with what is
+        still missing.
         """
-        self.create(rows, table)
-        stored = self._extent(table, id_column, equal)[0]
-        if stored:
-            known = self.read(table, id_column, **equal).select(id_column)
-            rows = lookup(rows, known, [id_column], "left_anti", salts=1)
-        expected = stored + rows.count()
-        self.append(rows, table)
-        found = self._extent(table, id_column, equal)[0]
-        if found != expected:
-            raise RuntimeError(f"{table} holds {found} rows where {expected} were expected")
+        self.create(rows, table, id_column, *equal)
+        lowest, highest = rows.selectExpr(f"min({id_column})", f"max({id_column})").first()
+        if lowest is None:
+            return
+        within = {name: (value, value) for name, value in equal.items()}
+        within = within or {id_column: (lowest, highest)}
+        for attempts_left in reversed(range(_APPEND_ATTEMPTS)):
+            missing = rows
+            if self._extent(table, id_column, within).rows:
+                known = self.read(table, id_column, **within).select(id_column)
+                missing = materialize(lookup(rows, known, [id_column], "left_anti", skewed=False))
+            try:
+                self.append(missing, table)
+                return
+            except Py4JJavaError:
+                if not attempts_left:
+                    raise
+                _log.warning("an append to %s failed; trying again with what is missing", table)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**{"fetchsize": 10_000, **self.options})
 
-    def _extent(
-        self, table: str, id_column: str, equal: Mapping[str, int]
-    ) -> tuple[int, int | None, int | None]:
-        """The number of rows and the lowest and highest id, computed by the database."""
+    def _dialect(self) -> JavaObject:
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        quote = dialects.get(self.options["url"]).quoteIdentifier
-        tests = [f"{quote(column)} = {int(value)}" for column, value in equal.items()]
+        return dialects.get(self.options["url"])
+
+    def _connect(self, table: str) -> JavaObject:
+        """A connection made as Spark's own readers make theirs."""
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap({**self.options, "dbtable": table})
+        options = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")
+        return self._dialect().createConnectionFactory(options(settings)).apply(-1)
+
+    def _extent(self, table: str, id_column: str, within: Mapping[str, tuple[int, int]]) -> _Extent:
+        """The number of rows and the lowest and highest id, computed by the database."""
+        quote = self._dialect().quoteIdentifier
+        tests = [
+            f"{quote(column)} BETWEEN {int(low)} AND {int(high)}"
+            for column, (low, high) in within.items()
+        ]
         ids = quote(id_column)
         sql = (
             f"SELECT COUNT(*) AS row_count, MIN({ids}) AS lowest, MAX({ids}) AS highest"
             f" FROM {table} WHERE {' AND '.join(tests) or '1 = 1'}"
         )
-        return tuple(self.query(sql).collect()[0])
+        return _Extent(*self.query(sql).collect()[0])
+
+
+def _indexed_columns(connection: JavaObject, table: str, unique: bool) -> set[str]:
+    """The columns, in lower case, that lead an index of the table, or alone make a unique one."""
+    indexes: dict[str, list[str]] = {}
+    # Databases keep an unquoted name as it is, or in one case.
+    for spelling in {table, table.upper(), table.lower()}:
+        schema, _, name = spelling.rpartition(".")
+        listing = connection.getMetaData().getIndexInfo(None, schema or None, name, unique, True)
+        with closing(listing):
+            while listing.next():
+                index = indexes.setdefault(f"{spelling}.{listing.getString('INDEX_NAME')}", [])
+                index.append((listing.getString("COLUMN_NAME") or "").lower())
+    return {columns[0] for columns in indexes.values() if len(columns) == 1 or not unique}
 
 
 def choose_database(spark: SparkSession, given: Database | None, folder: str) -> Database:

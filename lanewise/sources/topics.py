@@ -6,6 +6,7 @@ Both kinds yield the same columns, so a job does not know which one it reads.
 import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,8 @@ class FolderTopic:
 
     spark: SparkSession
     path: str
+    # Whether a delivery that is published again after a stop is then there twice.
+    may_repeat: ClassVar[bool] = False
 
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
@@ -60,8 +63,8 @@ class FolderTopic:
         }
         self.restore(messages.withColumns(stamps), delivery)
 
-    def restore(self, messages: DataFrame, delivery: str) -> None:
-        """Add archived messages with their own ids and arrival times, once per ``delivery``."""
+    def restore(self, messages: DataFrame, delivery: str | None = None) -> None:
+        """Add archived messages with their own ids and arrival times; a named delivery once."""
         self._table().append(messages, delivery)
 
     def _table(self) -> AppendTable:
@@ -76,6 +79,7 @@ class KafkaTopic:
     brokers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    may_repeat: ClassVar[bool] = True
 
     def source_options(self) -> dict[str, str]:
         """The connector's settings for reading from the earliest message.
@@ -95,11 +99,15 @@ class KafkaTopic:
         """All messages that the topic holds now."""
         return from_kafka_records(self.spark.read.load(format="kafka", **self.source_options()))
 
+    def stream_options(self, batch_limit: int | None = None) -> dict[str, str]:
+        """The connector's settings for reading at most ``batch_limit`` messages in a batch."""
+        limit = batch_limit or DEFAULT_MESSAGES_PER_BATCH
+        return {**self.source_options(), "maxOffsetsPerTrigger": str(limit)}
+
     def stream(self, batch_limit: int | None = None) -> DataFrame:
         """The messages as a stream, at most ``batch_limit`` in a batch."""
-        reader = self.spark.readStream.format("kafka").options(**self.source_options())
-        limit = batch_limit or DEFAULT_MESSAGES_PER_BATCH
-        return from_kafka_records(reader.option("maxOffsetsPerTrigger", limit).load())
+        records = self.spark.readStream.load(format="kafka", **self.stream_options(batch_limit))
+        return from_kafka_records(records)
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Send messages at least once. The header ``delivery`` lets consumers spot repeats."""
@@ -110,6 +118,18 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
+def published_once(messages: DataFrame) -> DataFrame:
+    """Messages, a table or a stream, with one copy of each element of a published delivery.
+
+    A stream remembers every message for this, so it suits a topic that ends.
+    """
+    origin = {
+        "_origin": F.expr("array(headers.delivery, headers.file_name, headers.element_no)"),
+        "_unmarked": F.expr("IF(headers.delivery IS NULL, message_id, NULL)"),
+    }
+    return messages.withColumns(origin).dropDuplicates(list(origin)).drop(*origin)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The connector's rows as messages. The key is the sender's location id, as text."""
     return records.selectExpr(

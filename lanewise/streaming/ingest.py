@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.measures import LOW_SPEED_LIMIT, low_speed_alert
 from lanewise.operators.rows import union_all
+from lanewise.sources.database import Database, choose_database
 from lanewise.sources.legacy_format import LEGACY_COLUMNS, normalize_messages
 from lanewise.sources.sensor_format import (
     ENVELOPE,
@@ -17,6 +18,7 @@ from lanewise.storage.scratch import output_folder
 from lanewise.streaming.options import CATCH_UP, StreamOptions
 from lanewise.streaming.outputs import Output, StreamOutputs
 from lanewise.streaming.sinks import append_stream
+from lanewise.streaming.store import DATABASE_TABLE, database_sink
 
 
 def sensor_outputs(
@@ -58,13 +60,20 @@ def stream_sensor_ingest(
     output_dir: str | None = None,
     options: StreamOptions = CATCH_UP,
     alert_below: float = LOW_SPEED_LIMIT,
+    database: Database | None = None,
+    database_table: str | None = None,
 ) -> DataFrame:
     """Run the sensor stream: store valid readings, raise low-speed alerts and quarantine the rest.
 
-    Returns one row per message, read back from the three outputs.
+    Given a ``database`` or a ``database_table``, the same read of the topic also appends the valid
+    readings there, once. Returns one row per message, read back from the three outputs.
     """
-    messages = options.messages(spark, data_dir)
-    outputs = sensor_outputs(messages, output_folder(spark, output_dir), alert_below).run(options)
+    folder = output_folder(spark, output_dir)
+    outputs, forward = sensor_outputs(options.messages(spark, data_dir), folder, alert_below), {}
+    if database or database_table:
+        database, table = choose_database(spark, database, folder), database_table or DATABASE_TABLE
+        forward["readings"] = database_sink(database, table, outputs.table("readings").schema)
+    outputs.run(options, **forward)
     without_alert = outputs.read("readings").where("alert_type IS NULL")
     written = union_all([without_alert, outputs.read("alerts"), outputs.read("quarantine")])
     raw_payload = F.when(F.col("route") == "malformed", F.col("payload")).alias("raw_payload")

@@ -3,7 +3,7 @@
 import json
 import logging
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -50,11 +50,18 @@ class StreamOutputs:
         """The table of one output."""
         return self._tables[output]
 
-    def run(self, options: StreamOptions) -> "StreamOutputs":
-        """Go on from where the last run stopped. A failure in any output ends the run."""
+    def run(
+        self, options: StreamOptions, **forward: Callable[[DataFrame, int], None]
+    ) -> "StreamOutputs":
+        """Go on from where the last run stopped. A failure in any output ends the run.
+
+        ``forward`` names further sinks for the outputs, which get each stored batch and its id.
+        """
 
         def append(batch: DataFrame, batch_id: int) -> None:
             self._append(batch, batch_id)
+            for output, sink in forward.items():
+                sink(self._tables[output].read(batch_id), batch_id)
             if options.echo:
                 self._echo(batch_id)
 
