@@ -6,9 +6,10 @@ from lanewise.operators.sizes import spread_if_small
 from lanewise.schemas import TABLES
 from lanewise.sources.database import Database
 from lanewise.storage.scratch import materialize
+from lanewise.storage.sliced_table import is_sliced, read_sliced
 
 # Names that the columns of the time dimension have in databases filled by other loaders.
-_OTHER_NAMES = {"timestamp": "reading_ts", "hour": "hour_of_day"}
+OTHER_NAMES = {"timestamp": "reading_ts", "hour": "hour_of_day"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,11 +25,14 @@ def id_column(name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared columns, so that no file is opened to infer them.
 
-    For the star's tables, ``data_dir`` may also be the JDBC URL of a database.
+    For the star's tables, ``data_dir`` may also be the JDBC URL of a database. A backfill keeps
+    the facts as a sliced table, in a folder of the table's bare name.
     """
     if data_dir.startswith("jdbc:"):
         return read_database_table(Database.at(spark, data_dir), name)
     schema = TABLES[name]
+    if name.startswith("fact_") and is_sliced(spark, f"{data_dir}/{name}"):
+        return read_sliced(spark, f"{data_dir}/{name}").selectExpr(*schema.names)
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)
 
 
@@ -39,5 +43,5 @@ def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_database_table(database: Database, name: str) -> DataFrame:
     """One of the star's tables. A dimension is copied out once, which also tells its size."""
-    rows = database.read(name, id_column(name)).withColumnsRenamed(_OTHER_NAMES).to(TABLES[name])
+    rows = database.read(name, id_column(name)).withColumnsRenamed(OTHER_NAMES).to(TABLES[name])
     return materialize(rows) if name.startswith("dim_") else rows

@@ -14,7 +14,7 @@ from lanewise.storage.scratch import materialize, output_folder
 from lanewise.storage.sliced_table import SlicedTable
 from lanewise.warehouse.deliveries import read_wide_records
 from lanewise.warehouse.keys import first_ids, loadable, resolve_ids
-from lanewise.warehouse.star import FACT_CONTENT, FACTS, LOCATION, TIME, Star
+from lanewise.warehouse.star import DIMENSIONS, FACT_CONTENT, FACTS, LOCATION, TIME, Star, Warehouse
 
 
 def facts_by_date(star: Star, folder: str) -> SlicedTable:
@@ -54,7 +54,7 @@ def restate(facts: SlicedTable, star: Star, restated: DataFrame) -> None:
     locations = first_ids(star, LOCATION, LOCATION.key)
     stored = lookup(facts.read(dates), locations, [LOCATION.id], "left")
     replaced = days.withColumnRenamed(LOCATION.id, "first_id")
-    kept = lookup(stored, replaced, replaced.columns, "left_anti", salts=4).drop("first_id")
+    kept = lookup(stored, replaced, replaced.columns, "left_anti").drop("first_id")
     inserted = restated.withColumn("traffic_id", F.col("number") + last_id).drop("number")
     facts.replace(dates, kept.unionByName(inserted), name)
 
@@ -67,15 +67,18 @@ def replace_restated_days(
 ) -> DataFrame:
     """Backfill a copy of the fact table with the locations and days that a delivery restates.
 
-    The delivery is ``wide_readings``. Returns the whole resulting table. ``kept_id`` repeats the id
-    of a fact that stayed, and is null for an inserted one.
+    The delivery is ``wide_readings``. ``output_dir`` also gets the dimensions, so it can serve as
+    the ``data_dir`` of any report. Returns the whole resulting table. ``kept_id`` repeats the id of
+    a fact that stayed, and is null for an inserted one.
     """
-    star = Star.read(spark, data_dir)
-    facts, restated, last_stored_id = run_together(
+    star, folder = Star.read(spark, data_dir), output_folder(spark, output_dir)
+    members = {dimension.table: star.members(dimension) for dimension in DIMENSIONS}
+    facts, restated, last_stored_id, _ = run_together(
         spark,
-        partial(facts_by_date, star, f"{output_folder(spark, output_dir)}/{FACTS}"),
+        partial(facts_by_date, star, f"{folder}/{FACTS}"),
         partial(restated_facts, star, read_wide_records(spark, delivery_dir or data_dir)),
         partial(highest_id, star.facts, "traffic_id"),
+        partial(Warehouse(spark, folder).start_from, members),
     )
     restate(facts, star, restated)
     kept_id = F.when(F.col("traffic_id") <= last_stored_id, F.col("traffic_id"))

@@ -4,6 +4,7 @@ import pytest
 
 from lanewise.analytics.locations import daily_location_summary
 from lanewise.reports.volumes import volume_by_weather
+from lanewise.schemas import METRICS
 from lanewise.storage import files
 from lanewise.storage.editions import latest_edition
 from lanewise.storage.sliced_table import current_folders
@@ -11,9 +12,9 @@ from lanewise.warehouse.backfill import replace_restated_days
 from lanewise.warehouse.dimensions import load_dimensions, merge_time_dimension
 from lanewise.warehouse.integrity import repair_repeated_loads, star_integrity_audit
 from lanewise.warehouse.loads import build_warehouse, incremental_warehouse_load, load_fact_table
-from lanewise.warehouse.star import Star
+from lanewise.warehouse.star import FACT_CONTENT, Star
 from tests.support.compare import assert_matches, defined_rows
-from tests.support.tables import add_file, column_of, rows_of
+from tests.support.tables import add_file, column_of, rows_of, utc
 
 
 def stop_before(monkeypatch, target, job, *arguments):
@@ -113,6 +114,21 @@ def test_a_stopped_backfill_loses_and_doubles_nothing(spark, odd_tables, out, mo
     assert_new_ids(spark, odd_tables, facts.where("kept_id IS NULL"))
 
 
+def test_a_day_can_be_restated_back_and_reports_see_it(spark, tmp_path, out):
+    time = {"time_id": 1, "reading_ts": utc("2024-03-04"), "hour_of_day": 0, "day_of_week": 0}
+    add_file(tmp_path, "dim_time", [time])
+    add_file(tmp_path, "dim_weather", [{"weather_id": 1, "weather_condition": "Fog"}])
+    for name in ("incident", "location", "congestion"):
+        add_file(tmp_path, f"dim_{name}", [{f"{name}_id": 1}])
+    add_file(tmp_path, "fact_traffic", [dict.fromkeys(("traffic_id", *FACT_CONTENT), 1)])
+    for number, volume in enumerate([100, 200, 100]):
+        record = {"timestamp_text": "2024-03-04 00:00:00", "weather_conditions": "Fog"}
+        delivery = str(tmp_path / f"delivery-{number}")
+        add_file(delivery, "wide_readings", [{**record, **dict.fromkeys(METRICS, volume)}])
+        replace_restated_days(spark, str(tmp_path), out, delivery)
+        assert column_of(volume_by_weather(spark, out), "total_volume") == [volume]
+
+
 def test_a_repaired_star_needs_no_further_repair(spark, odd_tables, out):
     repaired = repair_repeated_loads(spark, odd_tables, out)
     again = rows_of(repair_repeated_loads(spark, latest_edition(spark, out)))
