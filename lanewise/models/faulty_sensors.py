@@ -26,7 +26,8 @@ IMPLAUSIBLE_DISTANCE = 40.5
 # How many standard errors of benefit of the doubt a location gets.
 CONFIDENCE_Z = 3.0
 
-_MIN_LEVEL_ROWS = 30
+# Each level's covariance is drawn towards that of all levels, as if by so many further rows.
+_PRIOR_ROWS = len(METRICS) + 1
 _VARIANCE_FLOOR = 1e-6
 _ROOTS = [f"root_{metric}" for metric in METRICS]
 
@@ -48,25 +49,32 @@ class TrafficState(NamedTuple):
 
 
 def _fit_states(rows: DataFrame) -> list[TrafficState]:
-    """One state for each congestion level that has enough rows."""
+    """One state for each congestion level. A level with few rows borrows the spread of all."""
     products = (F.col(a) * F.col(b) for a, b in combinations_with_replacement(_ROOTS, 2))
     levels = rows.groupBy("congestion_level").agg(
         F.count("*").alias("size"),
         F.array(*map(F.sum, _ROOTS)).alias("sums"),
         F.array(*map(F.sum, products)).alias("products"),
     )
+    moments = [_moments(*level) for level in levels.drop("congestion_level").collect()]
+    total_rows, total_scatter = (sum(level[part] for level in moments) for part in (0, 2))
     states = []
-    for level in levels.where(F.col("size") >= _MIN_LEVEL_ROWS).collect():
-        means = np.array(level.sums) / level.size
-        upper = np.zeros((len(_ROOTS), len(_ROOTS)))
-        upper[np.triu_indices(len(_ROOTS))] = np.array(level.products) / level.size
-        floor = np.diag(_VARIANCE_FLOOR * (1 + upper.diagonal()))
-        covariance = upper + np.triu(upper, 1).T - np.outer(means, means) + floor
+    for size, means, scatter in moments:
+        covariance = (scatter + _PRIOR_ROWS * total_scatter / total_rows) / (size + _PRIOR_ROWS)
+        covariance += np.diag(_VARIANCE_FLOOR * (1 + means**2 + covariance.diagonal()))
         weights = np.tril(np.linalg.inv(np.linalg.cholesky(covariance)))
         states.append(TrafficState(weights, -weights @ means))
     return states
 
 
+def _moments(size: int, sums: list, products: list) -> tuple[int, np.ndarray, np.ndarray]:
+    """A level's number of rows, its means, and its sums of products about those means."""
+    means = np.array(sums) / size
+    upper = np.zeros((len(_ROOTS), len(_ROOTS)))
+    upper[np.triu_indices(len(_ROOTS))] = products
+    return size, means, upper + np.triu(upper, 1).T - size * np.outer(means, means)
+
+
 def _with_misfits(rooted: DataFrame, states: list[TrafficState]) -> DataFrame:
     """Add ``fits_no_state``. Without any state, everything is taken to fit."""
     tests = [f"{state.squared_distance()} > {IMPLAUSIBLE_DISTANCE}" for state in states]

@@ -118,13 +118,16 @@ def test_equal_points_form_a_single_regime(spark):
     assert column_of(with_regimes(rows, ["a", "b"], 5), "regime") == [0, 0, 0]
 
 
-def test_broken_sensors_are_suspect_and_a_jammed_road_is_not(spark, tmp_path):
+@pytest.mark.parametrize(("jam_readings", "others_jam"), [(40, True), (29, False), (5, False)])
+def test_broken_sensors_are_suspect_and_a_jammed_road_is_not(
+    spark, tmp_path, jam_readings, others_jam
+):
     dice = random.Random(5)
     flowing, jammed = (900, 70, 12, 5, 8, 0.2, 15), (300, 4, 75, 30, 2, 1.5, 3)
     jammed_road, contradicting, frozen, negative = 1, 2, 3, 4
 
     def fact(location, time_id):
-        is_jam = location == jammed_road or time_id % 10 == 0
+        is_jam = location == jammed_road or others_jam and time_id % 10 == 0
         values = [value * dice.uniform(0.9, 1.1) for value in (jammed if is_jam else flowing)]
         if location == contradicting and time_id % 2:
             values[2] = jammed[2]
@@ -146,7 +149,11 @@ def test_broken_sensors_are_suspect_and_a_jammed_road_is_not(spark, tmp_path):
             {"congestion_id": 1, "congestion_level": "Low"},
             {"congestion_id": 2, "congestion_level": "High"},
         ],
-        "fact_traffic": [fact(road, time_id) for road in roads for time_id in times],
+        "fact_traffic": [
+            fact(road, time_id)
+            for road in roads
+            for time_id in (times[:jam_readings] if road == jammed_road else times)
+        ],
     }
     for name, rows in tables.items():
         add_file(tmp_path, name, rows)
