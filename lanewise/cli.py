@@ -21,7 +21,7 @@ _SHOW_DEFAULT = "default: %(default)s"
 _DECLARED_OPTIONS = {
     "output_dir": {"required": True, "help": "where the job writes; reuse it to resume"},
     "delivery_dir": {"help": "where the delivery lies, if not in data_dir"},
-    "max_traffic_id": {"type": int, "help": "report on the facts up to this id only"},
+    "database_table": {"help": "also append the readings to this table of the session's database"},
     "dates": {"nargs": "+", "metavar": "YYYY-MM-DD", "help": "rewrite only these dates"},
 }
 _STREAM_OPTIONS = {

@@ -35,14 +35,14 @@ def _csv_in_time_order(report: DataFrame) -> DataFrameWriter:
     return as_text.write.format("csv").options(**_CSV_OPTIONS)
 
 
-def export_report(star: Star, folder: str, max_traffic_id: int | None = None) -> DataFrame:
+def export_report(star: Star, folder: str) -> DataFrame:
     """Write the CSV export and all summaries as one edition, and return the exported rows.
 
     The star is joined once for all outputs. The CSV files, taken by name, are in order of time.
     """
     star.register_views()
     spread = star.with_facts(spread_if_small(star.facts, "traffic_id"))
-    report = materialize(report_rows(spread, max_traffic_id).select(*REPORT_COLUMNS))
+    report = materialize(report_rows(spread).select(*REPORT_COLUMNS))
     outputs = {EXPORT_NAME: _csv_in_time_order(report)}
     for name, summarize in SUMMARIES.items():
         outputs[f"{name}.parquet"] = summarize(report).write.format("parquet")
@@ -57,14 +57,11 @@ def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 
 
 def traffic_report_export(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    max_traffic_id: int | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the report rows as CSV, with their frequencies and the three volume summaries.
 
     The star's tables are also left as views for ``spark.sql``. Returns the exported rows.
     """
     star = Star.read(spark, data_dir)
-    return export_report(star, output_folder(spark, output_dir), max_traffic_id)
+    return export_report(star, output_folder(spark, output_dir))

@@ -38,13 +38,8 @@ REPORT_COLUMNS = (
 KEY_FIELDS = ("reading_ts", *FLOW_METRICS)
 
 
-def report_rows(star: Star, max_traffic_id: int | None = None) -> DataFrame:
-    """Join the star, and derive the peak band and two measures. The five ids stay in the rows.
-
-    ``max_traffic_id`` reports on the facts as they stood when that id was the highest.
-    """
-    if max_traffic_id is not None:
-        star = star.with_facts(star.facts.where(F.col("traffic_id") <= max_traffic_id))
+def report_rows(star: Star) -> DataFrame:
+    """Join the star, and derive the peak band and two measures. The five ids stay in the rows."""
     return _timed_and_derived(star.joined())
 
 

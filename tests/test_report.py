@@ -5,14 +5,14 @@ from pathlib import Path
 
 import pytest
 
+from lanewise.analytics.conditions import speed_density_curve
 from lanewise.reports.export import EXPORT_NAME, read_export, traffic_report_export
 from lanewise.reports.profiles import report_row_frequency
-from lanewise.reports.rows import REPORT_COLUMNS, report_rows
+from lanewise.reports.rows import REPORT_COLUMNS
 from lanewise.reports.volumes import volume_by_weather
+from lanewise.schemas import FLOW_METRICS
 from lanewise.storage.editions import latest_edition
-from lanewise.warehouse.star import Star
-from tests.support.compare import assert_matches, defined_rows
-from tests.support.tables import column_of
+from tests.support.compare import assert_matches
 
 
 @pytest.fixture(scope="module")
@@ -60,10 +60,22 @@ def test_the_star_can_be_queried_by_name_afterwards(export):
     assert joined.count() >= export[1].count()
 
 
-def test_a_report_can_stop_at_an_id(spark, odd_tables):
-    ids = sorted(defined_rows(odd_tables, "report_rows")["traffic_id"].tolist())
-    capped = report_rows(Star.read(spark, odd_tables), max_traffic_id=ids[9])
-    assert column_of(capped, "traffic_id") == ids[:10]
+@pytest.mark.parametrize(
+    ("job", "pushed"),
+    [
+        (speed_density_curve, [f"GreaterThanOrEqual({metric},0.0)" for metric in FLOW_METRICS]),
+        (report_row_frequency, ["Not(EqualTo(traffic_density,0.0))"]),
+    ],
+)
+def test_filters_reach_the_scans_past_a_salted_join(spark, small_tables, capsys, job, pushed):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    job(session, small_tables).explain("formatted")
+    plan = capsys.readouterr().out
+    scans = " ".join(line for line in plan.splitlines() if line.startswith("PushedFilters"))
+    assert "_salt" in plan
+    assert [test for test in [*pushed, "IsNotNull(reading_ts)"] if test not in scans] == []
 
 
 def test_the_most_frequent_rows_come_first(spark, odd_tables):
