@@ -4,7 +4,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from lanewise.analytics import conditions, correlations, locations, seasonality, series, trends
+from lanewise.analytics import (
+    conditions,
+    correlations,
+    delays,
+    locations,
+    seasonality,
+    series,
+    trends,
+)
 from lanewise.models import (
     congestion,
     faulty_sensors,
@@ -15,7 +23,7 @@ from lanewise.models import (
     volume_forecast,
 )
 from lanewise.plans import full_run
-from lanewise.quality import feed_repair, missing, outliers, stable_ranges, stuck_sensors
+from lanewise.quality import drift, feed_repair, missing, outliers, stable_ranges, stuck_sensors
 from lanewise.reports import export, profiles, volumes
 from lanewise.streaming import (
     alerts,
@@ -28,9 +36,19 @@ from lanewise.streaming import (
     report_refresh,
     store,
     upserts,
+    warehouse_load,
     windows,
 )
-from lanewise.warehouse import backfill, deliveries, dimensions, history, integrity, loads, transfer
+from lanewise.warehouse import (
+    backfill,
+    database_load,
+    deliveries,
+    dimensions,
+    history,
+    integrity,
+    loads,
+    transfer,
+)
 
 Job = Callable[..., DataFrame]
 
@@ -48,6 +66,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         integrity.star_integrity_audit,
         integrity.repair_repeated_loads,
         transfer.database_table_transfer,
+        database_load.database_warehouse_load,
         history.unified_reading_history,
     ),
     "reports": (
@@ -89,6 +108,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         monitoring.stream_silent_locations,
         feed_matching.stream_feed_matching,
         report_refresh.stream_report_refresh,
+        warehouse_load.stream_warehouse_load,
     ),
     "quality": (
         missing.fill_missing_metrics,
@@ -96,11 +116,13 @@ AREAS: dict[str, tuple[Job, ...]] = {
         outliers.remove_outliers_approx,
         outliers.remove_outliers_one_pass,
         outliers.remove_outliers_exact,
+        outliers.cleaned_row_frequency,
         outliers.location_outlier_flags,
         stable_ranges.remove_outliers_until_stable,
         stuck_sensors.stuck_sensor_runs,
         feed_repair.quarantine_repair,
         feed_repair.store_reconciliation,
+        drift.delivery_drift_check,
     ),
     "analytics": (
         locations.daily_location_summary,
@@ -118,6 +140,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         series.resample_speed_series,
         series.incident_recovery_times,
         seasonality.seasonally_adjusted_volume,
+        delays.vehicle_delay_hours,
     ),
     "models": (
         congestion.congestion_classifier,

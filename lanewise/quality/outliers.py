@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from lanewise.operators.joins import lookup
 from lanewise.operators.quantiles import order_statistics, overall_order_statistics
 from lanewise.quality.fences import QUARTILES, exact_quartiles, fences
-from lanewise.reports.rows import REPORT_METRICS, clean_rows, read_lean_rows
+from lanewise.reports.profiles import most_frequent_first, row_frequency
+from lanewise.reports.rows import REPORT_METRICS, clean_rows, lean_rows, read_lean_rows
 from lanewise.schemas import METRICS
 from lanewise.sources.tables import read_table
 from lanewise.storage.editions import write_table
 from lanewise.storage.scratch import materialize, output_folder
-from lanewise.warehouse.star import FACTS
+from lanewise.warehouse.star import FACTS, Star
 
 DEFAULT_RANK_ERROR = 0.05
 # Merging the sketches of many tasks loses some precision, so they are kept finer than asked for.
@@ -170,6 +171,17 @@ def remove_outliers_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return trim_exactly(materialize(_clean_readings(spark, data_dir)), REPORT_METRICS)
 
 
+def cleaned_row_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how often each complete report row occurs once the outliers are removed exactly.
+
+    The most frequent rows come first.
+    """
+    star = Star.read(spark, data_dir)
+    clean = materialize(clean_rows(lean_rows(star)).select(*star.facts.columns))
+    survivors = star.with_facts(trim_exactly(clean, REPORT_METRICS))
+    return most_frequent_first(row_frequency(survivors.joined()))
+
+
 def location_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag values that are outliers for their own location, one row per fact and metric.
 

@@ -21,6 +21,12 @@ def row_frequency(rows: DataFrame) -> DataFrame:
     return complete.groupBy(*values).agg(F.count("*").alias("row_count"))
 
 
+def most_frequent_first(counted: DataFrame) -> DataFrame:
+    """The rows of :func:`row_frequency` in falling order of their count."""
+    # Nearly all counts are 1. The hash breaks that tie, or one task would sort all those rows.
+    return counted.orderBy(F.desc("row_count"), F.xxhash64(*counted.columns))
+
+
 def report_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in each column of the report."""
     return null_counts(read_report_rows(spark, data_dir).select(*REPORT_COLUMNS))
@@ -36,9 +42,7 @@ def report_row_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The most frequent rows come first.
     """
-    counted = row_frequency(read_report_rows(spark, data_dir))
-    # Nearly all counts are 1. The hash breaks that tie, or one task would sort all those rows.
-    return counted.orderBy(F.desc("row_count"), F.xxhash64(*counted.columns))
+    return most_frequent_first(row_frequency(read_report_rows(spark, data_dir)))
 
 
 def preview_complete_facts(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

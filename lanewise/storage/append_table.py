@@ -44,6 +44,11 @@ class AppendTable:
         found = [path] if files.exists(self.spark, path) else []
         return read_folders(self.spark, self.schema, found)
 
+    def read_loads(self, prefix: str) -> DataFrame:
+        """The rows of the loads whose names start with ``prefix``."""
+        paths = [self._path_of(load) for load in self.loads() if load.startswith(prefix)]
+        return read_folders(self.spark, self.schema, paths)
+
     def append(self, rows: DataFrame, load: str | int | None = None) -> DataFrame:
         """Store ``rows`` unless the load is there already, and return the load read back.
 

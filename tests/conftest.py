@@ -14,6 +14,13 @@ from tests.support.odd_tables import write_odd_tables
 pytest.register_assert_rewrite("tests.support.compare")
 
 
+def sample_tables(scale: str) -> str:
+    """The folder of the sample tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session. Its time zone is far from UTC, which must not show in any result."""
@@ -46,13 +53,13 @@ def as_if_huge(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     """The smallest set of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
     """Sample tables with enough rows to measure a model or an estimate."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,9 @@ from lanewise.reports.volumes import volume_by_peak
 from lanewise.schemas import MESSAGE
 from lanewise.sources.database import Database, choose_database
 from lanewise.sources.topics import from_kafka_records, to_kafka_records
+from lanewise.streaming.ingest import stream_sensor_ingest
 from lanewise.streaming.options import StreamOptions
+from lanewise.warehouse.database_load import database_warehouse_load
 from lanewise.warehouse.star import Star
 from lanewise.warehouse.transfer import append_star
 from tests.support.compare import assert_matches
@@ -22,6 +24,52 @@ def test_a_repeated_append_adds_only_the_missing_rows(spark, out):
     assert stored.rdd.getNumPartitions() == database.connections
 
 
+def test_a_partition_that_is_written_twice_is_stored_once(spark, out, monkeypatch):
+    append, twice = Database.append, [spark.range(0, 10, numPartitions=1)]
+
+    def append_with_a_retried_task(database, rows, table):
+        if twice and not rows.isEmpty():
+            append(database, twice.pop(), table)
+        append(database, rows, table)
+
+    monkeypatch.setattr(Database, "append", append_with_a_retried_task)
+    database = Database.embedded(spark, out)
+    for _ in range(2):
+        database.append_missing(spark.range(0, 20, numPartitions=2), "numbers", "id")
+    assert not twice and column_of(database.read("numbers", "id"), "id") == list(range(20))
+
+
+def test_one_read_feeds_the_database_the_alerts_and_the_quarantine(spark, odd_tables, out):
+    database = Database.embedded(spark, out)
+    routed = stream_sensor_ingest(spark, odd_tables, out, database=database, database_table="live")
+    assert_matches(routed, odd_tables, "stream_sensor_ingest")
+    stored = database.read("live", "message_id").drop("batch_id")
+    assert_matches(stored, odd_tables, "stream_database_append")
+    indexes = database.query("SELECT conglomeratename AS name FROM sys.sysconglomerates")
+    assert {"LIVE_MESSAGE_ID", "LIVE_BATCH_ID"} <= set(column_of(indexes, "NAME"))
+
+
+def test_a_delivery_is_loaded_into_a_database_once(spark, odd_tables, out):
+    database, star = Database.embedded(spark, out), Star.read(spark, odd_tables)
+    times = star.tables["dim_time"].toDF("time_id", "timestamp", "hour", "day_of_week")
+    append_star(Star({**star.tables, "dim_time": times}), database)
+    database_warehouse_load(spark, odd_tables, out, database)
+    members = database.read("dim_time", "time_id").count()
+    appended = database_warehouse_load(spark, odd_tables, out, database)
+
+    values = appended.drop("traffic_id", "time_id", "location_id")
+    assert_matches(values, odd_tables, "facts_with_new_members")
+    assert database.read("dim_time", "time_id").count() == members > times.count()
+    ids = [*column_of(star.facts, "traffic_id"), *column_of(appended, "traffic_id")]
+    assert column_of(database.read("fact_traffic", "traffic_id"), "traffic_id") == ids
+
+
+def test_a_broker_gives_a_hundred_messages_a_batch_unless_told_otherwise(spark):
+    topic = StreamOptions(brokers="broker.invalid:9092").topic(spark, "unused")
+    assert topic.stream_options() == {**topic.source_options(), "maxOffsetsPerTrigger": "100"}
+    assert topic.stream_options(7)["maxOffsetsPerTrigger"] == "7"
+
+
 def test_a_report_runs_on_a_database_with_other_names_for_the_time(spark, odd_tables, out):
     database, tables = Database.embedded(spark, out), dict(Star.read(spark, odd_tables).tables)
     other_names = {"reading_ts": "Timestamp", "hour_of_day": "hour"}

@@ -10,6 +10,7 @@ from lanewise.analytics.trends import active_locations_approx
 from lanewise.quality.outliers import (
     metric_quartiles_approx,
     remove_outliers_approx,
+    remove_outliers_one_pass,
     trim_approximately,
     trim_at_once,
 )
@@ -46,6 +47,15 @@ def test_each_trimming_step_accounts_for_its_survivors(spark, medium_tables, out
     assert column_of(written, "traffic_id") == sorted(survivors.traffic_id)
 
 
+def test_one_pass_keeps_the_rows_within_all_fences(spark, small_tables):
+    clean = defined_rows(small_tables, "report_clean_rows")
+    metrics = clean[list(REPORT_METRICS)]
+    q1, q3 = np.nanquantile(metrics, [0.25, 0.75], axis=0, method="inverted_cdf")
+    inside = (metrics >= q1 - 1.5 * (q3 - q1)) & (metrics <= q3 + 1.5 * (q3 - q1))
+    kept = remove_outliers_one_pass(spark, small_tables, rank_error=1e-5)
+    assert column_of(kept, "traffic_id") == sorted(clean.traffic_id[inside.all(axis=1)])
+
+
 def test_trimming_at_once_sets_all_fences_before_removing_anything(spark):
     usual = [(1.0, 5.0)] * 8
     rows = spark.createDataFrame([*usual, (1.0, 6.0), *[(99.0, 6.0)] * 2], "a double, b double")

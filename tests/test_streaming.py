@@ -7,18 +7,23 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from lanewise.catalog import JOBS
 from lanewise.plans.full_run import run_all_jobs
-from lanewise.sources.sensor_format import low_speed_alerts
+from lanewise.reports.rows import read_report_rows
+from lanewise.sources.topics import FolderTopic
+from lanewise.streaming.episodes import read_episodes
 from lanewise.streaming.ingest import legacy_stream_normalize, stream_sensor_ingest
-from lanewise.streaming.monitoring import stream_batch_log
+from lanewise.streaming.monitoring import LOGGED_FILES_PER_BATCH, read_outages, stream_batch_log
 from lanewise.streaming.notices import stream_alert_throttle
-from lanewise.streaming.options import CATCH_UP, StreamOptions
-from lanewise.streaming.sinks import show_stream
+from lanewise.streaming.options import StreamOptions
+from lanewise.streaming.store import stream_append_with_restart
 from lanewise.streaming.upserts import READING_KEY, stream_dedup_readings, stream_drop_resends
+from lanewise.streaming.warehouse_load import stream_warehouse_load
 from lanewise.streaming.windows import (
     SPEED_QUANTILES,
+    read_sliding_road_speed,
     stream_hourly_location_stats,
     stream_speed_quantiles,
 )
@@ -27,6 +32,7 @@ from tests.support.odd_tables import FILES_PER_STREAM
 from tests.support.tables import add_file, column_of, payload, reading, rows_of, utc
 
 FILE_BY_FILE = StreamOptions(batch_limit=1)
+FEEDS = {"legacy_stream_normalize": "legacy_messages", "stream_report_refresh": "fact_traffic"}
 
 
 def forget_last_commit(folder):
@@ -57,13 +63,18 @@ def send(data_dir, arrivals, **fields):
         "stream_congestion_episodes",
         "stream_alert_throttle",
         "stream_feed_matching",
+        "legacy_stream_normalize",
+        "stream_quarantine",
+        "stream_quality_by_hour",
+        "stream_report_refresh",
     ],
 )
 def test_a_restart_with_a_repeated_batch_loses_and_doubles_nothing(
     spark, odd_tables, tmp_path, out, name
 ):
     def later_messages(folder, names):
-        return sorted(names)[1:] if "sensor_messages" in str(folder) else []
+        streamed = FEEDS.get(name, "sensor_messages")
+        return sorted(names)[1:] if streamed in str(folder) else []
 
     growing = str(shutil.copytree(odd_tables, tmp_path / "data", ignore=later_messages))
     JOBS[name](spark, growing, out)
@@ -73,6 +84,17 @@ def test_a_restart_with_a_repeated_batch_loses_and_doubles_nothing(
     assert_matches(JOBS[name](spark, growing, out), odd_tables, name)
 
 
+def test_live_readings_become_facts_once_and_reports_see_them(spark, odd_tables, out):
+    stream_warehouse_load(spark, odd_tables, out, StreamOptions(batch_limit=FILES_PER_STREAM - 1))
+    forget_last_commit(out)
+    facts = stream_warehouse_load(spark, odd_tables, out)
+    chosen = ("traffic_id", "time_id", "weather_id", "incident_id", "congestion_id")
+    assert_matches(facts.drop(*chosen), odd_tables, "live_facts")
+    stored = spark.read.parquet(f"{odd_tables}/fact_traffic.parquet")
+    reported = read_report_rows(spark, out).join(stored, "traffic_id", "left_anti")
+    assert column_of(reported, "traffic_id") == sorted(set(column_of(facts, "traffic_id")))
+
+
 def test_a_failing_output_ends_the_stream_and_a_rerun_completes_it(spark, odd_tables, out):
     obstacle = Path(out, "quarantine.parquet")
     obstacle.parent.mkdir()
@@ -156,11 +178,35 @@ def test_resends_are_dropped_within_the_horizon_and_forgotten_after_it(spark, tm
     assert kept() == [1, 3, 4]
 
 
-@pytest.mark.parametrize(("options", "batches"), [(FILE_BY_FILE, FILES_PER_STREAM), (CATCH_UP, 4)])
-def test_the_batch_log_accounts_for_every_message(spark, odd_tables, options, batches):
-    log = stream_batch_log(spark, odd_tables, options=options).toPandas().sort_values("batch_id")
+def test_no_first_reading_is_lost_when_the_topic_is_out_of_order(spark, tmp_path, out):
+    for number, day in enumerate(["2024-04-20", "2024-04-30", "2024-03-01", "2024-02-01"]):
+        send(tmp_path, {number: day, number + 10: day}, Traffic_Volume=number)
+    kept = stream_drop_resends(spark, str(tmp_path), out, FILE_BY_FILE)
+    assert column_of(kept, "message_id") == [0, 1, 2, 3]
+
+
+def test_the_batch_log_limits_files_by_default_and_follows_a_growing_topic(spark, tmp_path, out):
+    for number in range(LOGGED_FILES_PER_BATCH + 1):
+        send(tmp_path, {number: "2024-03-01"})
+    stream_batch_log(spark, str(tmp_path), out)
+    send(tmp_path, {100: "2024-03-01", 101: "2024-03-01"})
+    log = stream_batch_log(spark, str(tmp_path), out).orderBy("batch_id")
+    assert log["rows_read", "backlog"].collect() == [(LOGGED_FILES_PER_BATCH, 3), (1, 2), (2, 0)]
+
+
+def test_a_rehearsal_stops_midway_and_takes_up_later_messages(spark, tmp_path, out):
+    add_file(tmp_path, "stream_store", [])
+    for last in (2, 4):
+        send(tmp_path, {last - 1: "2024-03-01", last: "2024-03-01"})
+        assert stream_append_with_restart(spark, str(tmp_path), out).count() == last
+    assert column_of(spark.read.json(f"{out}/batch_log"), "rows_read") == [1, 1, 1, 1]
+    assert stream_append_with_restart(spark, str(tmp_path), out).count() == 4
+
+
+def test_the_batch_log_accounts_for_every_message(spark, odd_tables):
+    log = stream_batch_log(spark, odd_tables, options=FILE_BY_FILE).orderBy("batch_id").toPandas()
     routes = defined_rows(odd_tables, "checked_messages").route
-    assert list(log.batch_id) == list(range(batches))
+    assert list(log.batch_id) == list(range(FILES_PER_STREAM))
     assert list(log.backlog) == list(len(routes) - log.rows_read.cumsum())
     assert (log.backlog.iloc[-1], log.rows_written.sum()) == (0, (routes == "valid").sum())
 
@@ -192,6 +238,46 @@ def test_a_full_run_fails_with_its_stage_and_a_rerun_doubles_nothing(
     assert_matches(run_all_jobs(spark, odd_tables, out), odd_tables, "run_all_jobs")
 
 
-def test_a_stream_can_be_shown_on_the_console(spark, odd_tables, out):
-    show_stream(low_speed_alerts(CATCH_UP.messages(spark, odd_tables)), out, CATCH_UP)
-    assert Path(out, "checkpoint", "commits", "0").exists()
+def test_a_full_run_counts_a_twice_published_delivery_once(spark, odd_tables, out):
+    class RepeatingTopic(FolderTopic):
+        may_repeat = True
+
+        def publish(self, messages, delivery):
+            marked = F.map_concat("headers", F.create_map(F.lit("delivery"), F.lit(delivery)))
+            for attempt in ("stopped", "finished"):
+                super().publish(messages.withColumn("headers", marked), attempt)
+
+    class Options(StreamOptions):
+        def topic(self, spark, data_dir, name=None):
+            return RepeatingTopic(spark, f"{data_dir}/topic")
+
+    assert_matches(run_all_jobs(spark, odd_tables, out, Options()), odd_tables, "run_all_jobs")
+
+
+@pytest.mark.parametrize(
+    ("name", "read", "column", "expected"),
+    [
+        ("stream_congestion_episodes", read_episodes, "alerts", [1, 2]),
+        ("stream_silent_locations", read_outages, "silent_seconds", [7200]),
+        ("stream_sliding_road_speed", read_sliding_road_speed, "readings", [1] * 6 + [2] * 3),
+    ],
+)
+def test_results_can_be_read_while_the_stream_runs(
+    spark, tmp_path, out, name, read, column, expected
+):
+    add_file(tmp_path, "dim_location", [])
+    arguments = (spark, str(tmp_path), out, StreamOptions(interval="100 milliseconds"))
+    job = threading.Thread(target=JOBS[name], args=arguments, daemon=True)
+    send(tmp_path, {1: "2024-03-01 23:55:00"}, time="2024-03-01 23:55:00", Traffic_Speed=1)
+    job.start()
+    while job.is_alive() and not spark.streams.active:
+        time.sleep(0.1)
+    [query] = spark.streams.active
+    try:
+        for number, at in enumerate(["2024-03-02 00:05:00", "2024-03-02 02:05:00"], 2):
+            send(tmp_path, {number: at}, time=at, Traffic_Speed=1)
+        query.processAllAvailable()
+        assert column_of(read(spark, out), column) == expected and query.isActive
+    finally:
+        query.stop()
+        job.join(60)
