@@ -10,14 +10,12 @@ from lanewise.operators.sizes import spread_if_small
 from lanewise.sources.tables import table_path
 from lanewise.storage.scratch import materialize
 
-# While a step is stored, adaptive execution splits every join partition that a hot key inflates,
-# and texts reach Python in small batches. Afterwards its shuffle files go at once, as nothing can
-# need them again.
+# While a step is stored, adaptive execution splits every join partition that a hot key inflates.
+# Afterwards its shuffle files go at once, as nothing can need them again.
 _STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4000k",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
@@ -29,15 +27,18 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 @contextmanager
 def step_settings(spark: SparkSession) -> Iterator[None]:
-    """Split skewed joins, bound Arrow batches and free shuffle files during the block."""
-    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+    """Split skewed joins and free shuffle files during the block."""
+    before = {name: spark.conf.get(name, None) for name in _STEP_SETTINGS}
     try:
         for name, value in _STEP_SETTINGS.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def stored(rows: DataFrame) -> DataFrame:

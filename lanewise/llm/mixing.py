@@ -76,7 +76,7 @@ def mix_sources(
     ``identified``), other columns are ignored, and no rows give no rows.
     """
     spark = docs.sparkSession
-    docs = identified(docs.select("doc_id", "text", "source"))
+    docs = in_small_batches(identified(docs.select("doc_id", "text", "source")))
     size = map_texts(lambda texts: pa.array(texts.words().counts), "text", "long")
     sized = stored(docs.select("doc_id", "source", size.alias("size")))
     totals = dict(sized.groupBy("source").sum("size").limit(MAX_SOURCES + 1).collect())

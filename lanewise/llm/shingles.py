@@ -23,7 +23,7 @@ from lanewise.llm.arrays import (
     unpack,
 )
 from lanewise.llm.frames import parts_for, stored
-from lanewise.llm.text import Texts, ngram_hashes, slices
+from lanewise.llm.text import Texts, in_small_batches, ngram_hashes, slices
 
 BUCKET_SHINGLES = 1_000_000
 # The most shingles that are spread over all buckets instead of being counted in one.
@@ -67,6 +67,7 @@ def shared_shingles(docs: DataFrame, width: int) -> SharedShingles:
     A first scan sizes the buckets and finds the hot shingles, which repeat even within small blocks
     of documents. Those are salted by document, so no bucket gets more than its share.
     """
+    docs = in_small_batches(docs)
     census = stored(
         docs.mapInArrow(partial(_census, width), "doc_id long, home long, shingle long, n long")
     )
