@@ -44,6 +44,7 @@ ARTICLE_WORDS = "article content entry main post story".split()
 # A tag path is a set of these, held as the bits of a number.
 _PATH_ITEMS = (*BLOCK_TAGS, "a", "svg", "hidden", "furniture word", "article word", "page header")
 BIT = {name: 1 << place for place, name in enumerate(_PATH_ITEMS)}
+ARTICLE_MARKS = BIT["article"] | BIT["main"] | BIT["article word"]
 WORD_BUCKETS = 32
 
 _TAG_NUMBERS = {name: number for number, name in enumerate(BLOCK_TAGS)}
@@ -60,6 +61,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A name such as "has-sidebar" describes what lies around an element, not the element.
+_LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
@@ -93,7 +96,7 @@ def leaf_blocks(html: str | None) -> list[Block]:
         if text:
             reader.text(text)
     reader.end_block()
-    return reader.blocks
+    return _outside_page_form(reader.blocks)
 
 
 def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
@@ -151,6 +154,8 @@ class _Reader:
             self._path |= _attribute_bits(attributes)
         if tag == "header" and not self._open["article"]:
             self._path |= BIT["page header"]
+        elif tag == "main":
+            self._path &= ~(BIT["form"] | BIT["furniture word"])
 
     def end(self, tag: str) -> None:
         is_block, before = tag in _TAG_NUMBERS, self._open[tag]
@@ -187,6 +192,14 @@ class _Reader:
             self._lowest_depth = min(self._lowest_depth, len(self._open_blocks))
 
 
+def _outside_page_form(blocks: list[Block]) -> list[Block]:
+    """Some frameworks wrap a whole article page in one form, which then marks nothing."""
+    wrapped = all(block.path & BIT["form"] for block in blocks)
+    if wrapped and any(block.path & (ARTICLE_MARKS | BIT["h1"]) for block in blocks):
+        return [block._replace(path=block.path & ~BIT["form"]) for block in blocks]
+    return blocks
+
+
 def _decoded(text: str) -> str:
     # Eight digits are beyond Unicode already, and Python refuses to read thousands.
     return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
@@ -197,7 +210,7 @@ def _attribute_bits(attributes: str) -> int:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            for word in _NAME_WORD.findall(value):
+            for word in _NAME_WORD.findall(_LAYOUT_NAME.sub("", value)):
                 bits |= _WORD_BITS.get(word.lower(), 0)
         elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
             bits |= BIT["hidden"]

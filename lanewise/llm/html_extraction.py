@@ -29,8 +29,8 @@ def fit_block_labeller(
     pages: DataFrame,
     max_pages: int = 200,
     max_page_bytes: int = 2**18,
-    layouts: int = 800,
-    steps: int = 300,
+    layouts: int = 2000,
+    steps: int = 500,
     seed: int = 0,
 ) -> Weights:
     """Train the labeller for pages (``url``, ``html``) that have no labels.
@@ -48,7 +48,7 @@ def fit_block_labeller(
     return fit_to_examples([*filter(None, map(self_labelled, parsed)), *made], steps, seed)
 
 
-def fit_to_examples(examples: Sequence[Example], steps: int = 300, seed: int = 0) -> Weights:
+def fit_to_examples(examples: Sequence[Example], steps: int = 500, seed: int = 0) -> Weights:
     """Train the labeller on pages given as their ``leaf_blocks`` and which of those to keep."""
     sequences = []
     for blocks, labels in examples:

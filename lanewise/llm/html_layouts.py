@@ -8,11 +8,17 @@ import random
 from collections.abc import Sequence
 from html import escape
 
-from lanewise.llm.html_blocks import ARTICLE_WORDS, BIT, FURNITURE_WORDS, Block, leaf_blocks
+from lanewise.llm.html_blocks import (
+    ARTICLE_MARKS,
+    ARTICLE_WORDS,
+    BIT,
+    FURNITURE_WORDS,
+    Block,
+    leaf_blocks,
+)
 
 Example = tuple[list[Block], list[bool]]
 
-_ARTICLE = sum(BIT[name] for name in ("article", "main", "article word"))
 _FURNITURE_TAGS = "aside button dialog footer form iframe menu nav noscript select template".split()
 _FURNITURE = sum(
     BIT[name] for name in (*_FURNITURE_TAGS, "svg", "hidden", "furniture word", "page header")
@@ -25,7 +31,7 @@ def self_labelled(blocks: list[Block]) -> Example | None:
     """The blocks labelled by their own markup, if that tells an article from furniture."""
     if not any(block.path & _FURNITURE for block in blocks):
         return None
-    for marks in (BIT["article"], _ARTICLE):
+    for marks in (BIT["article"], ARTICLE_MARKS):
         labels = [bool(block.path & marks and not block.path & _FURNITURE) for block in blocks]
         if any(labels):
             return blocks, labels
@@ -42,11 +48,11 @@ class Layouts:
 
     def example(self) -> Example:
         """The blocks and labels of one new page."""
-        self._marking = self._rng.choice([0.0, 0.0, 0.6, 1.0, 1.0])
+        self._marking = self._rng.choice([0.0, 0.0, 0.5, 0.5, 0.7, 1.0, 1.0])
         top = self._some([self._notice, self._masthead, self._menu, self._menu, self._advert], 0.6)
         after = self._some([self._comments, self._sidebar, self._form, self._advert], 0.5)
-        middle = self._some([self._sidebar], 0.25) + self._article() + after
-        if self._marking == 1 and self._chance(0.3):
+        middle = self._some([self._sidebar, self._advert], 0.25) + self._article() + after
+        if self._marking and self._chance(0.35):
             middle = self._part(middle, ["main"], ARTICLE_WORDS)
         bottom = self._some([self._footer], 0.85) + self._some([self._notice], 0.2)
         page = self._nested(top + self._nested(middle) + bottom)
@@ -119,19 +125,20 @@ class Layouts:
         return f"<form>{prompt}<input><button>{self._text(1, 2)}</button></form>"
 
     def _sidebar(self) -> str:
-        teaser = self._element("p p div article", self._text(8, 90)) * self._chance(0.5)
+        tags = "p div article" if self._marking == 1 else "p div"
+        teaser = self._element(tags, self._text(8, 90)) * self._chance(0.5)
         heading = self._element("h2 h3 h4", self._text(1, 3)) * self._chance(0.7)
         parts = self._rng.sample([self._links(9), teaser], 2)
         return self._part(heading + "".join(parts), ["aside"])
 
     def _comments(self) -> str:
         item = self._rng.choice(["div", "div", "li", "article" if self._marking == 1 else "div"])
-        author = self._rng.choice(["b", "a", "div", "span", "h4", "p"])
+        author = self._element("b a div span h4 p", "{author}") * self._chance(0.8)
         body = self._rng.choice(["<p>{}</p>", "<div>{}</div>", '<p class="content">{}</p>'])
-        reply = f"<a>{self._text(1, 1)}</a>" * self._chance(0.4)
+        reply = "<a>{author}</a>" * self._chance(0.3)
         comments = "".join(
-            self._element(
-                item, self._element(author, self._text(1, 5)) + body.format(self._text(5, 120))
+            self._element(item, author + body + reply).format(
+                self._text(5, 120), author=self._text(1, 5)
             )
             for _ in range(self._number(1, 6))
         )
@@ -148,7 +155,7 @@ class Layouts:
 
     def _insert(self) -> str:
         """Something other than a paragraph within an article."""
-        kind = self._rng.randrange(6)
+        kind = self._rng.randrange(9 if self._marking else 5)
         if kind < 2:
             return self._element("h2 h2 h3 h4 h5 h6", _FLAG + self._text(1, 10))
         if kind == 2:
@@ -159,21 +166,29 @@ class Layouts:
             )
             items = (item + _FLAG + self._text(1, 40) for _ in range(self._number(2, 5)))
             return self._element(outer, "".join(items))
+        if kind > 4:
+            # Text between paragraphs can be told from them only by its mark, so it always has one.
+            marked = self._rng.choice(['div class="ad"', 'p class="notice"', "aside", "div hidden"])
+            return f"<{marked}>{self._nested(self._text(2, 90))}</{marked.split()[0]}>"
         if self._marking == 1:
             return self._rng.choice([self._advert, self._sidebar, self._form, self._comments])()
         return self._part(self._links(6))
 
     def _paragraphs(self) -> str:
+        if self._chance(0.1):
+            return "<br><br>".join(self._prose() for _ in range(self._number(2, 8)))
         tag = self._rng.choice(["p", "p", "p", "div"])
         return "".join(
-            f"<{tag}>{self._prose()}</{tag}>" + (self._insert() if self._chance(0.2) else "")
+            f"<{tag}>{self._prose()}</{tag}>" + (self._insert() if self._chance(0.3) else "")
             for _ in range(self._number(1, 18))
         )
 
     def _article(self) -> str:
-        title = self._element("h1 h1 h1 h2", _FLAG + self._text(1, 16)) * self._chance(0.85)
-        body = self._element("div section", self._paragraphs()) if self._chance(0.3) else ""
+        title = self._element("h1 h1 h1 h1 h2 div", _FLAG + self._text(1, 16)) * self._chance(0.85)
+        body = self._nested(self._paragraphs())
+        while self._chance(0.15):
+            heading = self._element("h2 h3", _FLAG + self._text(1, 20))
+            body = self._nested(body + self._element("section", heading + self._paragraphs()))
         if self._marking == 1 and self._chance(0.15):
-            return f"<article><header>{title}</header>{body or self._paragraphs()}</article>"
-        content = title + (body or self._paragraphs())
-        return self._part(content, ["article", "article", "main"], ARTICLE_WORDS)
+            return f"<article><header>{title}</header>{body}</article>"
+        return self._part(self._nested(title) + body, ["article", "article", "main"], ARTICLE_WORDS)

@@ -28,6 +28,8 @@ TEMPLATES = [
     <div><div><h1>{0}</h1><p>{1}</p><p>{2}</p><p>{3}</p></div>
     <div><h3>Readers</h3><div><a>ann</a><p>{4}</p></div><div><a>bo</a><p>{5}</p></div></div></div>
     <div><a>Imprint</a> | <a>Contact</a></div>""",
+    """<form><div class="menu"><a>Home</a></div><div class="page with-sidebar"><div id="content">
+    <h1>{0}</h1>{1}<br><br>{2}<br><br>{3}</div><aside>{4}</aside></div><footer>{5}</footer>""",
 ]
 
 
@@ -86,7 +88,7 @@ def test_context_reaches_both_ways_within_a_page_and_no_further():
     assert (logits(weights, features, bounds) != before).tolist() == [True] * 5 + [False] * 3
 
 
-@pytest.mark.parametrize("template", TEMPLATES, ids=["tags", "classes", "unmarked"])
+@pytest.mark.parametrize("template", TEMPLATES, ids=["tags", "classes", "unmarked", "wrapped"])
 def test_the_article_of_unseen_templates(labeller, template):
     rng = random.Random(3)
     fillings = [[prose(rng, size) for size in (6, 80, 4, 50, 30, 40, 50, 60)] for _ in range(20)]
