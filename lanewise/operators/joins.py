@@ -38,7 +38,7 @@ def lookup(
             wanted = F.broadcast(rows.select(*keys))
             table = materialize(_join(table, wanted, keys, "left_semi", match_nulls))
         elif skewed and (salts := _salts_of_hot_keys(rows, keys)) is not None:
-            rows = rows.withColumn("_salt", F.pmod(_row_hash(rows), salts))
+            rows = rows.withColumn("_salt", F.pmod(_salt_source(rows), salts))
             table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
             keys.append("_salt")
     table = F.broadcast(table) if fits_broadcast(table) else table
@@ -88,7 +88,11 @@ def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"coalesce(map({', '.join(hot)})[{key_hash}], 1)") if hot else None
 
 
-def _row_hash(rows: DataFrame) -> Column:
-    """A salt that is the same when a lost task is run again, and that filters can pass."""
+def _salt_source(rows: DataFrame) -> Column:
+    """A number that is the same when a lost task is run again.
+
+    Filters can pass the hash of an id. Rows without an id may be equal in every column, and only
+    their partition tells them apart; filter those before the join.
+    """
     ids = [name for name in ROW_IDS if name in rows.columns]
-    return F.hash(*(ids or (name for name, kind in rows.dtypes if "map<" not in kind)))
+    return F.hash(*ids) if ids else F.spark_partition_id()
