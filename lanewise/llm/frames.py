@@ -1,14 +1,16 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import copy_context
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.operators.sizes import spread_if_small
 from lanewise.sources.tables import table_path
-from lanewise.storage.scratch import materialize
+from lanewise.storage.scratch import materialize, scratch_scope
 
 # While a step is stored, adaptive execution splits every join partition that a hot key inflates.
 # Afterwards its shuffle files go at once, as nothing can need them again.
@@ -47,6 +49,18 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def tidy(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step store its result, and remove the scratch tables that it wrote on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments: object, **keywords: object) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope(rows.sparkSession):
+            return outside.run(stored, step(rows, *arguments, **keywords))
+
+    return run
+
+
 def column(name: str) -> Column:
     """The column of this exact name, whatever characters it holds."""
     return F.col("`" + name.replace("`", "``") + "`")

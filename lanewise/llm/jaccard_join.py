@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.arrays import bounds_of, equal_runs, ranges, run_sums, unpack
 from lanewise.llm.components import connected_components
-from lanewise.llm.frames import identified, stored
+from lanewise.llm.frames import identified, stored, tidy
 from lanewise.llm.shingles import shared_shingles
 
 _SETS = (
@@ -27,6 +27,7 @@ _SETS = (
 )
 
 
+@tidy
 def jaccard_components(
     docs: DataFrame, width: int = 5, percent: int = 80, max_matches: int = 6
 ) -> DataFrame:
@@ -72,7 +73,7 @@ def jaccard_components(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep the document with the smallest id of each group that ``jaccard_components`` finds."""
     groups = jaccard_components(docs, width, percent)
-    surplus = stored(groups.where("doc_id != component_id").select("doc_id"))
+    surplus = groups.where("doc_id != component_id").select("doc_id").hint("shuffle_hash")
     return identified(docs).join(surplus, "doc_id", "left_anti")
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.llm.frames import column, identified, stored
+from lanewise.llm.frames import column, identified, stored, tidy
 from lanewise.llm.patience import common_blocks
 
 _DELETIONS = "doc_id long, line int"
@@ -51,6 +51,7 @@ def remove_shared_lines(
     ).select("row.*", "n_removed_lines")
 
 
+@tidy
 def shared_lines(docs: DataFrame, rare_limit: int, min_block_chars: int) -> DataFrame:
     """Each ``doc_id`` and ``line``, from 0, that lies in a common block; once for each block."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")))
@@ -76,7 +77,7 @@ def shared_lines(docs: DataFrame, rare_limit: int, min_block_chars: int) -> Data
     frequent = repeats.where(~rare).groupBy("doc_id").agg(F.collect_list("hash").alias("earlier"))
     unaligned = frequent.join(lines, "doc_id").withColumn("ordered", F.lit(False))
     compared = aligned.drop("first").unionByName(unaligned)
-    return stored(compared.mapInArrow(partial(_deletions, min_block_chars), _DELETIONS))
+    return compared.mapInArrow(partial(_deletions, min_block_chars), _DELETIONS)
 
 
 def _runs_among(known: list[int], hashes: list[int]) -> list[list[int]]:

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.llm.frames import column, identified, stored
+from lanewise.llm.frames import column, identified, stored, tidy
 from lanewise.operators.rows import compute_once
 
 TERM = "term"
@@ -125,6 +125,7 @@ def find_entities(texts: DataFrame, detectors: Mapping[str, Detector] = DETECTOR
     return found.where(F.coalesce(*tests))
 
 
+@tidy
 def revealing_terms(
     texts: DataFrame, entities: DataFrame, max_disclosure: float, min_texts: int
 ) -> DataFrame:
@@ -161,7 +162,7 @@ def revealing_terms(
     stems = stored(vocabulary.groupBy(stem).agg(F.max("term_docs").alias("stem_docs")))
     safe = (F.length("term") > _STEM_CHARS) & (information("stem_docs") < F.col("limit"))
     mask = F.when(safe, F.concat("stem", F.lit("*"))).otherwise("[removed]")
-    return stored(
+    return (
         pairs.join(revealing, ["entity", "term"], "left_semi")
         .groupBy("doc_id", "term", stem)
         .agg(F.min("limit").alias("limit"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.arrays import GOLDEN, bounds_of, mix, owners_of, pack, ranges, run_sums
-from lanewise.llm.frames import identified, parts_for, stored
+from lanewise.llm.frames import identified, parts_for, stored, tidy
 from lanewise.llm.suffix_index import SuffixIndex
 from lanewise.llm.text import Texts, in_small_batches, slices
 
@@ -42,11 +42,7 @@ def remove_repeats(
     (see ``identified``), other columns are ignored, and no rows give no rows.
     """
     docs = in_small_batches(identified(docs.select("doc_id", "text")))
-    capacity = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
-    with closing(SuffixIndex(docs.sparkSession, capacity, min_length)) as index:
-        matches = [index.add(docs.where(batch == number)) for number in range(batches)]
-    repeats = repeated_ranges(docs, reduce(DataFrame.unionByName, matches), min_length, crowd)
+    repeats = _index_and_compare(docs, min_length, batches, crowd)
     by_doc = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
     return docs.join(by_doc.hint("shuffle_hash"), "doc_id", "left").mapInArrow(_cut, _RESULT)
 
@@ -76,7 +72,16 @@ def repeated_ranges(
         .applyInArrow(lambda group: _compare_suffixes(group, min_length), _RANGES)
     )
     crowded = _compare_across_tasks(stretches.where(F.col("kinds") > crowd), min_length)
-    return stored(copies.unionByName(compared).unionByName(crowded))
+    return copies.unionByName(compared).unionByName(crowded)
+
+
+@tidy
+def _index_and_compare(docs: DataFrame, min_length: int, batches: int, crowd: int) -> DataFrame:
+    capacity = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
+    with closing(SuffixIndex(docs.sparkSession, capacity, min_length)) as index:
+        matches = [index.add(docs.where(batch == number)) for number in range(batches)]
+    return repeated_ranges(docs, reduce(DataFrame.unionByName, matches), min_length, crowd)
 
 
 def _with_bytes(stretches: DataFrame, docs: DataFrame, min_length: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm.frames import column, stored
+from lanewise.llm.frames import column, stored, tidy
 
 _VERDICT_MARK = "verdict:"
 _RULE_COLUMNS = ("token", "antecedent", "verdict", "confidence", "support")
@@ -69,6 +69,7 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(marked(1, "host"), marked(2, "path"), marked(3, "query")))
 
 
+@tidy
 def mine_url_rules(
     labelled: DataFrame,
     min_support: float = 0.002,
@@ -112,7 +113,7 @@ def mine_url_rules(
         )
         .where(F.col("support") >= least)
     )
-    return stored(_without_redundant(stored(_indexed(rules, urls))))
+    return _without_redundant(stored(_indexed(rules, urls)))
 
 
 def apply_mined_rules(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:

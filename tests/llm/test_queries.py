@@ -10,7 +10,7 @@ import pytest
 
 import corpus_pipeline
 from lanewise.llm import queries
-from lanewise.llm.frames import stored
+from lanewise.llm.frames import stored, tidy
 from lanewise.sql_definitions import definition
 from tests.llm.corpus import by_id, documents, edited, odd_documents, prose, words_of
 from tests.support.compare import assert_same_rows
@@ -46,6 +46,20 @@ def test_a_job_agrees_with_its_statement(spark, small_tables, job, statement):
     assert_same_rows(job(spark, small_tables).select(*expected.column_names).toArrow(), expected)
 
 
+def test_a_tidy_step_leaves_only_its_result_and_no_settings(spark):
+    scratch, settings = [], spark.conf.getAll
+
+    @tidy
+    def doubled(rows):
+        between = stored(rows)
+        scratch.extend(Path(name.removeprefix("file:")) for name in between.inputFiles())
+        return between.selectExpr("2 * id AS id")
+
+    assert sorted(row.id for row in doubled(spark.range(3)).collect()) == [0, 2, 4]
+    assert scratch and not any(path.exists() for path in scratch)
+    assert spark.conf.getAll == settings
+
+
 def test_personal_data_is_listed_by_kind_and_start(spark, out):
     # The addresses are made up for the test.
     documents(spark, ["10.0.0.1 é a@b.c d@e.f", None]).write.parquet(f"{out}/documents.parquet")
