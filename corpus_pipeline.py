@@ -6,7 +6,7 @@ Each stage takes all that the one before it kept. All but the last return docume
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm.frames import read_corpus_table, stored
+from lanewise.llm.frames import read_corpus_table, stored, tidy
 from lanewise.llm.jaccard_join import drop_near_duplicates
 from lanewise.llm.line_dedup import remove_shared_lines
 from lanewise.llm.mixing import mix_sources, mixed_documents
@@ -68,10 +68,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each one's result as Parquet for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return _through_stages(read_corpus_table(spark, sf_dir, "documents"), sf_dir)
+
+
+@tidy
+def _through_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
+    *earlier, last = (stage for _, stage in STAGES)
+    for stage in earlier:
+        docs = stored(stage(docs.sparkSession, docs, sf_dir))
+    return last(docs.sparkSession, docs, sf_dir)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
