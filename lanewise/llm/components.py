@@ -28,7 +28,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _contracted(edges: DataFrame) -> DataFrame:
     """Replace each block of edges by the stars of its own components, which saves many steps."""
-    return stored(edges.distinct().mapInArrow(_stars, "node long, root long").distinct())
+    # Sorted, so that a task that is run again forms the same blocks.
+    ordered = edges.distinct().sortWithinPartitions("root", "node")
+    return stored(ordered.mapInArrow(_stars, "node long, root long").distinct())
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

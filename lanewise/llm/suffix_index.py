@@ -24,7 +24,7 @@ from lanewise.llm.arrays import GOLDEN, deal, equal_runs, mix, pack, ranges, unp
 from lanewise.llm.frames import parts_for, step_settings, stored
 from lanewise.llm.text import Texts, slices
 from lanewise.storage.files import OwnPath
-from lanewise.storage.scratch import shared_folder
+from lanewise.storage.scratch import scratch_scope, shared_folder
 
 HEAD_BYTES = 32
 # A suffix's head, and the stretch of the windows that elected it: where the first one starts, how
@@ -40,6 +40,7 @@ SUFFIX = np.dtype(
 )
 MATCHES = "seed long, digest long, doc_id long, start int, windows int"
 
+_SCANNED = "bucket long, suffixes binary, matches binary"
 _BUCKET_SUFFIXES = 50_000
 _BLOCK_BYTES = 4 * 2**20
 _ELECTION_BYTES = 2**17
@@ -82,17 +83,11 @@ class SuffixIndex:
         kept, batches = len(self.levels), 1
         while kept and self.levels[kept - 1].batches == batches:
             kept, batches = kept - 1, 2 * batches
-        elect = partial(_post_suffixes, self.min_length, self._buckets)
-        rows = docs.mapInArrow(elect, "bucket long, suffixes binary, level int")
-        for number, level in enumerate(self.levels):
-            rows = rows.unionByName(level.arrays.withColumn("level", F.lit(number)))
-        result = rows.groupBy("bucket").applyInArrow(
-            lambda bucket: _insert(bucket, kept), "bucket long, suffixes binary, matches binary"
-        )
         folder = OwnPath(self._spark, shared_folder(self._spark), "lanewise-suffixes")
-        with step_settings(self._spark):
-            result.write.options(**_LONG_ROWS).parquet(folder.path)
-        written = self._spark.read.schema(result.schema).parquet(folder.path)
+        with scratch_scope(self._spark), step_settings(self._spark):
+            texts = docs.select(F.col("doc_id").cast("long"), "text")
+            self._scanned(texts, kept).write.options(**_LONG_ROWS).parquet(folder.path)
+        written = self._spark.read.schema(_SCANNED).parquet(folder.path)
         self._drop_levels(kept)
         self.levels.append(Level(batches, written.drop("matches"), folder))
         return stored(written.select("matches").mapInArrow(_match_rows, MATCHES))
@@ -101,6 +96,15 @@ class SuffixIndex:
         """Remove the levels. The matches that ``add`` returned stay readable."""
         self._drop_levels(0)
 
+    def _scanned(self, docs: DataFrame, kept: int) -> DataFrame:
+        """Each bucket's matches, and its array of the batch and the levels from ``kept`` on."""
+        elect = partial(_post_suffixes, self.min_length, self._buckets)
+        # A suffix's bucket depends on the order of the rows, so it is fixed before the shuffle.
+        rows = stored(docs.mapInArrow(elect, "bucket long, suffixes binary, level int"))
+        for number, level in enumerate(self.levels):
+            rows = rows.unionByName(level.arrays.withColumn("level", F.lit(number)))
+        return rows.groupBy("bucket").applyInArrow(lambda bucket: _insert(bucket, kept), _SCANNED)
+
     def _drop_levels(self, kept: int) -> None:
         while len(self.levels) > kept:
             self.levels.pop().folder.remove()
