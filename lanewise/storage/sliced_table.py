@@ -35,7 +35,6 @@ class _Version:
 
     number: int = 0
     changes: dict[str, list[str]] = field(default_factory=dict)
-    last_written: list[str] = field(default_factory=list)
     last_batch: int = -1
     loads: list[str] = field(default_factory=list)
     tiers: dict[str, list[int]] = field(default_factory=dict)
@@ -80,10 +79,6 @@ class SlicedTable:
         """The names of the stored slices."""
         return sorted(self._version.changes)
 
-    def last_written_slices(self) -> list[str]:
-        """The names of the slices that the latest change wrote rows to."""
-        return self._version.last_written
-
     def last_load(self) -> str | None:
         """The name of the latest load."""
         return self._version.loads[-1] if self._version.loads else None
@@ -160,7 +155,7 @@ class SlicedTable:
             tiers.setdefault(name, []).append(raised.get(name, 0))
         last_batch = commit if isinstance(commit, int) else old.last_batch
         loads = [*old.loads, commit] if isinstance(commit, str) else old.loads
-        new = _Version(old.number + 1, changes, written, last_batch, loads, tiers)
+        new = _Version(old.number + 1, changes, last_batch, loads, tiers)
         record = f"{self._folder}/versions/{new.number:012d}.json"
         files.write_text(self._spark, record, json.dumps(asdict(new)))
         self._version = new

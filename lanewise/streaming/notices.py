@@ -97,7 +97,7 @@ def stream_alert_throttle(
     def revise(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
         alerts.append(batch, batch_id)
-        if alerts.last_written_slices() and not notices.has(batch_id):
+        if not (notices.has(batch_id) or batch.isEmpty()):
             notices.append(_revisions(batch, alerts, notices), batch_id, fold=_netted)
 
     run_batches(stream, folder, options, revise)

@@ -53,8 +53,9 @@ def upsert_readings(rows: DataFrame) -> DataFrame:
     Rows without a ``message_id`` predate the stream, and yield to any message.
     """
     winners = _last_arrived(rows.where("message_id IS NOT NULL"))
-    older, replaced = rows.where("message_id IS NULL"), winners.select(*READING_KEY)
-    return lookup(older, replaced, READING_KEY, "left_anti").unionByName(winners)
+    older = rows.where("message_id IS NULL").select(*READING_COLUMNS)
+    kept = lookup(older, winners.select(*READING_KEY), READING_KEY, "left_anti")
+    return winners.unionByName(kept, allowMissingColumns=True)
 
 
 def read_upserted_store(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,6 +84,21 @@ def test_a_restart_with_a_repeated_batch_loses_and_doubles_nothing(
     assert_matches(JOBS[name](spark, growing, out), odd_tables, name)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_upsert_store",
+        "stream_latest_state",
+        "stream_congestion_episodes",
+        "stream_alert_throttle",
+        "stream_feed_matching",
+    ],
+)
+def test_compacting_with_every_batch_changes_no_result(spark, odd_tables, monkeypatch, name):
+    monkeypatch.setattr("lanewise.storage.sliced_table.FOLDERS_PER_TIER", 1)
+    assert_matches(JOBS[name](spark, odd_tables, options=FILE_BY_FILE), odd_tables, name)
+
+
 def test_live_readings_become_facts_once_and_reports_see_them(spark, odd_tables, out):
     stream_warehouse_load(spark, odd_tables, out, StreamOptions(batch_limit=FILES_PER_STREAM - 1))
     forget_last_commit(out)
