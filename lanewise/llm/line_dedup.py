@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.frames import column, identified, stored, tidy
 from lanewise.llm.patience import common_blocks
+from lanewise.operators.rows import compute_once
 
 _DELETIONS = "doc_id long, line int"
 
@@ -42,7 +43,7 @@ def remove_shared_lines(
     by_doc = deletions.groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
     rows = docs.select("doc_id", F.struct(*map(column, docs.columns)).alias("row"))
     joined = rows.join(by_doc.hint("shuffle_hash"), "doc_id", "left")
-    split = joined.withColumn("lines", F.when(F.isnotnull("gone"), F.split("row.text", "\n")))
+    split = compute_once(joined, lines=F.when(F.isnotnull("gone"), F.split("row.text", "\n")))
     left = F.expr("transform(array_except(sequence(0, size(lines) - 1), gone), at -> lines[at])")
     text = F.when(F.isnull("gone"), F.col("row.text")).otherwise(F.array_join(left, "\n"))
     return split.select(

@@ -68,6 +68,11 @@ def test_of_a_thousand_copies_only_the_first_keeps_its_lines(spark):
     assert deduplicated(spark, [text_of("ABC")] * 1000) == [text_of("ABC")] + [""] * 999
 
 
+def test_a_filter_on_the_result_does_not_split_the_text_again_for_every_line(spark, capsys):
+    remove_shared_lines(documents(spark, [text_of("AB")] * 2)).where("text != ''").explain()
+    assert capsys.readouterr().out.count("split(") == 1
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     result = remove_shared_lines(docs)
