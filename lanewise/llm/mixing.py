@@ -97,8 +97,10 @@ def mix_sources(
     documents = sized.join(by_source, F.expr("source <=> name"))
 
     plan = _Plan(sizes, np.rint(targets).astype(np.int64), block_words, shard_blocks, seed)
+    # Spark would size the slots by the few shard numbers that they come from, and broadcast them.
     pieces = (
         _slots(spark, plan)
+        .hint("merge")
         .join(_blocks(documents, block_words), ["source_no", "block"])
         .withColumn("length", F.least("length", F.col("room") - F.col("offset")))
         .where("length > 0")

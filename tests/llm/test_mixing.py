@@ -67,6 +67,11 @@ def test_the_texts_hold_exactly_the_words_of_the_pieces(docs, mix):
     assert Counter(words_of(" ".join(texts))) == Counter(word for _, word in taken)
 
 
+def test_slots_and_blocks_are_not_broadcast(mix, capsys):
+    mix.pieces.select("*").explain()
+    assert "SortMergeJoin [source_no" in capsys.readouterr().out
+
+
 def test_a_rerun_on_other_partitions_agrees(docs, mix):
     again = mix_sources(docs.repartition(5), cycling_weight, **SETTINGS)
     assert sorted(again.pieces.collect()) == sorted(mix.pieces.collect())
