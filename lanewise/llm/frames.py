@@ -8,7 +8,7 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.operators.sizes import spread_if_small
+from lanewise.operators.sizes import fits_broadcast, spread_if_small
 from lanewise.sources.tables import table_path
 from lanewise.storage.scratch import materialize, scratch_scope
 
@@ -70,11 +70,24 @@ def identified(rows: DataFrame, id_name: str = "doc_id") -> DataFrame:
     """One row per id, for operators that relate rows to each other by their ids.
 
     Rows without an id are left out. Rows that share an id are one item, and the one whose JSON form
-    sorts last stands for it. Only the ids are shuffled unless there are such rows.
+    sorts last stands for it. Only the ids and those rows are shuffled, unless the repeated ids are
+    too many to broadcast.
     """
     rows = rows.withColumn(id_name, F.col(id_name).cast("long")).where(F.isnotnull(id_name))
-    if rows.groupBy(id_name).count().where("count > 1").isEmpty():
+    repeated = rows.groupBy(id_name).count().where("count > 1").select(id_name)
+    if repeated.isEmpty():
         return spread_if_small(rows, id_name)
+    repeated = stored(repeated)
+    if not fits_broadcast(repeated):
+        return _one_per_id(rows, id_name)
+    single, several = (
+        rows.join(F.broadcast(repeated), id_name, how).select(*map(column, rows.columns))
+        for how in ("left_anti", "left_semi")
+    )
+    return spread_if_small(single.union(stored(_one_per_id(several, id_name))), id_name)
+
+
+def _one_per_id(rows: DataFrame, id_name: str) -> DataFrame:
     whole = F.struct(*map(column, rows.columns))
     return rows.groupBy(id_name).agg(F.max_by(whole, F.to_json(whole)).alias("row")).select("row.*")
 
