@@ -9,6 +9,7 @@ generalised to its first letters if those are common enough to be safe, and is r
 All of it runs in Spark's JVM.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
@@ -103,12 +104,10 @@ def sanitise(
     overlaps = (reached > F.col("start")) | (F.lead("start").over(in_order) < F.col("end"))
     spans = spans.withColumn("hidden", ~is_entity & overlaps).where("hidden IS NOT TRUE")
 
-    rank = F.array_position(F.lit([*detectors, TERM]), F.col("kind")).alias("rank")
-    ranked = F.array_sort(F.collect_list(F.struct(rank, "kind", "start", "end", "mask")))
-    listed = F.transform(ranked, lambda span: span.dropFields("rank")).alias("spans")
     rows = docs.select("doc_id", F.struct(*map(column, docs.columns)).alias("row"))
-    joined = rows.join(stored(spans.groupBy("doc_id").agg(listed)), "doc_id", "left")
-    text = F.coalesce(_masked(F.col("row.text"), F.col("spans")), "row.text")
+    joined = rows.join(stored(_by_document(spans, [*detectors, TERM])), "doc_id", "left")
+    edited = _masked(F.col("row.text"), F.col("edits"), F.col("tail"))
+    text = F.when(F.isnull("spans"), F.col("row.text")).otherwise(edited)
     return joined.select(
         F.col("row").withField("text", text).alias("row"),
         F.coalesce("spans", F.array()).alias("spans"),
@@ -229,18 +228,43 @@ def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
     return spans.select("doc_id", "kind", "start", "end", "mask")
 
 
-def _masked(text: Column, spans: Column) -> Column:
-    """The text with each span's mask in its place. Overlapping spans share the first one's."""
-
-    def step(state: Column, span: Column) -> Column:
-        before = F.substr(text, state["at"] + 1, span["start"] - state["at"])
-        added = F.when(span["start"] >= state["at"], F.concat(before, span["mask"])).otherwise("")
-        at = F.greatest(state["at"], span["end"])
-        return F.struct(F.concat(state["done"], added).alias("done"), at.alias("at"))
+def _by_document(spans: DataFrame, kinds: list[str]) -> DataFrame:
+    """Each document's ``spans`` by kind, their ``edits`` by place, and the last end as ``tail``.
 
-    return F.aggregate(
-        F.array_sort(F.transform(spans, lambda span: span.dropFields("kind"))),
-        F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at")),
-        step,
-        lambda state: F.concat(state["done"], F.substr(text, state["at"] + 1)),
+    An edit keeps the text from where earlier spans have ``covered`` it up to its own ``start``.
+    Overlapping spans share the first one's edit.
+    """
+    earlier = Window.partitionBy("doc_id").orderBy("start", "end", "mask")
+    covered = F.zeroifnull(F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+    edit = F.when(F.col("start") >= F.col("covered"), F.struct("covered", "start", "mask"))
+    rank = F.array_position(F.lit(kinds), F.col("kind")).alias("rank")
+    ranked = F.array_sort(F.collect_list(F.struct(rank, "kind", "start", "end", "mask")))
+    return (
+        spans.withColumn("covered", covered)
+        .groupBy("doc_id")
+        .agg(
+            F.transform(ranked, lambda span: span.dropFields("rank")).alias("spans"),
+            F.array_sort(F.collect_list(edit)).alias("edits"),
+            F.max("end").alias("tail"),
+        )
     )
+
+
+def _masked(text: Column, edits: Column, tail: Column) -> Column:
+    """The text with masks in place: each edit's kept stretch and mask, then all from ``tail`` on.
+
+    Finding a code point in UTF-8 means reading all before it. Stretches are therefore cut from a
+    copy of fixed width, and the time stays linear however many spans a text has.
+    """
+
+    def pieces(wide: Column) -> Column:
+        def piece(edit: Column) -> Column:
+            kept = F.substr(wide, 4 * edit["covered"] + 1, 4 * (edit["start"] - edit["covered"]))
+            # The decoder swallows one byte order mark, which must not be the text's own.
+            marked = F.concat(F.lit(BOM_UTF32_BE), kept)
+            return F.concat(F.decode(marked, "UTF-32"), edit["mask"])
+
+        return F.transform(edits, piece)
+
+    edited = F.flatten(F.transform(F.array(F.encode(text, "UTF-32")), pieces))
+    return F.concat(F.array_join(edited, ""), F.substr(text, tail + 1))

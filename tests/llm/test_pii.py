@@ -72,6 +72,13 @@ def test_long_runs_neither_hang_nor_overflow(spark):
     assert [rows[number].text for number in range(4)] == [*texts[:3], "[email]"]
 
 
+def test_a_long_list_of_addresses_is_masked_and_all_between_them_stays(spark):
+    line = "\ufeff😀é {} \ufffe\n"
+    listing = "".join(line.format(f"user{number}@mail.test") for number in range(50_000))
+    [row] = sanitise(documents(spark, [listing])).select("text").collect()
+    assert row.text.splitlines(keepends=True) == [line.format("[email]")] * 50_000
+
+
 def test_odd_rows(spark):
     rows = by_id(sanitise(odd_documents(spark)))
     assert {key: row.spans for key, row in rows.items()} == dict.fromkeys(range(1, 8), [])
