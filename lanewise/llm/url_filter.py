@@ -79,9 +79,10 @@ def mine_url_rules(
 ) -> DataFrame:
     """Mine rules from all rows of ``labelled`` (``url``, ``verdict``) that have a verdict.
 
-    A rule must hold for the share ``min_support`` of them and for ``min_urls``, repeats counted. A
-    URL of more than ``basket_tokens`` tokens is dealt to several baskets, so that every token takes
-    part but a long and frequent URL does not yield all subsets of itself.
+    A rule must hold for the share ``min_support`` of them and for ``min_urls``, repeats counted.
+    Tokens rarer than that can be in no rule, and are left out first. A URL that still has more than
+    ``basket_tokens`` is dealt to several baskets, so that each of them takes part but a long and
+    frequent URL does not yield all subsets of itself.
 
     Returns ``antecedent``, ``verdict``, ``confidence``, ``support`` in URLs, and the ``token``
     under which the rule is indexed. Too few labels give no rules.
@@ -90,16 +91,13 @@ def mine_url_rules(
         labelled.where(F.isnotnull("verdict"))
         .select(url_tokens(F.col("url")).alias("tokens"), "verdict")
         .where("size(tokens) > 0")
+        .withColumn("number", F.monotonically_increasing_id())
     )
-    baskets = urls.withColumn(
-        "first", F.explode(F.expr(f"sequence(1, size(tokens), {basket_tokens})"))
-    ).select(
-        F.array_append(
-            F.slice("tokens", F.col("first"), basket_tokens),
-            F.concat(F.lit(_VERDICT_MARK), "verdict"),
-        ).alias("items")
-    )
-    n_baskets, least = baskets.count(), max(min_support * urls.count(), min_urls)
+    least = max(min_support * urls.count(), min_urls)
+    counts = urls.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    frequent = stored(counts.where(F.col("count") >= least))
+    baskets = stored(_baskets(urls, frequent, basket_tokens))
+    n_baskets = baskets.count()
     # FP-growth takes a share of the baskets and rounds it up.
     share = min((least - 1e-6) / max(n_baskets, 1), 1.0)
     model = FPGrowth(minSupport=share, minConfidence=min_confidence).fit(baskets)
@@ -113,7 +111,7 @@ def mine_url_rules(
         )
         .where(F.col("support") >= least)
     )
-    return _without_redundant(stored(_indexed(rules, urls)))
+    return _without_redundant(stored(_indexed(rules, frequent)))
 
 
 def apply_mined_rules(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
@@ -143,9 +141,22 @@ def _host(url: Column) -> Column:
     return F.translate(_url_part(url, 1), ascii_uppercase, ascii_lowercase)
 
 
-def _indexed(rules: DataFrame, urls: DataFrame) -> DataFrame:
+def _baskets(urls: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
+    """Each URL's frequent tokens in their order, ``size`` at a time, with its verdict."""
+    in_order = F.array_sort(F.collect_list(F.struct("place", "token")))["token"]
+    verdict = F.concat(F.lit(_VERDICT_MARK), "verdict")
+    return (
+        urls.select("number", "verdict", F.posexplode("tokens").alias("place", "token"))
+        .join(frequent, "token", "left_semi")
+        .groupBy("number", "verdict")
+        .agg(in_order.alias("tokens"))
+        .withColumn("first", F.explode(F.expr(f"sequence(1, size(tokens), {size})")))
+        .select(F.array_append(F.slice("tokens", F.col("first"), size), verdict).alias("items"))
+    )
+
+
+def _indexed(rules: DataFrame, frequencies: DataFrame) -> DataFrame:
     """List each rule under its rarest token, so that few URLs look it up in vain."""
-    frequencies = urls.select(F.explode("tokens").alias("token")).groupBy("token").count()
     return (
         rules.withColumn("token", F.explode("antecedent"))
         .join(frequencies, "token")

@@ -72,6 +72,19 @@ def test_mined_rules_are_the_shortest_confident_ones_and_hold_on_new_urls(spark)
     assert [row.mined_verdict for row in judged] == [row.verdict for row in judged]
 
 
+def test_tokens_combine_however_many_rare_ones_lie_between_them(spark):
+    rng = random.Random(2)
+
+    def url(first, last):
+        return f"http://shop.test/{first}/{'/'.join(map(str, rng.sample(range(10**9), 30)))}/{last}"
+
+    verdicts = {("free", "pills"): "block", ("free", "maps"): "allow", ("cats", "pills"): "allow"}
+    rows = [(url(*ends), verdict) for ends, verdict in verdicts.items() for _ in range(20)]
+    rules = mine_url_rules(spark.createDataFrame(rows, "url string, verdict string"))
+    [rule] = rules.where("verdict = 'block'").collect()
+    assert (rule.antecedent, rule.support, rule.confidence) == (["path:free", "path:pills"], 20, 1)
+
+
 def test_odd_rows_and_a_long_frequent_url(spark):
     long_url = "http://long.test/" + "/".join(map(str, range(200)))
     rows = [(long_url, "block")] * 20 + [(None, "block"), ("", None), ("http://x.y/", None)]
