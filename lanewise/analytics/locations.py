@@ -16,7 +16,7 @@ from lanewise.operators.quantiles import neighbours, order_statistics
 from lanewise.reports.rows import lean_rows, read_lean_rows
 from lanewise.storage.scratch import materialize, output_folder
 from lanewise.storage.sliced_table import rewrite_dates
-from lanewise.warehouse.star import LOCATION, Star
+from lanewise.warehouse.star import LOCATION, TIME, Star, facts_around
 
 TRAVEL_TIME_PERCENTILES = {"p50_travel_time": 0.5, "p95_travel_time": 0.95}
 
@@ -120,7 +120,9 @@ def daily_location_summary(
 
     With ``dates``, only those dates are written anew. Returns the whole written table.
     """
-    summary = location_days(read_lean_rows(spark, data_dir))
+    star = Star.read(spark, data_dir)
+    needed = star.with_facts(facts_around(star.facts, star.members(TIME), dates))
+    summary = location_days(lean_rows(needed))
     return rewrite_dates(f"{output_folder(spark, output_dir)}/daily_summary", summary, dates)
 
 

@@ -48,7 +48,7 @@ def unified_reading_history(
     With ``dates``, only those dates are written anew. Returns the whole written history.
     """
     history = combine_readings(
-        read_timed_facts(spark, data_dir),
+        read_timed_facts(spark, data_dir, dates),
         read_table(spark, data_dir, "stream_store"),
         read_messages(spark, data_dir, "sensor_messages"),
         read_messages(spark, data_dir, "legacy_messages"),

@@ -2,10 +2,13 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lanewise.functions.times import utc_date
 from lanewise.operators.joins import lookup
 from lanewise.schemas import METRICS, TABLES
 from lanewise.session import run_together
@@ -96,10 +99,28 @@ class Star:
             rows.createOrReplaceTempView(name)
 
 
-def read_timed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts whose time is known, with the columns of their time member."""
+def facts_around(facts: DataFrame, times: DataFrame, dates: Iterable[str] | None) -> DataFrame:
+    """The facts within the span of the time ids of the ISO ``dates``; all if those are None.
+
+    The span reaches the scan, which then skips the files and row groups of other periods. It may
+    hold other dates too, so the caller still filters by date.
+    """
+    if dates is None:
+        return facts
+    wanted = times.where(utc_date("reading_ts").isin([date.fromisoformat(day) for day in dates]))
+    first, last = wanted.agg(F.min(TIME.id), F.max(TIME.id)).first()
+    return facts.where(F.col(TIME.id).between(first, last))
+
+
+def read_timed_facts(
+    spark: SparkSession, data_dir: str, around: Iterable[str] | None = None
+) -> DataFrame:
+    """The facts whose time is known, with the columns of their time member.
+
+    ``around`` names the dates that are needed, if not all are (see :func:`facts_around`).
+    """
     times = read_table(spark, data_dir, TIME.table).where("reading_ts IS NOT NULL")
-    return lookup(read_table(spark, data_dir, FACTS), times, [TIME.id])
+    return lookup(facts_around(read_table(spark, data_dir, FACTS), times, around), times, [TIME.id])
 
 
 @dataclass(frozen=True)

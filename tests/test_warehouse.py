@@ -10,9 +10,10 @@ from lanewise.storage.editions import latest_edition
 from lanewise.storage.sliced_table import current_folders
 from lanewise.warehouse.backfill import replace_restated_days
 from lanewise.warehouse.dimensions import load_dimensions, merge_time_dimension
+from lanewise.warehouse.history import unified_reading_history
 from lanewise.warehouse.integrity import repair_repeated_loads, star_integrity_audit
 from lanewise.warehouse.loads import build_warehouse, incremental_warehouse_load, load_fact_table
-from lanewise.warehouse.star import FACT_CONTENT, Star
+from lanewise.warehouse.star import FACT_CONTENT, Star, read_timed_facts
 from tests.support.compare import assert_matches, defined_rows
 from tests.support.tables import add_file, column_of, rows_of, utc
 
@@ -142,3 +143,17 @@ def test_one_date_of_a_summary_is_rewritten_alone(spark, odd_tables, out):
     [replaced] = before - set(current_folders(spark, f"{out}/daily_summary"))
     assert replaced.endswith("2024-03-04")
     assert_matches(summary, odd_tables, "daily_location_summary")
+
+
+def test_the_dates_to_rewrite_narrow_the_scan_of_the_facts(spark, small_tables, capsys):
+    facts = read_timed_facts(spark, small_tables, ["2024-03-04"])
+    facts.explain("formatted")
+    assert "GreaterThanOrEqual(time_id," in capsys.readouterr().out
+    assert 0 < facts.count() < read_timed_facts(spark, small_tables).count() / 10
+    assert read_timed_facts(spark, small_tables, ["1999-01-01"]).isEmpty()
+
+
+def test_rewriting_some_dates_of_the_history_changes_no_row(spark, odd_tables, out):
+    unified_reading_history(spark, odd_tables, out)
+    history = unified_reading_history(spark, odd_tables, out, dates=["2024-03-04", "1999-01-01"])
+    assert_matches(history, odd_tables, "unified_reading_history")
