@@ -74,15 +74,14 @@ def sanitise(
     docs: DataFrame,
     detectors: Mapping[str, Detector] = DETECTORS,
     max_disclosure: float = 0.9,
-    min_texts: int = 2,
 ) -> DataFrame:
     """Mask the personal data of documents (``doc_id``, ``text``), and the terms that disclose it.
 
     Each detector's matches are the leftmost that do not overlap; one that fails its test is dropped
     without a retry. A term is a run of letters and digits, in any case. It is too revealing if it
-    discloses the share ``max_disclosure`` of an entity's information, and stands beside that entity
-    in ``min_texts`` different texts; copies of one text prove nothing. A document without an entity
-    is left as it is.
+    discloses the share ``max_disclosure`` of an entity's information. That holds for an entity seen
+    once too, so a term that occurs nowhere but beside it is masked, even if it stands there by
+    chance. A document without an entity is left as it is.
 
     Returns the input's columns with the new ``text``, and ``spans`` in place of any column of that
     name: ``kind``, ``start``, ``end`` (code points of the old text, end excluded) and ``mask``, in
@@ -93,7 +92,7 @@ def sanitise(
     docs = identified(docs.drop("spans"))
     texts = docs.select("doc_id", "text")
     entities = stored(find_entities(texts, detectors))
-    terms = _term_spans(texts, revealing_terms(texts, entities, max_disclosure, min_texts))
+    terms = _term_spans(texts, revealing_terms(texts, entities, max_disclosure))
     masked = entities.withColumn("mask", F.concat(F.lit("["), "kind", F.lit("]")))
     spans = masked.select(*terms.columns).unionByName(terms)
 
@@ -115,7 +114,7 @@ def sanitise(
 
 
 def find_entities(texts: DataFrame, detectors: Mapping[str, Detector] = DETECTORS) -> DataFrame:
-    """Each accepted match: ``doc_id``, ``text_hash``, ``kind``, ``value``, ``start``, ``end``."""
+    """Each accepted match: ``doc_id``, ``kind``, ``value``, ``start``, ``end``."""
     found = _located(texts, detectors)
     tests = (
         F.when(F.col("kind") == kind, detector.accepts(F.col("value")))
@@ -125,9 +124,7 @@ def find_entities(texts: DataFrame, detectors: Mapping[str, Detector] = DETECTOR
 
 
 @tidy
-def revealing_terms(
-    texts: DataFrame, entities: DataFrame, max_disclosure: float, min_texts: int
-) -> DataFrame:
+def revealing_terms(texts: DataFrame, entities: DataFrame, max_disclosure: float) -> DataFrame:
     """Each ``doc_id`` and ``term`` that discloses an entity of that document, with a ``mask``."""
     total = F.lit(texts.count())
 
@@ -135,7 +132,7 @@ def revealing_terms(
         return F.log(total / F.col(documents))
 
     mentions = stored(
-        _recurring(entities, min_texts)
+        _mentions(entities)
         .withColumn("limit", max_disclosure * information("entity_docs"))
         .where(F.col("limit") > 0)
     )
@@ -151,8 +148,8 @@ def revealing_terms(
     mutual = information("entity_docs") + F.log(F.col("both") / F.col("term_docs"))
     revealing = stored(
         pairs.groupBy("entity", "entity_docs", "limit", "term", "term_docs")
-        .agg(F.count("*").alias("both"), F.count_distinct("text_hash").alias("texts"))
-        .where((F.col("texts") >= min_texts) & (mutual >= F.col("limit")))
+        .agg(F.count("*").alias("both"))
+        .where(mutual >= F.col("limit"))
         .select("entity", "term")
     )
 
@@ -186,14 +183,13 @@ def _located(texts: DataFrame, detectors: Mapping[str, Detector]) -> DataFrame:
     so_far = Window.partitionBy("doc_id", "kind").orderBy("pos")
     return (
         compute_once(texts, values=F.struct(*map(values, detectors)))
-        .withColumn("text_hash", F.xxhash64("text"))
-        .select("doc_id", "text_hash", F.inline(F.array(*map(matches, detectors))))
-        .select("doc_id", "text_hash", "kind", F.posexplode(F.arrays_zip("value", "gap")))
-        .select("doc_id", "text_hash", "kind", "pos", "col.*")
+        .select("doc_id", F.inline(F.array(*map(matches, detectors))))
+        .select("doc_id", "kind", F.posexplode(F.arrays_zip("value", "gap")))
+        .select("doc_id", "kind", "pos", "col.*")
         .where(F.isnotnull("value"))
         .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far))
         .withColumn("start", F.col("end") - F.length("value"))
-        .select("doc_id", "text_hash", "kind", "value", "start", "end")
+        .select("doc_id", "kind", "value", "start", "end")
     )
 
 
@@ -204,21 +200,20 @@ def _terms(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", F.explode(terms).alias("term"))
 
 
-def _recurring(entities: DataFrame, min_texts: int) -> DataFrame:
-    """The documents of each entity that enough different texts mention.
+def _mentions(entities: DataFrame) -> DataFrame:
+    """The documents of each entity, and their number as ``entity_docs``.
 
     Entities with the very same documents are disclosed alike, and get one number as ``entity``, so
     a list of thousands of addresses is not paired thousands of times with its terms.
     """
     name = F.xxhash64("kind", F.lower("value")).alias("name")
-    mentions = entities.select("doc_id", "text_hash", name).distinct()
-    recurring = mentions.groupBy("name").agg(
+    mentions = entities.select("doc_id", name).distinct()
+    counted = mentions.groupBy("name").agg(
         F.bit_xor(F.xxhash64("doc_id")).alias("entity"),
         F.count("*").alias("entity_docs"),
-        F.count_distinct("text_hash").alias("texts"),
     )
-    joined = mentions.join(stored(recurring.where(F.col("texts") >= min_texts)), "name")
-    return joined.select("doc_id", "text_hash", "entity", "entity_docs").distinct()
+    joined = mentions.join(stored(counted), "name")
+    return joined.select("doc_id", "entity", "entity_docs").distinct()
 
 
 def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from math import log
 
 from lanewise.llm.pii import TERM, sanitise
 from tests.llm.corpus import by_id, documents, odd_documents
@@ -56,9 +57,9 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     masked = {
         "the 😀 Zyxwell of marlinspike: zyx@mail.test": "the 😀 [removed] of mar*: [email]",
         "zyx@mail.test, the ZYXWELL market": "[email], the [removed] market",
-        "once Marlinspike zyxwell zyx@mail.test": "once mar* [removed] [email]",
-        "only Quibble uses 10.0.0.1": "only Quibble uses [ip]",
-        "+4111111111111111@mail.test twice": "[email] twice",
+        "once Marlinspike zyxwell zyx@mail.test": "[removed] mar* [removed] [email]",
+        "only Quibble uses 10.0.0.1": "[removed] [removed] [removed] [ip]",
+        "+4111111111111111@mail.test twice": "[email] [removed]",
     }
     clean = [f"the market of day {number}" for number in range(200)]
     texts = [*masked, "only Quibble uses 10.0.0.1", *clean]
@@ -66,6 +67,31 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     assert [rows[n].text for n in range(len(texts))] == [masked.get(text, text) for text in texts]
 
 
+def test_an_entity_seen_once_loses_its_own_terms_and_keeps_the_common_ones(spark):
+    clean = [f"only guest {number} uses it" for number in range(50)]
+    rows = by_id(sanitise(documents(spark, ["only Quibble uses 10.0.0.1", *clean])))
+    assert [rows[number].text for number in range(51)] == ["only [removed] uses [ip]", *clean]
+
+
+def test_term_spans_equal_those_of_scoring_every_entity_with_every_term(spark):
+    rng = random.Random(3)
+    words = [[f"w{int(rng.paretovariate(0.5))}" for _ in range(6)] for _ in range(300)]
+    addresses = [[f"10.0.0.{rng.randrange(120)}" for _ in range(n % 5 // 2)] for n in range(300)]
+    docs = [own + more for own, more in zip(words, addresses)]
+    holders = {item: {n for n, doc in enumerate(docs) if item in doc} for item in sum(docs, [])}
+
+    def discloses(word, address):
+        information = log(len(docs) / len(holders[address]))
+        share = len(holders[word] & holders[address]) / len(holders[word])
+        return information + log(share) >= 0.9 * information
+
+    texts = [" ".join(doc) for doc in docs]
+    rows = by_id(sanitise(documents(spark, texts)))
+    for n, text in enumerate(texts):
+        expected = [word for word in words[n] if any(discloses(word, a) for a in addresses[n])]
+        assert [text[s.start : s.end] for s in rows[n].spans if s.kind == TERM] == expected
+
+
 def test_long_runs_neither_hang_nor_overflow(spark):
     texts = ["a" * 300_000 + "@", "1" * 300_000, "1 " * 150_000, "a@b" + ".c" * 100_000]
     rows = by_id(sanitise(documents(spark, texts)))

@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter
+from hashlib import sha256
 from pathlib import Path
 
 import duckdb
@@ -63,9 +64,12 @@ def test_a_tidy_step_leaves_only_its_result_and_no_settings(spark):
 def test_personal_data_is_listed_by_kind_and_start(spark, out):
     # The addresses are made up for the test.
     documents(spark, ["10.0.0.1 é a@b.c d@e.f", None]).write.parquet(f"{out}/documents.parquet")
-    rows = by_id(queries.pii_sanitisation(spark, out).where("base_sha256 = sha2(spans, 256)"))
-    assert rows[0][1:5] == (2, 1, 0, 0) and rows[0].spans == "email:11:16,email:17:22,ip:0:8"
+    rows = by_id(queries.pii_sanitisation(spark, out))
+    entities = "email:11:16,email:17:22,ip:0:8"
+    assert rows[0][1:5] == (2, 1, 0, 0) and rows[0].spans == f"{entities},term:9:10"
     assert rows[1][1:5] == (0, 0, 0, 0) and rows[1].spans == ""
+    assert rows[0].base_sha256 == sha256(entities.encode()).hexdigest()
+    assert rows[1].base_sha256 == sha256(b"").hexdigest()
 
 
 def test_a_piece_carries_the_checksum_of_its_ids(spark):
