@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.frames import column, stored, tidy
@@ -75,14 +75,13 @@ def mine_url_rules(
     min_support: float = 0.002,
     min_confidence: float = 0.95,
     min_urls: int = 8,
-    basket_tokens: int = 12,
 ) -> DataFrame:
     """Mine rules from all rows of ``labelled`` (``url``, ``verdict``) that have a verdict.
 
     A rule must hold for the share ``min_support`` of them and for ``min_urls``, repeats counted.
-    Tokens rarer than that can be in no rule, and are left out first. A URL that still has more than
-    ``basket_tokens`` is dealt to several baskets, so that each of them takes part but a long and
-    frequent URL does not yield all subsets of itself.
+    Tokens rarer than that can be in no rule, and are left out first. All others of a URL are one
+    basket. Tokens that occur in exactly the same URLs are mined as one, so that a long and frequent
+    URL does not yield all subsets of itself, and each of them then gets the rules of that one.
 
     Returns ``antecedent``, ``verdict``, ``confidence``, ``support`` in URLs, and the ``token``
     under which the rule is indexed. Too few labels give no rules.
@@ -94,9 +93,8 @@ def mine_url_rules(
         .withColumn("number", F.monotonically_increasing_id())
     )
     least = max(min_support * urls.count(), min_urls)
-    counts = urls.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    frequent = stored(counts.where(F.col("count") >= least))
-    baskets = stored(_baskets(urls, frequent, basket_tokens))
+    frequent = stored(_frequent_tokens(urls, least))
+    baskets = stored(_baskets(urls, frequent.where("token = leader")))
     n_baskets = baskets.count()
     # FP-growth takes a share of the baskets and rounds it up.
     share = min((least - 1e-6) / max(n_baskets, 1), 1.0)
@@ -111,7 +109,9 @@ def mine_url_rules(
         )
         .where(F.col("support") >= least)
     )
-    return _without_redundant(stored(_indexed(rules, frequent)))
+    candidates = stored(_indexed(_without_idle_tokens(rules), frequent))
+    shortest = _without_redundant(candidates).drop("token")
+    return _indexed(_spelled_out(shortest, frequent), frequent)
 
 
 def apply_mined_rules(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
@@ -141,17 +141,43 @@ def _host(url: Column) -> Column:
     return F.translate(_url_part(url, 1), ascii_uppercase, ascii_lowercase)
 
 
-def _baskets(urls: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """Each URL's frequent tokens in their order, ``size`` at a time, with its verdict."""
-    in_order = F.array_sort(F.collect_list(F.struct("place", "token")))["token"]
+def _frequent_tokens(urls: DataFrame, least: float) -> DataFrame:
+    """Each frequent ``token``, its ``count``, and as ``leader`` the first with the same URLs."""
+    return (
+        urls.select("number", F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("number")).alias("holders"))
+        .where(F.col("count") >= least)
+        .withColumn("leader", F.min("token").over(Window.partitionBy("count", "holders")))
+        .drop("holders")
+    )
+
+
+def _baskets(urls: DataFrame, mined: DataFrame) -> DataFrame:
+    """All of each URL's tokens that are among ``mined``, with its verdict."""
     verdict = F.concat(F.lit(_VERDICT_MARK), "verdict")
     return (
-        urls.select("number", "verdict", F.posexplode("tokens").alias("place", "token"))
-        .join(frequent, "token", "left_semi")
+        urls.select("number", "verdict", F.explode("tokens").alias("token"))
+        .join(mined, "token", "left_semi")
         .groupBy("number", "verdict")
-        .agg(in_order.alias("tokens"))
-        .withColumn("first", F.explode(F.expr(f"sequence(1, size(tokens), {size})")))
-        .select(F.array_append(F.slice("tokens", F.col("first"), size), verdict).alias("items"))
+        .agg(F.collect_list("token").alias("tokens"))
+        .select(F.array_append("tokens", verdict).alias("items"))
+    )
+
+
+def _spelled_out(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each rule over leaders, once for every choice of the tokens that they stand for."""
+    peers = frequent.groupBy("leader").agg(F.collect_list("token").alias("peers"))
+    choices = """aggregate(groups, array(CAST(array() AS array<string>)), (chosen, peers) ->
+        flatten(transform(chosen, part -> transform(peers, one -> array_append(part, one)))))"""
+    return (
+        rules.withColumn("leader", F.explode("antecedent"))
+        .join(peers, "leader")
+        .groupBy(*rules.columns)
+        .agg(F.collect_list("peers").alias("groups"))
+        .withColumn("choice", F.explode(F.expr(choices)))
+        .withColumn("antecedent", F.array_sort("choice"))
+        .select(*rules.columns)
     )
 
 
@@ -172,6 +198,19 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return looked_up.where("forall(antecedent, one -> array_contains(tokens, one))")
 
 
+def _without_idle_tokens(rules: DataFrame) -> DataFrame:
+    """Drop each rule that is as sure with one token fewer, so that few are compared in pairs."""
+    shorter = rules.selectExpr("antecedent AS part", "verdict", "confidence AS sureness")
+    parts = F.expr("transform(antecedent, one -> array_remove(antecedent, one))")
+    redundant = (
+        rules.withColumn("part", F.explode(parts))
+        .join(shorter, ["part", "verdict"])
+        .where("sureness >= confidence")
+        .select("antecedent", "verdict")
+    )
+    return rules.join(redundant, ["antecedent", "verdict"], "left_anti")
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
     """Drop each rule for which a part of its antecedent gives the same verdict as surely."""
     longer = rules.selectExpr("antecedent AS tokens", "verdict AS claim", "confidence AS sureness")

@@ -85,11 +85,31 @@ def test_tokens_combine_however_many_rare_ones_lie_between_them(spark):
     assert (rule.antecedent, rule.support, rule.confidence) == (["path:free", "path:pills"], 20, 1)
 
 
+def test_tokens_combine_however_many_frequent_ones_lie_between_them(spark):
+    template = "/".join(map(str, range(40)))
+    verdicts = {
+        ("x.y", "casino=on"): "block",
+        ("x.y", "maps"): "allow",
+        ("z", "casino=on"): "allow",
+    }
+    rows = [(f"http://{host}/{template}?{query}", v) for (host, query), v in verdicts.items()] * 20
+    rows += [("http://x.y/?casino=on", "block")] * 10
+    rules = mine_url_rules(spark.createDataFrame(rows, "url string, verdict string"))
+    blocking = rules.where("verdict = 'block'").collect()
+    assert sorted((rule.antecedent, rule.support, rule.confidence) for rule in blocking) == [
+        ([f"host:{host}", f"query:{query}"], 30, 1) for host in "xy" for query in ("casino", "on")
+    ]
+
+    fresh = {"http://y/?on": "block", "http://y/?off": "allow"}
+    judged = apply_mined_rules(spark.createDataFrame(zip(fresh), "url string"), rules).collect()
+    assert {row.url: row.mined_verdict for row in judged} == fresh
+
+
 def test_odd_rows_and_a_long_frequent_url(spark):
     long_url = "http://long.test/" + "/".join(map(str, range(200)))
     rows = [(long_url, "block")] * 20 + [(None, "block"), ("", None), ("http://x.y/", None)]
     pages = with_clashes(spark.createDataFrame(rows, "url string, verdict string"))
-    judged = apply_mined_rules(pages, mine_url_rules(pages, basket_tokens=6)).collect()
+    judged = apply_mined_rules(pages, mine_url_rules(pages)).collect()
     assert Counter(row.mined_verdict for row in judged) == {"block": 20, "allow": 3}
 
 
