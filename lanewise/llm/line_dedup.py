@@ -1,7 +1,8 @@
 """Deleting the blocks of lines that a document shares with an earlier one, found by alignment.
 
 A rare line that two documents hold suggests that they overlap. Each document is aligned, by
-patience diff, with the earliest holder of each of its rare lines, and loses the common blocks.
+patience diff, with every earlier holder of any of its rare lines, and loses the common blocks.
+Of documents with the very same lines only the first is aligned; each other is one common block.
 A line that is not rare is boilerplate or part of a large group of copies. It says nothing about any
 one pair, and counts as common in every document but its earliest holder.
 
@@ -66,19 +67,48 @@ def shared_lines(docs: DataFrame, rare_limit: int, min_block_chars: int) -> Data
     filled = F.array_remove(F.array_distinct("hashes"), F.xxhash64(F.lit("")))
     postings = lines.select("doc_id", F.explode(filled).alias("hash"))
     holders = postings.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    repeats = stored(postings.join(stored(holders.where("n > 1")), "hash").where("doc_id > first"))
+    copies = stored(_copies(lines, min_block_chars))
+    shared = postings.join(stored(holders.where("n > 1")), "hash")
+    shared = stored(shared.join(copies, "doc_id", "left_anti"))
+    repeats = shared.where("doc_id > first")
 
     rare = F.col("n") <= rare_limit
-    pairs = stored(repeats.where(rare).select("doc_id", "first").distinct())
+    pairs = stored(_holder_pairs(shared.where(rare)).distinct())
     aligned = (
-        pairs.join(lines.selectExpr("doc_id AS first", "hashes AS earlier"), "first")
+        pairs.join(lines.selectExpr("doc_id AS partner", "hashes AS earlier"), "partner")
         .join(lines, "doc_id")
         .withColumn("ordered", F.lit(True))
     )
     frequent = repeats.where(~rare).groupBy("doc_id").agg(F.collect_list("hash").alias("earlier"))
     unaligned = frequent.join(lines, "doc_id").withColumn("ordered", F.lit(False))
-    compared = aligned.drop("first").unionByName(unaligned)
-    return compared.mapInArrow(partial(_deletions, min_block_chars), _DELETIONS)
+    compared = aligned.drop("partner").unionByName(unaligned)
+    copied = copies.selectExpr("doc_id", "explode(sequence(0, n_lines - 1)) AS line")
+    return compared.mapInArrow(partial(_deletions, min_block_chars), _DELETIONS).union(copied)
+
+
+def _copies(lines: DataFrame, min_chars: int) -> DataFrame:
+    """The ``doc_id`` and ``n_lines`` of each whole copy that is long enough to be a block."""
+    chars = F.expr("aggregate(lengths, 0L, (so_far, length) -> so_far + length)")
+    keyed = lines.where(chars >= max(min_chars, 1)).selectExpr(
+        "doc_id", "xxhash64(hashes) AS key", "size(hashes) AS n_lines"
+    )
+    groups = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    grouped = keyed.join(stored(groups.where("n > 1")), "key")
+    return grouped.where("doc_id > first").select("doc_id", "n_lines")
+
+
+def _holder_pairs(postings: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with each earlier ``partner`` that holds one of its lines.
+
+    Lines with the same holders, as near copies have many, are paired only once.
+    """
+    groups = postings.groupBy("hash").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
+    return (
+        groups.select("ids")
+        .distinct()
+        .select("ids", F.posexplode("ids").alias("place", "doc_id"))
+        .selectExpr("doc_id", "explode(slice(ids, 1, place)) AS partner")
+    )
 
 
 def _runs_among(known: list[int], hashes: list[int]) -> list[list[int]]:

@@ -49,7 +49,8 @@ def test_random_documents_match_a_plain_loop(spark):
     expected = []
     for number, doc in enumerate(docs):
         earlier = {line for line in doc if holders[line][0] < number}
-        partners = {holders[line][0] for line in earlier if len(holders[line]) <= 10}
+        rare = {line for line in doc if len(holders[line]) <= 10}
+        partners = [partner for partner in range(number) if rare & set(docs[partner])]
         blocks = [block for partner in partners for block in common_blocks(docs[partner], doc)]
         blocks.append([])
         for place, line in enumerate(doc):
@@ -64,6 +65,26 @@ def test_random_documents_match_a_plain_loop(spark):
     assert set("\n".join(result).split("\n")) >= {line for doc in docs for line in doc}
 
 
+def test_a_block_goes_although_the_earliest_holder_has_its_lines_in_another_order(spark):
+    result = deduplicated(spark, list(map(text_of, ["ABC", "CBA", "CBA", "DCBAE", "xy", "xy"])))
+    assert result[2:] == list(map(text_of, ["", "DE", "xy", "xy"]))
+
+
+def test_reused_lines_match_aligning_with_all_earlier_documents(spark):
+    rng = random.Random(6)
+    pool = ["", "", "", *(f"{number}." * rng.randint(1, 9) for number in range(15))]
+    docs = [rng.choices(pool, k=rng.randint(1, 9)) for _ in range(80)]
+    docs += rng.choices(docs, k=20)
+    rng.shuffle(docs)
+
+    expected = []
+    for number, doc in enumerate(docs):
+        blocks = [block for earlier in docs[:number] for block in common_blocks(earlier, doc)]
+        gone = {at for block in blocks if sum(len(doc[at]) for at in block) >= 20 for at in block}
+        expected.append("\n".join(line for at, line in enumerate(doc) if at not in gone))
+    assert deduplicated(spark, ["\n".join(doc) for doc in docs]) == expected
+
+
 def test_of_a_thousand_copies_only_the_first_keeps_its_lines(spark):
     assert deduplicated(spark, [text_of("ABC")] * 1000) == [text_of("ABC")] + [""] * 999
 
