@@ -4,7 +4,8 @@ A rare line that two documents hold suggests that they overlap. Each document is
 patience diff, with every earlier holder of any of its rare lines, and loses the common blocks.
 Of documents with the very same lines only the first is aligned; each other is one common block.
 A line that is not rare is boilerplate or part of a large group of copies. It says nothing about any
-one pair, and counts as common in every document but its earliest holder.
+one pair, and counts as common in every document but its earliest holder. So do the blank lines
+between two such lines, and those around them that align with that holder's.
 
 Only line hashes travel until the last step, and no line ever brings together all its holders.
 """
@@ -65,7 +66,8 @@ def shared_lines(docs: DataFrame, rare_limit: int, min_block_chars: int) -> Data
         )
     )
     filled = F.array_remove(F.array_distinct("hashes"), F.xxhash64(F.lit("")))
-    postings = lines.select("doc_id", F.explode(filled).alias("hash"))
+    has_blanks = F.array_contains("lengths", 0).alias("has_blanks")
+    postings = lines.select("doc_id", has_blanks, F.explode(filled).alias("hash"))
     holders = postings.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     copies = stored(_copies(lines, min_block_chars))
     shared = postings.join(stored(holders.where("n > 1")), "hash")
@@ -73,7 +75,9 @@ def shared_lines(docs: DataFrame, rare_limit: int, min_block_chars: int) -> Data
     repeats = shared.where("doc_id > first")
 
     rare = F.col("n") <= rare_limit
-    pairs = stored(_holder_pairs(shared.where(rare)).distinct())
+    # To a run of frequent lines, alignment can add only the blank lines at its ends.
+    earliest = repeats.where(~rare & F.col("has_blanks")).selectExpr("doc_id", "first AS partner")
+    pairs = stored(_holder_pairs(shared.where(rare)).union(earliest).distinct())
     aligned = (
         pairs.join(lines.selectExpr("doc_id AS partner", "hashes AS earlier"), "partner")
         .join(lines, "doc_id")
@@ -111,11 +115,13 @@ def _holder_pairs(postings: DataFrame) -> DataFrame:
     )
 
 
-def _runs_among(known: list[int], hashes: list[int]) -> list[list[int]]:
-    """The maximal runs of places whose line is one of ``known``, in whatever order."""
+def _runs_among(known: list[int], hashes: list[int], lengths: list[int]) -> list[range]:
+    """The maximal runs of ``known`` lines, in whatever order, with the blank lines between them."""
     members = set(known)
-    runs = groupby(range(len(hashes)), lambda line: hashes[line] in members)
-    return [list(run) for is_member, run in runs if is_member]
+    filled = (line for line, length in enumerate(lengths) if length)
+    groups = groupby(filled, lambda line: hashes[line] in members)
+    runs = (list(run) for is_member, run in groups if is_member)
+    return [range(run[0], run[-1] + 1) for run in runs]
 
 
 def _deletions(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +130,11 @@ def _deletions(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         names = ("doc_id", "ordered", "earlier", "hashes", "lengths")
         for doc_id, ordered, *lists in zip(*(batch[name] for name in names)):
             earlier, hashes, lengths = (cell.values.to_numpy().tolist() for cell in lists)
-            for block in (common_blocks if ordered.as_py() else _runs_among)(earlier, hashes):
+            if ordered.as_py():
+                blocks = common_blocks(earlier, hashes)
+            else:
+                blocks = _runs_among(earlier, hashes, lengths)
+            for block in blocks:
                 if sum(lengths[line] for line in block) >= min_chars:
                     ids += [doc_id.as_py()] * len(block)
                     gone += block

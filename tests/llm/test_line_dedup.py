@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -89,6 +90,23 @@ def test_of_a_thousand_copies_only_the_first_keeps_its_lines(spark):
     assert deduplicated(spark, [text_of("ABC")] * 1000) == [text_of("ABC")] + [""] * 999
 
 
+@pytest.mark.parametrize("holders", [100, 101])
+def test_short_lines_with_blanks_between_go_whether_rare_or_frequent(spark, holders):
+    left_of = {
+        "Home\n\nAbout us\n\nContact\n\nPrivacy": "",
+        "a{0}\n\nNews\n\nWeather\n \n\nSports\n\nTravel\n\nb{0}": "a{0}\nb{0}",
+        "Log in\n\nSign up\n\nc{0}\n\nHelp\n\nTerms": "Log in\n\nSign up\n\nc{0}\n\nHelp\n\nTerms",
+    }
+    texts = [text.format(number) for number in range(holders) for text in left_of]
+    later = [left.format(number) for number in range(1, holders) for left in left_of.values()]
+    assert deduplicated(spark, texts) == texts[:3] + later
+
+
+def test_blank_lines_around_a_frequent_line_stay_if_they_are_the_documents_own(spark):
+    texts = list(map(text_of, ["A"] * 101 + ["B A C"]))
+    assert deduplicated(spark, texts)[-1] == text_of("B  C")
+
+
 def test_a_filter_on_the_result_does_not_split_the_text_again_for_every_line(spark, capsys):
     remove_shared_lines(documents(spark, [text_of("AB")] * 2)).where("text != ''").explain()
     assert capsys.readouterr().out.count("split(") == 1
