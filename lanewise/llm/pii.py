pii_sanitisation: shuffle only the texts that hold personal data

Symptom: Masking a corpus shuffled more than three times its size.
Evidence: On 0.51 GB, two semi joins by document each shuffled every text (563 MB), and the join with the revealing terms shuffled the concerned documents again word by word (166 MB).
Fix: Pick out the texts with an entity in the scan and work on those, join their words where they already lie, and leave terms too common to disclose anything out of the vocabulary join. revealing_terms now takes these texts as holders.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 642 -> 623 s, shuffle 1.63 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 1.41 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 126 -> 82 MB; at 6 GB of input CPU 3478 -> 2908 s, shuffle 17.31 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 24.60 -> 13.57 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 386 -> 252 MB; with hot keys, at 0.6 GB of input CPU 405 -> 413 s, shuffle 0.51 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.47 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 80 -> 77 MB.

@@ -10,24 +10,32 @@ All of it runs in Spark's JVM.
 """
 
 from codecs import BOM_UTF32_BE
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lanewise.llm.frames import column, identified, stored, tidy
+from lanewise.llm.frames import column, identified, parts_for, stored, tidy
 from lanewise.operators.rows import compute_once
+from lanewise.operators.sizes import input_bytes
 
 TERM = "term"
 _TERM_PATTERN = r"[\p{L}\p{N}]+"
 _STEM_CHARS = 3
+# The most stored text whose words one task sorts. As rows, they take many times that space.
+_PART_BYTES = 2 * 2**20
+_ALL_KEYS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 class Detector(NamedTuple):
     """A Java pattern that matches no empty string, and a test that its matches must pass.
 
-    Every match holds ``literal``, so a text without it need not be searched.
+    Every match holds ``literal``, so a text without it need not be searched. The test is applied
+    within arrays, where Spark allows no Python UDF.
     """
 
     pattern: str
@@ -91,8 +99,10 @@ def sanitise(
     """
     docs = identified(docs.drop("spans"))
     texts = docs.select("doc_id", "text")
-    entities = stored(find_entities(texts, detectors))
-    terms = _term_spans(texts, revealing_terms(texts, entities, max_disclosure))
+    # Picking these out in the scan spares the corpus a shuffle in each later join by document.
+    holders = stored(texts.where(reduce(or_, map(_holds_match, detectors.values()))))
+    entities = stored(find_entities(holders, detectors))
+    terms = _term_spans(holders, revealing_terms(texts, holders, entities, max_disclosure))
     masked = entities.withColumn("mask", F.concat(F.lit("["), "kind", F.lit("]")))
     spans = masked.select(*terms.columns).unionByName(terms)
 
@@ -102,9 +112,11 @@ def sanitise(
     reached = F.max(F.when(is_entity, F.col("end"))).over(in_order)
     overlaps = (reached > F.col("start")) | (F.lead("start").over(in_order) < F.col("end"))
     spans = spans.withColumn("hidden", ~is_entity & overlaps).where("hidden IS NOT TRUE")
+    with _keeping_partitions(docs.sparkSession):
+        by_document = stored(_by_document(spans, [*detectors, TERM]))
 
     rows = docs.select("doc_id", F.struct(*map(column, docs.columns)).alias("row"))
-    joined = rows.join(stored(_by_document(spans, [*detectors, TERM])), "doc_id", "left")
+    joined = rows.join(by_document, "doc_id", "left")
     edited = _masked(F.col("row.text"), F.col("edits"), F.col("tail"))
     text = F.when(F.isnull("spans"), F.col("row.text")).otherwise(edited)
     return joined.select(
@@ -124,8 +136,13 @@ def find_entities(texts: DataFrame, detectors: Mapping[str, Detector] = DETECTOR
 
 
 @tidy
-def revealing_terms(texts: DataFrame, entities: DataFrame, max_disclosure: float) -> DataFrame:
-    """Each ``doc_id`` and ``term`` that discloses an entity of that document, with a ``mask``."""
+def revealing_terms(
+    texts: DataFrame, holders: DataFrame, entities: DataFrame, max_disclosure: float
+) -> DataFrame:
+    """Each ``doc_id`` and ``term`` that discloses an entity of that document, with a ``mask``.
+
+    Terms are counted over all ``texts``. ``holders`` are those of them that hold an entity.
+    """
     total = F.lit(texts.count())
 
     def information(documents: str) -> Column:
@@ -137,11 +154,11 @@ def revealing_terms(texts: DataFrame, entities: DataFrame, max_disclosure: float
         .where(F.col("limit") > 0)
     )
     vocabulary = stored(_terms(texts).groupBy("term").agg(F.count("*").alias("term_docs")))
-    mentioning = texts.join(mentions.hint("shuffle_hash"), "doc_id", "left_semi")
     # No term discloses more than the information that it carries itself.
+    lowest_limit = F.lit(mentions.agg(F.min("limit")).first()[0])
     pairs = stored(
-        _terms(mentioning)
-        .join(vocabulary, "term")
+        _terms(holders)
+        .join(vocabulary.where(information("term_docs") >= lowest_limit), "term")
         .join(mentions, "doc_id")
         .where(information("term_docs") >= F.col("limit"))
     )
@@ -167,6 +184,13 @@ def revealing_terms(texts: DataFrame, entities: DataFrame, max_disclosure: float
     )
 
 
+def _holds_match(detector: Detector) -> Column:
+    """Whether ``text`` has a match that the detector accepts."""
+    found = F.regexp_extract_all("text", F.lit(detector.pattern), 0)
+    accepted = F.exists(found, lambda value: detector.accepts(value))
+    return F.col("text").contains(detector.literal) & accepted
+
+
 def _located(texts: DataFrame, detectors: Mapping[str, Detector]) -> DataFrame:
     """The matches of each pattern, placed by adding up their lengths and the gaps between them."""
 
@@ -217,12 +241,28 @@ def _mentions(entities: DataFrame) -> DataFrame:
 
 
 def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
-    concerned = texts.join(revealing.hint("shuffle_hash"), "doc_id", "left_semi")
+    """Each place of a revealing term. Within :func:`_keeping_partitions`, no word is shuffled."""
+    # A given number keeps adaptive execution from merging parts that are small only as text.
+    fewest = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(parts_for(input_bytes(texts), _PART_BYTES), fewest)
+    revealing = revealing.repartition(parts, "doc_id").hint("shuffle_hash")
+    concerned = texts.join(revealing, "doc_id", "left_semi")
     located = _located(concerned, {TERM: Detector(_TERM_PATTERN)})
     spans = located.withColumn("term", F.lower("value")).join(revealing, ["doc_id", "term"])
     return spans.select("doc_id", "kind", "start", "end", "mask")
 
 
+@contextmanager
+def _keeping_partitions(spark: SparkSession) -> Iterator[None]:
+    """During the block, sides that are partitioned by one of a join's keys are joined in place."""
+    before = spark.conf.get(_ALL_KEYS_SETTING)
+    spark.conf.set(_ALL_KEYS_SETTING, False)
+    try:
+        yield
+    finally:
+        spark.conf.set(_ALL_KEYS_SETTING, before)
+
+
 def _by_document(spans: DataFrame, kinds: list[str]) -> DataFrame:
     """Each document's ``spans`` by kind, their ``edits`` by place, and the last end as ``tail``.
 

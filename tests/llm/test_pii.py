@@ -6,6 +6,7 @@ from math import log
 
 from lanewise.llm.pii import TERM, sanitise
 from tests.llm.corpus import by_id, documents, odd_documents
+from tests.support.work import rows_moved
 
 # Every address, number and name here is made up for the tests.
 FRAGMENTS = [
@@ -105,6 +106,44 @@ def test_a_long_list_of_addresses_is_masked_and_all_between_them_stays(spark):
     assert row.text.splitlines(keepends=True) == [line.format("[email]")] * 50_000
 
 
+def test_neither_clean_texts_nor_single_words_are_shuffled(as_if_huge, tmp_path):
+    rng, words = random.Random(5), 10_000
+    common = [f"w{letter}rd" for letter in "abcdefghijklmnopqrst"]
+    texts = [" ".join(rng.choices(common, k=words)) for _ in range(40)]
+    docs = documents(as_if_huge, [f"{texts[0]} Quibble 10.0.0.1", *texts[1:]])
+    with rows_moved(as_if_huge, tmp_path / "log") as moved:
+        rows = by_id(sanitise(docs).select("doc_id", "spans"))
+    assert [span.mask for span in rows[0].spans] == ["[ip]", "[removed]"]
+    assert moved["shuffled"] < words / 2
+    assert moved["shuffled_bytes"] < sum(map(len, texts)) / 10
+
+
+def test_entities_among_nulls_repeated_ids_and_refused_matches(as_if_huge):
+    rows = [
+        (None, "Nobody 10.0.0.1"),
+        (1, None),
+        (2, ""),
+        (3, "Quibble 10.0.0.3"),
+        (3, "Quibble 10.0.0.3"),
+        (4, "an earlier text 10.0.0.4"),
+        (4, "the text that stands"),
+        (5, "Zyxwell 1.2.3.256 1.2.3.99999999999"),
+        (6, "1.2.3.256 then 10.0.0.6"),
+    ]
+    setting = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = as_if_huge.conf.get(setting)
+    result = by_id(sanitise(as_if_huge.createDataFrame(rows, "doc_id long, text string")))
+    assert {key: row.text for key, row in result.items()} == {
+        1: None,
+        2: "",
+        3: "[removed] [ip]",
+        4: "the text that stands",
+        5: "Zyxwell 1.2.3.256 1.2.3.99999999999",
+        6: "1.2.3.256 [removed] [ip]",
+    }
+    assert as_if_huge.conf.get(setting) == before
+
+
 def test_odd_rows(spark):
     rows = by_id(sanitise(odd_documents(spark)))
     assert {key: row.spans for key, row in rows.items()} == dict.fromkeys(range(1, 8), [])

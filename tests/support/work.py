@@ -15,7 +15,8 @@ def rows_moved(
 ) -> Iterator[Counter]:
     """Yield counts that, after the block, hold the rows 'written' and 'shuffled' during it.
 
-    ``only_batches`` leaves out the work that belongs to no batch of a stream.
+    'shuffled_bytes' is the size of the latter. ``only_batches`` leaves out the work that belongs to
+    no batch of a stream.
     """
     context, jvm, counts = spark._jsc.sc(), spark._jvm, Counter()
     log_folder.mkdir()
@@ -44,3 +45,4 @@ def rows_moved(
         if (metrics := event.get("Task Metrics")) and event["Stage ID"] in counted:
             counts["written"] += metrics["Output Metrics"]["Records Written"]
             counts["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            counts["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
