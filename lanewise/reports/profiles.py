report_row_frequency: sort only the rows that are repeated

Symptom: Counting equal report rows shuffled every wide row twice, over seven times the size of the input.
Evidence: On 2.2 million facts the grouping wrote 113 MB and the sort by count another 122 MB, in the costliest stage, though only 38,819 of 2,004,869 rows have a count above 1.
Fix: Sort the repeated rows, and append the others straight from the grouping, whose shuffle both parts share. Counts still fall from first row to last; cleaned_row_frequency is ordered the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 548 -> 390 s, shuffle 2.57 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 420 -> 420 MB; at 6 GB of input CPU 2724 -> 1709 s, shuffle 14.64 -> 6.98 GB, spill 4.38 -> 4.38 GB, read 1.67 -> 1.67 GB, longest task 41 -> 42 s, peak JVM execution memory of a task 989 -> 989 MB; with hot keys, at 1 GB of input CPU 530 -> 395 s, shuffle 2.54 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -22,9 +22,16 @@ def row_frequency(rows: DataFrame) -> DataFrame:
 
 
 def most_frequent_first(counted: DataFrame) -> DataFrame:
-    """The rows of :func:`row_frequency` in falling order of their count."""
-    # Nearly all counts are 1. The hash breaks that tie, or one task would sort all those rows.
-    return counted.orderBy(F.desc("row_count"), F.xxhash64(*counted.columns))
+    """The rows of :func:`row_frequency` in falling order of their count.
+
+    Only repeated rows are sorted. Those that occur once follow as they are, without a shuffle.
+    Writing, collecting and showing keep the order; sort again for a ``limit`` within a larger plan.
+    """
+    # A sort reads its input twice, first to sample it, so the repeated rows are gathered before.
+    repeated = counted.where("row_count > 1").hint("rebalance")
+    # The hash breaks ties, or one task would sort all rows of a load that was stored twice.
+    ordered = repeated.orderBy(F.desc("row_count"), F.xxhash64(*counted.columns))
+    return ordered.unionByName(counted.where("row_count = 1"))
 
 
 def report_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
