@@ -18,6 +18,11 @@ def _account(name: str, rows: DataFrame, *totals: Column) -> DataFrame:
     return rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"), *totals)
 
 
+def _account_routes(quarantine: DataFrame, *routes: str) -> DataFrame:
+    counts = quarantine.agg(*(F.count_if(F.col("route") == route).alias(route) for route in routes))
+    return counts.unpivot([], routes, "output_name", "row_count")
+
+
 def run_all_jobs(
     spark: SparkSession,
     data_dir: str,
@@ -41,12 +46,10 @@ def run_all_jobs(
     report = export_report(Star.read(spark, data_dir), f"{folder}/report")
 
     volume = sum_or_zero("traffic_volume").alias("total_volume")
-    quarantine = outputs.read("quarantine")
     return union_all(
         [
             _account("published", published),
-            _account("malformed", quarantine.where("route = 'malformed'")),
-            _account("rejected", quarantine.where("route = 'rejected'")),
+            _account_routes(outputs.read("quarantine"), "malformed", "rejected"),
             _account("valid", outputs.read("readings"), volume),
             _account("alerts", outputs.read("alerts"), volume),
             _account("report", read_export(spark, f"{folder}/report", report.schema), volume),

@@ -7,14 +7,13 @@ from lanewise.functions.times import format_time
 from lanewise.operators.sizes import spread_if_small
 from lanewise.reports.profiles import row_frequency
 from lanewise.reports.rows import REPORT_COLUMNS, report_rows
-from lanewise.reports.volumes import congestion_volumes, peak_volumes, weather_volumes
+from lanewise.reports.volumes import congestion_volumes, peak_volumes, volume_cells, weather_volumes
 from lanewise.storage.editions import latest_edition, write_edition
 from lanewise.storage.scratch import materialize, output_folder
 from lanewise.warehouse.star import Star
 
 EXPORT_NAME = "traffic_report.csv"
-SUMMARIES = {
-    "row_frequency": row_frequency,
+VOLUME_SUMMARIES = {
     "volume_by_weather": weather_volumes,
     "volume_by_peak": peak_volumes,
     "volume_by_congestion": congestion_volumes,
@@ -43,9 +42,14 @@ def export_report(star: Star, folder: str) -> DataFrame:
     star.register_views()
     spread = star.with_facts(spread_if_small(star.facts, "traffic_id"))
     report = materialize(report_rows(spread).select(*REPORT_COLUMNS))
-    outputs = {EXPORT_NAME: _csv_in_time_order(report)}
-    for name, summarize in SUMMARIES.items():
-        outputs[f"{name}.parquet"] = summarize(report).write.format("parquet")
+    # The cells are as few as the combinations of labels, and in one partition need no shuffle.
+    cells = materialize(volume_cells(report)).coalesce(1)
+    outputs = {
+        EXPORT_NAME: _csv_in_time_order(report),
+        "row_frequency.parquet": row_frequency(report).write.format("parquet"),
+    }
+    for name, summarize in VOLUME_SUMMARIES.items():
+        outputs[f"{name}.parquet"] = summarize(cells).write.format("parquet")
     write_edition(report.sparkSession, folder, outputs)
     return report
 

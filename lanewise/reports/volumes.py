@@ -16,6 +16,15 @@ def _numbered(one_row_per_label: DataFrame, *order: Column | str) -> DataFrame:
     return one_row_per_label.withColumn("sort_no", F.row_number().over(Window.orderBy(*order)))
 
 
+def volume_cells(rows: DataFrame) -> DataFrame:
+    """The ``traffic_volume`` of report rows for each weather, peak band and congestion together.
+
+    Null labels stay, so the three summaries below give the same for the cells as for the rows.
+    """
+    cells = rows.groupBy("weather_condition", "peak_category", "congestion_level")
+    return cells.agg(F.sum("traffic_volume").alias("traffic_volume"))
+
+
 def weather_volumes(rows: DataFrame) -> DataFrame:
     """Total volume of report rows for each known weather, largest first."""
     totals = _total_volume(rows, "weather_condition")

@@ -13,9 +13,9 @@ from pyspark.sql import SparkSession
 def rows_moved(
     spark: SparkSession, log_folder: Path, only_batches: bool = False
 ) -> Iterator[Counter]:
-    """Yield counts that, after the block, hold the rows 'written' and 'shuffled' during it.
+    """Yield counts that, after the block, hold the rows 'read', 'written' and 'shuffled' in it.
 
-    'shuffled_bytes' is the size of the latter. ``only_batches`` leaves out the work that belongs to
+    'shuffled_bytes' is the size of the last. ``only_batches`` leaves out the work that belongs to
     no batch of a stream.
     """
     context, jvm, counts = spark._jsc.sc(), spark._jvm, Counter()
@@ -43,6 +43,7 @@ def rows_moved(
         if not only_batches or "streaming.sql.batchId" in event.get("Properties", {}):
             counted.update(event.get("Stage IDs", []))
         if (metrics := event.get("Task Metrics")) and event["Stage ID"] in counted:
+            counts["read"] += metrics["Input Metrics"]["Records Read"]
             counts["written"] += metrics["Output Metrics"]["Records Written"]
             counts["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             counts["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]

@@ -1,18 +1,23 @@
 """The report's files and its plan."""
 
 import csv
+import shutil
 from pathlib import Path
 
 import pytest
 
 from lanewise.analytics.conditions import speed_density_curve
+from lanewise.plans.full_run import run_all_jobs
 from lanewise.reports.export import EXPORT_NAME, read_export, traffic_report_export
 from lanewise.reports.profiles import report_row_frequency
 from lanewise.reports.rows import REPORT_COLUMNS
 from lanewise.reports.volumes import volume_by_weather
 from lanewise.schemas import FLOW_METRICS
 from lanewise.storage.editions import latest_edition
+from lanewise.warehouse.star import STAR_TABLES
 from tests.support.compare import assert_matches
+from tests.support.tables import add_file, rows_of
+from tests.support.work import rows_moved
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +60,30 @@ def test_the_summaries_lie_beside_the_export(spark, odd_tables, export, output,
     assert_matches(written, odd_tables, definition)
 
 
+def test_one_scan_of_the_report_feeds_all_volume_summaries(spark, medium_tables, tmp_path, out):
+    with rows_moved(spark, tmp_path / "log") as moved:
+        report = traffic_report_export(spark, medium_tables, out)
+    star = sum(spark.table(name).count() for name in STAR_TABLES)
+    # The sort of the export takes two scans, the frequencies one, and the volumes one.
+    assert round((moved["read"] - star) / report.count()) == 4
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_full_run_without_messages_or_volumes(spark, odd_tables, tmp_path, out, capsys, copies):
+    without = shutil.ignore_patterns("fact*", "replay*")
+    data = str(shutil.copytree(odd_tables, tmp_path / "in", ignore=without))
+    facts = rows_of(spark.read.parquet(f"{odd_tables}/fact_traffic.parquet"))
+    add_file(data, "fact_traffic", [{**fact, "traffic_volume": None} for fact in facts] * copies)
+    add_file(data, "replay_files", [{"file_name": "empty.json", "file_text": "[]"}])
+    account = run_all_jobs(spark, data, out)
+    account.explain()
+    assert capsys.readouterr().out.count("FileScan parquet [route") == 1
+    assert_matches(account, data, "run_all_jobs")
+    edition = latest_edition(spark, f"{out}/report")
+    for name in ("volume_by_weather", "volume_by_peak", "volume_by_congestion"):
+        assert_matches(spark.read.parquet(f"{edition}/{name}.parquet"), data, name)
+
+
 def test_the_star_can_be_queried_by_name_afterwards(export):
     joined = export[1].sparkSession.sql("FROM fact_traffic JOIN dim_time USING (time_id) SELECT *")
     assert joined.count() >= export[1].count()
