pii_sanitisation: drop stop words before the vocabulary join

Symptom: The join of document terms with the vocabulary held the largest task, and its hot keys were words too common to disclose anything.
Evidence: On 0.51 GB it shuffled 4.84 million document terms (61 MB), of which 215,391 pairs passed the filter after it.
Fix: Broadcast the commonest harmless terms, at most 10,000 at any corpus size, and drop them before the shuffle. The later filter dropped them anyway, so results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 642 -> 623 s, shuffle 1.63 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 1.41 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 126 -> 82 MB; at 6 GB of input CPU 3478 -> 2908 s, shuffle 17.31 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 24.60 -> 13.57 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 386 -> 252 MB; with hot keys, at 0.6 GB of input CPU 405 -> 413 s, shuffle 0.51 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.47 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 80 -> 77 MB.

@@ -26,6 +26,7 @@ from lanewise.operators.sizes import input_bytes
 TERM = "term"
 _TERM_PATTERN = r"[\p{L}\p{N}]+"
 _STEM_CHARS = 3
+_MAX_STOP_WORDS = 10_000
 # The most stored text whose words one task sorts. As rows, they take many times that space.
 _PART_BYTES = 2 * 2**20
 _ALL_KEYS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
@@ -156,9 +157,13 @@ def revealing_terms(
     vocabulary = stored(_terms(texts).groupBy("term").agg(F.count("*").alias("term_docs")))
     # No term discloses more than the information that it carries itself.
     lowest_limit = F.lit(mentions.agg(F.min("limit")).first()[0])
+    may_disclose = information("term_docs") >= lowest_limit
+    # The commonest of the harmless terms are most of any text, and the hot keys of the join below.
+    stop_words = vocabulary.where(~may_disclose).orderBy(F.desc("term_docs")).limit(_MAX_STOP_WORDS)
     pairs = stored(
         _terms(holders)
-        .join(vocabulary.where(information("term_docs") >= lowest_limit), "term")
+        .join(F.broadcast(stored(stop_words)), "term", "left_anti")
+        .join(vocabulary.where(may_disclose), "term")
         .join(mentions, "doc_id")
         .where(information("term_docs") >= F.col("limit"))
     )

@@ -118,6 +118,17 @@ def test_neither_clean_texts_nor_single_words_are_shuffled(as_if_huge, tmp_path)
     assert moved["shuffled_bytes"] < sum(map(len, texts)) / 10
 
 
+def test_harmless_common_terms_are_dropped_before_the_shuffle(as_if_huge, tmp_path):
+    docs, words = 100, 500
+    # No two digits stand together, or each word would also be a candidate for a card number.
+    common = " ".join(f"word{'x'.join(str(number))}" for number in range(words))
+    texts = [f"{common} q{number}x user{number}@mail.test" for number in range(docs)]
+    with rows_moved(as_if_huge, tmp_path / "log") as moved:
+        masked = sanitise(documents(as_if_huge, texts)).select("text").collect()
+    assert [row.text for row in masked] == [f"{common} [removed] [email]"] * docs
+    assert moved["shuffled"] < docs * words / 2
+
+
 def test_entities_among_nulls_repeated_ids_and_refused_matches(as_if_huge):
     rows = [
         (None, "Nobody 10.0.0.1"),
